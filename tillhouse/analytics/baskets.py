@@ -27,8 +27,8 @@ def product_bundles(items: DataFrame, sizes: tuple[int, ...] = (3, 4), min_baske
     """All sets of the given sizes that at least ``min_baskets`` baskets contain."""
     baskets, _ = gather_baskets(items, "order_id", "product_id")
     found = frequent_sets(baskets, min_baskets, max(sizes))
-    return union_all(found[size] for size in sizes).select(
-        F.array_join("items", ",").alias("product_ids"), F.size("items").alias("set_size"), F.col("baskets").alias("basket_count")
+    return union_all(found[size] for size in sizes).selectExpr(
+        "array_join(items, ',') AS product_ids", "size(items) AS set_size", "baskets AS basket_count"
     )
 
 

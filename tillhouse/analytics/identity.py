@@ -23,7 +23,7 @@ def contact_links(customers: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_CON
     email = lower_ascii(F.trim("email"))
     usable_email = F.when(F.instr(email, "@").between(2, F.length(email) - 1), email)
     # An email has an @ and a phone only digits, so the two can share a column.
-    contact = F.explode(F.array(usable_email, phone_digits(F.col("phone")))).alias("contact")
+    contact = F.explode(F.array(usable_email, phone_digits("phone"))).alias("contact")
     holders = customers.select("customer_id", contact).dropna().distinct()
     contacts = holders.groupBy("contact").agg(row_count().alias("accounts"), F.min("customer_id").alias("least_id"))
     shared = contacts.filter(F.col("accounts").between(2, max_accounts))
@@ -32,7 +32,8 @@ def contact_links(customers: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_CON
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Each account's cluster: all accounts connected to it through any chain of shared contacts."""
-    members = connected_components(contact_links(customers), "customer_id", "least_id").toDF("customer_id", "cluster_id")
+    members = connected_components(contact_links(customers), "customer_id", "least_id")
+    members = members.toDF("customer_id", "cluster_id")
     others = members.groupBy("cluster_id").agg(row_count().alias("others"))
     accounts = customers.select("customer_id").dropna().distinct().join(members, "customer_id", "left")
     accounts = accounts.withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
@@ -47,7 +48,7 @@ def near_matches(customers: DataFrame) -> DataFrame:
     cutting it into a head and a tail with at most one character between them. Two different names
     share such a cut exactly when they are one edit apart, so the work follows the matches.
     """
-    first, last, city = (lower_ascii(stripped(F.col(name))) for name in ("first_name", "last_name", "city"))
+    first, last, city = (lower_ascii(stripped(name)) for name in ("first_name", "last_name", "city"))
     current = current_rows(customers, CUSTOMERS, "first_name", "last_name", "city")
     named = current.select("customer_id", city.alias("city"), F.concat(first, F.lit(" "), last).alias("name")).dropna()
     name_id = F.unhex(F.sha2(F.to_json(F.struct("city", "name")), 256))
@@ -62,7 +63,7 @@ def near_matches(customers: DataFrame) -> DataFrame:
     cut = F.xxhash64("city", F.left("name", head), F.substr("name", head + between + 1))
     pairs = pairs_in_blocks(steps.select(cut.alias("cut"), "name_id"), ["cut"], "name_id").drop("cut").distinct()
     for side in ("first", "second"):
-        holders = accounts.select(F.col("name_id").alias(side), F.struct("customer_id", "city", "name").alias(f"{side}_account"))
+        holders = accounts.select("name_id", F.struct("customer_id", "city", "name")).toDF(side, f"{side}_account")
         pairs = lookup(holders, pairs, side, "inner")
     one, other = F.col("first_account"), F.col("second_account")
     # Cuts were compared by their hashes, so the rare false pair is dropped here.

@@ -9,7 +9,7 @@ WIDE_MONEY = "decimal(38,2)"
 
 
 def row_count() -> Column:
-    return F.count(F.lit(1))
+    return F.expr("count(1)")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -35,12 +35,13 @@ def sorted_list(value: Column | str, separator: str = ",") -> Column:
     return F.array_join(F.sort_array(F.collect_set(value)), separator)
 
 
-def distinct_sketch(value: Column) -> Column:
+def distinct_sketch_sql(value: str) -> str:
     """A mergeable sketch of the distinct non-null values, with a standard error of 0.8% and at most 16 KB."""
     # The sketch would skip empty text, so it is given hashes.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)"
 
 
-def distinct_estimate(sketch: Column) -> Column:
+def distinct_estimate_sql(value: str) -> str:
     # A merged sketch is estimated from its registers alone, so the order of the rows leaves no trace.
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    sketch = distinct_sketch_sql(value)
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import empty_to_null
-
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _LONE_RETURN = r"\r(?!\n|\z)"
@@ -33,11 +31,6 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def field_at(fields: Column, position: int) -> Column:
-    """The field at a position counted from 0; null if it is empty or the record is too short."""
-    return empty_to_null(F.get(fields, position))
-
-
 def _unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
     after = F.substr(field, F.length(inside) + 3)

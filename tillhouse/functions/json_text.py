@@ -8,8 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
-from tillhouse.functions.text import first_label
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
 _TEXT_MAP = MapType(StringType(), StringType())
@@ -68,30 +66,34 @@ def _first_per_key(entries: Column) -> Column:
 
 def _key_and_kind(entry: Column) -> Column:
     value = entry["value"]
-    kinds = {
-        "null": value.isNull(),
-        "string": value.startswith("'"),
-        "boolean": value.isin("true", "false"),
-        "nested": value.startswith("{") | value.startswith("["),
-        "bigint": ~value.contains(".") & value.try_cast("bigint").isNotNull(),
-    }
-    return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), first_label(kinds, "double").alias("kind"))
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("'"), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("{") | value.startswith("["), "nested")
+        .when(value.contains(".") | value.try_cast("bigint").isNull(), "double")
+        .otherwise("bigint")
+    )
+    return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), kind.alias("kind"))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a JSON string; null for a value of any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_string(value: str) -> Column:
+    """The text of the JSON string at a column path; null for a value of any other type."""
+    return _if_shaped(value, "STRING", "string")
 
 
-def json_number(value: Column) -> Column:
+def json_number(value: str) -> Column:
     """A JSON number as a double; null for a value of any other type, digits in quotes included."""
-    return F.when(F.schema_of_variant(value).rlike(f"^({_NUMERIC})$"), value.try_cast("double"))
+    return _if_shaped(value, _NUMERIC, "double")
 
 
-def json_numbers(value: Column) -> Column:
+def json_numbers(value: str) -> Column:
     """A JSON list that holds only numbers and nulls as doubles; null for anything else."""
-    is_numbers = F.schema_of_variant(value).rlike(f"^ARRAY<(VOID|{_NUMERIC})>$")
-    return F.when(is_numbers, value.try_cast("array<double>"))
+    return _if_shaped(value, f"ARRAY<(VOID|{_NUMERIC})>", "array<double>")
+
+
+def _if_shaped(value: str, shape: str, sql_type: str) -> Column:
+    return F.expr(f"if(schema_of_variant({value}) RLIKE r'^({shape})$', try_cast({value} AS {sql_type}), NULL)")
 
 
 def row_json(columns: Iterable[str]) -> Column:

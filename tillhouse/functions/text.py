@@ -1,47 +1,24 @@
-"""Cleaning and labelling text. A space is always U+0020; other white space is content."""
+"""Cleaning text. A space is always U+0020; other white space is content."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def empty_to_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-def stripped(text: Column) -> Column:
+def stripped(text: Column | str) -> Column:
     """The text without surrounding spaces, or null if nothing is left."""
-    return empty_to_null(F.trim(text))
+    return F.nullif(F.trim(text), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
+def lower_ascii(text: Column | str) -> Column:
     """Lower A-Z only, so that the result depends on neither locale nor Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def phone_digits(phone: Column, at_least: int = 7) -> Column:
+def phone_digits(phone: Column | str, at_least: int = 7) -> Column:
     """The digits of a phone number, or null if they are too few to dial."""
     digits = F.regexp_replace(phone, "[^0-9]", "")
     return F.when(F.length(digits) >= at_least, digits)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any condition is true; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
-
-
-def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The label of the first condition that is true."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.coalesce(*labels, F.lit(otherwise).cast("string"))
-
-
-def all_labels(conditions: Mapping[str, Column]) -> Column:
-    """The labels of all true conditions, in order and separated by commas, or null if none is true."""
-    return empty_to_null(F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()]))

@@ -68,3 +68,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 def epoch_micros(moment: Column) -> Column:
     elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
     return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def time_slot(moment: Column, minutes: int) -> Column:
+    """The number of the slot that a moment falls in, when all time is cut into slots of ``minutes``."""
+    micros, length = epoch_micros(moment), F.lit(minutes * 60_000_000)
+    return F.call_function("div", micros - F.pmod(micros, length), length)

@@ -1,78 +1,53 @@
 """Reading typed values from text.
 
 Spark's casts accept more than a delivered file should hold (``NaN``, ``1d``, ``2026-6``), so each
-reader checks the spelling first. Surrounding spaces are ignored. Unreadable text gives null
-instead of an error, which lets a job count, report and route bad values.
+type checks the spelling first. Surrounding spaces are ignored. Unreadable text gives null instead
+of an error, which lets a job count, report and route bad values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import lower_ascii
+from tillhouse.functions.conditions import quoted
 
-_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?"
-_INT = r"[+-]?[0-9]+"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIMESTAMP = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_TRUE = ("true", "t", "yes", "y", "1")
-_FALSE = ("false", "f", "no", "n", "0")
-
-
-def _spelled(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), F.trim(text))
-
-
-def read_number(text: Column) -> Column:
-    return _spelled(text, _NUMBER).try_cast("double")
-
-
-def read_money(text: Column) -> Column:
-    """A number to two places, halves away from zero, below 10^12 in size."""
-    amount = _spelled(text, _NUMBER).try_cast("decimal(14,2)")
-    # The cast judges size by the exponent alone and so refuses a zero such as 0e99.
-    return F.coalesce(amount, F.when(read_number(text) == 0, F.lit(0).cast("decimal(14,2)")))
-
-
-def read_int(text: Column) -> Column:
-    return _spelled(text, _INT).try_cast("int")
 
+@dataclass(frozen=True)
+class ValueType:
+    """A declared column type: its name in reports, its Spark type, and the pattern that its text must match."""
 
-def read_date(text: Column) -> Column:
-    return _spelled(text, _DATE).try_cast("date")
+    name: str
+    sql_type: str
+    spelling: str | None = None
 
+    def read(self, column: str) -> Column:
+        """A text column's values as this type."""
+        return F.expr(self.read_sql(quoted(column)))
 
-def read_timestamp(text: Column) -> Column:
-    return _spelled(text, _TIMESTAMP).try_cast("timestamp_ntz")
+    def read_sql(self, text: str) -> str:
+        """``read`` from and to SQL."""
+        if self.spelling is None:
+            return text
+        value = f"try_cast(trim({text}) AS {self.sql_type})"
+        if self.sql_type.startswith("decimal"):
+            # The cast judges size by the exponent alone, and so refuses a zero such as 0e99.
+            value = f"coalesce({value}, if(try_cast({text} AS double) = 0, 0, NULL))"
+        return rf"if({text} RLIKE r'\A *(?:{self.spelling}) *\z', {value}, NULL)"
 
 
-def read_boolean(text: Column) -> Column:
-    word = lower_ascii(F.trim(text))
-    return F.when(word.isin(*_TRUE), True).when(word.isin(*_FALSE), False)
+TEXT = ValueType("text", "string")
+NUMBER = ValueType("number", "double", r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?")
+# Two places, halves away from zero, and below 10^12 in size.
+MONEY = ValueType("money", "decimal(14,2)", NUMBER.spelling)
+INT = ValueType("int", "int", "[+-]?[0-9]+")
+DATE = ValueType("date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+TIMESTAMP = ValueType("timestamp", "timestamp_ntz", DATE.spelling + " [0-9]{2}:[0-9]{2}:[0-9]{2}")
+BOOLEAN = ValueType("boolean", "boolean", "(?i)true|false|t|f|yes|no|y|n|1|0")
 
 
 def toward_zero(number: Column) -> Column:
     """Drop the fraction: 57.9 gives 57 and -57.9 gives -57. Null if the result exceeds 64 bits."""
     return number.try_cast("bigint")
-
-
-@dataclass(frozen=True)
-class ValueType:
-    """A declared column type: its name in reports, its Spark type and how to read it from text."""
-
-    name: str
-    sql_type: str
-    read: Callable[[Column], Column]
-
-
-TEXT = ValueType("text", "string", lambda text: text)
-NUMBER = ValueType("number", "double", read_number)
-MONEY = ValueType("money", "decimal(14,2)", read_money)
-INT = ValueType("int", "int", read_int)
-DATE = ValueType("date", "date", read_date)
-TIMESTAMP = ValueType("timestamp", "timestamp_ntz", read_timestamp)
-BOOLEAN = ValueType("boolean", "boolean", read_boolean)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMERS, ORDERS
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, ratio, row_count
+from tillhouse.functions.conditions import literal
 from tillhouse.functions.times import month_start
 from tillhouse.gold.facts import completed_orders
-from tillhouse.operators.frames import record
+from tillhouse.operators.frames import rows_sql
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import Series, running_sum
 from tillhouse.sources.inputs import read_each, read_input
@@ -27,7 +28,8 @@ def customer_activity(orders: DataFrame) -> tuple[DataFrame, int]:
 
     Recency counts back from the last completed order of anyone.
     """
-    sales = completed_orders(orders, "customer_id", "order_ts", "total_amount").dropna(subset=["customer_id", "order_ts"])
+    sales = completed_orders(orders, "customer_id", "order_ts", "total_amount")
+    sales = sales.dropna(subset=["customer_id", "order_ts"])
     buyers = sales.groupBy("customer_id").agg(
         F.unix_date(F.to_date(F.max("order_ts"))).alias("last_day"),
         row_count().alias("order_count"),
@@ -38,13 +40,13 @@ def customer_activity(orders: DataFrame) -> tuple[DataFrame, int]:
     return buyers.select("customer_id", recency.alias("recency_days"), "order_count", "spend"), seen["rows"]
 
 
-def add_rank_scores(frame: DataFrame, rows: int, measures: Mapping[str, Column]) -> DataFrame:
+def add_rank_scores(frame: DataFrame, rows: int, measures: Mapping[str, str]) -> DataFrame:
     """Score each measure from 1 to ``SCORE_STEPS`` by the exact share of the ``rows`` that have a lower value.
 
     Only the value at which each score begins is needed, so the rows themselves are never sorted.
     """
-    values = [record(measure=name, value=value.cast(WIDE_MONEY)) for name, value in measures.items()]
-    counts = frame.select(F.inline(F.array(*values))).groupBy("measure", "value").count()
+    values = ({"measure": literal(name), "value": f"cast({value} AS {WIDE_MONEY})"} for name, value in measures.items())
+    counts = frame.selectExpr(rows_sql(values)).groupBy("measure", "value").count()
     magnitude = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _PIECES_PER_LOG_UNIT)
     ranked = Series(["measure"], ["value"], "piece").before(
         counts.withColumn("piece", magnitude), lower=running_sum(F.col("count"))
@@ -53,8 +55,8 @@ def add_rank_scores(frame: DataFrame, rows: int, measures: Mapping[str, Column])
     starts = ranked.groupBy("measure", score).agg(F.min("value").alias("value")).collect()
 
     def scored(name: str) -> Column:
-        reached = [F.when(measures[name] >= start.value, start.score) for start in starts if start.measure == name]
-        return F.array_max(F.array(F.lit(1), *reached))
+        reached = [f"if({measures[name]} >= {at.value:f}, {at.score}, 1)" for at in starts if at.measure == name]
+        return F.expr(f"array_max(array({', '.join(['1', *reached])}))")
 
     return frame.withColumns({name: scored(name) for name in measures})
 
@@ -62,7 +64,7 @@ def add_rank_scores(frame: DataFrame, rows: int, measures: Mapping[str, Column])
 def customer_value(orders: DataFrame) -> DataFrame:
     """Each buyer's recency, frequency and spend, scored against all other buyers; 5 is best."""
     buyers, count = customer_activity(orders)
-    measures = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("order_count"), "spend_score": F.col("spend")}
+    measures = {"recency_score": "-recency_days", "frequency_score": "order_count", "spend_score": "spend"}
     return add_rank_scores(buyers, count, measures)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIERS
 from tillhouse.functions.aggregates import money_total, or_zero, ratio, row_count, total
-from tillhouse.functions.text import all_labels
+from tillhouse.functions.conditions import all_labels
 from tillhouse.functions.times import month_start
-from tillhouse.functions.values import read_money
+from tillhouse.functions.values import MONEY
 from tillhouse.gold.facts import COMPLETED, RETURNED, completed_orders, lines_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows, top_rows
@@ -23,7 +23,8 @@ def sales_cube(items: DataFrame, orders: DataFrame, products: DataFrame, stores:
     An order has one month and one region, so its lines are summed per category and as a whole first.
     Distinct orders then simply add up, and the subtotals come from a small table.
     """
-    headers = lookup(completed_orders(orders, "store_id", "order_ts"), current_rows(stores, STORES, "region"), "store_id")
+    regions = current_rows(stores, STORES, "region")
+    headers = lookup(completed_orders(orders, "store_id", "order_ts"), regions, "store_id")
     headers = headers.select("order_id", month_start(F.col("order_ts")).alias("order_month"), "region")
     lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
     lines = lookup(lines, current_rows(products, PRODUCTS, "category"), "product_id")
@@ -38,7 +39,7 @@ def sales_cube(items: DataFrame, orders: DataFrame, products: DataFrame, stores:
     figures.append(money_total("revenue").alias("revenue"))
     fixed, free = ["by_category", "category"], ["order_month", "region"]
     cells = lookup(per_order, headers, "order_id", "inner").groupBy(*fixed, *free).agg(*figures)
-    used = {**{name: F.grouping(name) == 0 for name in free}, "category": F.col("by_category")}
+    used = {**{name: f"grouping({name}) = 0" for name in free}, "category": "by_category"}
     subtotals = cells.groupingSets([fixed + chosen for chosen in (free, free[:1], free[1:], [])], *fixed, *free)
     return subtotals.agg(F.coalesce(all_labels(used), F.lit("total")).alias("grouped_by"), *figures).select(
         "grouped_by", *free, "category", "line_count", "order_count", "units", "revenue"
@@ -61,7 +62,7 @@ def top_products(items: DataFrame, orders: DataFrame, count: int = 5) -> DataFra
 
 def sales_trend(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each product's revenue per day of sale, over the trailing week, the week before and to date."""
-    headers = completed_orders(orders, "order_ts").select("order_id", F.to_date("order_ts").alias("order_date")).dropna()
+    headers = completed_orders(orders, "order_ts").selectExpr("order_id", "date(order_ts) AS order_date").dropna()
     lines = lines_of(items, headers, "product_id", "line_total").dropna(subset="product_id")
     daily = lines.groupBy("product_id", "order_date").agg(money_total("line_total").alias("revenue"))
     calendar = Window.partitionBy("product_id").orderBy("day_number")
@@ -95,7 +96,7 @@ def supplier_margins(suppliers: DataFrame, products: DataFrame, items: DataFrame
         F.count_if(or_zero("sold_lines") == 0).alias("unsold_products"),
         total("units").alias("units"),
         money_total("revenue").alias("revenue"),
-        money_total(F.col("costed_revenue") - F.col("costed_units") * read_money(F.col("cost_price"))).alias("margin"),
+        money_total(F.col("costed_revenue") - F.col("costed_units") * MONEY.read("cost_price")).alias("margin"),
         ratio(F.sum(F.col("lines") - F.col("sold_lines")), F.sum("lines")).alias("return_rate"),
     )
     report = suppliers.select("supplier_id").dropna().distinct().join(per_supplier, "supplier_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDERS
-from tillhouse.functions.aggregates import distinct_sketch
+from tillhouse.functions.aggregates import distinct_sketch_sql
 from tillhouse.sinks.exports import publish
 from tillhouse.sources.inputs import read_input
 from tillhouse.workspace import new_folder
@@ -15,7 +15,7 @@ from tillhouse.workspace import new_folder
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
     """A sketch of the ``customers`` of each store and day, over all order rows."""
     visits = orders.select("store_id", F.to_date("order_ts").alias("order_date"), "customer_id").dropna()
-    return visits.groupBy("store_id", "order_date").agg(distinct_sketch(F.col("customer_id")).alias("customers"))
+    return visits.groupBy("store_id", "order_date").agg(F.expr(distinct_sketch_sql("customer_id")).alias("customers"))
 
 
 def trailing_reach(sketches: DataFrame, days: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDERS, WEATHER_SAMPLE
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, ratio, row_count, total
-from tillhouse.functions.text import first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.gold.facts import COMPLETED, RETURNED, completed_orders
 from tillhouse.operators.latest import current_rows
 from tillhouse.silver.orders import current_orders_table
@@ -18,17 +18,14 @@ from tillhouse.sources.inputs import read_each, read_input
 from tillhouse.weather.records import GRAIN, sample_maximum
 from tillhouse.workspace import new_folder
 
-LIGHT_RAIN_MM = 1
-HEAVY_RAIN_MM = 10
+RAIN_BANDS = {"dry": "rainfall_mm < 1", "light": "rainfall_mm < 10", "heavy": "rainfall_mm >= 10"}
 
 
 def daily_store_sales(orders: DataFrame) -> DataFrame:
     """Orders of each status per store and day; customers, revenue and discounts cover completed ones only."""
-    current = current_rows(orders, ORDERS, "store_id", "order_ts", "status", "customer_id", "discount_amount", "total_amount")
-    status = F.col("status")
-    customer, amount, discount = (
-        F.when(status == COMPLETED, F.col(name)) for name in ("customer_id", "total_amount", "discount_amount")
-    )
+    status, measures = F.col("status"), ("customer_id", "total_amount", "discount_amount")
+    customer, amount, discount = (F.when(status == COMPLETED, F.col(name)) for name in measures)
+    current = current_rows(orders, ORDERS, "store_id", "order_ts", "status", *measures)
     return current.groupBy("store_id", F.to_date("order_ts").alias("order_date")).agg(
         row_count().alias("order_count"),
         *[F.count_if(status == name).alias(f"{name}_orders") for name in (COMPLETED, "cancelled", RETURNED)],
@@ -60,8 +57,7 @@ def refresh_daily_totals(batch: DataFrame, target: str) -> Table:
 
 def sales_by_rain(orders: DataFrame, sample: DataFrame) -> DataFrame:
     """Each store's completed orders on dry, light and heavy rain days. Days without orders count too."""
-    rain = F.col("rainfall_mm")
-    band = first_label({"unknown": rain.isNull(), "dry": rain < LIGHT_RAIN_MM, "light": rain < HEAVY_RAIN_MM}, "heavy")
+    band = first_label(RAIN_BANDS, "unknown")
     sales = completed_orders(orders, "store_id", "order_ts", "channel", "total_amount")
     daily = sales.groupBy("store_id", F.to_date("order_ts").alias("observed_date")).agg(
         row_count().alias("orders"),

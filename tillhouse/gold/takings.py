@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import ORDERS, PAYMENTS, PROMOTIONS
 from tillhouse.functions.aggregates import money_total, or_zero, ratio, row_count, total
 from tillhouse.functions.times import month_start
-from tillhouse.functions.values import read_date
+from tillhouse.functions.values import DATE
 from tillhouse.gold.facts import completed_orders
 from tillhouse.operators.joins import join_periods, lookup
 from tillhouse.operators.latest import current_rows
@@ -22,11 +22,13 @@ def promotion_results(promotions: DataFrame, orders: DataFrame) -> DataFrame:
 
     Orders are summed per day first, so overlapping periods multiply days and not orders.
     """
-    dates = {name: read_date(F.col(name)) for name in ("start_date", "end_date")}
+    dates = {name: DATE.read(name) for name in ("start_date", "end_date")}
     periods = current_rows(promotions, PROMOTIONS, *dates).withColumns(dates).filter("start_date <= end_date")
     sales = completed_orders(orders, "order_ts", "promo_id", "discount_amount", "total_amount")
     by_promotion = sales.groupBy(F.to_date("order_ts").alias("day"), "promo_id").agg(
-        row_count().alias("orders"), money_total("total_amount").alias("revenue"), money_total("discount_amount").alias("discount")
+        row_count().alias("orders"),
+        money_total("total_amount").alias("revenue"),
+        money_total("discount_amount").alias("discount"),
     )
     by_promotion = materialize(by_promotion, "promotion-days")
     by_day = by_promotion.groupBy("day").agg(F.sum("orders").alias("all_orders"), F.sum("revenue").alias("all_revenue"))

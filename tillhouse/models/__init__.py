@@ -1,6 +1 @@
 """Models learned from the shop's history: demand, returns, segments, suggestions and anomalies."""
-
-from datetime import date
-
-# Models learn from orders placed before this day unless a caller names another.
-DEFAULT_CUTOFF = date(2026, 9, 1)

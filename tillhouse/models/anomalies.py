@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
-from tillhouse.functions.aggregates import or_zero, ratio, row_count
-from tillhouse.functions.times import seconds_between
-from tillhouse.gold.facts import COMPLETED
-from tillhouse.operators.frames import record
+from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.conditions import literal
+from tillhouse.operators.frames import struct_sql
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.rules import breaks_rule
@@ -22,67 +21,58 @@ from tillhouse.quality.reconciliation import payment_totals
 from tillhouse.sources.inputs import read_each
 from tillhouse.workspace import materialize
 
-
-def _traits() -> dict[str, Column]:
-    """What is looked at, each in a unit in which a difference of 1 hardly matters."""
-    subtotal, total = F.col("subtotal"), F.col("total_amount")
-    net = subtotal - F.col("discount_amount")
-    due = or_zero(F.when(F.col("status") == COMPLETED, total))
-
-    def percent(part: Column, whole: Column) -> Column:
-        return ratio(part, whole) * 100
-
-    return {
-        "order_value": total,
-        "line_count": or_zero("lines"),
-        "largest_quantity": F.col("largest_quantity"),
-        "discount_rate": percent(F.col("discount_amount"), subtotal),
-        "discount_without_promotion": or_zero(F.when(F.isnull("promo_id"), percent(F.col("discount_amount"), subtotal))),
-        "tax_rate": percent(F.col("tax_amount"), net),
-        "subtotal_against_lines": percent(subtotal - or_zero("lines_total"), subtotal),
-        "total_against_parts": percent(total - net - F.col("tax_amount"), total),
-        "paid_against_due": percent(or_zero("paid_amount") - due, total),
-        "payment_count": or_zero("payment_count"),
-        "payment_delay": seconds_between(F.col("order_ts"), F.col("first_payment")) / 3_600,
-    }
-
-
-def _bin(value: Column) -> Column:
+# What is looked at, each in a unit in which a difference of 1 hardly matters: rupees, pieces, percent, hours.
+TRAITS = {
+    "order_value": "total_amount",
+    "line_count": "coalesce(lines, 0)",
+    "largest_quantity": "top_quantity",
+    "discount_rate": "100 * try_divide(discount_amount, subtotal)",
+    "discount_without_promotion": "if(promo_id IS NULL, 100 * try_divide(discount_amount, subtotal), 0)",
+    "tax_rate": "100 * try_divide(tax_amount, subtotal - discount_amount)",
+    "subtotal_against_lines": "100 * try_divide(subtotal - coalesce(lines_total, 0), subtotal)",
+    "total_against_parts": "100 * try_divide(total_amount - subtotal + discount_amount - tax_amount, total_amount)",
+    "paid_against_due": "100 * (try_divide(coalesce(paid_amount, 0), total_amount) - int(status = 'completed'))",
+    "payments": "coalesce(payment_count, 0)",
+    "payment_delay": "bigint(first_payment - order_ts) / 3600",
+}
+_NULL_BIN = 9_999
+_SHOWN = ("order_id", "store_id", "total_amount")
+
+
+def _bin_sql(value: str) -> str:
     """Bins double in width away from 0, so a few hundred cover every value. Null has its own."""
-    return F.coalesce(F.round(F.signum(value) * F.log2(F.abs(value) + 1)).cast("int"), F.lit(-(2**31)))
+    return f"coalesce(int(round(sign({value}) * log2(abs({value}) + 1))), {_NULL_BIN})"
 
 
 def order_traits(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """The bin of every trait, for each current order that keeps its row rules."""
     lines = current_rows(items, ORDER_ITEMS, "order_id", "quantity", "line_total").groupBy("order_id")
-    lines = lines.agg(row_count().alias("lines"), F.max("quantity").alias("largest_quantity"), F.sum("line_total").alias("lines_total"))
+    lines = lines.agg(
+        row_count().alias("lines"), F.max("quantity").alias("top_quantity"), F.sum("line_total").alias("lines_total")
+    )
     charges = current_rows(payments, PAYMENTS, "order_id", "payment_ts", "payment_status", "amount").groupBy("order_id")
     charges = charges.agg(*payment_totals(), F.min("payment_ts").alias("first_payment"))
-    valid = current_rows(orders, ORDERS).filter(~breaks_rule(ORDERS.rules))
+    valid = current_rows(orders, ORDERS).filter(f"NOT {breaks_rule(ORDERS.rules)}")
     joined = valid.join(lines, "order_id", "left").join(charges, "order_id", "left")
-    return joined.select("order_id", "store_id", "total_amount", *[_bin(value).alias(name) for name, value in _traits().items()])
+    return joined.selectExpr(*_SHOWN, *[f"{_bin_sql(value)} AS {name}" for name, value in TRAITS.items()])
 
 
 def score_anomalies(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each valid order's ``anomaly_score``, its ``anomaly_rank`` from 1, and its ``rarest_trait``."""
-    binned, traits = materialize(order_traits(orders, items, payments), "order-traits"), list(_traits())
-    bins = binned.unpivot([], traits, "trait", "bin").groupBy("trait", "bin").count()
+    """Each valid order's ``anomaly_score``, its ``rarest_trait``, and its ``anomaly_rank`` from 1."""
+    binned = materialize(order_traits(orders, items, payments), "order-traits")
+    bins = binned.unpivot([], list(TRAITS), "trait", "bin").groupBy("trait", "bin").count()
     surprise = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
     histograms = bins.select("trait", "bin", surprise.alias("surprise")).collect()
 
-    def surprise_at(trait: str) -> Column:
-        own = [row for row in histograms if row.trait == trait]
-        table = F.map_from_arrays(F.lit([row.bin for row in own]), F.lit([row.surprise for row in own]))
-        return table.cast("map<int, double>")[F.col(trait)]
+    def surprise_of(trait: str) -> Column:
+        cases = "".join(f" WHEN {row.bin} THEN {row.surprise:.17e}" for row in histograms if row.trait == trait)
+        return F.expr(f"CASE {trait}{cases} END") if cases else F.lit(0.0)
 
-    surprises = binned.withColumns({trait: surprise_at(trait) for trait in traits})
-    rarest = F.greatest(*[record(surprise=F.col(trait), trait=trait) for trait in traits])
-    scored = surprises.select(
-        "order_id",
-        "store_id",
-        "total_amount",
-        sum(map(F.col, traits)).alias("anomaly_score"),
-        F.when(rarest["surprise"] > 0, rarest["trait"]).alias("rarest_trait"),
+    rarest = ", ".join(struct_sql({"surprise": trait, "trait": literal(trait)}) for trait in TRAITS)
+    scored = (
+        binned.withColumns({trait: surprise_of(trait) for trait in TRAITS})
+        .withColumn("anomaly_score", F.expr(" + ".join(TRAITS)))
+        .selectExpr(*_SHOWN, "anomaly_score", f"if(anomaly_score > 0, greatest({rarest}).trait, NULL) AS rarest_trait")
     )
     return number_rows(scored, [F.desc("anomaly_score"), "order_id"], "anomaly_rank")
 

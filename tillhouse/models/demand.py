@@ -11,64 +11,66 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDERS, WEATHER_SAMPLE
 from tillhouse.functions.aggregates import or_zero
-from tillhouse.functions.times import date_literal
-from tillhouse.models import DEFAULT_CUTOFF
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.times import Period, date_literal
+from tillhouse.models.training import DEFAULT_CUTOFF, weighted_sum_sql
+from tillhouse.operators.joins import flag_known
+from tillhouse.quality.profiles import orders_per_store_day
 from tillhouse.sources.inputs import read_each
 from tillhouse.weather.records import sample_maximum
 from tillhouse.workspace import materialize, materialize_measured
 
 # Each step of rainfall that a day reaches has its own effect.
 RAIN_STEPS_MM = (1, 5, 8, 12, 20)
+_CONDITIONS = (
+    *(f"int(dayofweek(day) = {weekday})" for weekday in range(2, 8)),
+    *(f"int(coalesce(rain, 0) >= {step})" for step in RAIN_STEPS_MM),
+    "int(rain IS NULL)",
+)
 _RIDGE = 1e-4
 
 
 def forecast_demand(orders: DataFrame, sample: DataFrame, cutoff: date = DEFAULT_CUTOFF, days: int = 30) -> DataFrame:
     """Predicted and actual orders on ``days`` days from ``cutoff``, for each store with an earlier order."""
-    is_past = F.col("day") < date_literal(cutoff)
-    store = Window.partitionBy("store_id")
-    calendar = materialize(_store_days(orders, sample, cutoff, days), "store-days")
+    is_past, store = F.col("day") < date_literal(cutoff), Window.partitionBy("store_id")
+    calendar = materialize(_store_days(orders, sample, Period(cutoff, cutoff + timedelta(days - 1))), "store-days")
+    calendar = calendar.withColumn("factor", _fit_factor(calendar.filter(is_past)))
+    seen, expected = (F.sum(F.when(is_past, F.col(name))).over(store) for name in ("orders", "factor"))
+    predicted = calendar.withColumn("predicted_orders", seen / expected * F.col("factor")).filter(~is_past)
+    return predicted.selectExpr("store_id", "day AS forecast_date", "orders AS actual_orders", "predicted_orders")
 
-    past = calendar.filter(is_past).withColumn("usual", F.avg("orders").over(store))
-    cells = past.groupBy("conditions").agg(F.sum("orders").alias("label"), F.log(F.sum("usual")).alias("offset"))
-    cells, seen = materialize_measured(cells, "demand-cells")
-    factor = F.lit(1.0)
-    if seen["rows"] > 1:
-        regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=_RIDGE, tol=1e-4)
-        weights = regression.fit(cells.withColumn("features", array_to_vector("conditions"))).coefficients
-        factor = F.exp(sum(F.get("conditions", at) * float(weight) for at, weight in enumerate(weights)))
 
-    level = F.sum(F.when(is_past, F.col("orders"))).over(store) / F.sum(F.when(is_past, factor)).over(store)
-    predicted = calendar.withColumn("predicted_orders", level * factor).filter(~is_past)
-    return predicted.select("store_id", F.col("day").alias("forecast_date"), F.col("orders").alias("actual_orders"), "predicted_orders")
+def _fit_factor(history: DataFrame) -> Column:
+    """How a day's conditions scale any store's orders."""
+    days = history.withColumn("usual", F.avg("orders").over(Window.partitionBy("store_id")))
+    cells = days.groupBy(F.expr(f"array({', '.join(_CONDITIONS)})").alias("conditions"))
+    cells = cells.agg(F.sum("orders").alias("label"), F.log(F.sum("usual")).alias("offset"))
+    cells, seen = materialize_measured(cells, "demand-cells")
+    if seen["rows"] < 2:
+        return F.lit(1.0)
+    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=_RIDGE, tol=1e-4)
+    weights = regression.fit(cells.withColumn("features", array_to_vector("conditions"))).coefficients
+    return F.expr(f"exp({weighted_sum_sql(weights, _CONDITIONS)})")
 
 
-def _store_days(orders: DataFrame, sample: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """``orders`` and ``conditions`` of each store, on the chain's trading days since it opened and on those to forecast."""
-    day, start, end = F.col("day"), date_literal(cutoff), date_literal(cutoff + timedelta(days - 1))
-    placed = orders.select("store_id", F.to_date("order_ts").alias("day"), "order_id").dropna().filter(day <= end)
-    demand = materialize(placed.groupBy("store_id", "day").agg(F.count_distinct("order_id").alias("orders")), "demand")
-    history = demand.filter(day < start)
-    calendar = history.groupBy("store_id").agg(F.min(day).alias("opened"))
-    calendar = calendar.select("store_id", F.explode(F.sequence("opened", end)).alias("day"))
+def _store_days(orders: DataFrame, sample: DataFrame, forecast: Period) -> DataFrame:
+    """Each store's ``orders`` and ``rain`` on the chain's trading days since it opened, and on the forecast days."""
+    first_day, last_day = date_literal(forecast.start), date_literal(forecast.end)
+    demand = materialize(orders_per_store_day(orders), "demand")
+    history = demand.filter(F.col("day") < first_day)
+    opened = history.groupBy("store_id").agg(F.min("day").alias("opened"))
+    calendar = opened.select("store_id", F.explode(F.sequence("opened", last_day)).alias("day"))
     # A stray order from years ago must not add years of empty days to its store's history.
-    calendar = lookup(calendar, history.groupBy("day").count(), "day").filter((day >= start) | F.col("count").isNotNull())
-    rainfall = sample_maximum(sample, "rainfall_mm").toDF("store_id", "day", "rain")
-    rain = F.col("rain")
-    conditions = [
-        *(F.dayofweek(day) == weekday for weekday in range(2, 8)),
-        *(or_zero(rain) >= step for step in RAIN_STEPS_MM),
-        rain.isNull(),
-    ]
+    calendar = flag_known(calendar, "day", history, "day", "trading")
     return (
-        calendar.join(demand, ["store_id", "day"], "left")
-        .join(rainfall, ["store_id", "day"], "left")
-        .select("store_id", "day", or_zero("orders").alias("orders"), F.array(*conditions).cast("array<int>").alias("conditions"))
+        calendar.filter(F.col("trading") | forecast.covers(F.col("day")))
+        .join(demand, ["store_id", "day"], "left")
+        .join(sample_maximum(sample, "rainfall_mm").toDF("store_id", "day", "rain"), ["store_id", "day"], "left")
+        .select("store_id", "day", or_zero("orders").alias("orders"), "rain")
     )
 
 

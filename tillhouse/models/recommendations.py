@@ -17,7 +17,7 @@ from tillhouse.catalog import ORDER_ITEMS, ORDERS
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import date_literal
 from tillhouse.gold.facts import completed_orders, lines_of
-from tillhouse.models import DEFAULT_CUTOFF
+from tillhouse.models.training import DEFAULT_CUTOFF
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ordered import number_rows
@@ -46,7 +46,8 @@ def product_neighbours(purchases: DataFrame) -> DataFrame:
     around = F.collect_list("product_id").over(history.rowsBetween(-CONTEXT_PURCHASES, CONTEXT_PURCHASES))
     contexts = lookup(purchases, long_histories, "customer_id").select("product_id", around.alias("around"))
     met = contexts.select("product_id", F.explode("around").alias("neighbour"), (1 / F.size("around")).alias("share"))
-    related = met.filter("product_id != neighbour").groupBy("product_id", "neighbour").agg(F.sum("share").alias("share"))
+    met = met.filter("product_id != neighbour")
+    related = met.groupBy("product_id", "neighbour").agg(F.sum("share").alias("share"))
     nearest = top_rows(related, ["product_id"], [F.desc("share"), "neighbour"], NEIGHBOURS, "rank")
     weight = (F.col("share") / F.col("buyers")).alias("weight")
     return nearest.join(_buyer_counts(purchases), "product_id").select("product_id", "neighbour", weight)
@@ -66,10 +67,12 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: date = DEFAULT_CUTOFF
     chosen = materialize(_best(scores, count), "suggestions")
 
     served = chosen.filter(F.col("suggestion_rank") == count)
-    short, seen = materialize_measured(_history_lengths(purchases).join(served, "customer_id", "left_anti"), "short-lists")
+    short = _history_lengths(purchases).join(served, "customer_id", "left_anti")
+    short, seen = materialize_measured(short, "short-lists")
     if seen["rows"]:
         own = chosen.join(short, "customer_id", "left_semi").select(*_PURCHASE, "score")
-        filled = own.unionByName(_popular_fill(purchases, short, count)).groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
+        filled = own.unionByName(_popular_fill(purchases, short, count))
+        filled = filled.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
         chosen = chosen.join(short, "customer_id", "left_anti").unionByName(_best(filled, count))
     return chosen.select("customer_id", "suggestion_rank", "product_id")
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.functions.aggregates import or_zero, ratio, row_count
-from tillhouse.functions.text import lower_ascii, stripped
+from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import date_literal
 from tillhouse.gold.facts import COMPLETED, RETURNED
-from tillhouse.models import DEFAULT_CUTOFF
+from tillhouse.models.training import DEFAULT_CUTOFF, weighted_sum_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
 from tillhouse.sources.inputs import read_each
@@ -23,42 +22,49 @@ from tillhouse.workspace import materialize_measured
 # Categories are hashed into the bits of one number, so the model's size doesn't depend on the catalogue.
 _CATEGORY_BITS = 63
 _RIDGE = 0.01
+_CHECKOUT_COLUMNS = ("order_ts", "channel", "promo_id", "subtotal", "discount_amount", "total_amount")
+# None of these is ever null.
+_FEATURES = (
+    "log1p(greatest(total_amount, 0))",
+    "log1p(greatest(lines, 0))",
+    "log1p(greatest(top_price, 0))",
+    "least(greatest(try_divide(discount_amount, subtotal), 0), 1)",
+    "channel <=> 'online'",
+    "promo_id IS NOT NULL",
+    "(total_amount > 0) IS NOT TRUE",
+    "lines IS NULL",
+    *(f"getbit(coalesce(categories, 0L), {position})" for position in range(_CATEGORY_BITS)),
+)
 
 
-def checkout_features(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def checkouts(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each settled order with whether it was ``returned``, and what was known of it at checkout."""
-    category = lower_ascii(stripped(F.col("category")))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(category), F.lit(_CATEGORY_BITS)))
-    bits = current_rows(products, PRODUCTS, "category").select("product_id", F.when(category.isNotNull(), bit).alias("bit"))
+    bit = f"shiftleft(1L, pmod(hash(lower(trim(category))), {_CATEGORY_BITS})) AS bit"
+    bits = current_rows(products, PRODUCTS, "category").selectExpr("product_id", bit)
     lines = lookup(current_rows(items, ORDER_ITEMS, "order_id", "product_id", "unit_price"), bits, "product_id")
     baskets = lines.groupBy("order_id").agg(
         row_count().alias("lines"), F.max("unit_price").alias("top_price"), F.bit_or("bit").alias("categories")
     )
-    current = current_rows(orders, ORDERS, "order_ts", "status", "channel", "promo_id", "subtotal", "discount_amount", "total_amount")
-    settled = current.filter(F.col("status").isin(COMPLETED, RETURNED) & F.col("order_ts").isNotNull())
-    return settled.join(baskets, "order_id", "left").withColumn("returned", F.col("status") == RETURNED).drop("status")
+    current = current_rows(orders, ORDERS, "status", *_CHECKOUT_COLUMNS).dropna(subset="order_ts")
+    settled = current.filter(F.col("status").isin(COMPLETED, RETURNED)).join(baskets, "order_id", "left")
+    return settled.withColumn("returned", F.col("status") == RETURNED).drop("status")
 
 
-def _feature_vector() -> Column:
-    sizes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("total_amount", "lines", "top_price")]
-    discount = F.least(F.greatest(ratio(F.col("discount_amount"), F.col("subtotal")), F.lit(0)), F.lit(1))
-    flags = [F.col("channel").eqNullSafe("online"), F.isnotnull("promo_id"), or_zero("total_amount") <= 0, F.isnull("lines")]
-    categories = [F.getbit(or_zero("categories"), F.lit(position)) for position in range(_CATEGORY_BITS)]
-    return array_to_vector(F.array(*[each.cast("double") for each in (*sizes, discount, *flags, *categories)]))
-
-
-def score_return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def score_return_risk(
+    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The ``risk`` of each order placed from ``cutoff`` on, by a logistic regression on the earlier ones."""
     is_past, returned = F.to_date("order_ts") < date_literal(cutoff), F.col("returned")
-    known, seen = materialize_measured(
-        checkout_features(orders, items, products), "checkouts", past=F.count_if(is_past), returns=F.count_if(is_past & returned)
-    )
-    if seen["returns"] in (0, seen["past"]):
-        # With one outcome there is nothing to tell apart, so every order gets the smoothed base rate.
-        return known.filter(~is_past).select("order_id", returned, F.lit((seen["returns"] + 1) / (seen["past"] + 2)).alias("risk"))
-    known = known.withColumns({"features": _feature_vector(), "label": returned.cast("double")})
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(known.filter(is_past))
-    return model.transform(known.filter(~is_past)).select("order_id", returned, vector_to_array("probability")[1].alias("risk"))
+    counts = {"past": F.count_if(is_past), "returns": F.count_if(is_past & returned)}
+    known, seen = materialize_measured(checkouts(orders, items, products), "checkouts", **counts)
+    # With only one outcome to learn from, every order gets the smoothed base rate.
+    risk = F.lit((seen["returns"] + 1) / (seen["past"] + 2))
+    if 0 < seen["returns"] < seen["past"]:
+        features = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in _FEATURES)})"))
+        examples = known.filter(is_past).select(features.alias("features"), returned.cast("double").alias("label"))
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
+        risk = F.expr(f"1 / (1 + exp(-{weighted_sum_sql(model.coefficients, _FEATURES, model.intercept)}))")
+    return known.filter(~is_past).select("order_id", returned, risk.alias("risk"))
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import all_labels, first_label
+from tillhouse.functions.conditions import all_labels, first_label, quoted
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -14,10 +14,12 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     The snapshots have the same columns and one row per non-null key. Null equals only null.
     """
     values = [column for column in old.columns if column != key]
-    sides = [frame.select(key, F.struct(*values).alias(name)) for name, frame in (("old", old), ("new", new))]
-    changed = all_labels({column: ~F.col("old")[column].eqNullSafe(F.col("new")[column]) for column in values})
-    kind = first_label({"insert": F.isnull("old"), "delete": F.isnull("new"), "update": changed.isNotNull()})
-    changes = sides[0].join(sides[1], key, "full").withColumn("change_type", kind).dropna(subset="change_type")
-    return changes.select(
-        key, "change_type", F.when(F.col("change_type") == "update", changed).alias("changed_columns"), "old", "new"
+    changed = all_labels({name: f"old.{quoted(name)} IS DISTINCT FROM new.{quoted(name)}" for name in values})
+    kinds = {"insert": "old IS NULL", "delete": "new IS NULL", "update": "changed_columns IS NOT NULL"}
+    return (
+        old.select(key, F.struct(*values).alias("old"))
+        .join(new.select(key, F.struct(*values).alias("new")), key, "full")
+        .withColumn("changed_columns", F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), changed))
+        .select(key, first_label(kinds).alias("change_type"), "changed_columns", "old", "new")
+        .dropna(subset="change_type")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.conditions import quoted
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -38,14 +39,20 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
-def record(**fields: Column | str | int | None) -> Column:
-    """A struct of named fields. Anything that isn't a Column is taken as a literal."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+def struct_sql(fields: Mapping[str, str]) -> str:
+    """SQL for a struct of named SQL expressions."""
+    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
 
 
-def aggregate_to_rows(frame: DataFrame, records: Iterable[Column]) -> DataFrame:
-    """One row per record of aggregates, all computed in a single pass over ``frame``."""
-    return frame.agg(F.array(*records).alias("records")).select(F.inline("records"))
+def rows_sql(rows: Iterable[Mapping[str, str]]) -> str:
+    """SQL that turns each input row into several, whose columns are the named SQL expressions."""
+    return f"inline(array({', '.join(map(struct_sql, rows))}))"
+
+
+def aggregate_to_rows(frame: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Several rows of named SQL aggregates, per group ``by``, all computed in a single pass over ``frame``."""
+    packed = frame.groupBy(*by).agg(F.expr(f"array({', '.join(map(struct_sql, rows))}) AS _rows"))
+    return packed.select(*by, F.inline("_rows"))
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:

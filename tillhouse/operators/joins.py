@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.conditions import quoted
 
 BLOCK_ROWS = 1_000
 
@@ -24,7 +25,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     would keep its layout and switch that off; comparing the keys as bytes prevents it.
     """
     aliases = _aliases(keys)
-    equal = [F.col(a).cast("string").cast("binary") == F.col(b).cast("string").cast("binary") for a, b in aliases.items()]
+    equal = [F.expr(f"binary(string({quoted(a)})) = binary(string({quoted(b)}))") for a, b in aliases.items()]
     return facts.join(dimension.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
@@ -37,7 +38,7 @@ def flag_known(facts: DataFrame, column: str, parents: DataFrame, key: str, flag
 def join_groups(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, where null is a value like any other."""
     aliases = _aliases(keys)
-    equal = [F.col(a).eqNullSafe(F.col(b)) for a, b in aliases.items()]
+    equal = [F.equal_null(a, b) for a, b in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 

@@ -5,42 +5,71 @@ Counts are taken per key before anything is shuffled, so a hot key costs one row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import row_count, total
+from tillhouse.functions.conditions import literal, quoted
 from tillhouse.functions.text import lower_ascii
+from tillhouse.operators.frames import aggregate_to_rows, rows_sql, union_all
 from tillhouse.operators.joins import flag_known, lookup
-
-
-def bad_keys(frame: DataFrame, key: str) -> DataFrame:
-    """Each ``key_value`` that is null or repeated, with its ``row_count``. Reads the key column only."""
-    counts = frame.groupBy(F.col(key).alias("key_value")).agg(row_count().alias("row_count"))
-    return counts.filter(F.col("key_value").isNull() | (F.col("row_count") > 1))
+from tillhouse.schema import Dataset, Relationship
+
+PRIMARY_KEY = "primary_key"
+FOREIGN_KEY = "foreign_key"
+
+
+def key_failures(
+    tables: Mapping[str, DataFrame],
+    keyed: Sequence[Dataset],
+    relationships: Sequence[Relationship],
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Check primary and foreign keys with one scan per table and a single shuffle for all of them.
+
+    Every row announces its own key and asks for its parents' keys, and both meet in one count per
+    key. The result has a row per ``rule`` of each ``keyed`` data set, each parent and each
+    relationship: its ``check_name``, ``dataset``, ``table_name`` and ``column_name``, the table's
+    ``rows``, the ``null_rows``, and the ``failure_count``. A primary key fails in every row where it
+    is null or repeated, a foreign key where it is not null and has no parent. With ``scope``, keys
+    are only compared between rows that agree in those columns.
+    """
+    owners = list({each.name: each for each in (*keyed, *(link.parent for link in relationships))}.values())
+    position = {each.name: at for at, each in enumerate(owners)}
+    checks = [
+        *((PRIMARY_KEY, each.name, each, each.key, at) for at, each in enumerate(owners)),
+        *((FOREIGN_KEY, link.name, link.child, link.column, position[link.parent.name]) for link in relationships),
+    ]
+    mentions, results = defaultdict(list), []
+    for at, (rule, name, dataset, column, owner) in enumerate(checks):
+        mentions[dataset.name].append({"owner": str(owner), "key": f"string({quoted(column)})", "check_no": str(at)})
+        labels = dict(rule=rule, check_name=name, dataset=dataset.name, table_name=dataset.table, column_name=column)
+        fails = f"key IS NULL OR n{at} > 1" if rule == PRIMARY_KEY else f"key IS NOT NULL AND n{owner} = 0"
+        counted = {"rows": "true", "null_rows": "key IS NULL", "failure_count": fails}
+        counts = {count: f"coalesce(sum(if({test}, n{at}, 0)), 0)" for count, test in counted.items()}
+        results.append({field: literal(label) for field, label in labels.items()} | counts)
+    mentioned = union_all(tables[name].selectExpr(*scope, rows_sql(own)) for name, own in mentions.items())
+    tallies = [F.expr(f"count_if(check_no = {at}) AS n{at}") for at in range(len(checks))]
+    return aggregate_to_rows(mentioned.groupBy(*scope, "owner", "key").agg(*tallies), results, scope)
 
 
 def key_conflicts(frame: DataFrame, key: str) -> DataFrame:
-    """``bad_keys`` with the number of ``distinct_rows`` under each; 1 means exact copies only."""
+    """Each ``key_value`` that is null or repeated, with its ``row_count`` and ``distinct_rows``."""
     copies = frame.groupBy(*frame.columns).agg(row_count().alias("_copies"))
     counts = copies.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("_copies").alias("row_count"), row_count().alias("distinct_rows")
     )
-    return counts.filter(F.col("key_value").isNull() | (F.col("row_count") > 1))
+    return counts.filter("key_value IS NULL OR row_count > 1")
 
 
 def grain(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``row_count``, ``distinct_keys`` (null being a value) and whether they agree."""
     per_key = frame.groupBy(*keys).agg(row_count().alias("_rows"))
     counts = per_key.agg(total("_rows").alias("row_count"), row_count().alias("distinct_keys"))
-    return counts.withColumn("passed", F.col("row_count") == F.col("distinct_keys"))
-
-
-def missing_keys(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """Each ``missing_key`` in ``column`` that no parent has, null included, with its ``child_rows``."""
-    used = children.groupBy(F.col(column).alias("missing_key")).agg(row_count().alias("child_rows"))
-    return used.join(parents.select(F.col(key).alias("missing_key")).distinct(), "missing_key", "left_anti")
+    return counts.withColumn("passed", F.expr("row_count = distinct_keys"))
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
@@ -48,8 +77,25 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> D
     return lookup(children, parents.select(F.col(key).alias(column)).distinct(), column, "left_anti")
 
 
-def flag_near_matches(missing: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add ``near_match`` to ``missing_keys``: would the key be found if case and padding didn't count?"""
-    loose_parents = parents.select(lower_ascii(F.trim(key)).alias(key))
-    loose = missing.withColumn("_loose", lower_ascii(F.trim("missing_key")))
-    return flag_known(loose, "_loose", loose_parents, key, "near_match").drop("_loose")
+def unknown_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
+    """Per ``child_table`` and ``child_column``, each non-null ``missing_key`` with its ``child_rows``.
+
+    ``near_match`` says whether the key would be found if case and padding didn't count.
+    """
+
+    def values(dataset: Dataset, column: str, parent: Dataset) -> DataFrame:
+        return tables[dataset.name].selectExpr(
+            f"{literal(dataset.table)} AS child_table",
+            f"{literal(column)} AS child_column",
+            f"{literal(parent.name)} AS parent",
+            f"string({quoted(column)}) AS missing_key",
+        )
+
+    used = union_all(values(link.child, link.column, link.parent) for link in relationships).dropna()
+    used = used.groupBy(*used.columns).agg(row_count().alias("child_rows"))
+    parents = {link.parent.name: link.parent for link in relationships}.values()
+    known = union_all(values(each, each.key, each) for each in parents).select("parent", "missing_key").distinct()
+    loose = F.concat_ws(":", F.length("parent"), "parent", lower_ascii(F.trim("missing_key")))
+    missing = used.join(known, ["parent", "missing_key"], "left_anti").withColumn("loose", loose)
+    flagged = flag_known(missing, "loose", known.dropna().withColumn("loose", loose), "loose", "near_match")
+    return flagged.select("child_table", "child_column", "missing_key", "child_rows", "near_match")

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import all_labels, any_of
+from tillhouse.functions.conditions import all_labels, any_of, quoted
 from tillhouse.functions.times import Period, date_literal, utc_text
+from tillhouse.functions.values import ValueType
 from tillhouse.schema import Dataset
 
 LINEAGE_COLUMNS = ("_ingestion_ts", "_source_system", "_source_object")
@@ -53,15 +54,20 @@ def within_period(frame: DataFrame, column: str, period: Period) -> DataFrame:
 
 def rows_with_nulls(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Rows in which any of the columns is null, with those columns named in ``null_columns``."""
-    is_null = {column: F.col(column).isNull() for column in columns}
+    is_null = {column: f"{quoted(column)} IS NULL" for column in columns}
     return frame.filter(any_of(is_null.values())).withColumn("null_columns", all_labels(is_null))
 
 
 def typed_values(dataset: Dataset) -> dict[str, Column]:
     """Each text column that has a declared type, read as that type. Unreadable text gives null."""
-    return {column: kind.read(F.col(column)) for column, kind in dataset.typed_columns.items()}
+    return {column: kind.read(column) for column, kind in dataset.typed_columns.items()}
 
 
-def unreadable(dataset: Dataset) -> dict[str, Column]:
-    """Per text column with a declared type, whether it holds a value that isn't of that type."""
-    return {column: F.col(column).isNotNull() & value.isNull() for column, value in typed_values(dataset).items()}
+def unreadable(dataset: Dataset, blanks_pass: bool = False) -> dict[str, str]:
+    """Per text column with a declared type, the condition that it holds a value that isn't of that type."""
+
+    def condition(text: str, kind: ValueType) -> str:
+        filled = f"(trim({text}) != '') IS TRUE" if blanks_pass else f"{text} IS NOT NULL"
+        return f"{filled} AND {kind.read_sql(text)} IS NULL"
+
+    return {column: condition(quoted(column), kind) for column, kind in dataset.typed_columns.items()}

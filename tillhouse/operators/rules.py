@@ -7,15 +7,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import total
-from tillhouse.functions.text import all_labels, any_of
-from tillhouse.operators.frames import aggregate_to_rows, record, union_all
-from tillhouse.operators.keys import bad_keys, missing_keys
+from tillhouse.functions.conditions import all_labels, any_of, literal, quoted
+from tillhouse.operators.frames import aggregate_to_rows, struct_sql, union_all
+from tillhouse.operators.keys import FOREIGN_KEY, key_failures
 from tillhouse.schema import Dataset, Relationship, RowRule
 
 _FAILURES_IN_MESSAGE = 10
 # Rules whose failures are only understood by seeing the value.
 _QUOTING_RULES = ("allowed", "email")
+_REPORT = ("table_name", "column_name", "rule", "failure_count", "failure_count = 0 AS passed")
 
 
 class CheckFailed(Exception):
@@ -28,7 +28,7 @@ class CheckFailed(Exception):
 
 def enforce(report: DataFrame, subject: str) -> None:
     """Raise ``CheckFailed`` unless ``passed`` is true in every row of ``report``."""
-    failures = report.filter(~F.col("passed").eqNullSafe(True)).take(_FAILURES_IN_MESSAGE)
+    failures = report.filter("passed IS NOT TRUE").take(_FAILURES_IN_MESSAGE)
     if failures:
         raise CheckFailed(f"{subject} failed: {[row.asDict() for row in failures]}", report)
 
@@ -42,50 +42,44 @@ def require_columns(frame: DataFrame, required: Iterable[str], subject: str) ->
         raise CheckFailed(f"{subject} lacks the columns {', '.join(missing)}")
 
 
-def breaks_rule(rules: Iterable[RowRule]) -> Column:
-    return any_of(rule.broken() for rule in rules)
+def breaks_rule(rules: Iterable[RowRule]) -> str:
+    return any_of(bound.broken for bound in rules)
 
 
 def broken_rules(rules: Iterable[RowRule]) -> Column:
     """The rules that a row breaks, as a list of ``column:rule``, or null if it keeps them all."""
-    return all_labels({f"{bound.column}:{bound.rule.name}": bound.broken() for bound in rules})
+    return all_labels({f"{bound.column}:{bound.rule.name}": bound.broken for bound in rules})
 
 
-def count_failures(frame: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+def count_failures(frame: DataFrame, failures: Mapping[str, str]) -> DataFrame:
     """``check_name`` and ``failure_count`` per condition, in one pass. A clean check gives 0."""
-    counts = (record(check_name=name, failure_count=F.count_if(failed)) for name, failed in failures.items())
+    counts = ({"check_name": literal(name), "failure_count": f"count_if({test})"} for name, test in failures.items())
     return aggregate_to_rows(frame, counts)
 
 
 def violations(frame: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per input row and broken row rule: ``row_id``, ``column_name``, ``rule``, ``bad_value``."""
 
-    def finding(bound: RowRule) -> Column:
-        value = F.col(bound.column) if bound.rule.name in _QUOTING_RULES else F.lit(None)
-        found = record(column_name=bound.column, rule=bound.rule.name, bad_value=value.cast("string"))
-        return F.when(bound.broken(), found)
+    def finding(bound: RowRule) -> str:
+        value = quoted(bound.column) if bound.rule.name in _QUOTING_RULES else "NULL"
+        return f"if({bound.broken}, {struct_sql({**_naming(bound), 'bad_value': f'string({value})'})}, NULL)"
 
-    findings = F.array_compact(F.array(*map(finding, dataset.rules)))
-    return frame.filter(breaks_rule(dataset.rules)).select(F.col(dataset.key).alias("row_id"), F.inline(findings))
+    findings = f"inline(array_compact(array({', '.join(map(finding, dataset.rules))})))"
+    return frame.filter(breaks_rule(dataset.rules)).selectExpr(f"{quoted(dataset.key)} AS row_id", findings)
 
 
 def row_rule_report(frame: DataFrame, table: str, rules: Sequence[RowRule]) -> DataFrame:
     """One report row per rule, from a single scan."""
-    lines = (_line(table, bound.column, bound.rule.name, F.count_if(bound.broken())) for bound in rules)
-    return aggregate_to_rows(frame, lines)
+    lines = ({**_naming(bound), "failure_count": f"count_if({bound.broken})"} for bound in rules)
+    return aggregate_to_rows(frame, lines).withColumn("table_name", F.lit(table)).selectExpr(*_REPORT)
 
 
-def primary_key_report(frame: DataFrame, dataset: Dataset) -> DataFrame:
-    """One report row that counts every row whose key is null or repeated."""
-    line = _line(dataset.table, dataset.key, "primary_key", total("row_count"))
-    return aggregate_to_rows(bad_keys(frame, dataset.key), [line])
-
-
-def foreign_key_report(tables: Mapping[str, DataFrame], link: Relationship) -> DataFrame:
-    """One report row that counts the non-null values found in no parent row."""
-    children = tables[link.child.name].filter(F.col(link.column).isNotNull())
-    missing = missing_keys(children, link.column, tables[link.parent.name], link.parent.key)
-    return aggregate_to_rows(missing, [_line(link.child.table, link.column, "foreign_key", total("child_rows"))])
+def key_report(
+    tables: Mapping[str, DataFrame], keyed: Sequence[Dataset], relationships: Sequence[Relationship]
+) -> DataFrame:
+    """One report row per primary key of the ``keyed`` data sets and per relationship."""
+    asked_for = any_of([f"rule = '{FOREIGN_KEY}'", *(f"dataset = {literal(each.name)}" for each in keyed)])
+    return key_failures(tables, keyed, relationships).filter(asked_for).selectExpr(*_REPORT)
 
 
 def evaluate(
@@ -95,14 +89,9 @@ def evaluate(
 
     ``tables`` holds each data set's rows under its name.
     """
-    return union_all(
-        [
-            *(row_rule_report(tables[each.name], each.table, each.rules) for each in datasets if each.rules),
-            *(primary_key_report(tables[each.name], each) for each in datasets),
-            *(foreign_key_report(tables, link) for link in relationships),
-        ]
-    )
+    row_reports = [row_rule_report(tables[each.name], each.table, each.rules) for each in datasets if each.rules]
+    return union_all([*row_reports, key_report(tables, datasets, relationships)])
 
 
-def _line(table: str, column: str, rule: str, failures: Column) -> Column:
-    return record(table_name=table, column_name=column, rule=rule, failure_count=failures, passed=failures == 0)
+def _naming(bound: RowRule) -> dict[str, str]:
+    return {"column_name": literal(bound.column), "rule": literal(bound.rule.name)}

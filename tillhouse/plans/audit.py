@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.functions.aggregates import total
 from tillhouse.operators import frames
-from tillhouse.operators.keys import missing_keys, orphans
+from tillhouse.operators.keys import FOREIGN_KEY, key_failures, orphans
 from tillhouse.schema import Relationship
 from tillhouse.sinks.exports import publish
 from tillhouse.sources.inputs import read_delivered_files, read_inputs, read_response_log
@@ -19,12 +18,8 @@ from tillhouse.workspace import new_folder
 
 def orphan_counts(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
     """``check_name`` and ``failure_count`` per relationship. A null child key counts as an orphan."""
-    missing = {
-        link.name: missing_keys(tables[link.child.name], link.column, tables[link.parent.name], link.parent.key)
-        for link in relationships
-    }
-    counts = {name: keys.agg(total("child_rows").alias("failure_count")) for name, keys in missing.items()}
-    return frames.union_labelled(counts, "check_name")
+    found = key_failures(tables, [], relationships).filter(f"rule = '{FOREIGN_KEY}'")
+    return found.selectExpr("check_name", "failure_count + null_rows AS failure_count")
 
 
 def audit(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship], report_path: str) -> DataFrame:
@@ -58,8 +53,10 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact size of each of the twelve input tables, the starting point of any reconciliation."""
     datasets = (*catalog.OPERATIONAL, *catalog.MASTER, catalog.WEATHER_SAMPLE, catalog.EVENT_DELIVERIES)
-    logs = {"weather_responses": read_response_log(spark, data_dir), "source_files": read_delivered_files(spark, data_dir)}
-    return frames.row_counts({**read_inputs(spark, data_dir, datasets), **logs})
+    tables = read_inputs(spark, data_dir, datasets)
+    tables["weather_responses"] = read_response_log(spark, data_dir)
+    tables["source_files"] = read_delivered_files(spark, data_dir)
+    return frames.row_counts(tables)
 
 
 def sorted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

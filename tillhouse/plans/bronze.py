@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.functions.aggregates import row_count
-from tillhouse.functions.text import any_of, first_label
+from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.times import utc_text
 from tillhouse.operators.frames import literal_frame, union_labelled
 from tillhouse.operators.rows import DATABASE, FLAT_FILE, LINEAGE_COLUMNS, WEATHER_LANDING, add_lineage
-from tillhouse.operators.rules import enforce
+from tillhouse.operators.rules import CheckFailed, enforce
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
 from tillhouse.sources.csv import read_csv
@@ -26,6 +25,9 @@ from tillhouse.sources.jsonl import read_jsonl
 from tillhouse.workspace import CONCURRENT_ACTIONS, new_folder, side_by_side
 
 WRITE_MODE = "overwrite"
+_MANIFEST_SCHEMA = (
+    "table_name string, source_system string, row_count bigint, column_names string, write_mode string, path string"
+)
 
 OpenTable = Callable[[SparkSession, str], Table]
 
@@ -49,13 +51,19 @@ def csv_source(name: str, path: str) -> Source:
 
 
 def landing_source(name: str, path: str, known_fields: Iterable[str] = ()) -> Source:
-    """Landed JSON Lines, whose schema is inferred so that new fields reach Bronze too."""
-    return Source(name, WEATHER_LANDING, without_credentials(path), lambda spark: read_jsonl(spark, path, None, known_fields))
+    """A published landing, or plain JSON Lines files. The schema is inferred, so new fields reach Bronze too."""
+
+    def read(spark: SparkSession) -> DataFrame:
+        landing = Table(spark, path)
+        return read_jsonl(spark, landing.data_paths() if landing.exists() else path, known_fields=known_fields)
+
+    return Source(name, WEATHER_LANDING, without_credentials(path), read)
 
 
 def frame_source(name: str, frame: DataFrame, system: str = DATABASE, origin: Column | str | None = None) -> Source:
     """Rows that the caller has already read, such as a database's Parquet export."""
-    return Source(name, system, name if origin is None else origin, lambda spark: frame)
+    origin = name if origin is None else origin
+    return Source(name, system, without_credentials(origin) if isinstance(origin, str) else origin, lambda _: frame)
 
 
 def without_credentials(path: str) -> str:
@@ -105,8 +113,7 @@ def read_manifest(spark: SparkSession, target: str) -> DataFrame:
         (name, each["source_system"], each["rows"], ",".join(each["columns"]), manifest["write_mode"], each["path"])
         for name, each in manifest["tables"].items()
     ]
-    schema = "table_name string, source_system string, row_count bigint, column_names string, write_mode string, path string"
-    return literal_frame(spark, rows, schema)
+    return literal_frame(spark, rows, _MANIFEST_SCHEMA)
 
 
 def verify(spark: SparkSession, target: str, expected: Mapping[str, int], open_table: OpenTable = Table) -> DataFrame:
@@ -115,26 +122,30 @@ def verify(spark: SparkSession, target: str, expected: Mapping[str, int], open_t
     Every table is reported with its own cause. The report is saved first, replacing any earlier
     one; then ``CheckFailed`` is raised if a table failed.
     """
+    if not expected:
+        raise CheckFailed(f"No tables are expected in {without_credentials(target)}, so nothing can be verified")
 
     def inspect(name: str) -> DataFrame:
-        table, wanted = open_table(spark, f"{target}/{name}"), F.lit(expected[name]).cast("bigint")
+        table = open_table(spark, f"{target}/{name}")
         if not table.exists():
             absent = [(expected[name], None, None, "missing_table")]
             return literal_frame(spark, absent, "expected bigint, actual bigint, metadata_nulls bigint, cause string")
         stored = table.read()
         lineage = [column for column in LINEAGE_COLUMNS if column in stored.columns]
-        nulls = F.count_if(any_of(F.col(column).isNull() for column in lineage))
+        counts = stored.selectExpr(
+            f"{expected[name]:d}L AS expected",
+            "count(*) AS actual",
+            f"count_if({any_of(f'{column} IS NULL' for column in lineage)}) AS metadata_nulls",
+        )
         causes = {
-            "missing_column": F.lit(len(lineage) < len(LINEAGE_COLUMNS)),
-            "count_mismatch": row_count() != wanted,
-            "null_lineage": nulls > 0,
+            "missing_column": f"{len(lineage)} < {len(LINEAGE_COLUMNS)}",
+            "count_mismatch": "actual != expected",
+            "null_lineage": "metadata_nulls > 0",
         }
-        return stored.agg(
-            wanted.alias("expected"), row_count().alias("actual"), nulls.alias("metadata_nulls"), first_label(causes).alias("cause")
-        )
+        return counts.withColumn("cause", first_label(causes))
 
     found = union_labelled(dict(zip(expected, side_by_side(spark, inspect, expected))), "table_name")
-    found = found.withColumn("passed", F.col("cause").isNull())
+    found = found.withColumn("passed", F.isnull("cause"))
     lines = found.collect()
     overall = all(line.passed for line in lines)
     document = {"generated_at_utc": utc_text(), "overall_passed": overall, "tables": [line.asDict() for line in lines]}

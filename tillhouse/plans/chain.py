@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count, total
-from tillhouse.functions.text import first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.times import Period
 from tillhouse.functions.values import DATE
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import DATABASE, FLAT_FILE, WEATHER_LANDING
+from tillhouse.operators.rows import DATABASE, FLAT_FILE, WEATHER_LANDING, within_period
 from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
 from tillhouse.plans.load import load
-from tillhouse.plans.split import split
+from tillhouse.plans.split import read_exported, split
 from tillhouse.schema import Dataset
-from tillhouse.sinks.exports import export_table, land_jsonl, publish
+from tillhouse.sinks.exports import land_jsonl, publish
 from tillhouse.sinks.table import Table
 from tillhouse.sources.csv import type_records
 from tillhouse.sources.inputs import read_delivered_files
@@ -40,62 +40,60 @@ def run_chain(files: DataFrame, target: str, period: Period = catalog.DEFAULT_PE
     A workbook must pass three gates: ``split`` (all sheets, declared counts), ``load`` (types and
     constraints) and ``weather`` (a sound sample for the period). Only then does it feed Bronze.
     """
-    spark = files.sparkSession
-    checks = split(files, f"{target}/sources")
-    sheets = {
-        dataset.name: export_table(spark, f"{target}/sources", group, dataset.name)
-        for group, datasets in catalog.SOURCE_GROUPS.items()
-        for dataset in datasets
-    }
+    spark, sources = files.sparkSession, f"{target}/sources"
+    checks = split(files, sources)
 
-    typed = {each.name: type_records(_read_sheet(sheets, each), each, F.lit(False)) for each in catalog.OPERATIONAL}
-    offered = checks.filter("exported").select("file_id", F.col("sheet_name").alias("dataset"))
+    typed = {each.name: type_records(_sheet(spark, sources, each), each, F.lit(False)) for each in catalog.OPERATIONAL}
+    offered = checks.filter("exported").selectExpr("file_id", "sheet_name AS dataset")
     loads = load(typed, offered, "file_id", f"{target}/operational")
-    operational = {each.name: Table(spark, f"{target}/operational/{each.name}").read() for each in catalog.OPERATIONAL}
+    operational = {name: Table(spark, f"{target}/operational/{name}").read() for name in typed}
     audit(operational, catalog.FOREIGN_KEYS, f"{target}/audit")
 
-    weather = sample_records(_read_sheet(sheets, catalog.WEATHER_SAMPLE), ["file_id"])
-    weather = weather.filter(period.covers(F.col("observed_date")))
+    weather = sample_records(_sheet(spark, sources, catalog.WEATHER_SAMPLE), ["file_id"])
+    weather = within_period(weather, "observed_date", period)
     gates = publish(_gates(checks, loads, judge_batches(weather, ["file_id"])), f"{target}/gates")
-    passed = gates.filter(F.col("failed_gate").isNull())
+    passed = gates.filter("failed_gate IS NULL")
+    passed_ids = passed.select("file_id")
 
     def from_passed(frame: DataFrame) -> DataFrame:
-        return lookup(frame, passed.select("file_id"), "file_id", "left_semi")
+        return lookup(frame, passed_ids, "file_id", "left_semi")
 
-    def file_source(name: str, table: Table, system: str) -> bronze.Source:
-        rows = table.read().withColumn("_source_object", F.col("_metadata.file_path"))
-        return bronze.frame_source(name, from_passed(rows), system, F.col("_source_object"))
+    def flat_file(dataset: Dataset) -> bronze.Source:
+        rows = read_exported(spark, sources, dataset).withColumnRenamed("source_file", "_source_object")
+        return bronze.frame_source(dataset.name, from_passed(rows), FLAT_FILE, F.col("_source_object"))
 
     landing = Table(spark, f"{target}/landing")
     land_jsonl(from_passed(weather).select("file_id", *RECORD_FIELDS), landing.path)
 
-    sources = [
+    nine_sources = [
         *(bronze.frame_source(name, from_passed(rows), DATABASE) for name, rows in operational.items()),
-        *(file_source(each.name, sheets[each.name], FLAT_FILE) for each in catalog.MASTER),
-        file_source(catalog.WEATHER, landing, WEATHER_LANDING),
+        *map(flat_file, catalog.MASTER),
+        bronze.frame_source(catalog.WEATHER, landing.read(), WEATHER_LANDING, landing.data_paths()[0]),
     ]
-    bronze.ingest(spark, sources, f"{target}/bronze")
-    expected = passed.agg(*[total(source.name).alias(source.name) for source in sources]).first().asDict()
+    bronze.ingest(spark, nine_sources, f"{target}/bronze")
+    expected = passed.agg(*[total(source.name).alias(source.name) for source in nine_sources]).first().asDict()
     bronze.verify(spark, f"{target}/bronze", expected)
     return _bronze_rows(gates, {name: Table(spark, f"{target}/bronze/{name}") for name in expected})
 
 
-def _read_sheet(sheets: Mapping[str, Table], dataset: Dataset) -> DataFrame:
+def _sheet(spark: SparkSession, sources: str, dataset: Dataset) -> DataFrame:
     """An exported sheet as text. A workbook has no date type, so a date cell was exported as midnight."""
-    dates = [name for name, kind in dataset.types.items() if kind is DATE]
-    return sheets[dataset.name].read().withColumns({name: F.regexp_replace(name, r" 00:00:00\z", "") for name in dates})
+    dates = {name: F.regexp_replace(name, r" 00:00:00\z", "") for name, kind in dataset.types.items() if kind is DATE}
+    return read_exported(spark, sources, dataset).drop("source_file").withColumns(dates)
 
 
 def _gates(checks: DataFrame, loads: DataFrame, weather: DataFrame) -> DataFrame:
     """Per workbook, the first gate that it failed, and the rows that it would give each Bronze table."""
-    declared = [F.max(F.when(F.col("sheet_name") == name, F.col("expected_rows"))).alias(name) for name in _BRONZE_SHEETS]
-    workbooks = checks.groupBy("file_id").agg(F.bool_and("exported").alias("exported"), *declared)
-    loaded = loads.groupBy("file_id").agg(F.bool_and(F.col("load_status") == "loaded").alias("loaded"))
-    failed = {"split": ~F.col("exported"), "load": ~F.col("loaded"), "weather": ~F.col("outcome").eqNullSafe(OK)}
-    return (
-        workbooks.join(loaded, "file_id", "left")
-        .join(weather, "file_id", "left")
-        .select("file_id", first_label(failed).alias("failed_gate"), *_BRONZE_SHEETS, F.col("record_count").alias(catalog.WEATHER))
+    evidence = checks.unionByName(loads, allowMissingColumns=True).unionByName(weather, allowMissingColumns=True)
+    failed = {
+        "split": "NOT bool_and(exported)",
+        "load": "bool_or(load_status != 'loaded')",
+        "weather": f"count_if(outcome = '{OK}') = 0",
+    }
+    return evidence.groupBy("file_id").agg(
+        first_label(failed).alias("failed_gate"),
+        *[F.expr(f"max(expected_rows) FILTER (WHERE sheet_name = '{name}') AS {name}") for name in _BRONZE_SHEETS],
+        F.max("record_count").alias(catalog.WEATHER),
     )
 
 

@@ -20,7 +20,9 @@ from tillhouse.workspace import new_folder
 FIXED_CLOCK = datetime(2026, 10, 6, 4, 5, 6, 123456, timezone.utc)
 
 
-def export_inputs(spark: SparkSession, data_dir: str, groups: Mapping[str, Sequence[Dataset]], target: str) -> DataFrame:
+def export_inputs(
+    spark: SparkSession, data_dir: str, groups: Mapping[str, Sequence[Dataset]], target: str
+) -> DataFrame:
     """Export input tables as CSV under their source groups, and return the manifest."""
     return export_csv(spark, {group: read_inputs(spark, data_dir, each) for group, each in groups.items()}, target)
 

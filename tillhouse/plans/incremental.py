@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.json_text import is_object
-from tillhouse.functions.text import first_label
 from tillhouse.functions.times import instant_text
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import WEATHER_LANDING, add_lineage
@@ -62,7 +62,8 @@ def ingest_new_files(files: DataFrame, bronze: Table, log: Table) -> None:
     wanted = entries.filter(F.col("action") == "ingested").select("file_id")
     covered, stored = log.bookmark(_BRONZE_VERSION, 0), bronze.current()
     if stored and stored.number > covered:
-        wanted = wanted.join(bronze.changes(covered, stored.number).select("file_id").distinct(), "file_id", "left_anti")
+        unlogged = bronze.changes(covered, stored.number).select("file_id").distinct()
+        wanted = wanted.join(unlogged, "file_id", "left_anti")
     lines = jsonl_lines(of_format(files, "jsonl").join(wanted, "file_id", "left_semi"), ["file_id", "file_path"])
     records = parse_lines(lines, LANDED_FIELDS).filter("is_record").drop("is_record")
     version = bronze.append(add_lineage(records, WEATHER_LANDING, F.col("file_path")).drop("file_path"))
@@ -71,17 +72,18 @@ def ingest_new_files(files: DataFrame, bronze: Table, log: Table) -> None:
 
 def _log_entries(arrived: DataFrame, log: Table) -> DataFrame:
     """Decide each new file's action. A logged file always counts as earlier than a new one."""
-    known = arrived.select("digest", F.lit(True).alias("is_new"), "received_ts", "file_id")
+    known = arrived.selectExpr("digest", "struct(true AS is_new, received_ts, file_id) AS arrival")
     if log.exists():
-        logged = log.read().join(arrived.select("digest").distinct(), "digest", "left_semi").filter("action = 'ingested'")
-        known = known.unionByName(logged.select("digest", F.lit(False).alias("is_new"), "received_ts", "file_id"))
-    originals = known.groupBy("digest").agg(F.min(F.struct("is_new", "received_ts", "file_id"))["file_id"].alias("original"))
-    action = first_label({"empty": F.col("records") == 0, "duplicate": F.col("original") != F.col("file_id")}, "ingested")
-    return lookup(arrived, originals, "digest").select(
+        logged = log.read().filter("action = 'ingested'").join(arrived.select("digest").distinct(), "digest")
+        known = known.union(logged.selectExpr("digest", "struct(false AS is_new, received_ts, file_id)"))
+    originals = known.groupBy("digest").agg(F.expr("min(arrival).file_id AS original"))
+    action = first_label({"empty": "records = 0", "duplicate": "original != file_id"}, "ingested")
+    decided = lookup(arrived, originals, "digest").withColumn("action", action)
+    return decided.selectExpr(
         "file_id",
-        action.alias("action"),
-        F.when(action == "duplicate", F.col("original")).alias("duplicate_of"),
-        F.when(action == "ingested", F.col("records")).otherwise(0).alias("rows_added"),
+        "action",
+        "if(action = 'duplicate', original, NULL) AS duplicate_of",
+        "if(action = 'ingested', records, 0) AS rows_added",
         "file_path",
         "received_ts",
         "digest",

@@ -1,23 +1,27 @@
-"""Checking delivered workbooks and splitting their sheets into CSV sources."""
+"""Checking delivered workbooks and splitting their sheets into CSV sources.
+
+An export is written to new folders and becomes current when its manifest is published::
+
+    <target>/files/<export>/source_group=<group>/sheet_name=<sheet>/part=<part>/*.csv
+    <target>/manifest    JSON Lines: source_group, rows, columns and file of every exported sheet
+"""
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse import catalog
 from tillhouse.formats import TABLE_OPTIONS
-from tillhouse.functions.aggregates import total
-from tillhouse.functions.text import first_label
-from tillhouse.operators.frames import literal_frame, record
+from tillhouse.functions.conditions import first_label, literal
+from tillhouse.operators.frames import literal_frame, rows_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import Dataset
-from tillhouse.sinks.exports import export_table, publish
-from tillhouse.sinks.table import Staged, Table, new_data_folder
+from tillhouse.sinks.table import Table
 from tillhouse.sources.files import declared_count, of_format
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.sources.workbooks import workbook_rows
@@ -27,6 +31,7 @@ SourceGroups = Mapping[str, Sequence[Dataset]]
 
 BUNDLE_ROWS = 2_000_000
 _SHEET = ["file_id", "sheet_name"]
+_FILE = ["source_group", "sheet_name", "part"]
 _REPORT = [*_SHEET, "source_group", "expected_rows", "actual_rows", "column_names", "sheet_status", "exported"]
 
 
@@ -36,111 +41,101 @@ def check_sheets(files: DataFrame, rows: DataFrame, groups: SourceGroups) -> Dat
     ``rows`` are the ``workbook_rows`` of ``files``. A workbook is ``exported`` only if all its
     required sheets are in order.
     """
-    required = [
-        record(sheet_name=each.name, source_group=group, expected_rows=declared_count(F.lit(each.name)))
-        for group, datasets in groups.items()
-        for each in datasets
-    ]
-    wanted = of_format(files, "xlsx").select("file_id", F.inline(F.array(*required)))
-    is_header = F.col("row_no") == 1
+    required = rows_sql(
+        {"sheet_name": literal(each.name), "source_group": literal(group)} for group in groups for each in groups[group]
+    )
+    wanted = of_format(files, "xlsx").selectExpr("file_id", "declared_rows", required)
+    wanted = wanted.withColumn("expected_rows", declared_count(F.col("sheet_name"))).drop("declared_rows")
     found = rows.groupBy(*_SHEET).agg(
-        F.count_if(~is_header).alias("actual_rows"),
-        F.max(F.when(is_header, F.col("cells"))).alias("header"),
-        F.max(F.size("cells")).alias("width"),
+        F.expr("count_if(row_no > 1) AS actual_rows"),
+        F.expr("max(cells) FILTER (WHERE row_no = 1) AS header"),
+        F.expr("max(size(cells)) AS width"),
     )
     workbook = Window.partitionBy("file_id")
-    sheets = wanted.join(found, _SHEET, "full").withColumn("_readable", F.count("actual_rows").over(workbook) > 0)
     problems = {
-        "unreadable": ~F.col("_readable"),
-        "missing": F.col("actual_rows").isNull(),
-        "count_mismatch": ~F.col("actual_rows").eqNullSafe(F.col("expected_rows")),
+        "unreadable": "sheets_found = 0",
+        "missing": "actual_rows IS NULL",
+        "count_mismatch": "actual_rows IS DISTINCT FROM expected_rows",
     }
     return (
-        sheets.filter(F.col("source_group").isNotNull())
+        wanted.join(found, _SHEET, "full")
+        .withColumn("sheets_found", F.count("actual_rows").over(workbook))
+        .dropna(subset="source_group")
         .withColumns({"sheet_status": first_label(problems, "ok"), "column_names": F.array_join("header", ",")})
-        .withColumn("exported", F.bool_and(F.col("sheet_status") == "ok").over(workbook))
+        .withColumn("exported", F.expr("bool_and(sheet_status = 'ok')").over(workbook))
         .select(*_REPORT, "header", "width")
     )
 
 
-def split(files: DataFrame, target: str, groups: SourceGroups = catalog.SOURCE_GROUPS, bundle: bool = True) -> DataFrame:
-    """Export the workbooks that pass ``check_sheets`` as headed CSV, and return the checks.
-
-    Each sheet becomes the table ``<target>/<source group>/<sheet>``, replacing earlier exports, and
-    ``<target>/manifest`` gives every exported sheet's source group, rows, columns and file.
+def split(
+    files: DataFrame, target: str, groups: SourceGroups = catalog.SOURCE_GROUPS, bundle: bool = True
+) -> DataFrame:
+    """Export the workbooks that pass ``check_sheets`` as headed CSV, replacing earlier exports; return the checks.
 
     Ten small files per workbook would swamp the file system, so by default sheets with the same
     header share files, and a leading ``file_id`` column tells them apart. Without ``bundle`` every
     sheet gets a file that holds exactly its own columns.
     """
-    spark = files.sparkSession
-    places = [(group, dataset) for group, datasets in groups.items() for dataset in datasets]
-    names = [dataset.name for _, dataset in places]
-    rows, decoded = materialize_measured(_required_rows(files, names), "workbook-rows", "sheet_name")
-
+    spark, export = files.sparkSession, f"files/{uuid.uuid4().hex}"
+    rows, decoded = materialize_measured(_required_rows(files, groups), "workbook-rows")
     bundles = max(1, math.ceil(decoded["rows"] / BUNDLE_ROWS))
-    part = F.pmod(F.xxhash64("file_id"), F.lit(bundles)) if bundle else F.col("file_id")
-    label = F.concat_ws("-", F.hex(F.xxhash64(F.to_json("header"))), part)
+    part = f"hex(xxhash64(to_json(header))) || '-' || pmod(xxhash64(file_id), {bundles})" if bundle else "file_id"
     checks, seen = materialize_measured(
-        check_sheets(files, rows, groups).withColumn("part", label),
+        check_sheets(files, rows, groups).withColumn("part", F.expr(f"string({part})")),
         "sheet-checks",
-        **{f"sheet:{name}": _extent(name) for name in names},
+        shapes=F.expr("collect_set(if(exported, struct(width, source_group, sheet_name), NULL))"),
     )
     exported = checks.filter("exported")
     lines = _csv_lines(rows, exported, bundle)
 
-    def export(place: tuple[str, Dataset]) -> list[tuple[str, int, str]]:
-        group, dataset = place
-        table, extent = export_table(spark, target, group, dataset.name), seen[f"sheet:{dataset.name}"]
-        own = lines.filter(F.col("sheet_name") == dataset.name)
-        folders = {width: _write_lines(own.filter(F.col("width") == width), width + bundle, table) for width in extent.widths}
-        schema = StructType.fromDDL(f"file_id bigint, {dataset.text_ddl}" if bundle else dataset.text_ddl)
-        table.replace(Staged(list(folders.values()), schema, {"rows": extent.rows}))
-        return [(dataset.name, width, f"{group}/{dataset.name}/{folder}") for width, folder in folders.items()]
-
-    written = [folder for folders in side_by_side(spark, export, places) for folder in folders]
-    located = exported.join(literal_frame(spark, written, "sheet_name string, width int, folder string"), ["sheet_name", "width"])
-    manifest = located.select(
-        *_SHEET,
-        "source_group",
-        F.col("actual_rows").alias("rows"),
-        F.col("header").alias("columns"),
-        F.concat("folder", F.lit("/part="), "part").alias("file"),
-    )
-    publish(manifest, f"{target}/manifest", "json")
+    def write(width: int) -> None:
+        _write_lines(lines.filter(f"width = {width}"), width + 1 if bundle else width, f"{target}/{export}-{width}")
+
+    side_by_side(spark, write, {width for width, _, _ in seen["shapes"]})
+    sheet_folder, folders = export + "-%s/source_group=%s/sheet_name=%s", {}
+    for width, group, sheet in seen["shapes"]:
+        folders.setdefault(sheet, []).append(sheet_folder % (width, group, sheet))
+    manifest = exported.withColumn("file", F.format_string(sheet_folder + "/part=%s", "width", *_FILE))
+    manifest = manifest.selectExpr(*_SHEET, "source_group", "actual_rows AS rows", "header AS columns", "file")
+    _manifest(spark, target).replace(manifest, folders=folders, bundled=bundle)
     return checks.select(*_REPORT)
 
 
-def _required_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows of the named sheets. Other sheets leave one nameless row, as proof that the file is readable."""
-    required = F.col("sheet_name").isin(*names)
-    rows = workbook_rows(files).filter(required | (F.col("row_no") == 1))
-    return rows.select("file_id", F.when(required, F.col("sheet_name")).alias("sheet_name"), "row_no", "cells")
+def read_exported(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
+    """The current export of a sheet, by position and as text, with the ``source_file`` of each record."""
+    export = _manifest(spark, target).version().bookmarks
+    schema = f"file_id bigint, {dataset.text_ddl}" if export["bundled"] else dataset.text_ddl
+    paths = [f"{target}/{folder}" for folder in export["folders"].get(dataset.name, [])]
+    if not paths:
+        return literal_frame(spark, [], f"{schema}, source_file string")
+    records = spark.read.load(paths, "csv", schema, recursiveFileLookup=True, **TABLE_OPTIONS["csv"])
+    return records.selectExpr("*", "_metadata.file_path AS source_file")
+
+
+def _manifest(spark: SparkSession, target: str) -> Table:
+    return Table(spark, f"{target}/manifest", "json")
 
 
-def _extent(sheet: str) -> Column:
-    """How many ``rows`` of a sheet are exported, and which ``widths`` its copies have."""
-    chosen = F.col("exported") & (F.col("sheet_name") == sheet)
-    return record(rows=total(F.when(chosen, F.col("actual_rows"))), widths=F.collect_set(F.when(chosen, F.col("width"))))
+def _required_rows(files: DataFrame, groups: SourceGroups) -> DataFrame:
+    """The rows of required sheets. Other sheets leave their header, as proof that the file is readable."""
+    required = F.col("sheet_name").isin([each.name for datasets in groups.values() for each in datasets])
+    return workbook_rows(files).filter(required | F.expr("row_no = 1")).drop("header")
 
 
 def _csv_lines(rows: DataFrame, exported: DataFrame, bundle: bool) -> DataFrame:
     """The ``cells`` of every line to write: the data rows, and one header per file with a null ``file_id``."""
-    place = ["sheet_name", "width", "part"]
-    headers = exported.select(*place, F.col("header").alias("cells")).distinct()
-    body = lookup(rows.filter(F.col("row_no") > 1), exported.select("file_id", *place), _SHEET, "inner")
+    headers = exported.selectExpr(*_FILE, "width", "header AS cells").distinct()
+    body = lookup(rows.filter("row_no > 1"), exported.select("file_id", *_FILE, "width"), _SHEET, "inner")
     lines = body.unionByName(headers, allowMissingColumns=True)
-    tag = F.array(F.coalesce(F.col("file_id").cast("string"), F.lit("file_id")))
-    return lines.withColumn("cells", F.concat(tag, "cells")) if bundle else lines
+    tagged = F.expr("array_prepend(cells, coalesce(string(file_id), 'file_id'))")
+    return lines.withColumn("cells", tagged) if bundle else lines
 
 
-def _write_lines(lines: DataFrame, width: int, table: Table) -> str:
-    """Write one file per ``part``. Headers go out as sorted rows, because they differ from file to file."""
-    folder = new_data_folder()
-    ordered = lines.repartition("part").sortWithinPartitions("part", "file_id", "row_no")
-    fields = ordered.select("part", *[F.get("cells", at).alias(f"field_{at}") for at in range(max(width, 1))])
-    fields.write.options(**TABLE_OPTIONS["csv"]).partitionBy("part").csv(f"{table.path}/{folder}", header=False)
-    return folder
+def _write_lines(lines: DataFrame, width: int, path: str) -> None:
+    """Write one file per part. Headers go out as sorted rows, because they differ from file to file."""
+    ordered = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "file_id", "row_no")
+    fields = ordered.selectExpr(*_FILE, *[f"get(cells, {at}) AS field_{at}" for at in range(max(width, 1))])
+    fields.write.options(**TABLE_OPTIONS["csv"]).partitionBy(*_FILE).csv(path, header=False)
 
 
 def split_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,4 +147,4 @@ def missing_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required sheets that a delivered workbook lacks, or hides by being unreadable. Exports nothing."""
     files = read_delivered_files(spark, data_dir)
     checks = check_sheets(files, workbook_rows(files), catalog.SOURCE_GROUPS)
-    return checks.filter(F.col("sheet_status").isin("unreadable", "missing")).select(*_SHEET, "sheet_status")
+    return checks.filter("sheet_status IN ('unreadable', 'missing')").select(*_SHEET, "sheet_status")

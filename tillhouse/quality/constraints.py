@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.functions.text import any_of, stripped
+from tillhouse.functions.conditions import any_of, literal, quoted
 from tillhouse.operators import keys, rules
-from tillhouse.operators.frames import aggregate_to_rows, record, union_all, union_labelled
-from tillhouse.operators.rows import rows_with_nulls
+from tillhouse.operators.frames import aggregate_to_rows, union_all, union_labelled
+from tillhouse.operators.rows import rows_with_nulls, unreadable
 from tillhouse.schema import NOT_NULL, Dataset, Relationship
 from tillhouse.sinks.exports import publish
 from tillhouse.sinks.table import Table
@@ -40,35 +40,21 @@ def publish_if_valid(
 
 def type_report(text: DataFrame, dataset: Dataset) -> DataFrame:
     """Per typed column of an all-text table, how many values are blank, valid and unreadable."""
-
-    def line(column: str) -> Column:
-        kind, value = dataset.types[column], F.col(column)
-        blank, valid = stripped(value).isNull(), F.col(f"{column} valid")
-        failures = F.count_if(~blank & ~valid)
-        return record(
-            column_name=column,
-            type_name=kind.name,
-            blank_count=F.count_if(blank),
-            valid_count=F.count_if(valid),
-            failure_count=failures,
-            least_bad_value=F.min(F.when(~blank & ~valid, value)),
-            passed=failures == 0,
-        )
-
-    valid = {f"{name} valid": kind.read(F.col(name)).isNotNull() for name, kind in dataset.typed_columns.items()}
-    return aggregate_to_rows(text.withColumns(valid), map(line, dataset.typed_columns))
-
-
-def unknown_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
-    """Each non-null value that its parent table lacks, with its rows and whether it is a near match."""
-
-    def check(link: Relationship) -> DataFrame:
-        children, parents = tables[link.child.name].dropna(subset=link.column), tables[link.parent.name]
-        missing = keys.missing_keys(children, link.column, parents, link.parent.key)
-        place = [F.lit(link.child.table).alias("child_table"), F.lit(link.column).alias("child_column")]
-        return keys.flag_near_matches(missing, parents, link.parent.key).select(*place, "*")
-
-    return union_all(map(check, relationships))
+    bad = unreadable(dataset, blanks_pass=True)
+    flagged = text.withColumns({f"_bad_{at}": F.expr(condition) for at, condition in enumerate(bad.values())})
+    counts = (
+        {
+            "column_name": literal(column),
+            "type_name": literal(dataset.types[column].name),
+            "blank_count": f"count(*) - count_if(trim({quoted(column)}) != '')",
+            "valid_count": f"count_if(trim({quoted(column)}) != '') - count_if(_bad_{at})",
+            "failure_count": f"count_if(_bad_{at})",
+            "least_bad_value": f"min({quoted(column)}) FILTER (WHERE _bad_{at})",
+            "passed": f"count_if(_bad_{at}) = 0",
+        }
+        for at, column in enumerate(bad)
+    )
+    return aggregate_to_rows(flagged, counts)
 
 
 def mandatory_columns(dataset: Dataset) -> list[str]:
@@ -96,7 +82,7 @@ def failing_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def count(dataset: Dataset) -> DataFrame:
         kinds = dict.fromkeys(bound.rule.name for bound in dataset.rules)
-        failures = {kind: any_of(each.broken() for each in dataset.rules if each.rule.name == kind) for kind in kinds}
+        failures = {kind: any_of(each.broken for each in dataset.rules if each.rule.name == kind) for kind in kinds}
         return rules.count_failures(read_input(spark, data_dir, dataset), failures)
 
     return union_labelled({each.table: count(each) for each in catalog.OPERATIONAL}, "table_name")
@@ -111,14 +97,13 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three foreign keys alone. Unlike the audit, a null passes."""
-    tables = read_inputs(spark, data_dir, catalog.OPERATIONAL)
-    return union_all(rules.foreign_key_report(tables, link) for link in catalog.FOREIGN_KEYS)
+    return rules.key_report(read_inputs(spark, data_dir, catalog.OPERATIONAL), [], catalog.FOREIGN_KEYS)
 
 
 def check_cross_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, promotion, product and supplier ids that the master files don't know."""
     datasets = (catalog.ORDERS, catalog.ORDER_ITEMS, catalog.WEATHER_SAMPLE, *catalog.MASTER)
-    return unknown_keys(read_inputs(spark, data_dir, datasets), catalog.CROSS_SOURCE_KEYS)
+    return keys.unknown_keys(read_inputs(spark, data_dir, datasets), catalog.CROSS_SOURCE_KEYS)
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count, sorted_list
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.csv_text import csv_fields
 from tillhouse.functions.json_text import is_object
-from tillhouse.functions.text import first_label
 from tillhouse.operators.frames import with_costly_column
 from tillhouse.schema import Dataset
 from tillhouse.sources import jsonl
@@ -47,12 +47,11 @@ def reconcile_deliveries(files: DataFrame, required: Mapping[str, Sequence[str]]
     )
     names = F.coalesce(*[F.when(F.col("file_format") == kind, F.lit(list(each))) for kind, each in required.items()])
     wanted = text_files.select("delivery_id", F.explode(names).alias("dataset")).distinct()
-    expected, actual = F.col("expected"), F.col("actual")
     faults = {
-        "missing": actual.isNull(),
-        "undeclared": expected.isNull(),
-        "short": actual < expected,
-        "surplus": actual > expected,
+        "missing": "actual IS NULL",
+        "undeclared": "expected IS NULL",
+        "short": "actual < expected",
+        "surplus": "actual > expected",
     }
     judged = wanted.join(counted, ["delivery_id", "dataset"], "left").withColumn("result", first_label(faults, "ok"))
     return judged.withColumn("passed", F.col("result") == "ok")
@@ -75,8 +74,7 @@ def profile_landings(files: DataFrame) -> DataFrame:
     )
     counts = {name: or_zero(name) for name in ("record_count", "corrupt_lines", "unique_keys", "store_count")}
     every_file = landed.select("file_id").join(profiles, "file_id", "left").withColumns(counts).fillna({"sources": ""})
-    records = F.col("record_count")
-    return every_file.withColumn("passed", (records > 0) & (records == F.col("unique_keys")) & (F.col("corrupt_lines") == 0))
+    return every_file.selectExpr("*", "record_count > 0 AND record_count = unique_keys AND corrupt_lines = 0 AS passed")
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

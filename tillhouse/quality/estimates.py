@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.functions.aggregates import distinct_estimate, distinct_sketch, row_count
-from tillhouse.operators.frames import aggregate_to_rows, record, union_labelled
+from tillhouse.functions.aggregates import distinct_estimate_sql, row_count
+from tillhouse.functions.conditions import literal, quoted
+from tillhouse.operators.frames import aggregate_to_rows, union_labelled
 from tillhouse.sources.inputs import read_input
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -24,37 +25,43 @@ HOT_KEY_COLUMNS = (
 
 def estimate_distinct(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact rows and nulls and an estimate of the distinct values."""
-
-    def line(column: str) -> Column:
-        nulls, sketch = F.count_if(F.isnull(column)), distinct_sketch(F.col(column))
-        return record(column_name=column, row_count=row_count(), null_count=nulls, distinct_estimate=distinct_estimate(sketch))
-
-    return aggregate_to_rows(frame, map(line, columns))
+    lines = (
+        {
+            "column_name": literal(column),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({quoted(column)})",
+            "distinct_estimate": distinct_estimate_sql(quoted(column)),
+        }
+        for column in columns
+    )
+    return aggregate_to_rows(frame, lines)
 
 
 def estimate_quantiles(frame: DataFrame, group: str, amount: str) -> DataFrame:
     """Per group, the exact count and extremes of an amount, and ``QUANTILES`` that are values of the group."""
     # Whole cents pass through the sketch's doubles unchanged, which decimals might not.
     cents = F.percentile_approx((F.col(amount) * 100).cast("bigint"), list(QUANTILES.values()), _RANK_ACCURACY)
-    kind = frame.schema[amount].dataType
-    quantiles = [(F.get(cents, at).cast("decimal(20,0)") / 100).cast(kind).alias(name) for at, name in enumerate(QUANTILES)]
+    amounts = F.transform(cents, lambda each: (each.cast("decimal(20,0)") / 100).cast(frame.schema[amount].dataType))
+    quantiles = [F.get(amounts, at).alias(name) for at, name in enumerate(QUANTILES)]
     extent = [row_count().alias("value_count"), F.min(amount).alias("min_total"), F.max(amount).alias("max_total")]
     return frame.dropna(subset=amount).groupBy(group).agg(*extent, *quantiles)
 
 
 def estimate_hot_keys(frame: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Per column, every value that holds ``share`` of the non-null rows, and none below half of that."""
-    threshold = share * 0.75
-    # The sketch errs by under 3.5 / tracked of the rows, far less than the margin around the threshold.
-    listed, tracked = round(2 / share), round(100 / share)
-
-    def line(column: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(column), F.lit(listed), F.lit(tracked))
-        return record(column_name=column, value_count=F.count(column), top=top)
-
-    leaders = aggregate_to_rows(frame, map(line, columns)).select("*", F.inline("top").alias("key_value", "estimated_rows"))
-    hot = leaders.filter(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("value_count") * threshold))
-    return hot.select("column_name", "key_value", "estimated_rows", "value_count")
+    # The sketch errs by under 3.5 / tracked of the rows, far less than the margin on either side of the threshold.
+    threshold, listed, tracked = share * 0.75, round(2 / share), round(100 / share)
+    lines = (
+        {
+            "column_name": literal(column),
+            "value_count": f"count({quoted(column)})",
+            "top": f"approx_top_k({quoted(column)}, {listed}, {tracked})",
+        }
+        for column in columns
+    )
+    leaders = aggregate_to_rows(frame, lines)
+    leaders = leaders.selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "value_count")
+    return leaders.filter(f"key_value IS NOT NULL AND estimated_rows >= value_count * {threshold}")
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +80,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that dominate their table, such as the walk-in customer and everyday products."""
-    found = {each.table: estimate_hot_keys(read_input(spark, data_dir, each), columns) for each, columns in HOT_KEY_COLUMNS}
+    found = {
+        dataset.table: estimate_hot_keys(read_input(spark, data_dir, dataset), columns)
+        for dataset, columns in HOT_KEY_COLUMNS
+    }
     return union_labelled(found, "table_name")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count
-from tillhouse.functions.text import first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.times import epoch_micros, hour_start, seconds_between
 from tillhouse.operators.frames import literal_frame, row_counts, union_labelled
 from tillhouse.operators.joins import join_groups
@@ -22,7 +22,7 @@ from tillhouse.weather.records import GRAIN, list_length, read_payloads
 
 # Below this many orders on a usual day, a store's swings are chance.
 QUIET_BASELINE = 4
-LAG_LIMITS = {"behind_1m": 60, "behind_1h": 3_600, "behind_1d": 86_400}
+LAG_LIMITS = {"behind_1m": "1 MINUTE", "behind_1h": "1 HOUR", "behind_1d": "24 HOURS"}
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,21 +66,32 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 
 def flag_daily_volumes(orders: DataFrame) -> DataFrame:
     """Each store day's orders against the median of the same weekday over the four weeks before."""
-    placed = orders.select("store_id", F.to_date("order_ts").alias("day"), "order_id").dropna()
-    counts = placed.groupBy("store_id", "day").agg(F.count_distinct("order_id").alias("orders"))
     store = Window.partitionBy("store_id")
     until_next = F.coalesce(F.date_sub(F.lead("day").over(store.orderBy("day")), 1), "day")
-    calendar = counts.withColumn("last_day", until_next).withColumn("order_date", F.explode(F.sequence("day", "last_day")))
-    calendar = calendar.withColumn("order_count", or_zero(F.when(F.col("order_date") == F.col("day"), F.col("orders"))))
-    earlier = F.sort_array(F.array(*[F.lag("order_count", days).over(store.orderBy("order_date")) for days in (7, 14, 21, 28)]))
-    compared = calendar.withColumn("earlier", earlier).filter(F.get("earlier", 0).isNotNull())
-    count, baseline = F.col("order_count"), (F.get("earlier", 1) + F.get("earlier", 2)) / 2
-    flags = {"normal": baseline < QUIET_BASELINE, "low": count * 3 < baseline, "high": count >= baseline * 2}
-    return compared.select(
-        "store_id", "order_date", "order_count", baseline.alias("baseline"), first_label(flags, "normal").alias("flag")
+    weeks_before = [F.lag("order_count", days).over(store.orderBy("order_date")) for days in (7, 14, 21, 28)]
+    flags = {
+        "normal": f"baseline < {QUIET_BASELINE}",
+        "low": "order_count * 3 < baseline",
+        "high": "order_count >= baseline * 2",
+    }
+    return (
+        orders_per_store_day(orders)
+        .withColumn("last_day", until_next)
+        .withColumn("order_date", F.explode(F.sequence("day", "last_day")))
+        .withColumn("order_count", F.expr("if(order_date = day, orders, 0)"))
+        .withColumn("earlier", F.sort_array(F.array(*weeks_before)))
+        .filter("earlier[0] IS NOT NULL")
+        .selectExpr("store_id", "order_date", "order_count", "(earlier[1] + earlier[2]) / 2 AS baseline")
+        .withColumn("flag", first_label(flags, "normal"))
     )
 
 
+def orders_per_store_day(orders: DataFrame) -> DataFrame:
+    """The distinct ``orders`` of each store and ``day`` that has any, over all versions and statuses."""
+    placed = orders.select("store_id", F.to_date("order_ts").alias("day"), "order_id").dropna()
+    return placed.groupBy("store_id", "day").agg(F.count_distinct("order_id").alias("orders"))
+
+
 def measure_lateness(events: DataFrame) -> DataFrame:
     """Per store, how many events arrive behind the newest one already seen, and the longest delay.
 
@@ -89,14 +100,14 @@ def measure_lateness(events: DataFrame) -> DataFrame:
     timed = events.select("store_id", "event_ts", "received_ts").dropna(subset="event_ts")
     timed = timed.withColumns({"arrival": epoch_micros(F.col("received_ts")), "hour": hour_start(F.col("received_ts"))})
     arrivals = Series(["store_id"], ["arrival"], piece="hour", ties=True)
-    lag = F.col("newest_seen") - F.col("event_ts")
+    behind = [f"count_if(newest_seen - event_ts > INTERVAL {lag}) AS {name}" for name, lag in LAG_LIMITS.items()]
     return (
         arrivals.before(timed, newest_seen=running_max(F.col("event_ts")))
         .groupBy("store_id")
         .agg(
             row_count().alias("row_count"),
             F.count_if(F.col("received_ts") < F.col("event_ts")).alias("early_rows"),
-            *[F.count_if(lag > F.make_dt_interval(secs=F.lit(limit))).alias(name) for name, limit in LAG_LIMITS.items()],
+            *map(F.expr, behind),
             F.max(seconds_between(F.col("event_ts"), F.col("received_ts"))).alias("max_delay_seconds"),
         )
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, PROMOTIONS
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, or_zero, row_count
-from tillhouse.functions.text import first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.times import seconds_between
-from tillhouse.functions.values import read_boolean, read_date
+from tillhouse.functions.values import BOOLEAN, DATE
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import Series, running_max, scan_groups
@@ -35,7 +35,9 @@ def order_total_gaps(orders: DataFrame, items: DataFrame) -> DataFrame:
     lines = current_rows(items, ORDER_ITEMS, "order_id", "quantity", "unit_price", "line_total")
     adds_up = (F.col("line_total") == F.col("quantity") * F.col("unit_price")).eqNullSafe(True)
     sums = lines.groupBy("order_id").agg(
-        row_count().alias("line_count"), money_total("line_total").alias("lines_total"), F.count_if(~adds_up).alias("bad_lines")
+        row_count().alias("line_count"),
+        money_total("line_total").alias("lines_total"),
+        F.count_if(~adds_up).alias("bad_lines"),
     )
     headers = current_rows(orders, ORDERS, "subtotal", "discount_amount", "tax_amount", "total_amount")
     payable = F.col("subtotal") - F.col("discount_amount") + F.col("tax_amount")
@@ -54,18 +56,17 @@ def settle_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     charges = current_rows(payments, PAYMENTS, "order_id", "payment_status", "amount").dropna(subset="order_id")
     due = or_zero(F.when(F.col("status") == "completed", F.col("total_amount"))).cast(WIDE_MONEY)
     owed = current_rows(orders, ORDERS, "status", "total_amount").select("order_id", due.alias("due_amount"))
-    balance = or_zero("due_amount") - or_zero("paid_amount")
     results = {
-        "no_order": F.isnull("due_amount"),
-        "settled": balance == 0,
-        "no_payment": F.isnull("payment_count"),
-        "underpaid": balance > 0,
+        "no_order": "due_amount IS NULL",
+        "settled": "balance = 0",
+        "no_payment": "payment_count IS NULL",
+        "underpaid": "balance > 0",
     }
-    return owed.join(charges.groupBy("order_id").agg(*payment_totals()), "order_id", "full").select(
-        "order_id",
-        *[or_zero(name).alias(name) for name in ("payment_count", "paid_amount", "refunded_amount", "due_amount")],
-        balance.alias("balance"),
-        first_label(results, "overpaid").alias("result"),
+    figures = [or_zero(name).alias(name) for name in ("payment_count", "paid_amount", "refunded_amount", "due_amount")]
+    return (
+        owed.join(charges.groupBy("order_id").agg(*payment_totals()), "order_id", "full")
+        .withColumn("balance", or_zero("due_amount") - or_zero("paid_amount"))
+        .select("order_id", *figures, "balance", first_label(results, "overpaid").alias("result"))
     )
 
 
@@ -78,9 +79,8 @@ def double_charges(payments: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECO
     def with_previous(rows: DataFrame, series: Series) -> DataFrame:
         return series.before(rows, previous=running_max(F.struct(*in_time)))
 
-    gap = F.col("payment_ts") - F.col("previous.payment_ts")
-    close = scan_groups(paid, same_charge, in_time, with_previous).filter(gap <= F.make_dt_interval(secs=F.lit(within_seconds)))
-    return close.select(
+    followers = scan_groups(paid, same_charge, in_time, with_previous)
+    return followers.filter(f"payment_ts - previous.payment_ts <= INTERVAL {within_seconds:d} SECONDS").select(
         "payment_id",
         F.col("previous.payment_id").alias("previous_payment_id"),
         *same_charge,
@@ -93,22 +93,22 @@ def audit_promotions(orders: DataFrame, items: DataFrame, products: DataFrame, p
     lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id")
     lines = lookup(lines, current_rows(products, PRODUCTS, "category"), "product_id")
     covering = F.explode(F.array_distinct(F.array("category", F.lit(ALL_CATEGORIES)))).alias("category")
-    eligible = lines.select("order_id", covering).groupBy("order_id", "category").agg(row_count().alias("eligible_lines"))
+    eligible = lines.select("order_id", covering).groupBy("order_id", "category")
+    eligible = eligible.agg(row_count().alias("eligible_lines"))
     terms = current_rows(promotions, PROMOTIONS).select(
         "promo_id",
         "category",
-        read_date(F.col("start_date")).alias("start_date"),
-        read_date(F.col("end_date")).alias("end_date"),
-        read_boolean(F.col("active_flag")).eqNullSafe(False).alias("inactive"),
+        DATE.read("start_date").alias("start_date"),
+        DATE.read("end_date").alias("end_date"),
+        BOOLEAN.read("active_flag").eqNullSafe(False).alias("inactive"),
     )
     promoted = current_rows(orders, ORDERS, "order_ts", "promo_id", "discount_amount").dropna(subset="promo_id")
-    day = F.to_date("order_ts")
     verdicts = {
-        "unknown_promotion": F.isnull("inactive"),
-        "no_dates": day.isNull() | F.isnull("start_date") | F.isnull("end_date"),
-        "inactive": F.col("inactive"),
-        "outside_period": ~day.between(F.col("start_date"), F.col("end_date")),
-        "no_eligible_line": F.isnull("eligible_lines"),
+        "unknown_promotion": "inactive IS NULL",
+        "no_dates": "order_ts IS NULL OR start_date IS NULL OR end_date IS NULL",
+        "inactive": "inactive",
+        "outside_period": "date(order_ts) NOT BETWEEN start_date AND end_date",
+        "no_eligible_line": "eligible_lines IS NULL",
     }
     judged = lookup(promoted, terms, "promo_id").join(eligible, ["order_id", "category"], "left")
     return judged.select(

@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from tillhouse.functions.conditions import literal, quoted
 from tillhouse.functions.values import TEXT, ValueType
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named test of a value. As in SQL, a test that comes out null has passed."""
+    """A named SQL condition on ``{value}``. As in a CHECK constraint, one that comes out null has passed."""
 
     name: str
-    holds: Callable[[Column], Column]
+    holds: str
 
 
-NOT_NULL = Rule("not_null", lambda value: value.isNotNull())
-NOT_NEGATIVE = Rule("range", lambda value: value >= 0)
-POSITIVE = Rule("range", lambda value: value > 0)
-EMAIL = Rule("email", lambda value: F.instr(value, "@") > 1)
+NOT_NULL = Rule("not_null", "{value} IS NOT NULL")
+NOT_NEGATIVE = Rule("range", "{value} >= 0")
+POSITIVE = Rule("range", "{value} > 0")
+EMAIL = Rule("email", "instr({value}, '@') > 1")
 
 
 def max_length(limit: int) -> Rule:
     """At most ``limit`` code points, trailing spaces aside."""
-    return Rule("length", lambda value: F.length(F.rtrim(value)) <= limit)
+    return Rule("length", f"length(rtrim({{value}})) <= {limit}")
 
 
 def one_of(*allowed: str) -> Rule:
-    return Rule("allowed", lambda value: value.isin(*allowed))
+    return Rule("allowed", f"{{value}} IN ({', '.join(map(literal, allowed))})")
 
 
 def not_before(other_column: str) -> Rule:
-    return Rule("time_order", lambda value: value >= F.col(other_column))
+    return Rule("time_order", f"{{value}} >= {quoted(other_column)}")
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,10 @@ class RowRule:
     column: str
     rule: Rule
 
-    def broken(self) -> Column:
-        """True or false, never null."""
-        return self.rule.holds(F.col(self.column)).eqNullSafe(False)
+    @property
+    def broken(self) -> str:
+        """The condition under which a row breaks the rule. It is never null."""
+        return f"({self.rule.holds.replace('{value}', quoted(self.column))}) IS FALSE"
 
 
 @dataclass(frozen=True)

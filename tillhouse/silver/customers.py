@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMERS, LOYALTY_TIERS
-from tillhouse.functions.text import first_label, lower_ascii, phone_digits, stripped
+from tillhouse.functions.text import lower_ascii, phone_digits, stripped
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.rules import broken_rules
 from tillhouse.sinks.quarantine import Verdicts, publish_or_quarantine, rows_without_id
@@ -16,14 +16,14 @@ from tillhouse.workspace import new_folder
 
 def standardise(customers: DataFrame) -> DataFrame:
     """Strip text, lower emails, reduce phones to digits and spell tiers one way. Doing it twice changes nothing."""
-    tier = stripped(F.col("loyalty_tier"))
-    known_tier = first_label({name: lower_ascii(tier) == name.lower() for name in LOYALTY_TIERS})
+    tier = stripped("loyalty_tier")
+    known_tiers = [F.when(lower_ascii(tier) == name.lower(), name) for name in LOYALTY_TIERS]
     return customers.withColumns(
         {
-            **{name: stripped(F.col(name)) for name in ("first_name", "last_name", "city")},
-            "email": lower_ascii(stripped(F.col("email"))),
-            "phone": phone_digits(F.col("phone")),
-            "loyalty_tier": F.coalesce(known_tier, tier),
+            **{name: stripped(name) for name in ("first_name", "last_name", "city")},
+            "email": lower_ascii(stripped("email")),
+            "phone": phone_digits("phone"),
+            "loyalty_tier": F.coalesce(*known_tiers, tier),
         }
     )
 

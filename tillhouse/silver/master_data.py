@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import row_count
-from tillhouse.functions.text import all_labels, any_of, stripped
+from tillhouse.functions.conditions import all_labels, any_of, quoted
+from tillhouse.functions.text import stripped
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
+from tillhouse.operators.rows import typed_values, unreadable
 from tillhouse.schema import Dataset
 from tillhouse.sinks.exports import publish_all
 from tillhouse.sources.inputs import read_each, read_inputs
 from tillhouse.workspace import new_folder
 
 
-def _faults(dataset: Dataset) -> dict[str, Column]:
-    """Per column that can get a raw row rejected, whether it does: a blank id, or an unreadable value."""
-    unreadable = {
-        name: stripped(F.col(name)).isNotNull() & kind.read(F.col(name)).isNull()
-        for name, kind in dataset.typed_columns.items()
-    }
-    return {dataset.key: stripped(F.col(dataset.key)).isNull(), **unreadable}
+def _faults(dataset: Dataset) -> dict[str, str]:
+    """Per column that can get a raw row rejected, when it does: a blank id, or an unreadable value."""
+    return {dataset.key: f"(trim({quoted(dataset.key)}) != '') IS NOT TRUE", **unreadable(dataset, blanks_pass=True)}
 
 
 def typed_master(text: DataFrame, dataset: Dataset) -> DataFrame:
     """Per id, the greatest of its readable rows, stripped and typed."""
-    readable = text.filter(~any_of(_faults(dataset).values()))
-    typed = readable.select(*[kind.read(stripped(F.col(name))).alias(name) for name, kind in dataset.types.items()])
-    return current_rows(typed, dataset)
+    readable = text.filter(f"NOT {any_of(_faults(dataset).values())}")
+    values = {name: stripped(name) for name in dataset.columns} | typed_values(dataset)
+    return current_rows(readable.withColumns(values), dataset)
 
 
 def rejected_master(text: DataFrame, dataset: Dataset) -> DataFrame:
@@ -43,15 +41,15 @@ def rejected_master(text: DataFrame, dataset: Dataset) -> DataFrame:
 def account_for_rows(text: DataFrame, dataset: Dataset) -> DataFrame:
     """Per id, how many of its rows are rejected, superseded and published, and which columns were bad."""
     faults = _faults(dataset)
-    flags = text.select(stripped(F.col(dataset.key)).alias("row_id"), *[bad.alias(name) for name, bad in faults.items()])
-    rejected = F.count_if(any_of(map(F.col, faults)))
+    flags = text.select(stripped(dataset.key), *map(F.expr, faults.values())).toDF("row_id", *faults)
+    rejected = F.expr(f"count_if({any_of(map(quoted, faults))})")
     published = F.least(row_count() - rejected, F.lit(1))
     return flags.groupBy("row_id").agg(
         row_count().alias("rows_in"),
         rejected.alias("rows_rejected"),
         (row_count() - rejected - published).alias("rows_superseded"),
         published.alias("rows_published"),
-        all_labels({name: F.bool_or(name) for name in faults}).alias("bad_columns"),
+        all_labels({name: f"bool_or({quoted(name)})" for name in faults}).alias("bad_columns"),
     )
 
 

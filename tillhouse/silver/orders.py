@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, PROMOTIONS, STORES
 from tillhouse.functions.aggregates import WIDE_MONEY
-from tillhouse.functions.text import first_label
-from tillhouse.functions.values import read_money
+from tillhouse.functions.conditions import first_label
+from tillhouse.functions.values import MONEY
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.latest import current_rows, greatest_rows
 from tillhouse.operators.ordered import Series, running_max, running_min, running_sum, scan_groups
@@ -41,9 +41,9 @@ def publish_orders(
         current = flag_known(current, key, parent, key, f"known_{key}")
     reasons = {
         "row_rule": breaks_rule(ORDERS.rules),
-        "unknown_customer": ~F.col("known_customer_id"),
-        "unknown_store": ~F.col("known_store_id"),
-        "unknown_promotion": F.col("promo_id").isNotNull() & ~F.col("known_promo_id"),
+        "unknown_customer": "NOT known_customer_id",
+        "unknown_store": "NOT known_store_id",
+        "unknown_promotion": "promo_id IS NOT NULL AND NOT known_promo_id",
     }
     judged = current.select(
         *ORDERS.columns,
@@ -63,7 +63,7 @@ def publish_order_lines(
     headers = current_rows(orders, ORDERS, "order_ts", "status", "customer_id", "store_id")
     headers = lookup(headers, current_rows(stores, STORES, "region"), "store_id").withColumn("has_order", F.lit(True))
     costs = current_rows(products, PRODUCTS, "category", "cost_price")
-    costs = costs.withColumn("cost_price", read_money(F.col("cost_price")))
+    costs = costs.withColumn("cost_price", MONEY.read("cost_price"))
     lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
     line_cost = F.col("quantity") * F.col("cost_price")
     judged = lookup(lookup(lines, costs, "product_id"), headers, "order_id").select(

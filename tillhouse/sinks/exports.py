@@ -53,11 +53,12 @@ def export_csv(spark: SparkSession, groups: Mapping[str, Mapping[str, DataFrame]
 
 def read_export_manifest(spark: SparkSession, target: str) -> DataFrame:
     entries = Journal(spark, f"{target}/manifest").latest() or {}
-    return literal_frame(
-        spark,
-        [(name, each["source_group"], each["rows"], ",".join(each["columns"]), each["file"]) for name, each in entries.items()],
-        "dataset string, source_group string, row_count bigint, column_names string, file string",
-    )
+    rows = [
+        (name, each["source_group"], each["rows"], ",".join(each["columns"]), each["file"])
+        for name, each in entries.items()
+    ]
+    schema = "dataset string, source_group string, row_count bigint, column_names string, file string"
+    return literal_frame(spark, rows, schema)
 
 
 def land_jsonl(frame: DataFrame, path: str, clock: datetime | None = None) -> Version:

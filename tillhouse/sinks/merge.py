@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import total
-from tillhouse.functions.text import any_of
+from tillhouse.functions.conditions import any_of
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.latest import current_rows
 from tillhouse.schema import Dataset
@@ -80,7 +80,7 @@ def follow_totals(
         totals.replace(moves, **{SOURCE_VERSION: newest})
         return
     figures = [count, *sums]
-    moves = moves.filter(any_of(F.col(name) != 0 for name in figures))
+    moves = moves.filter(any_of(f"{name} != 0" for name in figures))
     moves, seen = materialize_measured(moves, "moves", partitions=F.collect_set(totals.partition_label()))
     combined = totals.read(partitions=seen["partitions"]).unionByName(moves)
     restated = combined.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])

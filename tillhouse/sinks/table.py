@@ -212,15 +212,16 @@ class Table:
             raise ValueError("The current version must be kept")
         recent = [self.version(number) for number in self._journal.numbers()[-keep_versions:]]
         needed = {folder.split("/")[1] for version in recent for folder in version.folders}
-        return [f"{self.path}/data/{name}" for name in list_folder(self.spark, f"{self.path}/data") if name not in needed]
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in list_folder(self.spark, data) if name not in needed]
 
     def commit(
         self, base: Version | None, operation: str, staged: Staged, folders: list[str], bookmarks: dict[str, Any]
     ) -> Version:
         """Publish the version that follows ``base``; this is the only step that readers can notice."""
         number = base.number + 1 if base else 1
-        schema = staged.schema.jsonValue()
-        version = Version(number, operation, utc_text(), self.format, schema, folders, staged.metrics["rows"], bookmarks)
+        schema, rows = staged.schema.jsonValue(), staged.metrics["rows"]
+        version = Version(number, operation, utc_text(), self.format, schema, folders, rows, bookmarks)
         self._journal.add(dataclasses.asdict(version), number)
         return version
 

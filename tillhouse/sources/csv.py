@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.formats import CSV_OPTIONS
 from tillhouse.functions.aggregates import row_count
-from tillhouse.functions.csv_text import csv_fields, csv_lines, field_at
-from tillhouse.functions.text import all_labels
+from tillhouse.functions.conditions import all_labels
+from tillhouse.functions.csv_text import csv_fields, csv_lines
 from tillhouse.operators.rows import typed_values, unreadable
 from tillhouse.operators.rules import CheckFailed
 from tillhouse.schema import Dataset
@@ -55,8 +55,9 @@ def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the data set's columns to ``csv_records``, by position and as text."""
-    return records.withColumns({name: field_at(F.col("fields"), at) for at, name in enumerate(dataset.columns)})
+    """Add the data set's columns to ``csv_records``, by position and as text. Empty and absent fields are null."""
+    fields = {name: F.expr(f"nullif(get(fields, {at}), '')") for at, name in enumerate(dataset.columns)}
+    return records.withColumns(fields)
 
 
 def type_records(text: DataFrame, dataset: Dataset, wrong_field_count: Column) -> DataFrame:

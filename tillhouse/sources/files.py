@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import record
+from tillhouse.functions.conditions import literal
 
 
 def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int] | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int]
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{xlsx,csv,jsonl}")
     folder, stem, suffix = (F.regexp_extract("path", r"^(.*)/([^/]*)\.([a-z]+)$", group) for group in (1, 2, 3))
-    counts = [record(dataset=name, row_count=count) for name, count in (declared_rows or {}).items()]
+    counts = [F.expr(f"struct({literal(name)}, {count:d}L)") for name, count in (declared_rows or {}).items()]
     return reader.load(path).select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         F.shiftrightunsigned(F.xxhash64(folder), 1).alias("delivery_id"),

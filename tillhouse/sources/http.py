@@ -26,8 +26,9 @@ Transport = Callable[[str, float], tuple[int, bytes]]
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
     """The status and body of one GET. Raises ``TimeoutError``, or another ``OSError``, without an answer."""
+    request = urllib.request.Request(url, headers={"User-Agent": "tillhouse"})
     try:
-        with urllib.request.urlopen(urllib.request.Request(url, None, {"User-Agent": "tillhouse"}), None, timeout) as reply:
+        with urllib.request.urlopen(request, timeout=timeout) as reply:
             return reply.status, reply.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, refusal.read()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.conditions import first_label, quoted
 from tillhouse.functions.json_text import any_values, json_number, json_string, object_keys, parse_object, value_kinds
-from tillhouse.functions.text import first_label
 from tillhouse.operators.frames import with_costly_column
 from tillhouse.operators.rules import missing_columns
 from tillhouse.sources.files import file_text
@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
     An absent key or a value of another JSON type gives null in that column alone.
     """
     parsed = with_costly_column(lines, "_record", parse_object(F.col("line"), any_values(fields)))
-    values = {name: _READERS[kind](F.col("_record")[name]) for name, kind in fields.items()}
+    values = {name: _READERS[kind](f"_record.{quoted(name)}") for name, kind in fields.items()}
     return parsed.withColumns({"is_record": F.col("_record").isNotNull(), **values}).drop("_record")
 
 
@@ -69,14 +69,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     values = lines.select("file_id", F.inline(value_kinds(F.col("line"))))
     kinds = ("null", "bigint", "double", "boolean", "nested")
     seen = values.groupBy("file_id", F.col("key").alias("field_name")).agg(
-        row_count().alias("present_count"), *[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds]
+        row_count().alias("present_count"), *[F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in kinds]
     )
-    filled = F.nullif(F.col("present_count") - F.col("null_count"), F.lit(0))
     fitting = {
-        "bigint": F.col("bigint_count") == filled,
-        "double": F.col("bigint_count") + F.col("double_count") == filled,
-        "boolean": F.col("boolean_count") == filled,
-        "nested": F.col("nested_count") == filled,
+        "string": "null_count = present_count",
+        "bigint": "null_count + bigint_count = present_count",
+        "double": "null_count + bigint_count + double_count = present_count",
+        "boolean": "null_count + boolean_count = present_count",
+        "nested": "null_count + nested_count = present_count",
     }
     return seen.select(
         "file_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import CART_EVENT_TYPES, ITEM_ADDED, ORDERS
 from tillhouse.functions.aggregates import WIDE_MONEY, row_count, total
-from tillhouse.functions.times import epoch_micros, hour_start
+from tillhouse.functions.times import hour_start, time_slot
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.sinks.merge import SOURCE_VERSION, follow_totals, swap_rows
 from tillhouse.sinks.table import Table
@@ -69,7 +69,7 @@ def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     Time is cut into slots of that length, whose events always share a session. The window then runs
     over a customer's slots, which the calendar bounds, and not over their events.
     """
-    slot = F.floor(epoch_micros(F.col("event_ts")) / (idle_minutes * 60_000_000)).alias("slot")
+    slot = time_slot(F.col("event_ts"), idle_minutes).alias("slot")
     place = ["customer_id", "slot"]
     visits = (
         events.dropna(subset=["customer_id", "event_ts"])

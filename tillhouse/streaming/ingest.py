@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.catalog import CART_EVENT_TYPES, CURRENCY, EVENT_DELIVERIES, PRODUCTS, STORES
+from tillhouse.catalog import CURRENCY, EVENT_DELIVERIES, ITEM_ADDED, ITEM_REMOVED, PRODUCTS, STORES
 from tillhouse.formats import CSV_OPTIONS
-from tillhouse.functions.text import any_of, first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.rows import STREAMING, add_lineage
@@ -30,18 +30,14 @@ def stream_csv_to_bronze(
 
 def judge_events(events: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
     """Add each event's ``category``, ``region`` and ``verdict``. Both dimensions have one row per id."""
-
-    def fails(test: Column) -> Column:
-        return ~test.eqNullSafe(True)
-
     enriched = lookup(events, regions.withColumn("_store", F.lit(True)), "store_id")
     enriched = lookup(enriched, categories.withColumn("_product", F.lit(True)), "product_id")
     verdicts = {
-        "missing_field": any_of(map(F.isnull, ("event_id", "event_ts", "order_id"))),
-        "bad_type": fails(F.col("event_type").isin(*CART_EVENT_TYPES)),
-        "bad_value": fails((F.col("quantity") > 0) & (F.col("unit_price") >= 0) & (F.col("currency_code") == CURRENCY)),
-        "unknown_store": F.isnull("_store"),
-        "unknown_product": F.isnull("_product"),
+        "missing_field": "event_id IS NULL OR event_ts IS NULL OR order_id IS NULL",
+        "bad_type": f"(event_type IN ('{ITEM_ADDED}', '{ITEM_REMOVED}')) IS NOT TRUE",
+        "bad_value": f"(quantity > 0 AND unit_price >= 0 AND currency_code = '{CURRENCY}') IS NOT TRUE",
+        "unknown_store": "_store IS NULL",
+        "unknown_product": "_product IS NULL",
     }
     return enriched.withColumn("verdict", first_label(verdicts, "ok")).drop("_store", "_product")
 

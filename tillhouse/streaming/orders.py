@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import ORDERS, PAYMENTS
 from tillhouse.functions.aggregates import WIDE_MONEY
-from tillhouse.functions.times import epoch_micros, seconds_between
+from tillhouse.functions.times import seconds_between, time_slot
 from tillhouse.silver.orders import current_orders_table
 from tillhouse.sinks.merge import follow_totals, upsert
 from tillhouse.sinks.table import Table
@@ -49,7 +49,7 @@ def match_payments(
     join key includes a slot of time, which spreads an order id with very many rows.
     """
     wait = F.make_dt_interval(mins=F.lit(minutes))
-    order_slot, payment_slot = (F.floor(epoch_micros(F.col(name)) / (minutes * 60_000_000)) for name in ("order_ts", "payment_ts"))
+    order_slot, payment_slot = (time_slot(F.col(name), minutes) for name in ("order_ts", "payment_ts"))
     placed = orders.select(*_ORDER).dropna()
     waiting = placed.dropDuplicates().withColumn("slot", F.explode(F.array(order_slot, order_slot + 1)))
     paid = payments.select("payment_id", "order_id", "payment_ts").dropna().dropDuplicates()

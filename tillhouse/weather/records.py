@@ -10,10 +10,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count, total
+from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.json_text import any_values, json_numbers, parse_object
-from tillhouse.functions.text import any_of, empty_to_null, first_label
-from tillhouse.functions.values import read_date, read_number, toward_zero
-from tillhouse.operators.frames import record, with_costly_column
+from tillhouse.functions.values import DATE, NUMBER, toward_zero
+from tillhouse.operators.frames import with_costly_column
 from tillhouse.operators.rows import EXTRACTION_TS, conform
 from tillhouse.sources.inputs import read_input, read_response_log
 
@@ -46,16 +46,16 @@ def read_payloads(responses: DataFrame) -> DataFrame:
     with as many values of every measure. A list that is absent or of another type is null.
     """
     parsed = with_costly_column(responses, "_payload", parse_object(F.col("body"), _PAYLOAD))
-    lists = {name: json_numbers(F.col(f"_payload.daily.{name}")) for name in SERVICE_MEASURES}
-    dates = F.transform(F.col("_payload.daily.time").try_cast("array<string>"), read_date)
-    typed = with_costly_column(parsed, "daily", record(time=dates, **lists))
-    days = list_length("daily.time")
+    lists = [json_numbers(f"_payload.daily.{name}").alias(name) for name in SERVICE_MEASURES]
+    dates = F.expr(f"transform(try_cast(_payload.daily.time AS array<string>), day -> {DATE.read_sql('day')})")
+    typed = with_costly_column(parsed, "daily", F.struct(dates.alias("time"), *lists))
+    too_short = [f"coalesce(array_size(daily.{name}), 0) < array_size(daily.time)" for name in SERVICE_MEASURES]
     faults = {
-        "timeout": F.col("http_status").isNull(),
-        "http_error": F.col("http_status") != 200,
-        "bad_json": F.col("_payload").isNull(),
-        "no_dates": days == 0,
-        "bad_lists": F.exists("daily.time", F.isnull) | any_of(list_length(f"daily.{name}") < days for name in lists),
+        "timeout": "http_status IS NULL",
+        "http_error": "http_status != 200",
+        "bad_json": "_payload IS NULL",
+        "no_dates": "coalesce(array_size(daily.time), 0) = 0",
+        "bad_lists": any_of(["exists(daily.time, day -> day IS NULL)", *too_short]),
     }
     return typed.withColumn("outcome", first_label(faults, OK)).drop("_payload")
 
@@ -85,17 +85,16 @@ def sample_days(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Null or empty text is a null measure. Other text that is no number is too, and sets ``bad_number``.
     """
-    numbers = {name: read_number(F.col(name)) for name in MEASURES}
-    bad = any_of(empty_to_null(F.col(name)).isNotNull() & number.isNull() for name, number in numbers.items())
-    days = sample.select(
+    bad = any_of(f"{name} != '' AND {NUMBER.read_sql(name)} IS NULL" for name in MEASURES)
+    days = sample.selectExpr(
         *keep,
         "store_id",
-        read_date(F.col("observed_date")).alias("observed_date"),
-        *[number.alias(name) for name, number in numbers.items()],
-        F.lit(FROM_SAMPLE).alias("source"),
-        bad.alias("bad_number"),
+        f"{DATE.read_sql('observed_date')} AS observed_date",
+        *[f"{NUMBER.read_sql(name)} AS {name}" for name in MEASURES],
+        f"'{FROM_SAMPLE}' AS source",
+        f"{bad} IS TRUE AS bad_number",
     )
-    return days.filter(F.col("observed_date").isNotNull())
+    return days.filter("observed_date IS NOT NULL")
 
 
 def sample_records(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +125,7 @@ def add_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def judge_tallies(tallies: DataFrame, batch: Sequence[str]) -> DataFrame:
-    faults = {"bad_number": F.col("bad_number"), "empty": F.col("records") == 0, "duplicate_keys": F.col("repeated")}
+    faults = {"bad_number": "bad_number", "empty": "records = 0", "duplicate_keys": "repeated"}
     totals = add_tallies(tallies, batch)
     return totals.select(*batch, F.col("records").alias("record_count"), first_label(faults, OK).alias("outcome"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero
-from tillhouse.functions.text import first_label
+from tillhouse.functions.conditions import first_label
 from tillhouse.functions.times import Period, date_literal
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import flag_known, join_periods, lookup
@@ -45,10 +45,9 @@ def decide_runs(
         FROM_SERVICE: records.judge_batches(_served(payloads, period), ["run_id"]),
         FROM_SAMPLE: records.judge_tallies(sampled, ["run_id"]),
     }
-    mode, failed = F.col("mode"), F.col("failed_requests")
-    source = first_label({FROM_SERVICE: (mode != "fallback") & (failed == 0), FROM_SAMPLE: mode != "api"})
+    source = first_label({FROM_SERVICE: "mode != 'fallback' AND failed_requests = 0", FROM_SAMPLE: "mode != 'api'"})
     chosen = runs.withColumn("mode", F.explode(F.lit(list(modes)))).withColumns(
-        {"source": source, "failed_requests": F.when(mode == "fallback", 0).otherwise(failed)}
+        {"source": source, "failed_requests": F.expr("if(mode = 'fallback', 0, failed_requests)")}
     )
     outcome = F.when(F.col("source").isNull(), REQUEST_FAILED).otherwise(F.coalesce("outcome", F.lit("empty")))
     return chosen.join(union_labelled(verdicts, "source"), ["run_id", "source"], "left").select(
@@ -108,7 +107,8 @@ def _run_health(payloads: DataFrame, stores: DataFrame, period: Period | None) -
     """Each run's first and last day and its number of ``failed_requests``."""
     first_day, last_day = F.min("start_date"), F.max("end_date")
     if period:
-        first_day, last_day = F.greatest(first_day, date_literal(period.start)), F.least(last_day, date_literal(period.end))
+        first_day = F.greatest(first_day, date_literal(period.start))
+        last_day = F.least(last_day, date_literal(period.end))
     days = [first_day.alias("start_date"), last_day.alias("end_date")]
     asked = payloads.groupBy("run_id", "store_id").agg(*days, F.count_if(F.col("outcome") != OK).alias("unsound"))
     unasked = store_ids(stores).count() - F.count_if("is_store")

@@ -29,7 +29,8 @@ def coverage_gaps(stores: DataFrame, sample: DataFrame, period: Period) -> DataF
     """
     day = F.col("observed_date")
     expected = store_ids(stores)
-    covered = sample_days(sample).filter(period.covers(day)).select(*GRAIN).distinct().join(expected, "store_id", "left_semi")
+    covered = sample_days(sample).filter(period.covers(day)).select(*GRAIN).distinct()
+    covered = covered.join(expected, "store_id", "left_semi")
     fenced = covered.unionByName(expected.withColumn("observed_date", F.date_add(date_literal(period.end), 1)))
     after_previous = F.date_add(F.lag(day).over(Window.partitionBy("store_id").orderBy(day)), 1)
     spans = fenced.withColumn("gap_start", F.coalesce(after_previous, date_literal(period.start)))
@@ -52,7 +53,10 @@ def fill_gaps(sample: DataFrame, measure: str) -> DataFrame:
     on_line = F.col(measure) + F.col("rise") * step / F.col("days")
     value = F.when(step == 0, F.col(measure)).when(F.abs(on_line) < _ROUNDING_NOISE, 0.0).otherwise(on_line)
     return stretches.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
-        "store_id", F.date_add("observed_date", step).alias("observed_date"), value.alias(measure), (step > 0).alias("filled")
+        "store_id",
+        F.date_add("observed_date", step).alias("observed_date"),
+        value.alias(measure),
+        (step > 0).alias("filled"),
     )
 
 
@@ -69,7 +73,8 @@ def compare_sources(responses: DataFrame, sample: DataFrame, measure: str, toler
     """Per store, on how many days each source has a value of ``measure``, and how far the two differ."""
     served = latest_offers(service_offers(responses).filter(F.col(measure).isNotNull()))
     sampled = sample_maximum(sample, measure).filter(F.col(measure).isNotNull())
-    days = served.select(*GRAIN, F.col(measure).alias("served")).join(sampled.withColumnRenamed(measure, "sampled"), GRAIN, "full")
+    served = served.select(*GRAIN, F.col(measure).alias("served"))
+    days = served.join(sampled.withColumnRenamed(measure, "sampled"), GRAIN, "full")
     difference = F.abs(F.col("served") - F.col("sampled"))
     return days.groupBy("store_id").agg(
         F.count(difference).alias("both_days"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.functions.times import Period, date_literal
 from tillhouse.functions.urls import request_url
-from tillhouse.operators.latest import current_rows, greatest_rows
+from tillhouse.operators.latest import greatest_rows
 from tillhouse.sinks.table import Table
 from tillhouse.sources import http
 from tillhouse.sources.inputs import read_input, read_response_log
@@ -59,7 +59,8 @@ class LiveService:
     transport: http.Transport = http.http_get
 
     def ask(self, stores: DataFrame, period: Period) -> DataFrame:
-        sites = current_rows(stores, catalog.STORES, "latitude", "longitude")
+        others = [column for column in stores.columns if column != "store_id"]
+        sites = greatest_rows(stores.dropna(subset="store_id"), ["store_id"], others)
         requests = sites.select("store_id", weather_url(period, self.endpoint, self.time_zone).alias("url"))
         # An endpoint may carry an access key, so the address isn't kept with the answer.
         return http.fetch(requests, self.transport, self.connections, stop_on_failure=self.stop_on_failure).drop("url")
@@ -72,7 +73,7 @@ class ReplayedService:
     log: DataFrame
 
     def ask(self, stores: DataFrame, period: Period) -> DataFrame:
-        same_days = (F.col("start_date") == date_literal(period.start)) & (F.col("end_date") == date_literal(period.end))
+        same_days = f"start_date = DATE '{period.start}' AND end_date = DATE '{period.end}'"
         latest = greatest_rows(self.log.filter(same_days), ["store_id"], ["requested_ts", "response_id"])
         answers = store_ids(stores).join(latest, "store_id", "left")
         return answers.select("store_id", F.col("response_id").isNotNull().alias("reached"), "http_status", "body")

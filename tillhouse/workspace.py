@@ -37,24 +37,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     The copy outlives any executor, cuts the lineage and tells the optimizer the true size.
     """
     spark = frame.sparkSession
     path = new_folder(spark, name)
-    frame.write.parquet(path, partitionBy=partition_by)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    return stored.select(*frame.columns) if partition_by else stored
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(
-    frame: DataFrame, name: str, partition_by: str | None = None, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning ``rows`` and the given aggregates, all taken during the write."""
     observed, observation = measure(frame, **metrics)
-    return materialize(observed, name, partition_by), observation.get
+    return materialize(observed, name), observation.get
 
 
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
