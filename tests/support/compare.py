@@ -45,10 +45,10 @@ def answer_selected_queries(request, spark, data_dir: str) -> dict[object, Futur
         return {query: pool.submit(inheritable_thread_target(spark)(answer), query) for query in queries}
 
 
-def assert_matches_sql(answer: Future, data_dir: str, statement: str) -> None:
+def assert_matches_sql(answer: Future, data_dir: str, statement: str, may_be_empty: bool = False) -> None:
     (columns, rows), (expected_columns, expected_rows) = answer.result(), run_sql(data_dir, statement)
     assert columns == expected_columns
-    assert expected_rows, "an empty result proves little"
+    assert expected_rows or may_be_empty, "an empty result proves little"
     assert_same_rows(rows, expected_rows)
 
 

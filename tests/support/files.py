@@ -181,6 +181,7 @@ def awkward_inbox() -> Inbox:
     inbox.add(products + b'\n\nP2,bad \xff byte\n1,2,3,4,5,6,7,8,9\n"",a"b, \nP3,"open\n,to the end', "csv", "products")
     inbox.add(b"", "csv", "customers")
     inbox.add(products, "csv")
+    inbox.add(products.replace(b"product_id,product_name", b" Product_ID,category,name"), "csv", "products")
 
     lines = [weather_line(), weather_line(observed_date="2026-06-02", humidity_pct=57.5, rainfall_mm=None)]
     inbox.add_lines(*lines, "", declared=[("weather", 2)], minute=500)

@@ -10,6 +10,7 @@ import zipfile
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import zip_longest
 from xml.dom import minidom
 
 import duckdb
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support.files import HEADERS
-from tillhouse.sql_terms import OPERATIONAL, breaks_row_rule, dataset_name
+from tillhouse.sql_terms import OPERATIONAL, breaks_row_rule, dataset_name, row_rules
 
 GROUPS = dict(zip(HEADERS, ["postgres_seed"] * 4 + ["flat_files"] * 4 + ["weather", "streaming"]))
 CSV_DATASETS = list(HEADERS)[:5]
@@ -268,3 +269,55 @@ def count_reconciliation(data_dir: str):
             else:
                 result = "short" if actual < expected else "surplus" if actual > expected else "ok"
             yield delivery, name, expected, actual, result, result == "ok"
+
+
+def header_differences(data_dir: str):
+    for file in delivered(data_dir, "csv"):
+        if file["dataset"] not in CSV_DATASETS:
+            continue
+        columns, (header, *_) = HEADERS[file["dataset"]], csv_rows(file["content"]) or [[]]
+        for number, (declared, found) in enumerate(zip_longest(columns, header), 1):
+            if declared is None or found is None:
+                drift = "extra" if declared is None else "missing"
+            else:
+                drift = "moved" if found in columns else "respelt" if found.strip().lower() == declared else "renamed"
+            if declared != found:
+                yield file["file_id"], file["dataset"], number, declared, found, drift
+
+
+def _row_faults(table: str, records: list[list[str]]) -> list[str]:
+    """For each record, what is wrong with it apart from its keys."""
+    columns = HEADERS[dataset_name(table)]
+    texts = [dict(zip(columns, fields + [""] * len(columns))) for fields in records]
+    rows = [{name: read_or_none(_READERS.get(name, str), row[name] or None) for name in columns} for row in texts]
+    labels = ", ".join(f"CASE WHEN {broken} THEN '{name}:{rule}' END" for name, rule, broken in row_rules(table))
+    broken_rules = duckdb.from_arrow(pa.Table.from_pylist(rows)).select(f"concat_ws(',', {labels})").fetchall()
+    faults = []
+    for fields, text, row, (broken,) in zip(records, texts, rows, broken_rules):
+        unreadable = ",".join(name for name in columns if text[name] and row[name] is None)
+        of_values = f"unreadable {unreadable}" if unreadable else broken
+        faults.append(of_values if len(fields) == len(columns) else "wrong field count")
+    return faults
+
+
+def faulty_records(data_dir: str):
+    files, keys = delivered(data_dir, "csv"), {}
+    for table in OPERATIONAL:
+        name = dataset_name(table)
+        key, parent_key = HEADERS[name][:2]
+        records = [
+            (file["delivery_id"], file["file_id"], number, fields)
+            for file in files
+            if file["dataset"] == name
+            for number, fields in enumerate(csv_rows(file["content"])[1:], 1)
+        ]
+        keys[key] = Counter((delivery, fields[0]) for delivery, _, _, fields in records)
+        for (delivery, *place, fields), fault in zip(records, _row_faults(table, [each[-1] for each in records])):
+            row_id, parent_id = (fields + [""])[:2]
+            faults = [fault] if fault else []
+            if not row_id or keys[key][delivery, row_id] > 1:
+                faults.append(f"{key}:primary_key")
+            if name != "customers" and parent_id and not keys[parent_key][delivery, parent_id]:
+                faults.append(f"{parent_key}:foreign_key")
+            if faults:
+                yield name, delivery, *place, row_id or None, ",".join(faults)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,8 +17,11 @@ def sample_folder(scale: str) -> str:
 
 def start_session(scratch: Path):
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
+        # The jobs are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -31,6 +35,12 @@ def start_session(scratch: Path):
     return spark
 
 
+def embedded_database_url(spark) -> str:
+    """A new, empty database in the Derby that ships with Spark. It runs inside the JVM and needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

@@ -1,37 +1,109 @@
 """The commands, one after another, on plain files."""
 
-from tests.support.files import branch_sheets, counts_of, csv_bytes, workbook_bytes
+from pathlib import Path
+
+import pytest
+
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.files import NOON, branch_sheets, changed, counts_of, csv_bytes, workbook_bytes
+from tests.support.sessions import embedded_database_url
 from tillhouse.cli import main
 from tillhouse.sinks.table import Table
+from tillhouse.workspace import shared_folder
+
 
+def run(command, target, *arguments):
+    return main([command, "--target", *map(str, (target, *arguments))])
 
-def test_from_csv_files_to_gold(spark, tmp_path, capsys):
-    inbox, sheets = tmp_path / "inbox" / "branch", branch_sheets()
-    inbox.mkdir(parents=True)
+
+def write_delivery(folder: Path, sheets: dict) -> Path:
+    folder.mkdir(parents=True)
     for name, rows in sheets.items():
-        (inbox / f"{name}.csv").write_bytes(csv_bytes(rows))
-
-    def run(command, target, *arguments):
-        return main([command, "--target", str(tmp_path / target), *map(str, arguments)])
-
-    assert run("load", "loaded", "--inbox", inbox.parent) == 0
-    assert run("audit", "audit", "--loaded", tmp_path / "loaded") == 0
-    assert run("land", "landing", "--mode", "fallback", "--sample", inbox / "weather_sample.csv") == 0
-    sources = "--loaded", tmp_path / "loaded", "--flat-files", inbox, "--landing", tmp_path / "landing"
-    assert run("ingest", "bronze", *sources) == 0
-    assert run("verify", "bronze") == 0
-    assert run("verify", "bronze", "--expect", "orders=1", "weather=3") == 1
+        (folder / f"{name}.csv").write_bytes(csv_bytes(rows))
+    return folder
+
+
+def stored(spark, path):
+    return Table(spark, str(path)).read()
+
+
+@pytest.fixture(scope="module")
+def bronze(spark, tmp_path_factory):
+    """A Bronze folder made from one delivery by the load, land and ingest commands."""
+    root = tmp_path_factory.mktemp("commands")
+    files = write_delivery(root / "inbox" / "branch", branch_sheets())
+    assert run("load", root / "loaded", "--inbox", files.parent) == 0
+    assert run("audit", root / "audit", "--loaded", root / "loaded") == 0
+    assert run("land", root / "landing", "--mode", "fallback", "--sample", files / "weather_sample.csv") == 0
+    sources = "--loaded", root / "loaded", "--flat-files", files, "--landing", root / "landing"
+    assert run("ingest", root / "bronze", *sources, "--compare") == 0
+    return root / "bronze"
+
+
+def test_verify_fails_on_a_wrong_count(bronze, capsys):
+    assert run("verify", bronze) == 0
+    assert run("verify", bronze, "--expect", "orders=1", "weather=3") == 1
     assert "count_mismatch" in capsys.readouterr().err
-    assert run("refine", "lake", "--bronze", tmp_path / "bronze") == 0
-    (rain,) = Table(spark, f"{tmp_path}/lake/gold/sales_by_rain").read().filter("rain_band = 'light'").collect()
-    (day,) = Table(spark, f"{tmp_path}/lake/gold/daily_store_sales").read().collect()
+
+
+def test_refine_builds_gold_and_leaves_no_copies(spark, bronze, tmp_path):
+    copies = Path(shared_folder(spark).removeprefix("file:"), "tillhouse", "copies")
+    before = set(copies.glob("*"))
+    assert run("refine", tmp_path, "--bronze", bronze) == 0
+    (rain,) = stored(spark, tmp_path / "gold/sales_by_rain").filter("rain_band = 'light'").collect()
+    (day,) = stored(spark, tmp_path / "gold/daily_store_sales").collect()
     assert (rain.day_count, day.store_id, str(day.revenue)) == (1, "S1", "11.01")
+    assert set(copies.glob("*")) == before
+
+
+def test_check_reports_findings_without_failing(spark, bronze, tmp_path):
+    assert run("check", tmp_path, "--bronze", bronze) == 0
+    unknown = [("order_items", "product_id", product, 1, False) for product in ("P1", "P9")]
+    assert_same_rows(stored(spark, tmp_path / "quality/unknown_keys"), unknown)
+    assert rows_of(stored(spark, tmp_path / "quality/constraints").groupBy("passed").count()) == [(True, 77)]
+
+
+def test_learn_predicts_from_the_cutoff(spark, bronze, tmp_path):
+    assert run("learn", tmp_path, "--bronze", bronze, "--cutoff", "2026-07-01") == 0
+    days = sorted(str(row.forecast_date) for row in stored(spark, tmp_path / "models/demand_forecast").collect())
+    assert (days[0], len(days)) == ("2026-07-01", 30)
+
+
+def test_a_folder_is_loaded_into_a_database_and_extracted_from_it(spark, tmp_path):
+    files, database = write_delivery(tmp_path / "files", branch_sheets()), ("--database", embedded_database_url(spark))
+    assert run("load", tmp_path / "loaded", "--folder", files, *database) == 0
+    assert run("ingest", tmp_path / "bronze", *database, "--compare") == 0
+    assert stored(spark, tmp_path / "bronze/order_items").count() == 2
+    for _ in range(2):
+        assert run("extract", tmp_path / "changes", *database) == 0
+    assert rows_of(stored(spark, tmp_path / "changes").select("order_id", "updated_at")) == [("O1", NOON)]
+
+
+@pytest.mark.parametrize(
+    ("sheets", "cause"),
+    [
+        (changed(branch_sheets(), "orders", 1, "status", "lost"), "status:allowed"),
+        ({name: rows for name, rows in branch_sheets().items() if name != "orders"}, "no file"),
+    ],
+)
+def test_a_faulty_folder_stops_at_its_first_bad_data_set(spark, tmp_path, sheets, cause):
+    assert run("load", tmp_path / "loaded", "--folder", write_delivery(tmp_path / "files", sheets)) == 1
+    report = {row.dataset: row for row in stored(spark, tmp_path / "loaded/report").collect()}
+    statuses = [report[name].load_status for name in ("customers", "orders", "order_items", "payments")]
+    assert (statuses, report["orders"].cause) == (["loaded", "rejected", "skipped", "skipped"], cause)
 
 
 def test_a_workbook_with_a_wrong_count_fails_the_split(spark, tmp_path, target):
     sheets = branch_sheets()
     (tmp_path / "branch.xlsx").write_bytes(workbook_bytes(sheets))
-    command = ["split", "--inbox", str(tmp_path / "branch.xlsx"), "--target", target, "--expect"]
     expected = [f"{name}={count}" for name, count in counts_of(sheets).items()]
-    assert main([*command, *expected]) == 0
-    assert main([*command, *expected, "orders=2"]) == 1
+    arguments = "--inbox", tmp_path / "branch.xlsx", "--expect", *expected
+    assert run("split", target, *arguments) == 0
+    assert run("split", target, *arguments, "orders=2") == 1
+
+
+def test_a_redelivered_event_reaches_its_cart_once(spark, tmp_path):
+    header, event = branch_sheets()["stream_events"]
+    events = write_delivery(tmp_path / "events", {"first": [[*header, "received_ts"], [*event, NOON], [*event, NOON]]})
+    assert run("stream", tmp_path / "live", "--events", events) == 0
+    assert rows_of(stored(spark, tmp_path / "live/carts").select("order_id", "units")) == [("O1", 1)]

@@ -29,9 +29,13 @@ def test_distinct_keys(spark, data_dir):
 
 
 def test_repeats_and_order_do_not_change_a_distinct_estimate(spark):
-    once = spark.range(0, 60_000, 1, 1).selectExpr("string(id) AS many", "id % 900 AS few", "'' AS blank", "NULL AS none")
+    def estimated(rows):
+        return [row.distinct_estimate for row in estimates.estimate_distinct(rows, rows.columns).collect()]
+
+    columns = "string(id) AS many", "id % 900 AS few", "'' AS blank", "NULL AS none"
+    once = spark.range(0, 60_000, 1, 1).selectExpr(*columns)
     again = once.union(once).repartition(5).sortWithinPartitions(F.desc("many"))
-    first, second = ([row[-1] for row in estimates.estimate_distinct(rows, once.columns).collect()] for rows in (once, again))
+    first, second = estimated(once), estimated(again)
     assert first == second and first[2:] == [1, 0]
 
 

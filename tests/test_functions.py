@@ -93,7 +93,8 @@ def test_only_one_whole_strict_object_is_a_record(spark):
         expected = False, False, None, None, None
         if record is not None:
             a, b = record.get("a"), record.get("b")
-            expected = True, True, sorted(record), float(a) if type(a) in (int, float) else None, b if type(b) is str else None
+            number = float(a) if type(a) in (int, float) else None
+            expected = True, True, sorted(record), number, b if type(b) is str else None
         assert tuple(row) == expected, text
 
 
@@ -123,9 +124,10 @@ def test_wall_clock_times_ignore_the_session_zone(spark):
         times.second_text(moment),
         times.hour_start(moment),
         times.time_slot(moment, 60),
-        times.seconds_between(moment, times.hour_start(moment)),
+        times.whole_seconds(times.hour_start(moment) - moment),
     )
-    found = evaluate(spark, [SKIPPED_MOMENT + timedelta(seconds=0.9), datetime(1969, 12, 31, 23, 1)], parts, "timestamp_ntz")
+    moments = [SKIPPED_MOMENT + timedelta(seconds=0.9), datetime(1969, 12, 31, 23, 1)]
+    found = evaluate(spark, moments, parts, "timestamp_ntz")
     assert list(map(tuple, found)) == [
         ("2026-09-06 00:15:00", datetime(2026, 9, 6), (date(2026, 9, 6) - date(1970, 1, 1)).days * 24, -901),
         ("1969-12-31 23:01:00", datetime(1969, 12, 31, 23), -1, -60),
@@ -133,7 +135,8 @@ def test_wall_clock_times_ignore_the_session_zone(spark):
 
 
 def test_stamps_are_utc_with_microseconds():
-    assert times.utc_text(datetime(2026, 1, 1, 5, tzinfo=timezone(timedelta(hours=5)))) == "2026-01-01T00:00:00.000000+00:00"
+    five_hours_east = datetime(2026, 1, 1, 5, tzinfo=timezone(timedelta(hours=5)))
+    assert times.utc_text(five_hours_east) == "2026-01-01T00:00:00.000000+00:00"
     with pytest.raises(ValueError, match="time zone"):
         times.utc_text(datetime(2026, 1, 1))
 

@@ -52,7 +52,8 @@ def test_a_rerun_replaces_the_export_and_can_give_each_sheet_its_own_file(spark,
     split(second.frame(spark), target, bundle=False)
     (payment,) = read_exported(spark, target, catalog.PAYMENTS).collect()
     content = Path(payment.source_file.removeprefix("file:")).read_bytes()
-    assert content == csv_bytes([HEADERS["payments"], ["Y1", "O1", "2026-06-02 12:00:00", "cash", "paid", 11.01, "PKR"]])
+    record = ["Y1", "O1", "2026-06-02 12:00:00", "cash", "paid", 11.01, "PKR"]
+    assert content == csv_bytes([HEADERS["payments"], record])
 
 
 def test_only_accepted_data_sets_are_loaded_and_never_twice(spark, target):
@@ -61,7 +62,8 @@ def test_only_accepted_data_sets_are_loaded_and_never_twice(spark, target):
     inbox.add_csv_delivery(2, changed(branch_sheets(), "order_items", 2, "order_id", "O2"))
     load_files(inbox.frame(spark), target)
     report = load_files(inbox.frame(spark), target).filter("load_status != 'loaded'")
-    assert_same_rows(report, [(2, "order_items", "rejected", 2, 0, "foreign_key"), (2, "payments", "skipped", 1, 0, None)])
+    expected = [(2, "order_items", "rejected", 2, 0, "foreign_key"), (2, "payments", "skipped", 1, 0, None)]
+    assert_same_rows(report, expected)
     stored = {each.name: Table(spark, f"{target}/{each.name}").read().collect() for each in catalog.OPERATIONAL}
     deliveries = {name: sorted(row.delivery_id for row in rows) for name, rows in stored.items()}
     assert deliveries == {"customers": [1, 1, 2, 2], "orders": [1, 2], "order_items": [1, 1], "payments": [1]}
@@ -125,6 +127,25 @@ def test_verification_saves_every_cause_before_it_fails(spark, target):
     assert {line["table_name"]: line["cause"] for line in saved["tables"]} == dict(zip([*stored, "absent"], causes))
 
 
+def test_comparing_content_finds_what_counts_cannot(spark, target):
+    schema = "id int, same string, swapped string, padded string, emptied int, dropped int"
+    source = literal_frame(spark, [(1, None, "a", "x", 5, 0)] * 2 + [(2, "s", "b", "y", 6, 0)] * 2, schema)
+    stored = literal_frame(spark, [(2, "s", "a", "y", 6, 0), (1, None, "b", "x ", None, 0)] * 2, schema)
+    Table(spark, f"{target}/rows").replace(add_lineage(stored.drop("dropped"), "system", "object"))
+    report = bronze.compare_content(spark, [bronze.frame_source("rows", source)], target)
+    assert_same_rows(
+        report.drop("table_name"),
+        [
+            ("id", 4, 4, True),
+            ("same", 2, 2, True),
+            ("swapped", 4, 4, False),
+            ("padded", 4, 4, False),
+            ("emptied", 4, 2, False),
+            ("dropped", 4, None, False),
+        ],
+    )
+
+
 def test_the_chain_can_be_run_again_after_a_stop(spark, target):
     inbox = Inbox()
     inbox.add_workbook(changed(branch_sheets(), "customers", 1, "join_date", datetime(2021, 1, 31)))

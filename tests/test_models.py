@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, run_sql
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, WEATHER_SAMPLE
 from tillhouse.gold.sql import CUSTOMER_ACTIVITY
 from tillhouse.models import anomalies, demand, recommendations, returns, segments
-from tillhouse.sources.inputs import read_each
+from tillhouse.sources.inputs import read_current, read_each
 from tillhouse.sql_terms import COMPLETED_ORDERS, breaks_row_rule, current
 
 SEPTEMBER = date(2026, 9, 1)
@@ -52,7 +52,7 @@ def test_returned_orders_get_higher_risks(spark, data_dir):
 
 
 def test_without_any_earlier_return_the_risk_is_low(spark, awkward_dir):
-    orders, *others = read_each(spark, awkward_dir, ORDERS, ORDER_ITEMS, PRODUCTS)
+    orders, *others = (read_current(spark, awkward_dir, each) for each in (ORDERS, ORDER_ITEMS, PRODUCTS))
     risks = {row.risk for row in returns.score_return_risk(orders.filter("status = 'completed'"), *others).collect()}
     assert len(risks) == 1 and 0 < risks.pop() < 0.05
 
@@ -105,9 +105,23 @@ def test_exactly_the_valid_orders_are_ranked(spark, data_dir):
 
 @pytest.mark.parametrize("slipped", ["total_amount", "tax_amount"])
 def test_a_slipped_decimal_point_ranks_near_the_top(spark, sample_dir, slipped):
-    orders, *others = read_each(spark, sample_dir, ORDERS, ORDER_ITEMS, PAYMENTS)
+    orders, *others = (read_current(spark, sample_dir, each) for each in (ORDERS, ORDER_ITEMS, PAYMENTS))
     planted = F.pmod(F.xxhash64("order_id"), F.lit(500)) == 0
     wrong = F.when(planted, (F.col(slipped) * 100).try_cast("decimal(14,2)")).otherwise(F.col(slipped))
     scored = anomalies.score_anomalies(orders.withColumn(slipped, wrong), *others)
     ranks = [row.anomaly_rank for row in scored.filter(planted).collect()]
     assert len(ranks) >= 5 and np.median(ranks) <= 0.02 * scored.count()
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        demand.store_demand_forecast,
+        returns.return_risk_scores,
+        segments.customer_segments,
+        recommendations.product_recommendations,
+        anomalies.order_anomaly_scores,
+    ],
+)
+def test_without_history_there_is_no_result(spark, empty_dir, model):
+    assert model(spark, empty_dir).collect() == []

@@ -1,7 +1,6 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
@@ -14,7 +13,6 @@ from tillhouse.plans.previews import orders_in_period
 from tillhouse.quality.constraints import constraint_report
 from tillhouse.sources.inputs import read_input
 from tillhouse.weather.records import unnest_parallel_arrays
-from tillhouse.workspace import shared_folder
 
 # No broadcasts, and skew limits scaled down to the size of a test.
 LARGE_TABLES = {
@@ -52,16 +50,12 @@ def test_all_rules_take_two_scans_per_table_and_one_shuffle(spark, sample_dir):
 
 
 def test_a_period_is_pushed_to_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(order_ts", executed_plan(orders_in_period(spark, sample_dir)))
+    plan = executed_plan(orders_in_period(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(order_ts", plan)
 
 
-def test_a_payload_is_parsed_once(spark, sample_dir):
-    plan = executed_plan(unnest_parallel_arrays(spark, sample_dir))
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)) == "hdfs:///x"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_a_payload_is_checked_once_and_parsed_once_and_a_large_log_is_not_shuffled(spark, sample_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        plan = executed_plan(unnest_parallel_arrays(spark, sample_dir))
+    assert sorted(re.findall(r"from_json\((\w+)", plan)) == ["ArrayType", "StructField"]
+    assert "Exchange" not in plan

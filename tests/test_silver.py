@@ -12,7 +12,7 @@ from tillhouse.silver.customers import publish_customers, standardise
 from tillhouse.silver.master_data import publish_master_data
 from tillhouse.silver.orders import publish_order_lines, publish_orders
 from tillhouse.sinks.table import Table
-from tillhouse.sources.inputs import read_each, read_input, read_inputs
+from tillhouse.sources.inputs import read_current, read_each, read_input, read_inputs
 
 
 def assert_every_id_is_placed(verdicts, rows, key):
@@ -40,7 +40,8 @@ def test_a_rerun_replaces_the_orders_and_their_quarantine(spark, awkward_dir, ta
 
 
 def test_lines_without_an_id_or_an_order_are_quarantined(spark, awkward_dir, target):
-    items, *others = read_each(spark, awkward_dir, ORDER_ITEMS, ORDERS, PRODUCTS, STORES)
+    items = read_input(spark, awkward_dir, ORDER_ITEMS)
+    others = [read_current(spark, awkward_dir, each) for each in (ORDERS, PRODUCTS, STORES)]
     verdicts = publish_order_lines(items, *others, target)
     assert_every_id_is_placed(verdicts, items, "order_item_id")
     assert {row.reject_reason for row in verdicts.rejected.collect()} == {"null_id", "no_order"}

@@ -1,13 +1,12 @@
 """Reading from paths, databases and workbooks. Credentials and damaged files here are made up for the tests."""
 
-import uuid
 from datetime import date
 
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import RawCell, branch_sheets, changed, csv_bytes, workbook_bytes
-from tests.support.sessions import executed_plan
+from tests.support.sessions import embedded_database_url, executed_plan
 from tillhouse.catalog import ORDER_ITEMS, ORDERS
 from tillhouse.operators.rules import CheckFailed
 from tillhouse.plans import bronze
@@ -20,9 +19,7 @@ from tillhouse.sources.xlsx import decode_workbook
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
-    """The awkward orders in Spark's embedded Derby, which runs inside the JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database(embedded_database_url(spark))
     database.create(read_input(spark, awkward_dir, ORDERS), "orders")
     return database
 
@@ -56,7 +53,15 @@ def test_credentials_are_never_shown():
     database = Database.from_environment({"PGHOST": "db.example", "PGDATABASE": "shop", "PGPASSWORD": "not-a-secret"})
     assert database.url == "jdbc:postgresql://db.example:5432/shop"
     assert database.options == {"password": "not-a-secret"} and "not-a-secret" not in repr(database)
-    assert bronze.csv_source("stores", "ftp://user:not-a-secret@files.example/a@b.csv").origin == "ftp://files.example/a@b.csv"
+    source = bronze.csv_source("stores", "ftp://user:not-a-secret@files.example/a@b.csv")
+    assert source.origin == "ftp://files.example/a@b.csv"
+
+
+def test_a_database_can_be_named_as_in_a_container_but_must_be_named():
+    database = Database.from_environment({"POSTGRES_DB": "shop", "POSTGRES_PORT": "6432", "POSTGRES_USER": "reader"})
+    assert (database.url, database.options) == ("jdbc:postgresql://localhost:6432/shop", {"user": "reader"})
+    with pytest.raises(ValueError, match="Name a database"):
+        Database.from_environment({})
 
 
 def test_raw_csv_keeps_text_as_it_is(spark, tmp_path):

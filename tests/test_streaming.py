@@ -13,7 +13,8 @@ from tillhouse.sql_terms import current, money_sum
 from tillhouse.streaming import carts, sql
 from tillhouse.streaming.events import deduplicate_events, unique_events
 from tillhouse.streaming.ingest import route_events, stream_csv_to_bronze
-from tillhouse.streaming.orders import match_payments, payment_matches, status_totals, track_order_status
+from tillhouse.streaming.orders import status_totals, track_order_status
+from tillhouse.streaming.payments import match_payments, payment_matches
 
 WAVES = 3
 
@@ -90,14 +91,16 @@ def test_stale_and_repeated_order_changes_do_not_move_the_totals(spark, awkward_
         track_order_status(deliver(ORDERS, 1), target).awaitTermination()
     deliver(ORDERS, 0)
     track_order_status(deliver(ORDERS, 2), target).awaitTermination()
-    totals = f"SELECT store_id, status, count(*), {money_sum('total_amount')} FROM {current('shop_orders')} GROUP BY ALL"
+    totals = f"""SELECT store_id, status, count(*), {money_sum("total_amount")}
+                 FROM {current("shop_orders")} GROUP BY ALL"""
     assert_same_rows(status_totals(spark, target).read(), run_sql(awkward_dir, totals)[1])
 
 
-def test_orders_and_payments_wait_for_each_other(spark, awkward_dir, deliver, target):
+@pytest.mark.parametrize("stop_at", ["/waiting", "/matches"])
+def test_orders_and_payments_wait_for_each_other(spark, awkward_dir, deliver, target, stop_at):
     match_payments(deliver(ORDERS, 0), deliver(PAYMENTS, 0), target).awaitTermination()
-    with stopping_before_commit_to("/orders_and_matches"):
+    with stopping_before_commit_to(stop_at):
         match_payments(deliver(ORDERS, 1), deliver(PAYMENTS, 1), target).awaitTermination()
     deliver(PAYMENTS, 0)
     match_payments(deliver(ORDERS, 2), deliver(PAYMENTS, 2), target).awaitTermination()
-    assert_same_rows(payment_matches(spark, target), run_sql(awkward_dir, sql.PAYMENT_MATCHES)[1])
+    assert_same_rows(payment_matches(spark, target).read(), run_sql(awkward_dir, sql.PAYMENT_MATCHES)[1])

@@ -112,7 +112,8 @@ def test_late_and_repeated_batches_never_undo_newer_rows(spark, target):
     upsert(table, batch, ORDERS)
     upsert(table, batch, ORDERS)
     found = table.read().selectExpr("order_id", "day(updated_at)", "last_action")
-    assert_same_rows(found, [("may", 1, "initial"), ("moves", 3, "updated"), ("stays", 5, "initial"), ("new", 1, "inserted")])
+    expected = [("may", 1, "initial"), ("moves", 3, "updated"), ("stays", 5, "initial"), ("new", 1, "inserted")]
+    assert_same_rows(found, expected)
     assert table.version().number == 2 and may_folder in table.version().folders
 
 

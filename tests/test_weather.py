@@ -54,7 +54,8 @@ def stores_at(spark, *latitudes):
 
 
 def sample_of(spark, *temperatures):
-    rows = [{"store_id": "S", "observed_date": f"2026-06-0{day}", "temperature_c": text} for day, text in enumerate(temperatures, 1)]
+    days = enumerate(temperatures, 1)
+    rows = [{"store_id": "S", "observed_date": f"2026-06-0{day}", "temperature_c": text} for day, text in days]
     return frame_of(spark, WEATHER_SAMPLE, *rows)
 
 

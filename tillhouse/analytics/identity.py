@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMERS
 from tillhouse.functions.aggregates import or_zero, row_count
 from tillhouse.functions.text import lower_ascii, phone_digits, stripped
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import fan_out, with_costly_column
 from tillhouse.operators.joins import lookup, pairs_in_blocks
-from tillhouse.operators.latest import current_rows
-from tillhouse.sources.inputs import read_input
+from tillhouse.operators.latest import top_rows
+from tillhouse.sources.inputs import read_current, read_input
 from tillhouse.workspace import materialize
 
 # An email or phone that more accounts hold is a placeholder typed in at the till.
@@ -25,9 +26,14 @@ def contact_links(customers: DataFrame, max_accounts: int = MAX_ACCOUNTS_PER_CON
     # An email has an @ and a phone only digits, so the two can share a column.
     contact = F.explode(F.array(usable_email, phone_digits("phone"))).alias("contact")
     holders = customers.select("customer_id", contact).dropna().distinct()
-    contacts = holders.groupBy("contact").agg(row_count().alias("accounts"), F.min("customer_id").alias("least_id"))
-    shared = contacts.filter(F.col("accounts").between(2, max_accounts))
-    return lookup(holders, shared, "contact", "inner").select("customer_id", "least_id")
+    # One holder too many proves a placeholder, so the rest of its holders needn't reach the same task.
+    sharing = Window.partitionBy("contact")
+    return (
+        top_rows(holders, ["contact"], ["customer_id"], max_accounts + 1, "holder_no")
+        .withColumns({"accounts": F.max("holder_no").over(sharing), "least_id": F.min("customer_id").over(sharing)})
+        .filter(F.col("accounts").between(2, max_accounts))
+        .select("customer_id", "least_id")
+    )
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -42,26 +48,25 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 
 
 def near_matches(customers: DataFrame) -> DataFrame:
-    """Pairs of accounts in one city whose full names are equal or one typing error apart.
+    """Pairs of current accounts in one city whose full names are equal or one typing error apart.
 
     Accounts are never compared across a city. Each distinct name is filed under every way of
     cutting it into a head and a tail with at most one character between them. Two different names
     share such a cut exactly when they are one edit apart, so the work follows the matches.
     """
     first, last, city = (lower_ascii(stripped(name)) for name in ("first_name", "last_name", "city"))
-    current = current_rows(customers, CUSTOMERS, "first_name", "last_name", "city")
-    named = current.select("customer_id", city.alias("city"), F.concat(first, F.lit(" "), last).alias("name")).dropna()
+    named = customers.select("customer_id", city.alias("city"), F.concat(first, F.lit(" "), last).alias("name"))
     name_id = F.unhex(F.sha2(F.to_json(F.struct("city", "name")), 256))
-    accounts = materialize(named.withColumn("name_id", name_id), "named-accounts")
+    accounts = materialize(named.dropna().withColumn("name_id", name_id), "named-accounts")
 
     namesakes = pairs_in_blocks(accounts, ["name_id", "city"], "customer_id")
     namesakes = namesakes.select("first", "second", "city", F.lit(0).alias("distance"))
 
-    names = accounts.drop("customer_id").distinct()
+    names = fan_out(accounts.drop("customer_id").distinct(), "name_id")
     steps = names.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("name") * 2)))
     head, between = F.shiftright("step", 1), F.col("step") % 2
     cut = F.xxhash64("city", F.left("name", head), F.substr("name", head + between + 1))
-    pairs = pairs_in_blocks(steps.select(cut.alias("cut"), "name_id"), ["cut"], "name_id").drop("cut").distinct()
+    pairs = pairs_in_blocks(with_costly_column(steps, "cut", cut), ["cut"], "name_id").drop("cut").distinct()
     for side in ("first", "second"):
         holders = accounts.select("name_id", F.struct("customer_id", "city", "name")).toDF(side, f"{side}_account")
         pairs = lookup(holders, pairs, side, "inner")
@@ -74,10 +79,10 @@ def near_matches(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts united by shared emails or phones."""
+    """Accounts united by shared emails or phones, so that someone who signed up twice counts once."""
     return identity_clusters(read_input(spark, data_dir, CUSTOMERS))
 
 
 def customer_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely duplicate accounts, by name and city."""
-    return near_matches(read_input(spark, data_dir, CUSTOMERS))
+    """Likely duplicate accounts by name and city, for the cases where no contact is shared."""
+    return near_matches(read_current(spark, data_dir, CUSTOMERS, "first_name", "last_name", "city"))

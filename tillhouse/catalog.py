@@ -21,6 +21,10 @@ from tillhouse.schema import (
 # The limits and allowed values below are those that the operational database declares.
 CURRENCY = "PKR"
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold")
+ORDER_STATUSES = COMPLETED, CANCELLED, RETURNED = "completed", "cancelled", "returned"
+CHANNELS = IN_STORE, ONLINE = "store", "online"
+PAYMENT_METHODS = ("cash", "card", "wallet", "bank_transfer")
+PAYMENT_STATUSES = PAID, REFUNDED, VOIDED = "paid", "refunded", "cancelled"
 CART_EVENT_TYPES = ITEM_ADDED, ITEM_REMOVED = "item_added", "item_removed"
 
 _ID = (TEXT, NOT_NULL, max_length(20))
@@ -49,8 +53,8 @@ ORDERS = declare(
         "store_id": _ID,
         "order_ts": (TIMESTAMP, NOT_NULL),
         "updated_at": (TIMESTAMP, NOT_NULL, not_before("order_ts")),
-        "status": (TEXT, NOT_NULL, max_length(20), one_of("completed", "cancelled", "returned")),
-        "channel": (TEXT, NOT_NULL, max_length(20), one_of("store", "online")),
+        "status": (TEXT, NOT_NULL, max_length(20), one_of(*ORDER_STATUSES)),
+        "channel": (TEXT, NOT_NULL, max_length(20), one_of(*CHANNELS)),
         "promo_id": (TEXT, max_length(20)),
         "subtotal": _AMOUNT,
         "discount_amount": _AMOUNT,
@@ -79,8 +83,8 @@ PAYMENTS = declare(
         "payment_id": (TEXT, max_length(30)),
         "order_id": _ID,
         "payment_ts": (TIMESTAMP, NOT_NULL),
-        "payment_method": (TEXT, NOT_NULL, max_length(30), one_of("cash", "card", "wallet", "bank_transfer")),
-        "payment_status": (TEXT, NOT_NULL, max_length(20), one_of("paid", "refunded", "cancelled")),
+        "payment_method": (TEXT, NOT_NULL, max_length(30), one_of(*PAYMENT_METHODS)),
+        "payment_status": (TEXT, NOT_NULL, max_length(20), one_of(*PAYMENT_STATUSES)),
         "amount": _AMOUNT,
         "currency_code": _CURRENCY_CODE,
     },

@@ -1,4 +1,4 @@
-"""The command line: one command per job of the ingestion chain, and one for Silver and Gold."""
+"""Ingest, check and report on the data of a chain of shops. Each command is one Spark job and shows its report."""
 
 from __future__ import annotations
 
@@ -7,59 +7,135 @@ import dataclasses
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
 from tillhouse.functions.times import Period
-from tillhouse.operators.frames import literal_frame
+from tillhouse.models.training import DEFAULT_CUTOFF
+from tillhouse.operators.frames import literal_frame, row_counts
 from tillhouse.operators.rules import CheckFailed, enforce
 from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
 from tillhouse.plans.chain import run_chain
-from tillhouse.plans.load import load_files
-from tillhouse.plans.refine import refine
+from tillhouse.plans.incremental import MARK, extract_changes
+from tillhouse.plans.load import load_files, load_folder
+from tillhouse.plans.refine import learn, read_bronze, refine, report_quality
 from tillhouse.plans.split import split
 from tillhouse.session import build_session
 from tillhouse.sinks.delta import DeltaTable
 from tillhouse.sinks.table import Table
-from tillhouse.sources.csv import read_csv
+from tillhouse.sources.csv import read_csv, stream_csv
 from tillhouse.sources.files import scan_inbox
 from tillhouse.sources.jdbc import Database
+from tillhouse.streaming import carts
+from tillhouse.streaming.events import deduplicate_events
 from tillhouse.weather.landing import MODES, land_weather
 from tillhouse.weather.records import LANDED_FIELDS
-from tillhouse.weather.service import STORE_TIME_ZONE, LiveService
+from tillhouse.weather.service import PUBLIC_ARCHIVE, STORE_TIME_ZONE, LiveService
+from tillhouse.workspace import temporary_copies
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Option = Callable[[argparse.ArgumentParser], object]
 
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 _SHOWN_ROWS = 50
 # The columns by which a database read is divided between connections.
 _SPLIT_COLUMNS = {"customers": "join_date", "orders": "order_ts", "order_items": "unit_price", "payments": "payment_ts"}
 
 
+def _option(flag: str, **details: Any) -> Option:
+    return lambda parser: parser.add_argument(flag, **details)
+
+
+def _either(*options: Option, required: bool = True) -> Option:
+    def add(parser: argparse.ArgumentParser) -> None:
+        group = parser.add_mutually_exclusive_group(required=required)
+        for option in options:
+            option(group)
+
+    return add
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+def _expectation(text: str) -> tuple[str, int]:
+    name, _, rows = text.partition("=")
+    return name, int(rows)
+
+
+_EXPECTATIONS = {"nargs": "+", "type": _expectation, "metavar": "NAME=ROWS"}
+_WORKBOOKS = (
+    _option("--inbox", required=True, help="a workbook, or a folder of them"),
+    _option("--expect", required=True, help="the rows that each of the ten sheets must have", **_EXPECTATIONS),
+)
+_PERIOD = (
+    _option("--start-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.start),
+    _option("--end-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.end),
+)
+_DATABASE = _option("--database", nargs="?", const="", metavar="JDBC_URL", help="without a URL, as PGHOST etc. say")
+_LOADED = _option("--loaded", help="the target folder of the load command")
+_BRONZE = _option("--bronze", required=True, help="the target folder of the ingest command")
+_DELTA = _option(
+    "--delta", dest="open_table", action="store_const", const=DeltaTable, default=Table, help="Bronze is in Delta Lake"
+)
+
+
+@_command("split", *_WORKBOOKS, _option("--file-per-sheet", action="store_true", help="workbooks share no files"))
 def split_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check the workbooks in a folder and export their sheets as CSV."""
+    """Check workbooks and export their sheets as CSV."""
     report = split(scan_inbox(spark, args.inbox, dict(args.expect)), args.target, bundle=not args.file_per_sheet)
     enforce(report.selectExpr("file_id", "sheet_name", "sheet_status", "sheet_status = 'ok' AS passed"), "A workbook")
     return report
 
 
+@_command(
+    "load",
+    _either(
+        _option("--inbox", help="many small deliveries, one folder each"),
+        _option("--folder", help="one delivery of any size: customers.csv, orders.csv and so on"),
+    ),
+    _DATABASE,
+)
 def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load folders of CSV files into the operational tables under their constraints."""
-    report = load_files(scan_inbox(spark, args.inbox), args.target)
+    """Load CSV files into the operational tables under their constraints, and from there into a new database."""
+    if args.inbox:
+        report = load_files(scan_inbox(spark, args.inbox), args.target)
+    else:
+        report = load_folder(spark, args.folder, args.target)
     enforce(report.selectExpr("*", "load_status != 'rejected' AS passed"), "A delivery")
+    if args.database is not None:
+        for each in catalog.OPERATIONAL:
+            _database(args).create(Table(spark, f"{args.target}/{each.name}").read(), each.name)
     return report
 
 
+@_command("audit", _either(_DATABASE, _LOADED))
 def audit_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the rows and orphans of the operational tables."""
     tables = {source.name: source.read(spark) for source in _operational_sources(spark, args)}
     return audit(tables, catalog.FOREIGN_KEYS, args.target)
 
 
+@_command(
+    "land",
+    *_PERIOD,
+    _option("--mode", choices=MODES, default="auto"),
+    _option("--stores", help="CSV with store_id, latitude and longitude"),
+    _option("--sample", help="CSV with the offline weather sample"),
+    _option("--endpoint", default=PUBLIC_ARCHIVE, help="the weather archive to ask (default: %(default)s)"),
+    _option("--time-zone", default=STORE_TIME_ZONE),
+)
 def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land daily store weather from the service or from the offline sample."""
-    service = LiveService(args.endpoint, args.time_zone, stop_on_failure=True) if args.endpoint else None
+    service = LiveService(args.endpoint, args.time_zone, stop_on_failure=True)
     stores, sample = (read_csv(spark, path) if path else None for path in (args.stores, args.sample))
     period = Period(args.start_date, args.end_date)
     report = land_weather(spark, args.target, period, args.mode, service=service, stores=stores, sample=sample)
@@ -67,6 +143,16 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return literal_frame(spark, [dataclasses.astuple(report)], schema)
 
 
+@_command(
+    "ingest",
+    _either(_DATABASE, _LOADED, required=False),
+    _option("--flat-files", help="folder with products.csv, stores.csv, promotions.csv and suppliers.csv"),
+    _option("--landing", help="the target folder of the land command, or JSON Lines files"),
+    _option("--only", nargs="+", metavar="TABLE", help="reprocess these tables and leave the others"),
+    _option("--run-id", help="give the same id again to resume a run that stopped"),
+    _option("--compare", action="store_true", help="read the sources again and compare their values with Bronze"),
+    _DELTA,
+)
 def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Snapshot the operational tables, master files and landed weather into Bronze."""
     sources = _operational_sources(spark, args)
@@ -75,81 +161,90 @@ def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.landing:
         sources.append(bronze.landing_source(catalog.WEATHER, args.landing, LANDED_FIELDS))
     chosen = [source for source in sources if not args.only or source.name in args.only]
-    return bronze.ingest(spark, chosen, args.target, run_id=args.run_id, open_table=args.open_table)
+    manifest = bronze.ingest(spark, chosen, args.target, run_id=args.run_id, open_table=args.open_table)
+    if args.compare:
+        enforce(bronze.compare_content(spark, chosen, args.target, args.open_table), "The comparison with the sources")
+    return manifest
 
 
+@_command("verify", _option("--expect", help="by default the counts in the manifest", **_EXPECTATIONS), _DELTA)
 def verify_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check the Bronze tables against expected row counts, by default those of the manifest."""
+    """Check the row counts and lineage of the Bronze tables."""
     listed = bronze.read_manifest(spark, args.target).select("table_name", "row_count")
     return bronze.verify(spark, args.target, dict(args.expect or listed.collect()), args.open_table)
 
 
+@_command("chain", *_WORKBOOKS, *_PERIOD)
 def chain_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take the workbooks in a folder all the way to verified Bronze tables."""
+    """Take workbooks all the way to verified Bronze tables."""
     files = scan_inbox(spark, args.inbox, dict(args.expect))
     report = run_chain(files, args.target, Period(args.start_date, args.end_date))
     enforce(report.selectExpr("file_id", "failed_gate", "failed_gate IS NULL AS passed"), "A workbook")
     return report
 
 
+@_command("extract", _DATABASE, _option("--table", default="orders"), _option("--changed-at", default="updated_at"))
+def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the rows of a database table that changed since the last extraction."""
+    source, table = bronze.database_source(_database(args), args.table, args.changed_at), Table(spark, args.target)
+    added = extract_changes(source, table, args.changed_at)
+    return literal_frame(spark, [(added, table.bookmark(MARK))], "rows_added bigint, mark string")
+
+
+@_command(
+    "stream",
+    _option("--events", required=True, help="the folder in which CSV files of cart events appear"),
+    _option("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when all is read"),
+)
+def stream_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the unique cart events, and from them hourly totals, carts and sessions."""
+    followers = [carts.follow_hourly_additions, carts.follow_carts, carts.follow_sessions]
+    deliveries = stream_csv(spark, args.events, catalog.EVENT_DELIVERIES)
+    deduplicate_events(deliveries, args.target, followers, args.every).awaitTermination()
+    kept = {name: Table(spark, f"{args.target}/{name}") for name in ("events", "hourly_additions", "carts", "sessions")}
+    if not kept["events"].exists():
+        raise CheckFailed(f"No events have arrived in {args.events}")
+    return row_counts({name: table.read() for name, table in kept.items()})
+
+
+@_command("check", _BRONZE, _DELTA)
+def check_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report on the quality of the Bronze tables: constraints, keys, profiles and reconciliations."""
+    return report_quality(spark, read_bronze(spark, args.bronze, args.open_table), args.target)
+
+
+@_command("refine", _BRONZE, _DELTA)
 def refine_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the Silver and Gold tables from Bronze."""
-    return refine(spark, args.bronze, args.target, args.open_table)
+    return refine(spark, read_bronze(spark, args.bronze, args.open_table), args.target)
+
+
+@_command("learn", _BRONZE, _DELTA, _option("--cutoff", type=date.fromisoformat, default=DEFAULT_CUTOFF))
+def learn_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find baskets, duplicate accounts, segments and anomalies in Bronze, and predict from the cutoff day on."""
+    return learn(spark, read_bronze(spark, args.bronze, args.open_table), args.target, args.cutoff)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database.from_environment(url=args.database)
 
 
 def _operational_sources(spark: SparkSession, args: argparse.Namespace) -> list[bronze.Source]:
-    if args.database:
-        database = Database.from_environment()
-        return [bronze.database_source(database, name, column) for name, column in _SPLIT_COLUMNS.items()]
+    if args.database is not None:
+        return [bronze.database_source(_database(args), name, column) for name, column in _SPLIT_COLUMNS.items()]
     names = [each.name for each in catalog.OPERATIONAL] if args.loaded else []
     return [bronze.frame_source(name, Table(spark, f"{args.loaded}/{name}").read()) for name in names]
 
 
-def _expectation(text: str) -> tuple[str, int]:
-    name, _, rows = text.partition("=")
-    return name, int(rows)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.add_argument("--target", required=True, help="the folder that the job writes to")
-        added.set_defaults(command=command)
-        return added
-
-    splitting, loading, chaining = add("split", split_command), add("load", load_command), add("chain", chain_command)
-    auditing, landing = add("audit", audit_command), add("land", land_command)
-    ingesting, verifying = add("ingest", ingest_command), add("verify", verify_command)
-    refining = add("refine", refine_command)
-
-    for each in (splitting, loading, chaining):
-        each.add_argument("--inbox", required=True, help="delivered files, one folder per delivery")
-    for each in (splitting, chaining, verifying):
-        each.add_argument("--expect", nargs="+", type=_expectation, required=each is not verifying, metavar="NAME=ROWS")
-    for each in (landing, chaining):
-        each.add_argument("--start-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.start)
-        each.add_argument("--end-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.end)
-    for each in (auditing, ingesting):
-        origin = each.add_mutually_exclusive_group(required=each is auditing)
-        origin.add_argument("--database", action="store_true", help="read the database that PGHOST and PGDATABASE name")
-        origin.add_argument("--loaded", help="read the target folder of the load command")
-    for each in (ingesting, verifying, refining):
-        each.add_argument("--delta", dest="open_table", action="store_const", const=DeltaTable, default=Table)
-
-    splitting.add_argument("--file-per-sheet", action="store_true", help="don't let workbooks share files")
-    landing.add_argument("--mode", choices=MODES, default="auto")
-    landing.add_argument("--endpoint", help="the address of the weather archive")
-    landing.add_argument("--time-zone", default=STORE_TIME_ZONE)
-    landing.add_argument("--stores", help="CSV with store_id, latitude and longitude")
-    landing.add_argument("--sample", help="CSV with the offline weather sample")
-    ingesting.add_argument("--flat-files", help="folder with products.csv, stores.csv and the other master files")
-    ingesting.add_argument("--landing", help="the target folder of the land command, or JSON Lines files")
-    ingesting.add_argument("--only", nargs="+", metavar="TABLE", help="reprocess these tables and leave the others")
-    ingesting.add_argument("--run-id", help="give the same id again to resume a run that stopped")
-    refining.add_argument("--bronze", required=True, help="the target folder of the ingest command")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        command.add_argument("--target", required=True, help="the folder that the job writes to")
+        for option in options:
+            option(command)
     return parser
 
 
@@ -157,7 +252,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show its report. The exit status is 1 if the data failed a check."""
     args = build_parser().parse_args(argv)
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args).show(_SHOWN_ROWS, truncate=False)
+        with temporary_copies():
+            args.run(SparkSession.getActiveSession() or build_session(), args).show(_SHOWN_ROWS, truncate=False)
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
@@ -15,17 +15,16 @@ _NUMERIC = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def _parse_whole(text: Column, shape: StructType | MapType) -> Column:
-    """``from_json`` that gives null unless the whole text is one object.
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one complete JSON object.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore read as the first
     of two list elements; the second holds the text's hash and is reached only if nothing is between.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
-    parsed = F.array(F.from_json(wrapped, ArrayType(shape), _STRICT))
-    sealed = F.filter(parsed, lambda pair: (F.size(pair) == 2) & (F.get(pair, 1)[_END] == seal))
-    return F.get(F.get(sealed, 0), 0)
+    seals = F.from_json(wrapped, f"array<struct<{_END}: string>>", _STRICT)[_END]
+    return F.slice(seals, 2, 2).eqNullSafe(F.array(seal)) & text.rlike(r"\A\s*\{")
 
 
 def any_values(names: Iterable[str]) -> StructType:
@@ -33,18 +32,17 @@ def any_values(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in names])
 
 
-def parse_object(text: Column, shape: StructType) -> Column:
-    """The fields in ``shape`` of one complete JSON object, else null. A repeated key's last value counts."""
-    return _parse_whole(text, StructType([*shape.fields, StructField(_END, StringType())]))
-
+def parse_object(text: Column, shape: StructType | MapType) -> Column:
+    """One complete JSON object read as ``shape``, else null. In a struct, a repeated key's last value counts.
 
-def is_object(text: Column) -> Column:
-    return parse_object(text, StructType()).isNotNull()
+    ``from_json`` alone would skip a field whose value is malformed and carry on with the next.
+    """
+    return F.when(is_object(text), F.from_json(text, shape, _STRICT))
 
 
 def object_keys(text: Column) -> Column:
     """The distinct top-level keys of one complete JSON object, else null."""
-    return F.array_distinct(F.map_keys(_parse_whole(text, _TEXT_MAP)))
+    return F.when(is_object(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def value_kinds(text: Column) -> Column:
@@ -54,7 +52,7 @@ def value_kinds(text: Column) -> Column:
     """
     # Read as text, 12 and "12" look alike, so every string literal first gets a leading mark.
     marked = F.regexp_replace(text, _STRING_LITERAL, '"\'$1')
-    entries = F.array(F.reverse(F.map_entries(_parse_whole(marked, _TEXT_MAP))))
+    entries = F.array(F.reverse(F.map_entries(parse_object(marked, _TEXT_MAP))))
     return F.transform(F.get(F.transform(entries, _first_per_key), 0), _key_and_kind)
 
 

@@ -60,17 +60,12 @@ def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    return F.floor((end - start).cast("decimal(20,6)")).cast("bigint")
-
-
-def epoch_micros(moment: Column) -> Column:
-    elapsed = moment - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
+def whole_seconds(elapsed: Column) -> Column:
+    """An interval in seconds, rounded down."""
+    return F.floor(elapsed.cast("decimal(20,6)")).cast("bigint")
 
 
 def time_slot(moment: Column, minutes: int) -> Column:
     """The number of the slot that a moment falls in, when all time is cut into slots of ``minutes``."""
-    micros, length = epoch_micros(moment), F.lit(minutes * 60_000_000)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+    hours = F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
+    return F.floor((hours * 60 + F.minute(moment)) / minutes)

@@ -1,5 +1,5 @@
 """Gold: reports on sales, products, customers and payments.
 
-All of them count each order, line and payment once, in its current version. Sums skip nulls and
-take amounts as they are, whatever their currency code.
+Report functions take current rows, one per id, so that a run of many reports deduplicates each
+table once. Sums skip nulls and take amounts as they are, whatever their currency code.
 """

@@ -11,11 +11,10 @@ from tillhouse.catalog import CUSTOMERS, ORDERS
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, ratio, row_count
 from tillhouse.functions.conditions import literal
 from tillhouse.functions.times import month_start
-from tillhouse.gold.facts import completed_orders
+from tillhouse.gold.facts import completed
 from tillhouse.operators.frames import rows_sql
-from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import Series, running_sum
-from tillhouse.sources.inputs import read_each, read_input
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize_measured
 
 SCORE_STEPS = 5
@@ -28,8 +27,7 @@ def customer_activity(orders: DataFrame) -> tuple[DataFrame, int]:
 
     Recency counts back from the last completed order of anyone.
     """
-    sales = completed_orders(orders, "customer_id", "order_ts", "total_amount")
-    sales = sales.dropna(subset=["customer_id", "order_ts"])
+    sales = completed(orders).dropna(subset=["customer_id", "order_ts"])
     buyers = sales.groupBy("customer_id").agg(
         F.unix_date(F.to_date(F.max("order_ts"))).alias("last_day"),
         row_count().alias("order_count"),
@@ -43,7 +41,8 @@ def customer_activity(orders: DataFrame) -> tuple[DataFrame, int]:
 def add_rank_scores(frame: DataFrame, rows: int, measures: Mapping[str, str]) -> DataFrame:
     """Score each measure from 1 to ``SCORE_STEPS`` by the exact share of the ``rows`` that have a lower value.
 
-    Only the value at which each score begins is needed, so the rows themselves are never sorted.
+    Only the value at which each score begins is needed, so the rows themselves are never sorted, and
+    no more than ``SCORE_STEPS`` values per measure are collected.
     """
     values = ({"measure": literal(name), "value": f"cast({value} AS {WIDE_MONEY})"} for name, value in measures.items())
     counts = frame.selectExpr(rows_sql(values)).groupBy("measure", "value").count()
@@ -70,23 +69,27 @@ def customer_value(orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month of first purchase and loyalty tier, the share of customers who buy in each later month."""
-    sales = completed_orders(orders, "customer_id", "order_ts").dropna()
+    sales = completed(orders).dropna(subset=["customer_id", "order_ts"])
     months = sales.groupBy("customer_id").agg(F.collect_set(month_start(F.col("order_ts"))).alias("months"))
-    active = months.join(current_rows(customers, CUSTOMERS, "loyalty_tier"), "customer_id", "left").select(
+    active = months.join(customers, "customer_id", "left").select(
         F.array_min("months").alias("cohort_month"), "loyalty_tier", F.explode("months").alias("month")
     )
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     cohort = ["cohort_month", "loyalty_tier"]
     counts = active.groupBy(*cohort, since.alias("months_since")).agg(row_count().alias("active_customers"))
+    # Everyone is active in their first month, so a cohort's busiest month is its size.
     sized = counts.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy(*cohort)))
     return sized.withColumn("retention", ratio(F.col("active_customers"), F.col("cohort_size")))
 
 
 def gold_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and spend scores of all customers."""
-    return customer_value(read_input(spark, data_dir, ORDERS))
+    """Recency, frequency and spend scores of all customers, to tell the best from those drifting away."""
+    return customer_value(read_current(spark, data_dir, ORDERS, "customer_id", "order_ts", "status", "total_amount"))
 
 
 def gold_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-purchase month buy again."""
-    return cohort_retention(*read_each(spark, data_dir, ORDERS, CUSTOMERS))
+    """How many customers of each first-purchase month buy again, and whether their loyalty tier matters."""
+    return cohort_retention(
+        read_current(spark, data_dir, ORDERS, "customer_id", "order_ts", "status"),
+        read_current(spark, data_dir, CUSTOMERS, "loyalty_tier"),
+    )

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDER_ITEMS, ORDERS
+from tillhouse.catalog import COMPLETED, ORDER_ITEMS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import current_rows
+from tillhouse.sources.inputs import read_current
 
-COMPLETED = "completed"
-RETURNED = "returned"
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current order lines, with what was sold in each and for how much."""
+    return read_current(spark, data_dir, ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
 
-def completed_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """``order_id`` and ``columns`` of the orders whose current version is completed."""
-    return current_rows(orders, ORDERS, "status", *columns).filter(F.col("status") == COMPLETED).drop("status")
 
+def completed(orders: DataFrame) -> DataFrame:
+    """The current orders that count as sales."""
+    return orders.filter(F.col("status") == COMPLETED)
 
-def lines_of(items: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the current lines of the orders in ``headers``, with the columns of their order."""
-    return lookup(current_rows(items, ORDER_ITEMS, "order_id", *columns), headers, "order_id", "inner")
+
+def product_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that name a product and belong to one of ``orders``, with that order's columns."""
+    return lookup(lines.dropna(subset="product_id"), orders, "order_id", "inner")

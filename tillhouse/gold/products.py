@@ -5,52 +5,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIERS
+from tillhouse.catalog import COMPLETED, ORDERS, PRODUCTS, RETURNED, STORES, SUPPLIERS
 from tillhouse.functions.aggregates import money_total, or_zero, ratio, row_count, total
 from tillhouse.functions.conditions import all_labels
 from tillhouse.functions.times import month_start
 from tillhouse.functions.values import MONEY
-from tillhouse.gold.facts import COMPLETED, RETURNED, completed_orders, lines_of
+from tillhouse.gold.facts import completed, product_lines, read_lines
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import current_rows, top_rows
-from tillhouse.sources.inputs import read_each
+from tillhouse.operators.latest import top_rows
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize
 
+_CUBE_DIMENSIONS = ("order_month", "region", "category")
+# The calendar days that each total covers, counted from the day of the row.
+_TREND_SPANS = {
+    "revenue_7d": (-6, 0),
+    "revenue_previous_7d": (-13, -7),
+    "revenue_to_date": (Window.unboundedPreceding, 0),
+}
 
-def sales_cube(items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+
+def sales_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Completed lines by month, region and category, with every subtotal.
 
-    An order has one month and one region, so its lines are summed per category and as a whole first.
-    Distinct orders then simply add up, and the subtotals come from a small table.
+    An order has one month and one region. Once its lines are summed per category, and one of these
+    rows stands for the order as a whole, distinct orders simply add up and the cube reads a small table.
     """
-    regions = current_rows(stores, STORES, "region")
-    headers = lookup(completed_orders(orders, "store_id", "order_ts"), regions, "store_id")
-    headers = headers.select("order_id", month_start(F.col("order_ts")).alias("order_month"), "region")
-    lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
-    lines = lookup(lines, current_rows(products, PRODUCTS, "category"), "product_id")
-    per_order = lines.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
-        (F.grouping("category") == 0).alias("by_category"),
-        row_count().alias("line_count"),
-        F.lit(1).alias("order_count"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-    )
-    figures = [total(name).alias(name) for name in ("line_count", "order_count", "units")]
+    placed = lookup(completed(orders), stores.select("store_id", "region"), "store_id")
+    placed = placed.select("order_id", month_start(F.col("order_ts")).alias("order_month"), "region")
+    figures = [total("line_count").alias("line_count"), total("units").alias("units")]
     figures.append(money_total("revenue").alias("revenue"))
-    fixed, free = ["by_category", "category"], ["order_month", "region"]
-    cells = lookup(per_order, headers, "order_id", "inner").groupBy(*fixed, *free).agg(*figures)
-    used = {**{name: f"grouping({name}) = 0" for name in free}, "category": "by_category"}
-    subtotals = cells.groupingSets([fixed + chosen for chosen in (free, free[:1], free[1:], [])], *fixed, *free)
-    return subtotals.agg(F.coalesce(all_labels(used), F.lit("total")).alias("grouped_by"), *figures).select(
-        "grouped_by", *free, "category", "line_count", "order_count", "units", "revenue"
+    cells = (
+        lookup(lines, products.select("product_id", "category"), "product_id")
+        .dropna(subset="order_id")
+        .groupBy("order_id", "category")
+        .agg(row_count().alias("line_count"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+        .withColumn("stands_for_order", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+        .join(placed, "order_id")
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*figures, row_count().alias("category_orders"), F.count_if("stands_for_order").alias("orders"))
+    )
+    grouped_by = F.coalesce(all_labels({name: f"grouping({name}) = 0" for name in _CUBE_DIMENSIONS}), F.lit("total"))
+    order_count = F.expr("if(grouping(category) = 0, sum(category_orders), sum(orders))")
+    return (
+        cells.cube(*_CUBE_DIMENSIONS)
+        .agg(grouped_by.alias("grouped_by"), order_count.alias("order_count"), *figures)
+        .select("grouped_by", *_CUBE_DIMENSIONS, "line_count", "order_count", "units", "revenue")
     )
 
 
-def top_products(items: DataFrame, orders: DataFrame, count: int = 5) -> DataFrame:
-    """Each store's best-selling products by revenue, with their share of the store's revenue."""
-    headers = completed_orders(orders, "store_id").dropna()
-    lines = lines_of(items, headers, "product_id", "quantity", "line_total").dropna(subset="product_id")
-    sales = lines.groupBy("store_id", "product_id").agg(
+def top_products(lines: DataFrame, orders: DataFrame, count: int = 5) -> DataFrame:
+    """Each store's ``count`` best-selling products by revenue, with their share of the store's revenue."""
+    sold = product_lines(lines, completed(orders).select("order_id", "store_id").dropna())
+    sales = sold.groupBy("store_id", "product_id").agg(
         total("quantity").alias("units"), money_total("line_total").alias("revenue")
     )
     sales = materialize(sales, "product-sales")
@@ -60,64 +67,86 @@ def top_products(items: DataFrame, orders: DataFrame, count: int = 5) -> DataFra
     return best.join(stores, "store_id").select("store_id", "sales_rank", "product_id", "units", "revenue", share)
 
 
-def sales_trend(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_trend(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each product's revenue per day of sale, over the trailing week, the week before and to date."""
-    headers = completed_orders(orders, "order_ts").selectExpr("order_id", "date(order_ts) AS order_date").dropna()
-    lines = lines_of(items, headers, "product_id", "line_total").dropna(subset="product_id")
-    daily = lines.groupBy("product_id", "order_date").agg(money_total("line_total").alias("revenue"))
+    dated = completed(orders).select("order_id", F.to_date("order_ts").alias("order_date")).dropna()
     calendar = Window.partitionBy("product_id").orderBy("day_number")
-    spans = {"revenue_7d": (-6, 0), "revenue_previous_7d": (-13, -7), "revenue_to_date": (Window.unboundedPreceding, 0)}
-    sums = {name: or_zero(F.sum("revenue").over(calendar.rangeBetween(*span))) for name, span in spans.items()}
-    return daily.withColumn("day_number", F.unix_date("order_date")).withColumns(sums).drop("day_number")
+    sums = {name: or_zero(F.sum("revenue").over(calendar.rangeBetween(*span))) for name, span in _TREND_SPANS.items()}
+    return (
+        product_lines(lines, dated)
+        .groupBy("product_id", "order_date")
+        .agg(money_total("line_total").alias("revenue"))
+        .withColumn("day_number", F.unix_date("order_date"))
+        .withColumns(sums)
+        .drop("day_number")
+    )
 
 
-def supplier_margins(suppliers: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each supplier's range, sales, margin and share of returned lines. Lines of unknown cost add no margin."""
-    status = F.col("status")
-    headers = current_rows(orders, ORDERS, "status").filter(status.isin(COMPLETED, RETURNED))
-    sold = status == COMPLETED
-    complete = sold & F.col("quantity").isNotNull() & F.col("line_total").isNotNull()
+def supplier_margins(suppliers: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each supplier's range, sales, margin and share of returned lines. Lines of unknown cost add no margin.
+
+    Lines are summed per product before they meet its cost, so the catalogue joins one row per product.
+    """
+    settled = orders.select("order_id", "status").filter(F.col("status").isin(COMPLETED, RETURNED))
+    sold = F.col("status") == COMPLETED
+    costed = sold & F.isnotnull("quantity") & F.isnotnull("line_total")
 
     def summed(condition: Column, column: str) -> Column:
         return F.sum(F.when(condition, F.col(column)))
 
-    lines = lines_of(items, headers, "product_id", "quantity", "line_total")
-    per_product = lines.groupBy("product_id").agg(
-        row_count().alias("lines"),
-        F.count_if(sold).alias("sold_lines"),
-        summed(sold, "quantity").alias("units"),
-        summed(sold, "line_total").alias("revenue"),
-        summed(complete, "quantity").alias("costed_units"),
-        summed(complete, "line_total").alias("costed_revenue"),
+    per_product = (
+        product_lines(lines, settled)
+        .groupBy("product_id")
+        .agg(
+            row_count().alias("lines"),
+            F.count_if(sold).alias("sold_lines"),
+            summed(sold, "quantity").alias("units"),
+            summed(sold, "line_total").alias("revenue"),
+            summed(costed, "quantity").alias("costed_units"),
+            summed(costed, "line_total").alias("costed_revenue"),
+        )
     )
-    stocked = current_rows(products, PRODUCTS, "supplier_id", "cost_price").join(per_product, "product_id", "left")
-    per_supplier = stocked.groupBy("supplier_id").agg(
-        row_count().alias("product_count"),
-        F.count_if(or_zero("sold_lines") == 0).alias("unsold_products"),
-        total("units").alias("units"),
-        money_total("revenue").alias("revenue"),
-        money_total(F.col("costed_revenue") - F.col("costed_units") * MONEY.read("cost_price")).alias("margin"),
-        ratio(F.sum(F.col("lines") - F.col("sold_lines")), F.sum("lines")).alias("return_rate"),
+    per_supplier = (
+        products.join(per_product, "product_id", "left")
+        .groupBy("supplier_id")
+        .agg(
+            row_count().alias("product_count"),
+            F.count_if(or_zero("sold_lines") == 0).alias("unsold_products"),
+            total("units").alias("units"),
+            money_total("revenue").alias("revenue"),
+            money_total(F.col("costed_revenue") - F.col("costed_units") * MONEY.read("cost_price")).alias("margin"),
+            ratio(F.sum(F.col("lines") - F.col("sold_lines")), F.sum("lines")).alias("return_rate"),
+        )
     )
-    report = suppliers.select("supplier_id").dropna().distinct().join(per_supplier, "supplier_id", "left")
+    report = suppliers.select("supplier_id").join(per_supplier, "supplier_id", "left")
     return report.fillna(0, ["product_count", "unsold_products", "units", "revenue", "margin"])
 
 
 def gold_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line revenue by month, region and category."""
-    return sales_cube(*read_each(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS, STORES))
+    """Line revenue by month, region and category, with the subtotals that a drill-down report needs."""
+    return sales_cube(
+        read_lines(spark, data_dir),
+        read_current(spark, data_dir, ORDERS, "store_id", "order_ts", "status"),
+        read_current(spark, data_dir, PRODUCTS, "category"),
+        read_current(spark, data_dir, STORES, "region"),
+    )
 
 
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's five best-selling products."""
-    return top_products(*read_each(spark, data_dir, ORDER_ITEMS, ORDERS))
+    """Each store's five best-selling products, to show what it must never run out of."""
+    return top_products(read_lines(spark, data_dir), read_current(spark, data_dir, ORDERS, "store_id", "status"))
 
 
 def gold_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's daily revenue with trailing and running totals."""
-    return sales_trend(*read_each(spark, data_dir, ORDER_ITEMS, ORDERS))
+    """Each product's daily revenue with trailing and running totals, to show what is rising and falling."""
+    return sales_trend(read_lines(spark, data_dir), read_current(spark, data_dir, ORDERS, "order_ts", "status"))
 
 
 def gold_supplier_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each supplier's products earn."""
-    return supplier_margins(*read_each(spark, data_dir, SUPPLIERS, PRODUCTS, ORDER_ITEMS, ORDERS))
+    """What each supplier's products earn and how often they come back, as a basis for negotiating terms."""
+    return supplier_margins(
+        read_current(spark, data_dir, SUPPLIERS),
+        read_current(spark, data_dir, PRODUCTS, "supplier_id", "cost_price"),
+        read_lines(spark, data_dir),
+        read_current(spark, data_dir, ORDERS, "status"),
+    )

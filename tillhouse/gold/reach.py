@@ -29,7 +29,7 @@ def trailing_reach(sketches: DataFrame, days: int) -> DataFrame:
     )
 
 
-def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_customer_reach(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the daily sketches, and estimate from them each store's customers over a trailing 28 days."""
     sketches = daily_customer_sketches(read_input(spark, data_dir, ORDERS))
-    return trailing_reach(publish(sketches, new_folder(spark, "customer-sketches")), days=28)
+    return trailing_reach(publish(sketches, target or new_folder(spark, "customer-sketches")), days=28)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDERS, WEATHER_SAMPLE
+from tillhouse.catalog import COMPLETED, ONLINE, ORDER_STATUSES, ORDERS, WEATHER_SAMPLE
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, ratio, row_count, total
 from tillhouse.functions.conditions import first_label
-from tillhouse.gold.facts import COMPLETED, RETURNED, completed_orders
-from tillhouse.operators.latest import current_rows
+from tillhouse.gold.facts import completed
 from tillhouse.silver.orders import current_orders_table
 from tillhouse.sinks.exports import publish
-from tillhouse.sinks.merge import follow_totals, upsert
+from tillhouse.sinks.follow import follow_totals
+from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.table import Table
-from tillhouse.sources.inputs import read_each, read_input
+from tillhouse.sources.inputs import read_current, read_input
 from tillhouse.weather.records import GRAIN, sample_maximum
 from tillhouse.workspace import new_folder
 
@@ -25,10 +25,9 @@ def daily_store_sales(orders: DataFrame) -> DataFrame:
     """Orders of each status per store and day; customers, revenue and discounts cover completed ones only."""
     status, measures = F.col("status"), ("customer_id", "total_amount", "discount_amount")
     customer, amount, discount = (F.when(status == COMPLETED, F.col(name)) for name in measures)
-    current = current_rows(orders, ORDERS, "store_id", "order_ts", "status", *measures)
-    return current.groupBy("store_id", F.to_date("order_ts").alias("order_date")).agg(
+    return orders.groupBy("store_id", F.to_date("order_ts").alias("order_date")).agg(
         row_count().alias("order_count"),
-        *[F.count_if(status == name).alias(f"{name}_orders") for name in (COMPLETED, "cancelled", RETURNED)],
+        *[F.count_if(status == name).alias(f"{name}_orders") for name in ORDER_STATUSES],
         F.count_distinct(customer).alias("customer_count"),
         money_total(amount).alias("revenue"),
         money_total(discount).alias("discounts"),
@@ -46,8 +45,7 @@ def refresh_daily_totals(batch: DataFrame, target: str) -> Table:
     totals = Table(batch.sparkSession, f"{target}/daily_totals", partition="trunc(order_date, 'month')")
 
     def sales(rows: DataFrame) -> DataFrame:
-        completed = rows.filter(F.col("status") == COMPLETED).dropna(subset=["store_id", "order_ts"])
-        return completed.withColumn("order_date", F.to_date("order_ts"))
+        return completed(rows).dropna(subset=["store_id", "order_ts"]).withColumn("order_date", F.to_date("order_ts"))
 
     upsert(orders, batch, ORDERS)
     revenue = F.col("total_amount").cast(WIDE_MONEY)
@@ -58,10 +56,10 @@ def refresh_daily_totals(batch: DataFrame, target: str) -> Table:
 def sales_by_rain(orders: DataFrame, sample: DataFrame) -> DataFrame:
     """Each store's completed orders on dry, light and heavy rain days. Days without orders count too."""
     band = first_label(RAIN_BANDS, "unknown")
-    sales = completed_orders(orders, "store_id", "order_ts", "channel", "total_amount")
-    daily = sales.groupBy("store_id", F.to_date("order_ts").alias("observed_date")).agg(
+    sales = completed(orders).withColumn("observed_date", F.to_date("order_ts"))
+    daily = sales.groupBy(*GRAIN).agg(
         row_count().alias("orders"),
-        F.count_if(F.col("channel") == "online").alias("online"),
+        F.count_if(F.col("channel") == ONLINE).alias("online"),
         money_total("total_amount").alias("revenue"),
     )
     days = sample_maximum(sample, "rainfall_mm").join(daily, GRAIN, "left")
@@ -74,11 +72,12 @@ def sales_by_rain(orders: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def gold_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the daily sales of every store."""
-    return publish(daily_store_sales(read_input(spark, data_dir, ORDERS)), new_folder(spark, "daily-store-sales"))
+def gold_daily_store_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the daily orders, customers, revenue and discounts of every store."""
+    sales = daily_store_sales(read_current(spark, data_dir, ORDERS))
+    return publish(sales, target or new_folder(spark, "daily-store-sales"))
 
 
 def gold_weather_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each store's orders and online share differ between dry and rainy days."""
-    return sales_by_rain(*read_each(spark, data_dir, ORDERS, WEATHER_SAMPLE))
+    """How each store's orders and online share differ between dry and rainy days: what the weather is landed for."""
+    return sales_by_rain(read_current(spark, data_dir, ORDERS), read_input(spark, data_dir, WEATHER_SAMPLE))

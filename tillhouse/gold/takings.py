@@ -9,11 +9,10 @@ from tillhouse.catalog import ORDERS, PAYMENTS, PROMOTIONS
 from tillhouse.functions.aggregates import money_total, or_zero, ratio, row_count, total
 from tillhouse.functions.times import month_start
 from tillhouse.functions.values import DATE
-from tillhouse.gold.facts import completed_orders
+from tillhouse.gold.facts import completed
 from tillhouse.operators.joins import join_periods, lookup
-from tillhouse.operators.latest import current_rows
 from tillhouse.quality.reconciliation import payment_totals
-from tillhouse.sources.inputs import read_each
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize
 
 
@@ -23,9 +22,9 @@ def promotion_results(promotions: DataFrame, orders: DataFrame) -> DataFrame:
     Orders are summed per day first, so overlapping periods multiply days and not orders.
     """
     dates = {name: DATE.read(name) for name in ("start_date", "end_date")}
-    periods = current_rows(promotions, PROMOTIONS, *dates).withColumns(dates).filter("start_date <= end_date")
-    sales = completed_orders(orders, "order_ts", "promo_id", "discount_amount", "total_amount")
-    by_promotion = sales.groupBy(F.to_date("order_ts").alias("day"), "promo_id").agg(
+    periods = promotions.select("promo_id", *dates).withColumns(dates).filter("start_date <= end_date")
+    sales = completed(orders).withColumn("day", F.to_date("order_ts"))
+    by_promotion = sales.groupBy("day", "promo_id").agg(
         row_count().alias("orders"),
         money_total("total_amount").alias("revenue"),
         money_total("discount_amount").alias("discount"),
@@ -46,8 +45,7 @@ def promotion_results(promotions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments, takings and refunds per month, channel and method, with each method's share of payments."""
-    current = current_rows(payments, PAYMENTS, "order_id", "payment_ts", "payment_method", "payment_status", "amount")
-    placed = lookup(current, current_rows(orders, ORDERS, "channel"), "order_id")
+    placed = lookup(payments, orders.select("order_id", "channel"), "order_id")
     month = month_start(F.col("payment_ts")).alias("payment_month")
     mix = placed.groupBy(month, "channel", "payment_method").agg(*payment_totals())
     all_methods = F.sum("payment_count").over(Window.partitionBy("payment_month", "channel"))
@@ -55,10 +53,10 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def gold_promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uptake and revenue of every promotion that has a valid period."""
-    return promotion_results(*read_each(spark, data_dir, PROMOTIONS, ORDERS))
+    """The uptake, revenue and cost of every promotion that has a valid period, to show which were worth running."""
+    return promotion_results(read_current(spark, data_dir, PROMOTIONS), read_current(spark, data_dir, ORDERS))
 
 
 def gold_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Takings and refunds by month, sales channel and payment method."""
-    return payment_mix(*read_each(spark, data_dir, PAYMENTS, ORDERS))
+    """Takings and refunds by month, sales channel and payment method, to show how customers like to pay."""
+    return payment_mix(read_current(spark, data_dir, PAYMENTS), read_current(spark, data_dir, ORDERS, "channel"))

@@ -1 +1,4 @@
-"""Models learned from the shop's history: demand, returns, segments, suggestions and anomalies."""
+"""Models learned from the shop's history: demand, returns, segments, suggestions and anomalies.
+
+They take current rows, one per id, except for the demand forecast, which counts orders over all their versions.
+"""

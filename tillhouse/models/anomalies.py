@@ -1,7 +1,7 @@
 """Orders that keep every declared rule and still look wrong.
 
-What is normal is learned as one histogram per trait. An order's score adds up how much rarer each
-of its bins is than that trait's most common one (Goldstein and Dengel, "Histogram-based Outlier
+What is normal is learned as one histogram per trait. An order's score adds up how much thinner each
+of its bins is than that trait's densest one (Goldstein and Dengel, "Histogram-based Outlier
 Score", 2012). That takes no labels, two passes, and it explains itself.
 """
 
@@ -14,11 +14,10 @@ from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.conditions import literal
 from tillhouse.operators.frames import struct_sql
-from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.rules import breaks_rule
 from tillhouse.quality.reconciliation import payment_totals
-from tillhouse.sources.inputs import read_each
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize
 
 # What is looked at, each in a unit in which a difference of 1 hardly matters: rupees, pieces, percent, hours.
@@ -44,24 +43,27 @@ def _bin_sql(value: str) -> str:
     return f"coalesce(int(round(sign({value}) * log2(abs({value}) + 1))), {_NULL_BIN})"
 
 
-def order_traits(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The bin of every trait, for each current order that keeps its row rules."""
-    lines = current_rows(items, ORDER_ITEMS, "order_id", "quantity", "line_total").groupBy("order_id")
-    lines = lines.agg(
+def order_traits(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """The bin of every trait, for each order that keeps its row rules."""
+    baskets = lines.groupBy("order_id").agg(
         row_count().alias("lines"), F.max("quantity").alias("top_quantity"), F.sum("line_total").alias("lines_total")
     )
-    charges = current_rows(payments, PAYMENTS, "order_id", "payment_ts", "payment_status", "amount").groupBy("order_id")
-    charges = charges.agg(*payment_totals(), F.min("payment_ts").alias("first_payment"))
-    valid = current_rows(orders, ORDERS).filter(f"NOT {breaks_rule(ORDERS.rules)}")
-    joined = valid.join(lines, "order_id", "left").join(charges, "order_id", "left")
-    return joined.selectExpr(*_SHOWN, *[f"{_bin_sql(value)} AS {name}" for name, value in TRAITS.items()])
+    charges = payments.groupBy("order_id").agg(*payment_totals(), F.min("payment_ts").alias("first_payment"))
+    valid = orders.filter(f"NOT {breaks_rule(ORDERS.rules)}").withColumn("shown", F.struct(*_SHOWN))
+    joined = valid.join(baskets, "order_id", "left").join(charges, "order_id", "left")
+    # Bins are coarse, so the ratios can do without slow decimal division.
+    amounts = [name for name, kind in joined.dtypes if kind.startswith("decimal")]
+    rough = joined.withColumns({name: F.col(name).cast("double") for name in amounts})
+    traits = rough.selectExpr("shown.*", *[f"double({value}) AS {name}" for name, value in TRAITS.items()])
+    return traits.selectExpr(*_SHOWN, *[f"{_bin_sql(name)} AS {name}" for name in TRAITS])
 
 
-def score_anomalies(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def score_anomalies(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Each valid order's ``anomaly_score``, its ``rarest_trait``, and its ``anomaly_rank`` from 1."""
-    binned = materialize(order_traits(orders, items, payments), "order-traits")
+    binned = materialize(order_traits(orders, lines, payments), "order-traits")
     bins = binned.unpivot([], list(TRAITS), "trait", "bin").groupBy("trait", "bin").count()
-    surprise = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
+    density = F.expr(f"count / pow(2, if(bin = {_NULL_BIN}, 0, abs(bin)))")
+    surprise = F.log(F.max(density).over(Window.partitionBy("trait")) / density)
     histograms = bins.select("trait", "bin", surprise.alias("surprise")).collect()
 
     def surprise_of(trait: str) -> Column:
@@ -78,5 +80,5 @@ def score_anomalies(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid orders, ranked by how unusual they are."""
-    return score_anomalies(*read_each(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS))
+    """All valid orders, ranked by how unusual they are, so that a person can look at the first few."""
+    return score_anomalies(*(read_current(spark, data_dir, each) for each in (ORDERS, ORDER_ITEMS, PAYMENTS)))

@@ -16,49 +16,61 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import ORDER_ITEMS, ORDERS
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import date_literal
-from tillhouse.gold.facts import completed_orders, lines_of
+from tillhouse.gold.facts import completed, product_lines
 from tillhouse.models.training import DEFAULT_CUTOFF
+from tillhouse.operators.frames import fan_out, rows_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ordered import number_rows
-from tillhouse.sources.inputs import read_each
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize, materialize_measured
 
-# The model's two parameters: how many purchases apart still counts as close, and neighbours per product.
+# The model's parameters: how many purchases apart still counts as close, how many customers must
+# agree before that is more than chance, and the neighbours kept per product.
 CONTEXT_PURCHASES = 8
+MIN_CUSTOMERS = 2
 NEIGHBOURS = 12
 # A longer history, such as the walk-in account's, is dealt out into strands of about this length.
 _STRAND_PURCHASES = 1_000
 _PURCHASE = ["customer_id", "product_id"]
 
 
-def first_purchases(orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
+def first_purchases(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
     """When each customer first bought each product, in completed orders before ``cutoff``."""
-    sales = completed_orders(orders, "customer_id", "order_ts").filter(F.to_date("order_ts") < date_literal(cutoff))
-    return lines_of(items, sales, "product_id").dropna().groupBy(*_PURCHASE).agg(F.min("order_ts").alias("bought_at"))
+    sales = completed(orders).select("order_id", "customer_id", "order_ts").dropna()
+    sales = sales.filter(F.to_date("order_ts") < date_literal(cutoff))
+    return product_lines(lines, sales).groupBy(*_PURCHASE).agg(F.min("order_ts").alias("bought_at"))
 
 
 def product_neighbours(purchases: DataFrame) -> DataFrame:
-    """Each product's nearest neighbours; ``weight`` is their share of what is bought around it."""
+    """Each product's nearest neighbours; ``weight`` is the share of its buyers who bought the neighbour close to it."""
     long_histories = _history_lengths(purchases).filter(F.col("bought") > _STRAND_PURCHASES)
     strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / _STRAND_PURCHASES))
-    history = Window.partitionBy("customer_id", strand).orderBy("bought_at", "product_id")
-    around = F.collect_list("product_id").over(history.rowsBetween(-CONTEXT_PURCHASES, CONTEXT_PURCHASES))
-    contexts = lookup(purchases, long_histories, "customer_id").select("product_id", around.alias("around"))
-    met = contexts.select("product_id", F.explode("around").alias("neighbour"), (1 / F.size("around")).alias("share"))
-    met = met.filter("product_id != neighbour")
-    related = met.groupBy("product_id", "neighbour").agg(F.sum("share").alias("share"))
-    nearest = top_rows(related, ["product_id"], [F.desc("share"), "neighbour"], NEIGHBOURS, "rank")
-    weight = (F.col("share") / F.col("buyers")).alias("weight")
+    history = Window.partitionBy("customer_id", "strand").orderBy("bought_at", "product_id")
+    following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(CONTEXT_PURCHASES)])
+    both_ways = rows_sql([{"product_id": "one", "neighbour": "other"}, {"product_id": "other", "neighbour": "one"}])
+    related = (
+        lookup(purchases, long_histories, "customer_id")
+        .withColumn("strand", strand)
+        .withColumn("following", following)
+        .select("product_id", F.explode("following").alias("next"))
+        .dropna()
+        .groupBy(F.least("product_id", "next").alias("one"), F.greatest("product_id", "next").alias("other"))
+        .agg(row_count().alias("customers"))
+        .filter(F.col("customers") >= MIN_CUSTOMERS)
+        .selectExpr(both_ways, "customers")
+    )
+    nearest = top_rows(related, ["product_id"], [F.desc("customers"), "neighbour"], NEIGHBOURS, "rank")
+    weight = (F.col("customers") / F.col("buyers")).alias("weight")
     return nearest.join(_buyer_counts(purchases), "product_id").select("product_id", "neighbour", weight)
 
 
-def recommend(orders: DataFrame, items: DataFrame, cutoff: date = DEFAULT_CUTOFF, count: int = 10) -> DataFrame:
+def recommend(orders: DataFrame, lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, count: int = 10) -> DataFrame:
     """For each customer, ``count`` products that others bought and they did not, best first.
 
     Where the neighbours run out, the most widely bought products fill the list.
     """
-    purchases = materialize(first_purchases(orders, items, cutoff), "purchases")
+    purchases = materialize(first_purchases(orders, lines, cutoff), "purchases")
     votes = lookup(purchases, product_neighbours(purchases), "product_id", "inner")
     votes = votes.select("customer_id", F.col("neighbour").alias("product_id"), "weight")
     # A purchase vetoes its own product, which spares a second pass to take the bought ones out.
@@ -98,10 +110,13 @@ def _popular_fill(purchases: DataFrame, customers: DataFrame, count: int) -> Dat
     last = F.col("bought") + count
     blocks = customers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRAND_PURCHASES))))
     place = F.explode(F.sequence("start", F.least(F.col("start") + _STRAND_PURCHASES - 1, last)))
-    offers = lookup(blocks.repartition("customer_id", "start").withColumn("place", place), popular, "place", "inner")
+    offers = lookup(fan_out(blocks, "customer_id", "start").withColumn("place", place), popular, "place", "inner")
     return offers.join(purchases, _PURCHASE, "left_anti").select(*_PURCHASE, (-F.col("place")).alias("score"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer, learned from purchases before September."""
-    return recommend(*read_each(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return recommend(
+        read_current(spark, data_dir, ORDERS, "customer_id", "order_ts", "status"),
+        read_current(spark, data_dir, ORDER_ITEMS, "order_id", "product_id"),
+    )

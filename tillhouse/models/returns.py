@@ -9,14 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillhouse.functions.aggregates import row_count
+from tillhouse.catalog import COMPLETED, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNED
+from tillhouse.functions.aggregates import or_zero, row_count
 from tillhouse.functions.times import date_literal
-from tillhouse.gold.facts import COMPLETED, RETURNED
 from tillhouse.models.training import DEFAULT_CUTOFF, weighted_sum_sql
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.latest import current_rows
-from tillhouse.sources.inputs import read_each
+from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize_measured
 
 # Categories are hashed into the bits of one number, so the model's size doesn't depend on the catalogue.
@@ -33,40 +31,54 @@ _FEATURES = (
     "promo_id IS NOT NULL",
     "(total_amount > 0) IS NOT TRUE",
     "lines IS NULL",
-    *(f"getbit(coalesce(categories, 0L), {position})" for position in range(_CATEGORY_BITS)),
 )
 
 
-def checkouts(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def checkouts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each settled order with whether it was ``returned``, and what was known of it at checkout."""
     bit = f"shiftleft(1L, pmod(hash(lower(trim(category))), {_CATEGORY_BITS})) AS bit"
-    bits = current_rows(products, PRODUCTS, "category").selectExpr("product_id", bit)
-    lines = lookup(current_rows(items, ORDER_ITEMS, "order_id", "product_id", "unit_price"), bits, "product_id")
-    baskets = lines.groupBy("order_id").agg(
-        row_count().alias("lines"), F.max("unit_price").alias("top_price"), F.bit_or("bit").alias("categories")
+    baskets = (
+        lookup(lines, products.selectExpr("product_id", bit), "product_id")
+        .groupBy("order_id")
+        .agg(row_count().alias("lines"), F.max("unit_price").alias("top_price"), F.bit_or("bit").alias("categories"))
+    )
+    status = F.col("status")
+    return (
+        orders.filter(status.isin(COMPLETED, RETURNED) & F.isnotnull("order_ts"))
+        .select("order_id", *_CHECKOUT_COLUMNS, (status == RETURNED).alias("returned"))
+        .join(baskets, "order_id", "left")
+        .fillna({"categories": 0})
     )
-    current = current_rows(orders, ORDERS, "status", *_CHECKOUT_COLUMNS).dropna(subset="order_ts")
-    settled = current.filter(F.col("status").isin(COMPLETED, RETURNED)).join(baskets, "order_id", "left")
-    return settled.withColumn("returned", F.col("status") == RETURNED).drop("status")
 
 
 def score_return_risk(
-    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF
+    orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The ``risk`` of each order placed from ``cutoff`` on, by a logistic regression on the earlier ones."""
     is_past, returned = F.to_date("order_ts") < date_literal(cutoff), F.col("returned")
-    counts = {"past": F.count_if(is_past), "returns": F.count_if(is_past & returned)}
-    known, seen = materialize_measured(checkouts(orders, items, products), "checkouts", **counts)
+    known, seen = materialize_measured(
+        checkouts(orders, lines, products),
+        "checkouts",
+        past=F.count_if(is_past),
+        returns=F.count_if(is_past & returned),
+        categories=or_zero(F.bit_or(F.when(is_past, F.col("categories")))),
+    )
     # With only one outcome to learn from, every order gets the smoothed base rate.
     risk = F.lit((seen["returns"] + 1) / (seen["past"] + 2))
     if 0 < seen["returns"] < seen["past"]:
-        features = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in _FEATURES)})"))
-        examples = known.filter(is_past).select(features.alias("features"), returned.cast("double").alias("label"))
+        used_bits = [bit for bit in range(_CATEGORY_BITS) if seen["categories"] >> bit & 1]
+        features = [*_FEATURES, *(f"getbit(categories, {bit})" for bit in used_bits)]
+        vector = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in features)})"))
+        examples = known.filter(is_past).select(vector.alias("features"), returned.cast("double").alias("label"))
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
-        risk = F.expr(f"1 / (1 + exp(-{weighted_sum_sql(model.coefficients, _FEATURES, model.intercept)}))")
+        risk = F.expr(f"1 / (1 + exp(-{weighted_sum_sql(model.coefficients, features, model.intercept)}))")
     return known.filter(~is_past).select("order_id", returned, risk.alias("risk"))
 
 
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of return of the orders placed from September on."""
-    return score_return_risk(*read_each(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS))
+    """The risk of return of the orders placed from September on, so that likely returns can be planned for."""
+    return score_return_risk(
+        read_current(spark, data_dir, ORDERS),
+        read_current(spark, data_dir, ORDER_ITEMS, "order_id", "product_id", "unit_price"),
+        read_current(spark, data_dir, PRODUCTS, "category"),
+    )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDERS
+from tillhouse.functions.aggregates import row_count
 from tillhouse.gold.customers import customer_activity
-from tillhouse.sources.inputs import read_input
-from tillhouse.workspace import side_by_side
+from tillhouse.sources.inputs import read_current
+from tillhouse.workspace import materialize, side_by_side, temporary_copies
 
 _MEASURES = ("order_count", "spend", "recency_days")
+_CELLS_PER_DEVIATION = 16
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 
@@ -22,25 +24,35 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
 
     Segments are numbered by rising spend, so that a number keeps its meaning from run to run.
     """
-    buyers, count = customer_activity(orders)
+    buyers, _ = customer_activity(orders)
     buyers = buyers.withColumn("spend", F.greatest("spend", F.lit(0))).select("customer_id", *_MEASURES)
-    if not count:
-        return buyers.withColumn("segment", F.lit(0))
     logs = [F.log1p(name) for name in _MEASURES]
     means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    if not any(spreads):
+        return buyers.withColumn("segment", F.lit(0))
     point = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads)]
-    points = buyers.withColumn("features", array_to_vector(F.array(*point)))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
-
-    model = min(side_by_side(orders.sparkSession, fit, _SEEDS), key=lambda fitted: fitted.summary.trainingCost)
+    model = _fit_centres(buyers, point, segments)
     spends = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = F.lit(sorted(range(len(spends)), key=spends.__getitem__))
+    assigned = model.transform(buyers.withColumn("features", array_to_vector(F.array(*point))))
     segment = (F.array_position(by_spend, F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select(*buyers.columns, segment.alias("segment"))
+    return assigned.select(*buyers.columns, segment.alias("segment"))
+
+
+@temporary_copies()
+def _fit_centres(buyers: DataFrame, point: list[Column], segments: int) -> KMeansModel:
+    """Fit to the weighted means of a fine grid, so that the buyers are read once and not once per iteration."""
+    cells = buyers.groupBy(F.array(*[F.floor(value * _CELLS_PER_DEVIATION) for value in point]).alias("cell"))
+    cells = cells.agg(F.array(*map(F.avg, point)).alias("mean"), row_count().alias("buyers"))
+    cells = materialize(cells, "buyer-cells").select(array_to_vector("mean").alias("features"), "buyers")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="buyers", seed=seed, maxIter=100, tol=0.01).fit(cells)
+
+    return min(side_by_side(buyers.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of all customers who have completed an order."""
-    return segment_customers(read_input(spark, data_dir, ORDERS))
+    """Five segments of all customers who have completed an order, so that each group can be addressed on its own."""
+    return segment_customers(read_current(spark, data_dir, ORDERS))

@@ -61,3 +61,17 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies a plain column's expression into every filter on it, but filters stay above a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out costly decoding if a scan alone would leave cores idle. A large input isn't shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to all shuffle partitions, before a step that turns few bytes into many.
+
+    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.conditions import quoted
+from tillhouse.operators.frames import fan_out
+from tillhouse.workspace import materialize
 
 BLOCK_ROWS = 1_000
 
@@ -61,7 +63,7 @@ def pairs_in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_
     """
     sizes = members.groupBy(*keys).agg(row_count().alias("_size")).filter(F.col("_size") > 1)
     blocks = F.ceil(F.col("_size") / block_rows)
-    placed = lookup(members, sizes, keys, "inner").select(
+    placed = materialize(lookup(members.select(*keys, member), sizes, keys, "inner"), "grouped-members").select(
         *keys,
         member,
         F.pmod(F.xxhash64(member), blocks).alias("_own"),
@@ -70,9 +72,7 @@ def pairs_in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_
     first = placed.withColumnsRenamed({member: "first", "_own": "_first_block", "_other": "_second_block"})
     second = placed.withColumnsRenamed({member: "second", "_own": "_second_block", "_other": "_first_block"})
     block_keys = [*keys, "_first_block", "_second_block"]
-    # Few bytes go in and many come out, so the tasks are fixed here rather than sized by their input.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = first.repartition(tasks, *block_keys).join(second, block_keys)
+    paired = fan_out(first, *block_keys).join(second, block_keys)
     return paired.filter(F.col("first") < F.col("second")).select(*keys, "first", "second")
 
 

@@ -49,14 +49,12 @@ class Series:
     """Groups of rows in an order.
 
     ``piece`` names a column that never decreases along the order; without one each group is a
-    single piece. The order must be free of ties, unless it is one whole-number column and ``ties``
-    is set: tied rows then count as neither before nor after each other.
+    single piece. The order must be free of ties.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     piece: str | None = None
-    ties: bool = False
 
     def before(self, frame: DataFrame, **results: Running) -> DataFrame:
         """Add aggregates over the rows that come before each row in its group."""
@@ -69,7 +67,7 @@ class Series:
     def _scan(self, frame: DataFrame, direction: Callable[[str], Column], results: dict[str, Running]) -> DataFrame:
         piece_keys = [*self.keys, self.piece] if self.piece else self.keys
         inside = Window.partitionBy(*piece_keys).orderBy(*map(direction, self.order))
-        inside = (inside.rangeBetween if self.ties else inside.rowsBetween)(Window.unboundedPreceding, -1)
+        inside = inside.rowsBetween(Window.unboundedPreceding, -1)
         if self.piece:
             across = Window.partitionBy(*self.keys).orderBy(direction(self.piece))
             across = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,13 +94,16 @@ def scan_groups(
     keys: Sequence[str],
     order: Sequence[str],
     scan: Callable[[DataFrame, Series], DataFrame],
+    counted: DataFrame | None = None,
     large_group_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
     """Apply ``scan`` to groups that are nearly all small, paying for pieces only in the large ones.
 
-    The keys must not be null.
+    The keys must not be null. If ``frame`` is costly, the large groups can be looked for in
+    ``counted`` instead, which has at least as many rows per key: the input of a deduplication, say.
     """
-    sizes = frame.groupBy(*keys).agg(row_count().alias("_size"))
+    counted = frame if counted is None else counted
+    sizes = counted.dropna(subset=list(keys)).groupBy(*keys).agg(row_count().alias("_size"))
     large, found = materialize_measured(sizes.filter(F.col("_size") > large_group_rows).select(*keys), "large-groups")
     if not found["rows"]:
         return scan(frame, Series(keys, order))

@@ -32,10 +32,10 @@ def audit(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]
     return publish(report, report_path, "json")
 
 
-def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the four operational tables and their three relationships."""
+def source_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Count the rows and orphans of the four operational tables, as a baseline before they are ingested."""
     tables = read_inputs(spark, data_dir, catalog.OPERATIONAL)
-    return audit(tables, catalog.FOREIGN_KEYS, new_folder(spark, "audit"))
+    return audit(tables, catalog.FOREIGN_KEYS, target or new_folder(spark, "audit"))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.times import utc_text
+from tillhouse.operators.checksums import compare_columns
 from tillhouse.operators.frames import literal_frame, union_labelled
 from tillhouse.operators.rows import DATABASE, FLAT_FILE, LINEAGE_COLUMNS, WEATHER_LANDING, add_lineage
 from tillhouse.operators.rules import CheckFailed, enforce
+from tillhouse.sinks.exports import publish
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
 from tillhouse.sources.csv import read_csv
@@ -43,10 +45,12 @@ class Source:
 
 
 def database_source(database: Database, table: str, split_by: str | None = None) -> Source:
+    """A database table with its declared types, read over several connections if ``split_by`` names a column."""
     return Source(table, DATABASE, table, lambda spark: database.read(spark, table, split_by))
 
 
 def csv_source(name: str, path: str) -> Source:
+    """Headed CSV with every column left as text, so that Bronze keeps exactly what was delivered."""
     return Source(name, FLAT_FILE, without_credentials(path), lambda spark: read_csv(spark, path))
 
 
@@ -87,6 +91,8 @@ def ingest(
     new. Repeating the call with the same ``run_id`` skips the tables that it has finished. Tables
     of other sources, and their manifest entries, are left alone.
     """
+    if not sources:
+        raise CheckFailed("There is no source to ingest")
 
     def snapshot(source: Source) -> tuple[str, dict]:
         table = open_table(spark, f"{target}/{source.name}")
@@ -155,7 +161,23 @@ def verify(spark: SparkSession, target: str, expected: Mapping[str, int], open_t
     return report
 
 
-def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_content(
+    spark: SparkSession, sources: Sequence[Source], target: str, open_table: OpenTable = Table
+) -> DataFrame:
+    """Read the sources again, and save and return whether each of their columns is in Bronze value for value.
+
+    Equal row counts don't prove that. A source that has changed since its snapshot fails too.
+    """
+
+    def compare(source: Source) -> tuple[str, DataFrame]:
+        rows, stored = source.read(spark), open_table(spark, f"{target}/{source.name}").read()
+        return source.name, compare_columns(rows.drop(*LINEAGE_COLUMNS), stored, key=rows.columns[0])
+
+    report = union_labelled(dict(side_by_side(spark, compare, sources)), "table_name")
+    return publish(report, f"{target}/_content", "json")
+
+
+def ingest_manifest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Snapshot the operational and master tables straight from their Parquet exports, and return the manifest."""
     systems = {DATABASE: catalog.OPERATIONAL, FLAT_FILE: catalog.MASTER}
     sources = [
@@ -163,4 +185,12 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         for system, datasets in systems.items()
         for each in datasets
     ]
-    return ingest(spark, sources, new_folder(spark, "bronze")).drop("path")
+    return ingest(spark, sources, target or new_folder(spark, "bronze")).drop("path")
+
+
+def bronze_content_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Snapshot the operational tables, and show column by column that Bronze holds their values unchanged."""
+    sources = [frame_source(each.name, read_input(spark, data_dir, each)) for each in catalog.OPERATIONAL]
+    target = target or new_folder(spark, "bronze")
+    ingest(spark, sources, target)
+    return compare_content(spark, sources, target)

@@ -107,6 +107,6 @@ def _bronze_rows(gates: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     )
 
 
-def workbook_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain over all delivered workbooks."""
-    return run_chain(read_delivered_files(spark, data_dir), new_folder(spark, "chain"))
+def workbook_to_bronze(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take all delivered workbooks to verified Bronze tables, and report how far each one got."""
+    return run_chain(read_delivered_files(spark, data_dir), target or new_folder(spark, "chain"))

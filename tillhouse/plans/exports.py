@@ -27,9 +27,10 @@ def export_inputs(
     return export_csv(spark, {group: read_inputs(spark, data_dir, each) for group, each in groups.items()}, target)
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export customers and orders as database seed files, and return each record as the files hold it."""
-    group, datasets, target = "postgres_seed", (catalog.CUSTOMERS, catalog.ORDERS), new_folder(spark, "export")
+    group, datasets = "postgres_seed", (catalog.CUSTOMERS, catalog.ORDERS)
+    target = target or new_folder(spark, "export")
     export_inputs(spark, data_dir, {group: datasets}, target)
 
     def records(dataset: Dataset) -> DataFrame:
@@ -39,14 +40,16 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled({each.name: records(each) for each in datasets}, "dataset")
 
 
-def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_manifest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export all ten data sets under their source groups, and return the rows and columns that were written."""
-    return export_inputs(spark, data_dir, catalog.SOURCE_GROUPS, new_folder(spark, "export")).drop("file")
+    return export_inputs(spark, data_dir, catalog.SOURCE_GROUPS, target or new_folder(spark, "export")).drop("file")
 
 
-def jsonl_land(spark: SparkSession, data_dir: str, clock: datetime = FIXED_CLOCK) -> DataFrame:
+def jsonl_land(
+    spark: SparkSession, data_dir: str, clock: datetime = FIXED_CLOCK, target: str | None = None
+) -> DataFrame:
     """Land the customers as JSON Lines, and return each stored line's values and number of keys."""
-    landing = Table(spark, new_folder(spark, "landing"))
+    landing = Table(spark, target or new_folder(spark, "landing"))
     land_jsonl(read_input(spark, data_dir, catalog.CUSTOMERS), landing.path, clock)
     lines = spark.read.text(landing.data_paths(), lineSep="\n")
     values = F.from_json("value", landing.read().schema)

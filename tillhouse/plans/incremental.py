@@ -16,7 +16,7 @@ from tillhouse.sinks.table import Table
 from tillhouse.sources.files import file_text, of_format
 from tillhouse.sources.jsonl import jsonl_lines, parse_lines
 from tillhouse.weather.records import LANDED_FIELDS
-from tillhouse.workspace import materialize, materialize_measured
+from tillhouse.workspace import materialize, materialize_measured, temporary_copies
 
 MARK = "mark"
 _BRONZE_VERSION = "bronze_version"
@@ -37,6 +37,7 @@ def extract_changes(source: Source, bronze: Table, changed_at: str) -> int:
     return bronze.append(staged, **{MARK: staged.metrics["newest"] or mark}).rows_written
 
 
+@temporary_copies()
 def ingest_new_files(files: DataFrame, bronze: Table, log: Table) -> None:
     """Append the records of landed weather files that ``log`` hasn't seen, skipping resent copies.
 

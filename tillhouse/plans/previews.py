@@ -12,7 +12,9 @@ from tillhouse.functions.json_text import row_json
 from tillhouse.functions.times import Period, instant_text, second_text
 from tillhouse.operators.rows import DATABASE, add_lineage, stamp_extraction, within_period
 from tillhouse.plans.exports import FIXED_CLOCK
+from tillhouse.sinks.exports import publish
 from tillhouse.sources.inputs import read_input
+from tillhouse.workspace import new_folder
 
 
 def payments_with_lineage(spark: SparkSession, data_dir: str, clock: datetime = FIXED_CLOCK) -> DataFrame:
@@ -41,3 +43,8 @@ def customers_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer row as the JSON object that a landing would hold."""
     customers = read_input(spark, data_dir, catalog.CUSTOMERS)
     return customers.select("customer_id", row_json(customers.columns).alias("json_line"))
+
+
+def stored_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Payments as a reader finds them in the current snapshot of a table that they were stored in."""
+    return publish(read_input(spark, data_dir, catalog.PAYMENTS), target or new_folder(spark, "snapshot"))

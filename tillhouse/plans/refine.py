@@ -1,65 +1,139 @@
-"""From a Bronze folder to the Silver tables and the Gold reports."""
+"""What is built from a Bronze folder: Silver and Gold tables, quality reports, and the models' results.
+
+Each job reduces every Bronze table to its current rows once, builds its tables side by side,
+replaces each of them at once, and lists them with their rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.analytics.baskets import product_bundles, product_pairs
+from tillhouse.analytics.identity import identity_clusters, near_matches
 from tillhouse.gold.customers import cohort_retention, customer_value
 from tillhouse.gold.products import sales_cube, sales_trend, supplier_margins, top_products
+from tillhouse.gold.reach import daily_customer_sketches
 from tillhouse.gold.stores import daily_store_sales, sales_by_rain
 from tillhouse.gold.takings import payment_mix, promotion_results
+from tillhouse.models.anomalies import score_anomalies
+from tillhouse.models.demand import forecast_demand
+from tillhouse.models.recommendations import recommend
+from tillhouse.models.returns import score_return_risk
+from tillhouse.models.segments import segment_customers
 from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.keys import unknown_keys
+from tillhouse.operators.latest import current_rows
+from tillhouse.operators.rules import evaluate
 from tillhouse.plans.bronze import OpenTable
+from tillhouse.quality.profiles import flag_daily_volumes, profile_columns
+from tillhouse.quality.reconciliation import audit_promotions, double_charges, order_total_gaps, settle_orders
+from tillhouse.schema import Dataset
 from tillhouse.silver.customers import publish_customers
 from tillhouse.silver.master_data import publish_master_data, publish_products
 from tillhouse.silver.orders import publish_order_lines, publish_orders, status_periods
-from tillhouse.sinks.exports import as_export_text, publish_all
-from tillhouse.sinks.journal import list_folder
+from tillhouse.sinks.exports import as_export_text
 from tillhouse.sinks.table import Table
-from tillhouse.workspace import side_by_side
+from tillhouse.storage import Folder
+from tillhouse.workspace import materialize, side_by_side, temporary_copies
+
+_KEYED = (*catalog.OPERATIONAL, *catalog.MASTER)
+
+
+def read_bronze(spark: SparkSession, bronze: str, open_table: OpenTable = Table) -> dict[str, DataFrame]:
+    """The nine Bronze tables without their lineage. The weather comes as text, like the offline sample."""
+    tables = {each.name: open_table(spark, f"{bronze}/{each.name}").read().select(*each.columns) for each in _KEYED}
+    weather = open_table(spark, f"{bronze}/{catalog.WEATHER}").read().select(*catalog.WEATHER_SAMPLE.columns)
+    return tables | {catalog.WEATHER_SAMPLE.name: as_export_text(weather)}
 
 
-def refine(spark: SparkSession, bronze: str, target: str, open_table: OpenTable = Table) -> DataFrame:
-    """Replace the tables under ``<target>/silver`` and ``<target>/gold``, and list them with their rows.
+@temporary_copies()
+def refine(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Replace the tables under ``<target>/silver`` and ``<target>/gold``, given ``read_bronze``.
 
     The reports count every current order, also one that Silver quarantines: a misspelt channel
     shouldn't make takings disappear.
     """
+    customers, orders, lines, payments, products, stores, promotions, suppliers = _current(spark, raw, *_KEYED)
+    with_quarantine = [
+        partial(publish_master_data, spark, raw, catalog.MASTER),
+        partial(publish_products, raw["products"], raw["suppliers"]),
+        partial(publish_customers, raw["customers"]),
+        partial(publish_orders, raw["orders"], customers, stores, promotions),
+        partial(publish_order_lines, raw["order_items"], orders, products, stores),
+    ]
+    side_by_side(spark, lambda job: job(f"{target}/silver"), with_quarantine)
     tables = {
-        each.name: open_table(spark, f"{bronze}/{each.name}").read().select(*each.columns)
-        for each in (*catalog.OPERATIONAL, *catalog.MASTER)
+        "silver/order_status_history": partial(status_periods, raw["orders"]),
+        "gold/daily_store_sales": partial(daily_store_sales, orders),
+        "gold/sales_by_rain": partial(sales_by_rain, orders, raw["weather_sample"]),
+        "gold/sales_cube": partial(sales_cube, lines, orders, products, stores),
+        "gold/top_products": partial(top_products, lines, orders),
+        "gold/sales_trend": partial(sales_trend, lines, orders),
+        "gold/supplier_margins": partial(supplier_margins, suppliers, products, lines, orders),
+        "gold/customer_value": partial(customer_value, orders),
+        "gold/cohort_retention": partial(cohort_retention, orders, customers),
+        "gold/customer_sketches": partial(daily_customer_sketches, raw["orders"]),
+        "gold/promotion_results": partial(promotion_results, promotions, orders),
+        "gold/payment_mix": partial(payment_mix, payments, orders),
     }
-    customers, orders, items, payments, products, stores, promotions, suppliers = tables.values()
-    weather = as_export_text(open_table(spark, f"{bronze}/{catalog.WEATHER}").read())
-
-    silver = [
-        partial(publish_master_data, spark, tables, catalog.MASTER),
-        partial(publish_products, products, suppliers),
-        partial(publish_customers, customers),
-        partial(publish_orders, orders, customers, stores, promotions),
-        partial(publish_order_lines, items, orders, products, stores),
-    ]
-    side_by_side(spark, lambda job: job(f"{target}/silver"), silver)
-    derived = {
-        "silver/order_status_history": status_periods(orders),
-        "gold/daily_store_sales": daily_store_sales(orders),
-        "gold/sales_by_rain": sales_by_rain(orders, weather),
-        "gold/sales_cube": sales_cube(items, orders, products, stores),
-        "gold/top_products": top_products(items, orders),
-        "gold/sales_trend": sales_trend(items, orders),
-        "gold/supplier_margins": supplier_margins(suppliers, products, items, orders),
-        "gold/customer_value": customer_value(orders),
-        "gold/cohort_retention": cohort_retention(orders, customers),
-        "gold/promotion_results": promotion_results(promotions, orders),
-        "gold/payment_mix": payment_mix(payments, orders),
+    _build(spark, tables, target)
+    return list_tables(spark, target, "silver", "silver/quarantine", "gold")
+
+
+@temporary_copies()
+def report_quality(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> DataFrame:
+    """Replace the reports under ``<target>/quality``, given ``read_bronze``. Findings never fail the job."""
+    checked = (catalog.ORDERS, catalog.ORDER_ITEMS, catalog.PAYMENTS, catalog.PRODUCTS, catalog.PROMOTIONS)
+    orders, lines, payments, products, promotions = _current(spark, raw, *checked)
+    reports = {
+        "constraints": partial(evaluate, raw, catalog.OPERATIONAL, catalog.FOREIGN_KEYS),
+        "unknown_keys": partial(unknown_keys, raw, catalog.CROSS_SOURCE_KEYS),
+        "column_profile": partial(profile_columns, spark, raw),
+        "daily_volumes": partial(flag_daily_volumes, raw["orders"]),
+        "order_total_gaps": partial(order_total_gaps, orders, lines),
+        "settlements": partial(settle_orders, orders, payments),
+        "double_charges": partial(double_charges, payments),
+        "promotion_verdicts": partial(audit_promotions, orders, lines, products, promotions),
     }
-    publish_all(spark, {f"{target}/{name}": frame for name, frame in derived.items()})
+    _build(spark, reports, f"{target}/quality")
+    return list_tables(spark, target, "quality")
 
-    layers = ("silver", "silver/quarantine", "gold")
-    names = [f"{layer}/{name}" for layer in layers for name in list_folder(spark, f"{target}/{layer}")]
+
+@temporary_copies()
+def learn(spark: SparkSession, raw: Mapping[str, DataFrame], target: str, cutoff: date) -> DataFrame:
+    """Replace the results under ``<target>/models``, given ``read_bronze``. Predictions learn up to ``cutoff``."""
+    customers, orders, lines, payments, products = _current(spark, raw, *catalog.OPERATIONAL, catalog.PRODUCTS)
+    results = {
+        "product_pairs": partial(product_pairs, lines),
+        "product_bundles": partial(product_bundles, lines),
+        "identity_clusters": partial(identity_clusters, raw["customers"]),
+        "near_matches": partial(near_matches, customers),
+        "demand_forecast": partial(forecast_demand, raw["orders"], raw["weather_sample"], cutoff),
+        "return_risk": partial(score_return_risk, orders, lines, products, cutoff),
+        "segments": partial(segment_customers, orders),
+        "suggestions": partial(recommend, orders, lines, cutoff),
+        "anomalies": partial(score_anomalies, orders, lines, payments),
+    }
+    _build(spark, results, f"{target}/models")
+    return list_tables(spark, target, "models")
+
+
+def list_tables(spark: SparkSession, target: str, *layers: str) -> DataFrame:
+    """The tables in some folders of ``target``, each with the rows of its last write."""
+    names = [f"{layer}/{name}" for layer in layers for name in Folder(spark, f"{target}/{layer}").names()]
     versions = {name: Table(spark, f"{target}/{name}").current() for name in names}
     written = [(name, version.rows_written) for name, version in versions.items() if version]
     return literal_frame(spark, written, "table_name string, row_count bigint")
+
+
+def _current(spark: SparkSession, raw: Mapping[str, DataFrame], *datasets: Dataset) -> list[DataFrame]:
+    return side_by_side(spark, lambda each: materialize(current_rows(raw[each.name], each), each.name), datasets)
+
+
+def _build(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> None:
+    side_by_side(spark, lambda name: Table(spark, f"{folder}/{name}").replace(tables[name]()), tables)

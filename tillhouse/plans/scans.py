@@ -19,13 +19,9 @@ from tillhouse.weather.records import LANDED_FIELDS
 from tillhouse.workspace import materialize, new_folder
 
 
-def _records_of(files: DataFrame, dataset: Dataset, keep: str) -> DataFrame:
-    return csv.csv_records(of_format(files, "csv").filter(F.col("dataset") == dataset.name), [keep])
-
-
 def scan_raw_csv(files: DataFrame, dataset: Dataset) -> DataFrame:
     """A data set's delivered CSV records as unchanged text, with lineage that names each one's file."""
-    records = csv.name_fields(_records_of(files, dataset, "file_path"), dataset)
+    records = csv.name_fields(csv.csv_records(csv.csv_files_of(files, dataset), ["file_path"]), dataset)
     return add_lineage(records, FLAT_FILE, F.col("file_path")).drop("file_path", "fields")
 
 
@@ -34,7 +30,8 @@ def scan_typed_csv(files: DataFrame, dataset: Dataset, report_path: str) -> Verd
 
     The failed files are saved to ``report_path`` with a cause.
     """
-    typed = materialize(csv.type_fields(_records_of(files, dataset, "file_id"), dataset), "typed-records")
+    records = csv.csv_records(csv.csv_files_of(files, dataset), ["file_id"])
+    typed = materialize(csv.type_fields(records, dataset), "typed-records")
     failed = publish(csv.failed_files(typed), report_path, "json")
     return Verdicts(lookup(typed, failed, "file_id", "left_anti").drop(csv.PROBLEM), failed)
 
@@ -51,15 +48,16 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_raw_csv(read_delivered_files(spark, data_dir), catalog.PRODUCTS).drop("_ingestion_ts")
 
 
-def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The typed records of all delivered order files that can be read in full."""
     files = read_delivered_files(spark, data_dir)
-    return scan_typed_csv(files, catalog.ORDERS, new_folder(spark, "failed-files")).accepted
+    return scan_typed_csv(files, catalog.ORDERS, target or new_folder(spark, "failed-files")).accepted
 
 
-def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all landed weather files."""
-    return scan_landed_weather(read_delivered_files(spark, data_dir), new_folder(spark, "landed-weather")).accepted
+def jsonl_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The typed records of all landed weather files. A corrupt line is set aside and costs no other line."""
+    files = read_delivered_files(spark, data_dir)
+    return scan_landed_weather(files, target or new_folder(spark, "landed-weather")).accepted
 
 
 def jsonl_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

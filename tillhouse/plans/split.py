@@ -4,12 +4,14 @@ An export is written to new folders and becomes current when its manifest is pub
 
     <target>/files/<export>/source_group=<group>/sheet_name=<sheet>/part=<part>/*.csv
     <target>/manifest    JSON Lines: source_group, rows, columns and file of every exported sheet
+    <target>/report      the checks of every workbook, exported or not
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +27,7 @@ from tillhouse.sinks.table import Table
 from tillhouse.sources.files import declared_count, of_format
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.sources.workbooks import workbook_rows
-from tillhouse.workspace import materialize_measured, new_folder, side_by_side
+from tillhouse.workspace import materialize_measured, new_folder, side_by_side, temporary_copies
 
 SourceGroups = Mapping[str, Sequence[Dataset]]
 
@@ -67,6 +69,7 @@ def check_sheets(files: DataFrame, rows: DataFrame, groups: SourceGroups) -> Dat
     )
 
 
+@temporary_copies()
 def split(
     files: DataFrame, target: str, groups: SourceGroups = catalog.SOURCE_GROUPS, bundle: bool = True
 ) -> DataFrame:
@@ -78,26 +81,31 @@ def split(
     """
     spark, export = files.sparkSession, f"files/{uuid.uuid4().hex}"
     rows, decoded = materialize_measured(_required_rows(files, groups), "workbook-rows")
+    reports = Table(spark, f"{target}/report")
+    exported_shapes = F.expr("collect_set(if(exported, struct(width, source_group, sheet_name), NULL))")
+    staged_report = reports.stage(check_sheets(files, rows, groups), shapes=exported_shapes)
+    checks, shapes = reports.read_staged(staged_report), staged_report.metrics["shapes"]
+
     bundles = max(1, math.ceil(decoded["rows"] / BUNDLE_ROWS))
     part = f"hex(xxhash64(to_json(header))) || '-' || pmod(xxhash64(file_id), {bundles})" if bundle else "file_id"
-    checks, seen = materialize_measured(
-        check_sheets(files, rows, groups).withColumn("part", F.expr(f"string({part})")),
-        "sheet-checks",
-        shapes=F.expr("collect_set(if(exported, struct(width, source_group, sheet_name), NULL))"),
-    )
-    exported = checks.filter("exported")
+    exported = checks.filter("exported").withColumn("part", F.expr(f"string({part})"))
     lines = _csv_lines(rows, exported, bundle)
 
+    # One write has one number of columns, so each width is written on its own, from the sheets that have it.
     def write(width: int) -> None:
-        _write_lines(lines.filter(f"width = {width}"), width + 1 if bundle else width, f"{target}/{export}-{width}")
+        sheets = F.col("sheet_name").isin([shape.sheet_name for shape in shapes if shape.width == width])
+        columns = width + 1 if bundle else width
+        _write_lines(lines.filter(sheets).filter(f"width = {width}"), columns, f"{target}/{export}-{width}")
+
+    side_by_side(spark, write, {shape.width for shape in shapes})
 
-    side_by_side(spark, write, {width for width, _, _ in seen["shapes"]})
-    sheet_folder, folders = export + "-%s/source_group=%s/sheet_name=%s", {}
-    for width, group, sheet in seen["shapes"]:
-        folders.setdefault(sheet, []).append(sheet_folder % (width, group, sheet))
+    sheet_folder, folders = export + "-%s/source_group=%s/sheet_name=%s", defaultdict(list)
+    for shape in shapes:
+        folders[shape.sheet_name].append(sheet_folder % tuple(shape))
     manifest = exported.withColumn("file", F.format_string(sheet_folder + "/part=%s", "width", *_FILE))
     manifest = manifest.selectExpr(*_SHEET, "source_group", "actual_rows AS rows", "header AS columns", "file")
-    _manifest(spark, target).replace(manifest, folders=folders, bundled=bundle)
+    _manifest(spark, target).replace(manifest, folders=dict(folders), bundled=bundle)
+    reports.replace(staged_report)
     return checks.select(*_REPORT)
 
 
@@ -138,9 +146,9 @@ def _write_lines(lines: DataFrame, width: int, path: str) -> None:
     fields.write.options(**TABLE_OPTIONS["csv"]).partitionBy(*_FILE).csv(path, header=False)
 
 
-def split_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all delivered workbooks, and report on each of their ten required sheets."""
-    return split(read_delivered_files(spark, data_dir), new_folder(spark, "sources"))
+def split_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split all delivered workbooks into CSV sources, and report on each of their ten required sheets."""
+    return split(read_delivered_files(spark, data_dir), target or new_folder(spark, "sources"))
 
 
 def missing_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,12 @@ FROM shop_orders
 """
 
 CUSTOMERS_AS_JSON = "SELECT customer_id, to_json(c)::VARCHAR AS json_line FROM customers c"
+
+UNCHANGED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{dataset_name(table)}' AS table_name, '{column}' AS column_name, count({column}) AS source_values,
+               count({column}) AS stored_values, true AS passed FROM {table}"""
+    for table in OPERATIONAL
+    for column in COLUMNS[table]
+)
+
+STORED_PAYMENTS = "SELECT * FROM payments"

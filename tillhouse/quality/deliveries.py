@@ -15,7 +15,7 @@ from tillhouse.functions.json_text import is_object
 from tillhouse.operators.frames import with_costly_column
 from tillhouse.schema import Dataset
 from tillhouse.sources import jsonl
-from tillhouse.sources.csv import file_lines
+from tillhouse.sources.csv import csv_files_of, file_lines
 from tillhouse.sources.files import declared_count, file_text, of_format
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.weather.records import GRAIN, RECORD_FIELDS
@@ -24,15 +24,39 @@ from tillhouse.weather.records import GRAIN, RECORD_FIELDS
 REQUIRED_DATASETS = {"csv": [each.name for each in catalog.CSV_DELIVERY], "jsonl": [catalog.WEATHER]}
 
 
+def _headers(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Per CSV file, the ``declared`` columns of its data set, the names in its ``header``, and its ``records``."""
+    declared = F.coalesce(*[F.when(F.col("dataset") == each.name, F.lit(each.columns)) for each in datasets])
+    return with_costly_column(csv_files_of(files, *datasets), "lines", file_lines()).select(
+        "file_id",
+        "dataset",
+        declared.alias("declared"),
+        F.coalesce(csv_fields(F.get("lines", 0)), F.array()).alias("header"),
+        F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("records"),
+    )
+
+
 def absent_header_columns(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Per CSV file, the columns of its data set that its header lacks; all its records are affected."""
-    required = F.coalesce(*[F.when(F.col("dataset") == each.name, F.lit(each.columns)) for each in datasets])
-    known = of_format(files, "csv").filter(F.col("dataset").isin([each.name for each in datasets]))
-    header = F.coalesce(csv_fields(F.get("lines", 0)), F.array())
-    return with_costly_column(known, "lines", file_lines()).select(
-        "file_id",
-        F.explode(F.array_except(required, header)).alias("field_name"),
-        F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint").alias("affected_records"),
+    absent = "explode(array_except(declared, header)) AS field_name"
+    return _headers(files, datasets).selectExpr("file_id", absent, "records AS affected_records")
+
+
+def header_differences(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Each position at which a CSV file's header differs from its data set's columns, and the kind of ``drift``."""
+    kinds = {
+        "missing": "found_name IS NULL",
+        "extra": "declared_name IS NULL",
+        "moved": "array_contains(declared, found_name)",
+        "respelt": "lower(trim(found_name)) = declared_name",
+    }
+    return (
+        _headers(files, datasets)
+        .select("*", F.posexplode(F.arrays_zip("declared", "header")))
+        .selectExpr("*", "pos + 1 AS column_no", "col.declared AS declared_name", "col.header AS found_name")
+        .filter("declared_name IS DISTINCT FROM found_name")
+        .withColumn("drift", first_label(kinds, "renamed"))
+        .select("file_id", "dataset", "column_no", "declared_name", "found_name", "drift")
     )
 
 
@@ -84,11 +108,16 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return absent_header_columns(files, catalog.CSV_DELIVERY).unionByName(in_records)
 
 
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where CSV headers differ from the declared columns. Loads go by position and would never notice."""
+    return header_differences(read_delivered_files(spark, data_dir), catalog.CSV_DELIVERY)
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every delivery holds its required data sets, each with exactly the declared rows."""
     return reconcile_deliveries(read_delivered_files(spark, data_dir), REQUIRED_DATASETS)
 
 
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each landed weather file."""
+    """A summary of each landed weather file, to see whether it is fit to ingest before doing so."""
     return profile_landings(read_delivered_files(spark, data_dir))

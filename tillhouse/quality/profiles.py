@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count
-from tillhouse.functions.conditions import first_label
-from tillhouse.functions.times import epoch_micros, hour_start, seconds_between
-from tillhouse.operators.frames import literal_frame, row_counts, union_labelled
+from tillhouse.functions.conditions import first_label, quoted
+from tillhouse.functions.times import hour_start, whole_seconds
+from tillhouse.operators.frames import literal_frame, row_counts, union_all, union_labelled
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.keys import grain
 from tillhouse.operators.latest import current_rows, top_rows
@@ -28,42 +28,42 @@ LAG_LIMITS = {"behind_1m": "1 MINUTE", "behind_1h": "1 HOUR", "behind_1d": "24 H
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, the most frequent value's rows, blanks and text length of every column.
 
-    Each table is scanned once, and all columns share one count per value.
+    Each column is read once, and all columns of one type share one count per value.
     """
-    cells = {
-        name: frame.select(F.posexplode(F.array(*[frame[column].cast("string") for column in frame.columns])))
-        for name, frame in tables.items()
-    }
-    value, rows = F.col("col"), F.col("count")
-    profiles = (
-        union_labelled(cells, "table_name")
-        .groupBy("table_name", "pos", "col")
-        .count()
-        .groupBy("table_name", "pos")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.when(value.isNotNull(), rows)).alias("top_count"),
-            F.sum(F.when(F.trim(value) == "", rows)).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+    listed, cells_by_type = [], defaultdict(list)
+    for table, frame in tables.items():
+        labelled = defaultdict(list)
+        for column, kind in frame.dtypes:
+            label = str(len(listed))
+            listed.append((label, table, column, kind == "string"))
+            labelled[kind].append(F.col(quoted(column)).alias(label))
+        for kind, columns in labelled.items():
+            cells_by_type[kind].append(frame.unpivot([], columns, "label", "value"))
+    value_counts = union_all(_count_values(union_all(cells), kind) for kind, cells in cells_by_type.items())
+    profiles = value_counts.groupBy("label").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(rows) FILTER (WHERE is_null) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
+        F.expr("max(rows) FILTER (WHERE NOT is_null) AS top_count"),
+        F.expr("sum(rows) FILTER (WHERE trim(text) = '') AS blank_count"),
+        F.expr("max(length(text)) AS max_length"),
     )
-    listed = [
-        (name, position, field.name, isinstance(field.dataType, StringType))
-        for name, frame in tables.items()
-        for position, field in enumerate(frame.schema)
-    ]
-    columns = literal_frame(spark, listed, "table_name string, pos int, column_name string, is_text boolean")
-    return columns.join(profiles, ["table_name", "pos"], "left").select(
+    every_column = literal_frame(spark, listed, "label string, table_name string, column_name string, is_text boolean")
+    return every_column.join(profiles, "label", "left").select(
         "table_name",
         "column_name",
         *[or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count", "top_count")],
         F.when(F.col("is_text"), or_zero("blank_count")).alias("blank_count"),
-        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
+        "max_length",
     )
 
 
+def _count_values(cells: DataFrame, kind: str) -> DataFrame:
+    text = "value" if kind == "string" else "string(NULL)"
+    counts = cells.groupBy("label", "value").count()
+    return counts.selectExpr("label", "count AS rows", "value IS NULL AS is_null", f"{text} AS text")
+
+
 def flag_daily_volumes(orders: DataFrame) -> DataFrame:
     """Each store day's orders against the median of the same weekday over the four weeks before."""
     store = Window.partitionBy("store_id")
@@ -95,20 +95,23 @@ def orders_per_store_day(orders: DataFrame) -> DataFrame:
 def measure_lateness(events: DataFrame) -> DataFrame:
     """Per store, how many events arrive behind the newest one already seen, and the longest delay.
 
-    A watermark of a given allowance would drop the events that are further behind than that.
+    A watermark of a given allowance would drop the events that are further behind than that. Events
+    received at the same moment are taken oldest first, so that none is behind another of them.
     """
-    timed = events.select("store_id", "event_ts", "received_ts").dropna(subset="event_ts")
-    timed = timed.withColumns({"arrival": epoch_micros(F.col("received_ts")), "hour": hour_start(F.col("received_ts"))})
-    arrivals = Series(["store_id"], ["arrival"], piece="hour", ties=True)
-    behind = [f"count_if(newest_seen - event_ts > INTERVAL {lag}) AS {name}" for name, lag in LAG_LIMITS.items()]
+    timed = events.dropna(subset="event_ts").groupBy("store_id", "received_ts", "event_ts").count()
+    timed = timed.withColumn("hour", hour_start(F.col("received_ts")))
+    arrivals = Series(["store_id"], ["received_ts", "event_ts"], piece="hour")
+    counted = {
+        "row_count": "true",
+        "early_rows": "received_ts < event_ts",
+        **{name: f"newest_seen - event_ts > INTERVAL {lag}" for name, lag in LAG_LIMITS.items()},
+    }
     return (
         arrivals.before(timed, newest_seen=running_max(F.col("event_ts")))
         .groupBy("store_id")
         .agg(
-            row_count().alias("row_count"),
-            F.count_if(F.col("received_ts") < F.col("event_ts")).alias("early_rows"),
-            *map(F.expr, behind),
-            F.max(seconds_between(F.col("event_ts"), F.col("received_ts"))).alias("max_delay_seconds"),
+            *[F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items()],
+            whole_seconds(F.max(F.col("received_ts") - F.col("event_ts"))).alias("max_delay_seconds"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Business checks that span rows and tables: do totals, payments and promotions agree with the orders?
 
-Lines and payments are summed per order before they meet the orders, so joins are one to one.
+The checks take current rows, one per id. Lines and payments are summed per order before they meet
+the orders, so an order with very many of them is still one row in the join.
 """
 
 from __future__ import annotations
@@ -8,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, PROMOTIONS
+from tillhouse.catalog import COMPLETED, ORDER_ITEMS, ORDERS, PAID, PAYMENTS, PRODUCTS, PROMOTIONS, REFUNDED
 from tillhouse.functions.aggregates import WIDE_MONEY, money_total, or_zero, row_count
 from tillhouse.functions.conditions import first_label
-from tillhouse.functions.times import seconds_between
+from tillhouse.functions.times import whole_seconds
 from tillhouse.functions.values import BOOLEAN, DATE
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.ordered import Series, running_max, scan_groups
-from tillhouse.sources.inputs import read_each, read_input
+from tillhouse.sources.inputs import read_current, read_input
 
 DOUBLE_CHARGE_SECONDS = 600
 # A promotion with this category covers every product.
@@ -25,37 +26,32 @@ ALL_CATEGORIES = "All"
 
 def payment_totals() -> list[Column]:
     """Aggregates of payments: how many there are, and the amounts paid and refunded."""
-    amounts = {status: F.when(F.col("payment_status") == status, F.col("amount")) for status in ("paid", "refunded")}
+    amounts = {status: F.when(F.col("payment_status") == status, F.col("amount")) for status in (PAID, REFUNDED)}
     totals = [money_total(amount).alias(f"{status}_amount") for status, amount in amounts.items()]
     return [row_count().alias("payment_count"), *totals]
 
 
-def order_total_gaps(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Current orders that have no lines, a wrong line, or amounts that don't add up to the cent."""
-    lines = current_rows(items, ORDER_ITEMS, "order_id", "quantity", "unit_price", "line_total")
-    adds_up = (F.col("line_total") == F.col("quantity") * F.col("unit_price")).eqNullSafe(True)
+def order_total_gaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders that have no lines, a wrong line, or amounts that don't add up to the cent."""
     sums = lines.groupBy("order_id").agg(
         row_count().alias("line_count"),
         money_total("line_total").alias("lines_total"),
-        F.count_if(~adds_up).alias("bad_lines"),
+        F.expr("count_if((line_total = quantity * unit_price) IS NOT TRUE) AS bad_lines"),
     )
-    headers = current_rows(orders, ORDERS, "subtotal", "discount_amount", "tax_amount", "total_amount")
     payable = F.col("subtotal") - F.col("discount_amount") + F.col("tax_amount")
-    gaps = headers.join(sums, "order_id", "left").select(
+    gaps = orders.join(sums, "order_id", "left").select(
         "order_id",
         *[or_zero(name).alias(name) for name in ("line_count", "lines_total", "bad_lines")],
         (F.col("subtotal") - or_zero("lines_total")).cast(WIDE_MONEY).alias("subtotal_gap"),
         (F.col("total_amount") - payable).cast(WIDE_MONEY).alias("total_gap"),
     )
-    lines_agree = (F.col("line_count") > 0) & (F.col("bad_lines") == 0)
-    return gaps.filter(~(lines_agree & F.col("subtotal_gap").eqNullSafe(0) & F.col("total_gap").eqNullSafe(0)))
+    return gaps.filter("(line_count > 0 AND bad_lines = 0 AND subtotal_gap = 0 AND total_gap = 0) IS NOT TRUE")
 
 
 def settle_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """What is due, paid and refunded per order id. Only a completed order has anything due."""
-    charges = current_rows(payments, PAYMENTS, "order_id", "payment_status", "amount").dropna(subset="order_id")
-    due = or_zero(F.when(F.col("status") == "completed", F.col("total_amount"))).cast(WIDE_MONEY)
-    owed = current_rows(orders, ORDERS, "status", "total_amount").select("order_id", due.alias("due_amount"))
+    due = or_zero(F.when(F.col("status") == COMPLETED, F.col("total_amount"))).cast(WIDE_MONEY)
+    received = payments.dropna(subset="order_id").groupBy("order_id").agg(*payment_totals())
     results = {
         "no_order": "due_amount IS NULL",
         "settled": "balance = 0",
@@ -64,45 +60,55 @@ def settle_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     }
     figures = [or_zero(name).alias(name) for name in ("payment_count", "paid_amount", "refunded_amount", "due_amount")]
     return (
-        owed.join(charges.groupBy("order_id").agg(*payment_totals()), "order_id", "full")
+        orders.select("order_id", due.alias("due_amount"))
+        .join(received, "order_id", "full")
         .withColumn("balance", or_zero("due_amount") - or_zero("paid_amount"))
         .select("order_id", *figures, "balance", first_label(results, "overpaid").alias("result"))
     )
 
 
-def double_charges(payments: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS) -> DataFrame:
-    """Paid payments that closely follow one for the same order, by the same method and of the same amount."""
+def double_charges(payment_rows: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS) -> DataFrame:
+    """Paid payments that closely follow one for the same order, by the same method and of the same amount.
+
+    This takes the payment rows as delivered. Repeated rows of one id are one payment, never a double charge.
+    """
     same_charge, in_time = ["order_id", "payment_method", "amount"], ["payment_ts", "payment_id"]
-    current = current_rows(payments, PAYMENTS, *same_charge, "payment_ts", "payment_status")
-    paid = current.filter(F.col("payment_status") == "paid").drop("payment_status").dropna()
+    payments = current_rows(payment_rows, PAYMENTS, *same_charge, "payment_ts", "payment_status")
+    paid = payments.filter(F.col("payment_status") == PAID).drop("payment_status").dropna()
 
     def with_previous(rows: DataFrame, series: Series) -> DataFrame:
         return series.before(rows, previous=running_max(F.struct(*in_time)))
 
-    followers = scan_groups(paid, same_charge, in_time, with_previous)
-    return followers.filter(f"payment_ts - previous.payment_ts <= INTERVAL {within_seconds:d} SECONDS").select(
-        "payment_id",
-        F.col("previous.payment_id").alias("previous_payment_id"),
-        *same_charge,
-        seconds_between(F.col("previous.payment_ts"), F.col("payment_ts")).alias("gap_seconds"),
+    gap = F.col("payment_ts") - F.col("previous.payment_ts")
+    return (
+        scan_groups(paid, same_charge, in_time, with_previous, counted=payment_rows)
+        .filter(gap <= F.make_dt_interval(secs=F.lit(within_seconds)))
+        .select(
+            "payment_id",
+            F.col("previous.payment_id").alias("previous_payment_id"),
+            *same_charge,
+            whole_seconds(gap).alias("gap_seconds"),
+        )
     )
 
 
-def audit_promotions(orders: DataFrame, items: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
+def audit_promotions(orders: DataFrame, lines: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
     """For each order with a promotion: did it exist, was it running, and did it cover a line?"""
-    lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id")
-    lines = lookup(lines, current_rows(products, PRODUCTS, "category"), "product_id")
-    covering = F.explode(F.array_distinct(F.array("category", F.lit(ALL_CATEGORIES)))).alias("category")
-    eligible = lines.select("order_id", covering).groupBy("order_id", "category")
-    eligible = eligible.agg(row_count().alias("eligible_lines"))
-    terms = current_rows(promotions, PROMOTIONS).select(
+    terms = promotions.select(
         "promo_id",
-        "category",
+        F.col("category").alias("covers"),
         DATE.read("start_date").alias("start_date"),
         DATE.read("end_date").alias("end_date"),
         BOOLEAN.read("active_flag").eqNullSafe(False).alias("inactive"),
     )
-    promoted = current_rows(orders, ORDERS, "order_ts", "promo_id", "discount_amount").dropna(subset="promo_id")
+    promoted = lookup(orders.dropna(subset="promo_id"), terms, "promo_id")
+    promoted_lines = lookup(lines, promoted.select("order_id", "covers"), "order_id", "inner")
+    eligible = (
+        lookup(promoted_lines, products.select("product_id", "category"), "product_id")
+        .filter(f"covers IN (category, '{ALL_CATEGORIES}')")
+        .groupBy("order_id")
+        .agg(row_count().alias("eligible_lines"))
+    )
     verdicts = {
         "unknown_promotion": "inactive IS NULL",
         "no_dates": "order_ts IS NULL OR start_date IS NULL OR end_date IS NULL",
@@ -110,8 +116,7 @@ def audit_promotions(orders: DataFrame, items: DataFrame, products: DataFrame, p
         "outside_period": "date(order_ts) NOT BETWEEN start_date AND end_date",
         "no_eligible_line": "eligible_lines IS NULL",
     }
-    judged = lookup(promoted, terms, "promo_id").join(eligible, ["order_id", "category"], "left")
-    return judged.select(
+    return promoted.join(eligible, "order_id", "left").select(
         "order_id",
         "promo_id",
         "discount_amount",
@@ -121,13 +126,17 @@ def audit_promotions(orders: DataFrame, items: DataFrame, products: DataFrame, p
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose header amounts disagree with their lines or with each other."""
-    return order_total_gaps(*read_each(spark, data_dir, ORDERS, ORDER_ITEMS))
+    """Orders whose header amounts disagree with their lines or with each other, which no row rule can see."""
+    lines = read_current(spark, data_dir, ORDER_ITEMS, "order_id", "quantity", "unit_price", "line_total")
+    return order_total_gaps(read_current(spark, data_dir, ORDERS), lines)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order against its payments, and payments that belong to no order."""
-    return settle_orders(*read_each(spark, data_dir, ORDERS, PAYMENTS))
+    """Every order against its payments, to find money that is missing, surplus or belongs to no order."""
+    return settle_orders(
+        read_current(spark, data_dir, ORDERS, "status", "total_amount"),
+        read_current(spark, data_dir, PAYMENTS, "order_id", "payment_status", "amount"),
+    )
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +145,10 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each promotion used on an order."""
-    return audit_promotions(*read_each(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS, PROMOTIONS))
+    """A verdict on each promotion used on an order, to find discounts that shouldn't have been given."""
+    return audit_promotions(
+        read_current(spark, data_dir, ORDERS, "order_ts", "promo_id", "discount_amount"),
+        read_current(spark, data_dir, ORDER_ITEMS, "order_id", "product_id"),
+        read_current(spark, data_dir, PRODUCTS, "category"),
+        read_current(spark, data_dir, PROMOTIONS),
+    )

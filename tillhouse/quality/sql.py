@@ -244,3 +244,17 @@ SELECT order_id, promo_id, discount_amount, eligible_lines,
             WHEN eligible_lines = 0 THEN 'no_eligible_line' ELSE 'valid' END AS verdict
 FROM used
 """
+
+STORE_FRESHNESS = f"""
+WITH known AS (SELECT DISTINCT store_id FROM stores WHERE store_id IS NOT NULL),
+latest AS (
+    SELECT store_id, 'orders' AS feed, max(order_ts)::DATE AS last_date
+    FROM known LEFT JOIN shop_orders USING (store_id) GROUP BY ALL
+    UNION ALL SELECT store_id, 'events', max(event_ts)::DATE
+    FROM known LEFT JOIN stream_events USING (store_id) GROUP BY ALL
+    UNION ALL SELECT store_id, 'weather', max({read_as("date", "observed_date")})
+    FROM known LEFT JOIN weather_sample USING (store_id) GROUP BY ALL)
+SELECT *, (quantile_disc(last_date, 0.5) OVER (PARTITION BY feed) - last_date)::INTEGER AS days_behind,
+       coalesce(days_behind <= 3, false) AS passed
+FROM latest
+"""

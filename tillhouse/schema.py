@@ -24,15 +24,17 @@ EMAIL = Rule("email", "instr({value}, '@') > 1")
 
 
 def max_length(limit: int) -> Rule:
-    """At most ``limit`` code points, trailing spaces aside."""
-    return Rule("length", f"length(rtrim({{value}})) <= {limit}")
+    """At most ``limit`` code points, trailing spaces aside. They are only counted in text of more bytes than that."""
+    return Rule("length", f"octet_length({{value}}) <= {limit} OR length(rtrim({{value}})) <= {limit}")
 
 
 def one_of(*allowed: str) -> Rule:
+    """Exactly one of these texts; case and spaces count."""
     return Rule("allowed", f"{{value}} IN ({', '.join(map(literal, allowed))})")
 
 
 def not_before(other_column: str) -> Rule:
+    """No earlier than another column of the same row."""
     return Rule("time_order", f"{{value}} >= {quoted(other_column)}")
 
 

@@ -35,6 +35,6 @@ def publish_customers(customers: DataFrame, target: str) -> Verdicts:
     return publish_or_quarantine(judged, "reject_reason", target, CUSTOMERS.name, also_rejected=nameless)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the Silver customers."""
-    return publish_customers(read_input(spark, data_dir, CUSTOMERS), new_folder(spark, "silver")).accepted
+def silver_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the accounts that are valid once deduplicated and standardised."""
+    return publish_customers(read_input(spark, data_dir, CUSTOMERS), target or new_folder(spark, "silver")).accepted

@@ -85,13 +85,13 @@ def publish_products(products: DataFrame, suppliers: DataFrame, target: str) ->
     return publish_all(products.sparkSession, outputs)[0]
 
 
-def silver_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the four master tables, and return what became of each id's rows."""
     tables = read_inputs(spark, data_dir, catalog.MASTER)
-    return publish_master_data(spark, tables, catalog.MASTER, new_folder(spark, "silver"))
+    return publish_master_data(spark, tables, catalog.MASTER, target or new_folder(spark, "silver"))
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the product dimension."""
+def silver_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the typed products, each with its supplier and its unit margin."""
     products, suppliers = read_each(spark, data_dir, catalog.PRODUCTS, catalog.SUPPLIERS)
-    return publish_products(products, suppliers, new_folder(spark, "silver"))
+    return publish_products(products, suppliers, target or new_folder(spark, "silver"))

@@ -16,7 +16,7 @@ from tillhouse.operators.rules import breaks_rule
 from tillhouse.sinks.exports import publish
 from tillhouse.sinks.quarantine import Verdicts, publish_or_quarantine, rows_without_id
 from tillhouse.sinks.table import Table
-from tillhouse.sources.inputs import read_each, read_input
+from tillhouse.sources.inputs import read_current, read_each, read_input
 from tillhouse.workspace import new_folder
 
 REASON = "reject_reason"
@@ -59,11 +59,12 @@ def publish_orders(
 def publish_order_lines(
     items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame, target: str
 ) -> Verdicts:
-    """Replace the order-line facts. A line needs an order, but stays without a known product or store."""
-    headers = current_rows(orders, ORDERS, "order_ts", "status", "customer_id", "store_id")
-    headers = lookup(headers, current_rows(stores, STORES, "region"), "store_id").withColumn("has_order", F.lit(True))
-    costs = current_rows(products, PRODUCTS, "category", "cost_price")
-    costs = costs.withColumn("cost_price", MONEY.read("cost_price"))
+    """Replace the order-line facts, from the item rows as delivered and the current orders, products and stores.
+
+    A line needs an order, but stays without a known product or store.
+    """
+    headers = lookup(orders, stores.select("store_id", "region"), "store_id").withColumn("has_order", F.lit(True))
+    costs = products.select("product_id", "category", MONEY.read("cost_price").alias("cost_price"))
     lines = current_rows(items, ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
     line_cost = F.col("quantity") * F.col("cost_price")
     judged = lookup(lookup(lines, costs, "product_id"), headers, "order_id").select(
@@ -91,29 +92,36 @@ def status_periods(orders: DataFrame) -> DataFrame:
     moment = ["order_id", "updated_at"]
     tie_breaks = ORDERS.precedence[1 : ORDERS.precedence.index("status") + 1]
     versions = greatest_rows(orders.dropna(subset=moment), moment, tie_breaks).select(*moment, "status")
-    return scan_groups(versions, ["order_id"], ["updated_at"], _periods)
+    return scan_groups(versions, ["order_id"], ["updated_at"], _periods, counted=orders)
 
 
 def _periods(versions: DataFrame, series: Series) -> DataFrame:
-    placed = series.before(versions, previous=running_max(F.struct("updated_at", "status")))
-    placed = series.after(placed, later_versions=running_sum(F.lit(1)))
-    starts = placed.filter(F.isnull("previous") | ~F.col("previous.status").eqNullSafe(F.col("status")))
-    starts = series.after(starts, next=running_min(F.struct("updated_at", "later_versions")))
-    return series.before(starts, earlier_periods=running_sum(F.lit(1))).select(
+    """Number the versions, and keep those that change the status; each looks ahead to the next that does."""
+    is_start = F.isnull("previous") | ~F.col("previous.status").eqNullSafe(F.col("status"))
+    numbered = series.before(
+        versions, previous=running_max(F.struct("updated_at", "status")), position=running_sum(F.lit(1))
+    )
+    numbered = series.before(numbered, earlier_periods=running_sum(is_start.cast("int")))
+    numbered = series.after(
+        numbered,
+        next=running_min(F.when(is_start, F.struct("updated_at", "position"))),
+        later_versions=running_sum(F.lit(1)),
+    )
+    return numbered.filter(is_start).selectExpr(
         "order_id",
-        (F.col("earlier_periods") + 1).cast("int").alias("period_no"),
+        "int(earlier_periods + 1) AS period_no",
         "status",
-        F.col("updated_at").alias("valid_from"),
-        F.col("next.updated_at").alias("valid_to"),
-        F.isnull("next").alias("is_current"),
-        (F.col("later_versions") - F.coalesce("next.later_versions", F.lit(-1))).alias("version_count"),
+        "updated_at AS valid_from",
+        "next.updated_at AS valid_to",
+        "next IS NULL AS is_current",
+        "coalesce(next.position - position, later_versions + 1) AS version_count",
     )
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the Silver orders, and return every current order with the reason why it was rejected, if it was."""
     inputs = read_each(spark, data_dir, ORDERS, CUSTOMERS, STORES, PROMOTIONS)
-    accepted, rejected = publish_orders(*inputs, new_folder(spark, "silver"))
+    accepted, rejected = publish_orders(*inputs, target or new_folder(spark, "silver"))
     return accepted.unionByName(rejected.dropna(subset="order_id"), allowMissingColumns=True).select(
         "order_id",
         "customer_id",
@@ -130,12 +138,17 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silver_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the order-line facts."""
-    inputs = read_each(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS, STORES)
-    return publish_order_lines(*inputs, new_folder(spark, "silver")).accepted
+def silver_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the order lines with their order, region, category and margin, ready for ad hoc analysis."""
+    return publish_order_lines(
+        read_input(spark, data_dir, ORDER_ITEMS),
+        read_current(spark, data_dir, ORDERS, "order_ts", "status", "customer_id", "store_id"),
+        read_current(spark, data_dir, PRODUCTS, "category", "cost_price"),
+        read_current(spark, data_dir, STORES, "region"),
+        target or new_folder(spark, "silver"),
+    ).accepted
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the status periods of all orders."""
-    return publish(status_periods(read_input(spark, data_dir, ORDERS)), new_folder(spark, "status-history"))
+def order_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the status periods of all orders, which tell an order's status at any past moment."""
+    return publish(status_periods(read_input(spark, data_dir, ORDERS)), target or new_folder(spark, "status-history"))

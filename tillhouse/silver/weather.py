@@ -23,7 +23,7 @@ def best_weather(responses: DataFrame, sample: DataFrame) -> DataFrame:
     return cut_whole_measures(greatest_rows(candidates, GRAIN, [*OFFER_ORDER, *MEASURES])).select(*RECORD_FIELDS)
 
 
-def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the Silver weather."""
+def silver_weather(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the best weather record of every store and day that either source knows."""
     weather = best_weather(read_response_log(spark, data_dir), read_input(spark, data_dir, catalog.WEATHER_SAMPLE))
-    return publish(weather, new_folder(spark, "silver-weather"))
+    return publish(weather, target or new_folder(spark, "silver-weather"))

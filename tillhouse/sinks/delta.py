@@ -7,7 +7,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sinks.journal import Journal, list_folder
+from tillhouse.sinks.journal import Journal
+from tillhouse.storage import Folder
 
 
 class DeltaWrite(NamedTuple):
@@ -22,7 +23,7 @@ class DeltaTable:
     path: str
 
     def exists(self) -> bool:
-        return "_delta_log" in list_folder(self.spark, self.path)
+        return Folder(self.spark, self.path).has("_delta_log")
 
     def read(self) -> DataFrame:
         return self.spark.read.load(self.path, "delta")

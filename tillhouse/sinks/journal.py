@@ -1,32 +1,17 @@
-"""Small JSON documents, such as manifests and reports, on any file system that Spark can reach."""
+"""Small JSON documents, such as manifests and reports, that replace each other at once."""
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_ENTRY_NAME = re.compile(r"(\d{10})\.json")
+from tillhouse.storage import Folder
 
+_ENTRIES = "[0-9]*.json"
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under ``path``, sorted; none if it doesn't exist."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
-
-
-@dataclass(frozen=True)
 class Journal:
     """A folder of numbered documents in which the newest one counts.
 
@@ -34,44 +19,36 @@ class Journal:
     half-written one.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
 
     def numbers(self) -> list[int]:
-        matches = map(_ENTRY_NAME.fullmatch, list_folder(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+        return [_entry_number(name) for name in self._folder.names(_ENTRIES)]
 
     def last_number(self) -> int:
         """The newest document's number, or 0 while there is none."""
-        return max(self.numbers(), default=0)
+        name = self._folder.last_name(_ENTRIES)
+        return _entry_number(name) if name else 0
 
     def read(self, number: int) -> dict[str, Any]:
-        files, location = _locate(self.spark, self._entry(number))
-        if not files.exists(location):
-            raise LookupError(f"{self.path} has no entry {number}")
-        stream = files.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """A document. Raises ``LookupError`` if there is none of that number."""
+        if not self._folder.has(_entry_name(number)):
+            raise LookupError(f"{self._folder.path} has no entry {number}")
+        return json.loads(self._folder.read(_entry_name(number)))
 
     def latest(self) -> dict[str, Any] | None:
         number = self.last_number()
         return self.read(number) if number else None
 
-    def add(self, document: dict[str, Any], number: int | None = None) -> int:
+    def add(self, document: dict[str, Any], number: int | None = None) -> None:
         """Save a document under the next number, or under ``number`` unless another writer took it."""
-        number = number or self.last_number() + 1
-        files, final = _locate(self.spark, self._entry(number))
-        _, draft = _locate(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
-        stream = files.create(draft, False)
-        try:
-            stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode())
-        finally:
-            stream.close()
-        if files.exists(final) or not files.rename(draft, final):
-            raise FileExistsError(f"Another writer added entry {number} to {self.path}")
-        return number
-
-    def _entry(self, number: int) -> str:
-        return f"{self.path}/{number:010d}.json"
+        content = json.dumps(document, ensure_ascii=False, indent=2).encode()
+        self._folder.create(_entry_name(number or self.last_number() + 1), content)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _entry_number(name: str) -> int:
+    return int(name.removesuffix(".json"))

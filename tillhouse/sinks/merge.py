@@ -1,4 +1,4 @@
-"""Changing part of a stored table: keyed upserts, and totals that follow another table.
+"""Changing single rows of a stored table by their key.
 
 Only partitions that lose a row are rewritten. Each change is one new version, so a job that stops
 leaves the previous one in place.
@@ -6,82 +6,50 @@ leaves the previous one in place.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import total
-from tillhouse.functions.conditions import any_of
-from tillhouse.operators.joins import join_groups
 from tillhouse.operators.latest import current_rows
 from tillhouse.schema import Dataset
-from tillhouse.sinks.table import SIGN, Table
-from tillhouse.workspace import materialize_measured
+from tillhouse.sinks.table import Table
+from tillhouse.workspace import materialize_measured, temporary_copies
 
 LAST_ACTION = "last_action"
-SOURCE_VERSION = "source_version"
 
 
-def swap_rows(
-    table: Table, keys: Sequence[str], stale: DataFrame, partitions: Collection[str], fresh: DataFrame, **bookmarks: Any
-) -> None:
-    """Take the rows with ``stale``'s keys out of ``partitions``, which hold them all, and add ``fresh``."""
+def swap_rows(table: Table, stale: DataFrame, partitions: Collection[str], fresh: DataFrame, **bookmarks: Any) -> None:
+    """Take the rows whose key is in ``stale`` out of ``partitions``, which hold them all, and add ``fresh``."""
     if partitions:
-        kept = join_groups(table.read(partitions=partitions), stale.select(*keys), keys, "left_anti")
-        fresh = kept.unionByName(fresh)
+        fresh = fresh.unionByName(table.read(partitions=partitions).join(stale, stale.columns, "left_anti"))
     table.append(fresh, replacing=partitions, **bookmarks)
 
 
+@temporary_copies()
 def upsert(table: Table, batch: DataFrame, dataset: Dataset) -> None:
     """Merge a batch into a table that holds the current row of each key.
 
     A stored row yields only to a strictly greater one, so batches may come late or twice.
     ``LAST_ACTION`` records what last happened to a key: initial, inserted or updated.
     """
-    offered = current_rows(batch, dataset)
+    offered, key = current_rows(batch, dataset), dataset.key
     if not table.exists():
         table.replace(offered.withColumn(LAST_ACTION, F.lit("initial")))
         return
     rank = F.struct(*dataset.precedence)
     # Narrowing the table to the batch's keys first means that a small batch never shuffles it.
-    rivals = table.read().join(offered.select(dataset.key), dataset.key, "left_semi")
-    rivals = rivals.select(dataset.key, rank.alias("_stored"), table.partition_label().alias("_stored_in"))
-    is_new = F.col("_stored").isNull()
-    winners = offered.join(rivals, dataset.key, "left").filter(is_new | (rank > F.col("_stored")))
-    winners = winners.withColumn(LAST_ACTION, F.when(is_new, "inserted").otherwise("updated")).drop("_stored")
+    rivals = table.read().join(batch.select(key).distinct(), key, "left_semi")
+    rivals = rivals.select(key, rank.alias("_stored"), table.partition_label().alias("_stored_in"))
+    is_new = F.isnull("_stored")
+    winners = (
+        offered.join(rivals, key, "left")
+        .filter(is_new | (rank > F.col("_stored")))
+        .withColumn(LAST_ACTION, F.when(is_new, "inserted").otherwise("updated"))
+        .drop("_stored")
+    )
     winners, seen = materialize_measured(winners, "upsert", partitions=F.collect_set("_stored_in"))
     if seen["rows"]:
-        replaced = winners.filter(F.col("_stored_in").isNotNull())
-        swap_rows(table, [dataset.key], replaced, seen["partitions"], winners.drop("_stored_in"))
-
-
-def follow_totals(
-    totals: Table,
-    source: Table,
-    facts: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    count: str,
-    sums: Mapping[str, Column],
-) -> None:
-    """Bring a table of counts and sums per group up to the current version of ``source``.
-
-    ``facts`` filters source rows and adds the ``keys``. Rows that left the source are subtracted,
-    only groups whose figures move are restated, and emptied groups disappear. The totals record the
-    source version that they reflect, so running this twice, or after a stop, counts nothing twice.
-    """
-    applied, newest = totals.bookmark(SOURCE_VERSION, 0), source.version().number
-    if applied == newest:
-        return
-    signed = [total(value * F.col(SIGN)).alias(name) for name, value in sums.items()]
-    moves = facts(source.changes(applied, newest)).groupBy(*keys).agg(F.sum(SIGN).alias(count), *signed)
-    if not applied:
-        totals.replace(moves, **{SOURCE_VERSION: newest})
-        return
-    figures = [count, *sums]
-    moves = moves.filter(any_of(f"{name} != 0" for name in figures))
-    moves, seen = materialize_measured(moves, "moves", partitions=F.collect_set(totals.partition_label()))
-    combined = totals.read(partitions=seen["partitions"]).unionByName(moves)
-    restated = combined.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
-    totals.append(restated.filter(F.col(count) > 0), replacing=seen["partitions"], **{SOURCE_VERSION: newest})
+        replaced = winners.dropna(subset="_stored_in").select(key)
+        swap_rows(table, replaced, seen["partitions"], winners.drop("_stored_in"))

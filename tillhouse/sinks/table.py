@@ -17,6 +17,7 @@ import dataclasses
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,8 @@ from tillhouse.formats import TABLE_OPTIONS
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import utc_text
 from tillhouse.operators.frames import literal_frame, union_all
-from tillhouse.sinks.journal import Journal, list_folder
+from tillhouse.sinks.journal import Journal
+from tillhouse.storage import Folder
 from tillhouse.workspace import measure
 
 SIGN = "_sign"
@@ -66,11 +68,8 @@ class Version:
     bookmarks: dict[str, Any]
 
 
-def new_data_folder() -> str:
-    return f"data/{uuid.uuid4().hex}"
-
-
 def partition_of(folder: str) -> str:
+    """The label of the partition that a data folder belongs to; empty in a table without partitions."""
     return folder.partition(f"{_PARTITION}=")[2]
 
 
@@ -87,11 +86,12 @@ class Table:
     format: str = "parquet"
     partition: str | None = None
 
-    @property
+    @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_versions")
 
     def current(self) -> Version | None:
+        """The current version, or None if nothing has been published yet."""
         document = self._journal.latest()
         return Version(**document) if document else None
 
@@ -123,6 +123,7 @@ class Table:
         return union_all(map(summary, versions))
 
     def bookmark(self, name: str, default: Any = None) -> Any:
+        """A value that a job saved with the current version, such as its high-water mark."""
         current = self.current()
         return current.bookmarks.get(name, default) if current else default
 
@@ -158,15 +159,15 @@ class Table:
 
     def stage(self, frame: DataFrame, **metrics: Column) -> Staged:
         """Write rows without publishing them, counting them and computing ``metrics`` on the way."""
-        folder = new_data_folder()
+        folder = f"data/{uuid.uuid4().hex}"
         labelled = frame.withColumn(_PARTITION, self.partition_label()) if self.partition else frame
         observed, observation = measure(labelled, **metrics)
         writer = observed.write.format(self.format).options(**TABLE_OPTIONS[self.format])
         writer.save(f"{self.path}/{folder}", partitionBy=_PARTITION if self.partition else None)
         folders = [folder]
         if self.partition:
-            names = list_folder(self.spark, f"{self.path}/{folder}")
-            folders = [f"{folder}/{name}" for name in names if name.startswith(_PARTITION)]
+            names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")
+            folders = [f"{folder}/{name}" for name in names]
         return Staged(folders, frame.schema, observation.get)
 
     def replace(self, rows: DataFrame | Staged, **bookmarks: Any) -> Version:
@@ -201,7 +202,8 @@ class Table:
 
     def compact(self) -> Version:
         """Rewrite the current rows into few files after many small appends, keeping the bookmarks."""
-        return self.replace(self.read().hint("rebalance"), **self.version().bookmarks)
+        gathered = self.read().withColumn(_PARTITION, self.partition_label()).hint("rebalance", _PARTITION)
+        return self.replace(gathered.drop(_PARTITION), **self.version().bookmarks)
 
     def expired_paths(self, keep_versions: int) -> list[str]:
         """Data folders that none of the newest versions needs, for the storage's own clean-up.
@@ -212,8 +214,8 @@ class Table:
             raise ValueError("The current version must be kept")
         recent = [self.version(number) for number in self._journal.numbers()[-keep_versions:]]
         needed = {folder.split("/")[1] for version in recent for folder in version.folders}
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in list_folder(self.spark, data) if name not in needed]
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in needed]
 
     def commit(
         self, base: Version | None, operation: str, staged: Staged, folders: list[str], bookmarks: dict[str, Any]
@@ -226,12 +228,7 @@ class Table:
         return version
 
     def _staged(self, rows: DataFrame | Staged) -> Staged:
-        if isinstance(rows, Staged):
-            return rows
-        if self.partition:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.withColumn(_PARTITION, self.partition_label()).hint("rebalance", _PARTITION).drop(_PARTITION)
-        return self.stage(rows)
+        return rows if isinstance(rows, Staged) else self.stage(rows)
 
     def _load(self, folders: Iterable[str], schema: StructType, file_format: str) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]

@@ -14,7 +14,7 @@ from tillhouse.functions.csv_text import csv_fields, csv_lines
 from tillhouse.operators.rows import typed_values, unreadable
 from tillhouse.operators.rules import CheckFailed
 from tillhouse.schema import Dataset
-from tillhouse.sources.files import file_text
+from tillhouse.sources.files import file_text, of_format
 from tillhouse.workspace import materialize_measured
 
 PROBLEM = "_problem"
@@ -28,30 +28,50 @@ def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True
     return spark.read.options(**{**CSV_OPTIONS, "multiLine": multi_line}).csv(path)
 
 
+def stream_csv(spark: SparkSession, folder: str, dataset: Dataset, batch_files: int = 10_000) -> DataFrame:
+    """The headed CSV files that appear in a folder, as a stream under the data set's declared schema."""
+    return spark.readStream.schema(dataset.ddl).options(**CSV_OPTIONS, maxFilesPerTrigger=batch_files).csv(folder)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str | list[str], dataset: Dataset, multi_line: bool = True
+) -> DataFrame:
+    """``type_records`` of headed CSV files, with the fields taken by position."""
+    options = {**CSV_OPTIONS, "multiLine": multi_line, "columnNameOfCorruptRecord": "_malformed"}
+    text = spark.read.options(**options).schema(f"{dataset.text_ddl}, _malformed string").csv(path)
+    return type_records(text, dataset, F.col("_malformed").isNotNull()).drop("_malformed")
+
+
 def read_typed_csv(spark: SparkSession, path: str | list[str], dataset: Dataset, multi_line: bool = True) -> DataFrame:
     """Headed CSV by position into the declared types. One bad record fails the whole read.
 
     Spark's fail-fast mode misses bad values in columns that a later query doesn't select, so all
     records are checked here, while a typed copy is written.
     """
-    options = {**CSV_OPTIONS, "multiLine": multi_line, "columnNameOfCorruptRecord": "_malformed"}
-    text = spark.read.options(**options).schema(f"{dataset.text_ddl}, _malformed string").csv(path)
-    typed = type_records(text, dataset, F.col("_malformed").isNotNull()).drop("_malformed")
+    typed = read_csv_records(spark, path, dataset, multi_line)
     stored, seen = materialize_measured(typed, dataset.name, bad=F.count(PROBLEM), example=F.min(PROBLEM))
     if seen["bad"]:
         raise CheckFailed(f"{seen['bad']} records of {dataset.name} cannot be read, for example: {seen['example']}")
     return stored.drop(PROBLEM)
 
 
+def csv_files_of(files: DataFrame, *datasets: Dataset) -> DataFrame:
+    """The delivered CSV files that hold one of the data sets."""
+    return of_format(files, "csv").filter(F.col("dataset").isin([each.name for each in datasets]))
+
+
 def file_lines() -> Column:
     """A delivered file's header, then its records."""
     return csv_lines(file_text())
 
 
 def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of each delivered file: the ``keep`` columns and its ``fields``."""
-    lines = files.select(*keep, F.posexplode(file_lines()).alias("_line_no", "_line"))
-    return lines.filter(F.col("_line_no") > 0).select(*keep, csv_fields(F.col("_line")).alias("fields"))
+    """One row per record of each delivered file: its ``fields``, after the ``keep`` columns.
+
+    These may include ``record_no``, which counts a file's records from 1.
+    """
+    lines = files.select("*", F.posexplode(file_lines()).alias("record_no", "_line"))
+    return lines.filter(F.col("record_no") > 0).select(*keep, csv_fields(F.col("_line")).alias("fields"))
 
 
 def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:

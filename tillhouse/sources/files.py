@@ -43,9 +43,3 @@ def file_text() -> Column:
 def declared_count(dataset: Column) -> Column:
     """The greatest row count that a file's sender claims for a data set, or null."""
     return F.array_max(F.filter("declared_rows", lambda claim: claim["dataset"] == dataset)["row_count"])
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Share out costly decoding if the scan alone would leave cores idle. A large input isn't shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")

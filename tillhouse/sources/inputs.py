@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog
+from tillhouse.operators.latest import current_rows
 from tillhouse.schema import Dataset
 
 # Data sets that arrive as files keep every column as text until a job reads their values.
@@ -30,7 +31,13 @@ def read_input(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFram
     return spark.read.schema(input_schema(dataset)).parquet(f"{data_dir}/{dataset.table}.parquet")
 
 
+def read_current(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str) -> DataFrame:
+    """The current row of each of a data set's ids. Naming the ``columns`` needed beside the id narrows the shuffle."""
+    return current_rows(read_input(spark, data_dir, dataset), dataset, *columns)
+
+
 def read_each(spark: SparkSession, data_dir: str, *datasets: Dataset) -> list[DataFrame]:
+    """The data sets' rows, in the order given."""
     return [read_input(spark, data_dir, dataset) for dataset in datasets]
 
 

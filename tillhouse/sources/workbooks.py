@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.frames import spread
 from tillhouse.sources import xlsx
-from tillhouse.sources.files import of_format, spread
+from tillhouse.sources.files import of_format
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)

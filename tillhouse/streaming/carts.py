@@ -1,25 +1,18 @@
-"""Tables that follow the unique cart events: hourly totals, cart contents and shopping sessions.
-
-Each works from the events that changed since its last update and records how far it has got, so
-it can be called after every batch, or again after a stop, without counting anything twice.
-"""
+"""Tables that follow the unique cart events: hourly totals, cart contents and shopping sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import CART_EVENT_TYPES, ITEM_ADDED, ORDERS
 from tillhouse.functions.aggregates import WIDE_MONEY, row_count, total
 from tillhouse.functions.times import hour_start, time_slot
 from tillhouse.operators.joins import flag_known, lookup
-from tillhouse.sinks.merge import SOURCE_VERSION, follow_totals, swap_rows
+from tillhouse.sinks.follow import Stretches, follow_summary, follow_totals
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import read_input
 from tillhouse.streaming.events import follow_all_events
-from tillhouse.workspace import materialize, materialize_measured
 
 IDLE_MINUTES = 30
 
@@ -32,34 +25,37 @@ def follow_hourly_additions(events: Table, target: str) -> Table:
         added = rows.filter((F.col("event_type") == ITEM_ADDED) & F.isnotnull("event_ts"))
         return added.withColumn("window_start", hour_start(F.col("event_ts")))
 
-    units = F.col("quantity").cast("bigint")
-    sums = {"units": units, "added_value": (F.col("quantity") * F.col("unit_price")).cast(WIDE_MONEY)}
+    sums = {
+        "units": F.col("quantity").cast("bigint"),
+        "added_value": (F.col("quantity") * F.col("unit_price")).cast(WIDE_MONEY),
+    }
     follow_totals(totals, events, additions, ["store_id", "window_start"], "event_count", sums)
     return totals
 
 
 def cart_contents(events: DataFrame) -> DataFrame:
     """Per cart, the products and units left after all additions and removals, in whatever order they came."""
-    moves = events.filter(F.col("event_type").isin(*CART_EVENT_TYPES) & (F.col("quantity") > 0))
     change = F.when(F.col("event_type") == ITEM_ADDED, F.col("quantity")).otherwise(-F.col("quantity"))
-    products = (
-        moves.dropna(subset=["order_id", "product_id", "event_ts"])
+    is_left = F.col("net") > 0
+    return (
+        events.filter(F.col("event_type").isin(*CART_EVENT_TYPES) & (F.col("quantity") > 0))
+        .dropna(subset=["order_id", "product_id", "event_ts"])
         .groupBy("order_id", "product_id")
         .agg(F.sum(change).alias("net"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
-    )
-    left = F.col("net") > 0
-    return products.groupBy("order_id").agg(
-        F.count_if(left).alias("product_count"),
-        total(F.when(left, F.col("net"))).alias("units"),
-        F.min("first").alias("first_event_ts"),
-        F.max("last").alias("last_event_ts"),
+        .groupBy("order_id")
+        .agg(
+            F.count_if(is_left).alias("product_count"),
+            total(F.when(is_left, F.col("net"))).alias("units"),
+            F.min("first").alias("first_event_ts"),
+            F.max("last").alias("last_event_ts"),
+        )
     )
 
 
 def follow_carts(events: Table, target: str) -> Table:
     """Keep ``cart_contents`` up to date, recounting only the carts that have new events."""
     carts = Table(events.spark, f"{target}/carts", partition="trunc(date(last_event_ts), 'week')")
-    _recompute_affected(carts, events, cart_contents, ["order_id"], "first_event_ts", F.lit(True))
+    follow_summary(carts, events, cart_contents, Stretches("order_id", "event_ts", begins="first_event_ts"))
     return carts
 
 
@@ -76,13 +72,16 @@ def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
         .groupBy("customer_id", slot, "order_id")
         .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), row_count().alias("events"))
     )
-    slots = visits.groupBy(*place).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= F.make_dt_interval(mins=F.lit(idle_minutes))
-    starts = slots.withColumn("start", F.when(~continues.eqNullSafe(True), F.col("first")))
-    owners = starts.select(*place, F.max("start").over(in_time).alias("session_start"))
+    session_of_slot = (
+        visits.groupBy(*place)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("start", F.when(~continues.eqNullSafe(True), F.col("first")))
+        .select(*place, F.max("start").over(in_time).alias("session_start"))
+    )
     return (
-        lookup(visits, owners, place, "inner")
+        lookup(visits, session_of_slot, place, "inner")
         .groupBy("customer_id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
@@ -95,53 +94,22 @@ def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
 def follow_sessions(events: Table, target: str) -> Table:
     """Keep ``sessions`` up to date. A late event reopens the sessions that it can reach, and may unite them."""
     table = Table(events.spark, f"{target}/sessions", partition="trunc(date(session_end), 'week')")
-    reachable = F.col("session_end") >= F.col("changed_from") - F.make_dt_interval(mins=F.lit(IDLE_MINUTES))
-    _recompute_affected(table, events, sessions, ["customer_id", "session_start"], "session_start", reachable)
+    open_until = f"session_end + INTERVAL {IDLE_MINUTES} MINUTES"
+    follow_summary(table, events, sessions, Stretches("customer_id", "event_ts", "session_start", open_until))
     return table
 
 
-def _recompute_affected(
-    table: Table,
-    events: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    begins: str,
-    is_stale: Column,
-) -> None:
-    """Replace the rows of a summary that changed events affect, reading only the events behind them.
+def stream_window_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream all events, and return the hourly additions per store: demand as it happens, before any order."""
+    return follow_all_events(spark, data_dir, follow_hourly_additions, target)
 
-    The first of ``keys`` says whose events a row sums up, and ``begins`` when they begin. ``is_stale``
-    picks the affected rows of an owner whose earliest changed event is at ``changed_from``.
-    """
-    applied, newest, owner = table.bookmark(SOURCE_VERSION, 0), events.version().number, keys[0]
-    if applied == newest:
-        return
-    if not applied:
-        table.replace(summarise(events.read(newest)), **{SOURCE_VERSION: newest})
-        return
-    changed = events.changes(applied, newest).groupBy(owner).agg(F.min("event_ts").alias("changed_from")).dropna()
-    changed = materialize(changed, "changed-owners")
-    stale = lookup(table.read(), changed, owner, "inner").filter(is_stale)
-    stale, found = materialize_measured(stale, "stale-rows", partitions=F.collect_set(table.partition_label()))
-    horizons = changed.union(stale.select(owner, begins)).groupBy(owner).agg(F.min("changed_from").alias("since"))
-    horizons, seen = materialize_measured(horizons, "horizons", earliest=F.min("since").cast("string"))
-    # The common bound reaches the scan and lets it skip the files of older batches.
-    recent = events.read(newest).filter(F.col("event_ts") >= F.lit(seen["earliest"]).cast("timestamp_ntz"))
-    affected = lookup(recent, horizons, owner, "inner").filter(F.col("event_ts") >= F.col("since"))
-    swap_rows(table, keys, stale, found["partitions"], summarise(affected), **{SOURCE_VERSION: newest})
-
-
-def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all events, and return the hourly additions per store."""
-    return follow_all_events(spark, data_dir, follow_hourly_additions)
-
-
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all events, and return every customer's sessions, open ones included."""
-    return follow_all_events(spark, data_dir, follow_sessions)
-
-
-def stream_cart_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all events, and return each cart's contents and whether it has become an order."""
-    carts = follow_all_events(spark, data_dir, follow_carts).drop("first_event_ts")
+
+def stream_customer_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream all events, and return every customer's shopping sessions, open ones included."""
+    return follow_all_events(spark, data_dir, follow_sessions, target)
+
+
+def stream_cart_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream all events, and return each cart's contents and whether it became an order or was abandoned."""
+    carts = follow_all_events(spark, data_dir, follow_carts, target).drop("first_event_ts")
     return flag_known(carts, "order_id", read_input(spark, data_dir, ORDERS), "order_id", "ordered")

@@ -1,7 +1,8 @@
 """A table of unique events, kept by a stream that removes redeliveries however late they come.
 
 Spark's state store remembers each id's first delivery, so a batch is checked without reading the
-table. There is no watermark, because it would let a copy through after its allowance.
+table. There is no watermark, because it would let a copy through after its allowance. The state
+therefore grows with the events; ``tillhouse.session`` keeps it on disk, in RocksDB.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def deduplicate_events(
             fresh = events.read_staged(named)
             stale = events.read().join(fresh, "event_id", "left_semi")
             partitions = stale.agg(F.collect_set(events.partition_label())).first()[0]
-            swap_rows(events, ["event_id"], fresh, partitions, fresh, **{BATCH_ID: batch_id})
+            swap_rows(events, fresh.select("event_id"), partitions, fresh, **{BATCH_ID: batch_id})
         for follow in followers:
             follow(events, target)
 
@@ -78,15 +79,15 @@ def deduplicate_events(
     return start_stream(stream, target, store, every, "update")
 
 
-def follow_all_events(spark: SparkSession, data_dir: str, follower: Follower) -> DataFrame:
+def follow_all_events(spark: SparkSession, data_dir: str, follower: Follower, target: str | None = None) -> DataFrame:
     """Stream all delivered events past a follower, and return the table that it keeps."""
-    target = new_folder(spark, "events")
+    target = target or new_folder(spark, "events")
     deduplicate_events(stream_input(spark, data_dir, EVENT_DELIVERIES), target, [follower]).awaitTermination()
     return follower(unique_events(spark, target), target).read()
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all delivered events, and return the first delivery of each."""
-    target = new_folder(spark, "events")
+    target = target or new_folder(spark, "events")
     deduplicate_events(stream_input(spark, data_dir, EVENT_DELIVERIES), target).awaitTermination()
     return unique_events(spark, target).read().select(*EVENT_DELIVERIES.columns)

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import CURRENCY, EVENT_DELIVERIES, ITEM_ADDED, ITEM_REMOVED, PRODUCTS, STORES
-from tillhouse.formats import CSV_OPTIONS
 from tillhouse.functions.conditions import first_label
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.rows import STREAMING, add_lineage
 from tillhouse.schema import Dataset
+from tillhouse.sinks.exports import publish_all
 from tillhouse.sinks.table import Table
+from tillhouse.sources.csv import stream_csv
 from tillhouse.sources.inputs import read_each, stream_input
 from tillhouse.streaming.runner import append_once, start_stream
-from tillhouse.workspace import materialize, new_folder, side_by_side
+from tillhouse.workspace import new_folder
 
 
 def stream_csv_to_bronze(
-    folder: str, bronze: Table, dataset: Dataset = EVENT_DELIVERIES, every: str | None = None, batch_files: int = 10_000
+    folder: str, bronze: Table, dataset: Dataset = EVENT_DELIVERIES, every: str | None = None
 ) -> StreamingQuery:
-    """Append every record of the headed CSV files that appear in ``folder``, uncleaned and with lineage."""
-    reader = bronze.spark.readStream.schema(dataset.ddl).options(**CSV_OPTIONS, maxFilesPerTrigger=batch_files)
-    records = add_lineage(reader.csv(folder), STREAMING, F.col("_metadata.file_path"))
+    """Append every record of the headed CSV files that appear in ``folder``, once, uncleaned and with lineage."""
+    records = add_lineage(stream_csv(bronze.spark, folder, dataset), STREAMING, F.col("_metadata.file_path"))
     return start_stream(records, bronze.path, lambda batch, batch_id: append_once(bronze, batch, batch_id), every)
 
 
@@ -47,11 +47,15 @@ def route_events(
 ) -> StreamingQuery:
     """Append valid events to ``<target>/clean`` and all others to ``<target>/quarantine``.
 
-    Products and stores are taken as they are when the stream starts.
+    Products and stores are saved beside them as they are when the stream starts, so that no batch
+    has to deduplicate them again.
     """
     spark = events.sparkSession
-    dimensions = [current_rows(products, PRODUCTS, "category"), current_rows(stores, STORES, "region")]
-    categories, regions = side_by_side(spark, lambda frame: materialize(frame, "dimension"), dimensions)
+    dimensions = {
+        f"{target}/categories": current_rows(products, PRODUCTS, "category"),
+        f"{target}/regions": current_rows(stores, STORES, "region"),
+    }
+    categories, regions = publish_all(spark, dimensions)
     clean = Table(spark, f"{target}/clean", partition="if(verdict = 'ok', 'clean', 'bad')")
     quarantine = Table(spark, f"{target}/quarantine")
 
@@ -65,9 +69,9 @@ def route_events(
     return start_stream(events, target, route, every)
 
 
-def stream_validate_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_enrich(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream all events through validation, and return the rows of both outputs."""
-    events, target = stream_input(spark, data_dir, EVENT_DELIVERIES), new_folder(spark, "validated-events")
+    events, target = stream_input(spark, data_dir, EVENT_DELIVERIES), target or new_folder(spark, "validated-events")
     route_events(events, *read_each(spark, data_dir, PRODUCTS, STORES), target).awaitTermination()
     stored = Table(spark, f"{target}/clean").read().unionByName(Table(spark, f"{target}/quarantine").read())
     return stored.select("event_id", "received_ts", "store_id", "product_id", "region", "category", "verdict")

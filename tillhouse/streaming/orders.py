@@ -1,4 +1,4 @@
-"""Streams of orders: their current state with totals, and their match with a stream of payments."""
+"""A stream of order changes, applied to a table of current orders and to totals per store and status."""
 
 from __future__ import annotations
 
@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.catalog import ORDERS, PAYMENTS
+from tillhouse.catalog import ORDERS
 from tillhouse.functions.aggregates import WIDE_MONEY
-from tillhouse.functions.times import seconds_between, time_slot
 from tillhouse.silver.orders import current_orders_table
-from tillhouse.sinks.merge import follow_totals, upsert
+from tillhouse.sinks.follow import follow_totals
+from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.table import Table
-from tillhouse.sources.inputs import stream_input
-from tillhouse.streaming.runner import append_once, start_stream
-from tillhouse.workspace import new_folder
-
-PAYMENT_MINUTES = 60
-_ORDER = ["order_id", "order_ts"]
+from tillhouse.streaming.runner import start_stream
 
 
 def status_totals(spark: SparkSession, target: str) -> Table:
+    """The ``order_count`` and ``amount_sum`` per store and status that ``track_order_status`` keeps."""
     return Table(spark, f"{target}/status_totals")
 
 
 def track_order_status(changes: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Upsert order changes into ``<target>/orders`` and keep ``status_totals`` per store and status in step.
+    """Upsert order changes into ``<target>/orders`` and keep ``status_totals`` in step.
 
     Changes may come in any order, and a batch that is repeated after a restart finds nothing newer.
     """
@@ -38,43 +34,3 @@ def track_order_status(changes: DataFrame, target: str, every: str | None = None
         follow_totals(totals, orders, lambda rows: rows, ["store_id", "status"], "order_count", {"amount_sum": amount})
 
     return start_stream(changes, target, apply, every)
-
-
-def match_payments(
-    orders: DataFrame, payments: DataFrame, target: str, minutes: int = PAYMENT_MINUTES, every: str | None = None
-) -> StreamingQuery:
-    """Join a stream of orders with the payments made within ``minutes``; see ``payment_matches`` for the result.
-
-    Rows wait for their partner in Spark's state store, so either side may come first or late. The
-    join key includes a slot of time, which spreads an order id with very many rows.
-    """
-    wait = F.make_dt_interval(mins=F.lit(minutes))
-    order_slot, payment_slot = (time_slot(F.col(name), minutes) for name in ("order_ts", "payment_ts"))
-    placed = orders.select(*_ORDER).dropna()
-    waiting = placed.dropDuplicates().withColumn("slot", F.explode(F.array(order_slot, order_slot + 1)))
-    paid = payments.select("payment_id", "order_id", "payment_ts").dropna().dropDuplicates()
-    matches = waiting.join(paid.withColumn("slot", payment_slot), ["order_id", "slot"]).drop("slot")
-    matches = matches.filter(F.col("payment_ts").between(F.col("order_ts"), F.col("order_ts") + wait))
-    log = Table(orders.sparkSession, f"{target}/orders_and_matches")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch is staged too, because Spark saves its state only if the batch is read.
-        append_once(log, log.stage(batch), batch_id)
-
-    return start_stream(matches.unionByName(placed, allowMissingColumns=True), target, store, every)
-
-
-def payment_matches(spark: SparkSession, target: str) -> DataFrame:
-    """Every match so far with its ``delay_seconds``, and once each order that has none yet."""
-    log = Table(spark, f"{target}/orders_and_matches").read()
-    unmatched = log.groupBy(*_ORDER).agg(F.count("payment_id").alias("matches")).filter("matches = 0").drop("matches")
-    rows = log.dropna(subset="payment_id").unionByName(unmatched, allowMissingColumns=True)
-    return rows.withColumn("delay_seconds", seconds_between(F.col("order_ts"), F.col("payment_ts")))
-
-
-def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all orders and payments, and return which orders were paid within an hour."""
-    orders, payments = (stream_input(spark, data_dir, dataset) for dataset in (ORDERS, PAYMENTS))
-    target = new_folder(spark, "payment-match")
-    match_payments(orders, payments, target).awaitTermination()
-    return payment_matches(spark, target)

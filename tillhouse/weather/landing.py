@@ -112,9 +112,11 @@ def land_weather(
     return report
 
 
-def land_observations_offline(spark: SparkSession, data_dir: str, period: Period = catalog.DEFAULT_PERIOD) -> DataFrame:
+def land_observations_offline(
+    spark: SparkSession, data_dir: str, period: Period = catalog.DEFAULT_PERIOD, target: str | None = None
+) -> DataFrame:
     """Land a period from the offline sample alone, and return the landing; a failed batch gives no rows."""
-    sample, path = read_input(spark, data_dir, catalog.WEATHER_SAMPLE), new_folder(spark, "landing")
+    sample, path = read_input(spark, data_dir, catalog.WEATHER_SAMPLE), target or new_folder(spark, "landing")
     try:
         land_weather(spark, path, period, "fallback", sample=sample)
     except LandingFailed as failure:
@@ -123,14 +125,16 @@ def land_observations_offline(spark: SparkSession, data_dir: str, period: Period
     return Table(spark, path).read().select(*RECORD_FIELDS)
 
 
-def land_observations_live(spark: SparkSession, data_dir: str, service: LiveService | None = None) -> DataFrame:
+def land_observations_live(
+    spark: SparkSession, data_dir: str, service: LiveService | None = None, target: str | None = None
+) -> DataFrame:
     """Land the default period from the live service in api mode, and return how each store's request fared.
 
     The service is the one at ``ENDPOINT_SETTING`` unless another is given. ``landed_days`` is 0 for
     every store if the batch failed, and ``batch_outcome`` then says why.
     """
     service = service or LiveService(spark.conf.get(ENDPOINT_SETTING, PLACEHOLDER_ENDPOINT), stop_on_failure=True)
-    stores, path = read_input(spark, data_dir, catalog.STORES), new_folder(spark, "landing")
+    stores, path = read_input(spark, data_dir, catalog.STORES), target or new_folder(spark, "landing")
     try:
         report = land_weather(spark, path, mode="api", service=service, stores=stores)
     except LandingFailed as failure:

@@ -13,7 +13,7 @@ from tillhouse.functions.aggregates import or_zero, row_count, total
 from tillhouse.functions.conditions import any_of, first_label
 from tillhouse.functions.json_text import any_values, json_numbers, parse_object
 from tillhouse.functions.values import DATE, NUMBER, toward_zero
-from tillhouse.operators.frames import with_costly_column
+from tillhouse.operators.frames import spread, with_costly_column
 from tillhouse.operators.rows import EXTRACTION_TS, conform
 from tillhouse.sources.inputs import read_input, read_response_log
 
@@ -45,7 +45,7 @@ def read_payloads(responses: DataFrame) -> DataFrame:
     A response is sound, and its outcome ``ok``, if its status is 200 and it lists at least one date
     with as many values of every measure. A list that is absent or of another type is null.
     """
-    parsed = with_costly_column(responses, "_payload", parse_object(F.col("body"), _PAYLOAD))
+    parsed = with_costly_column(spread(responses), "_payload", parse_object(F.col("body"), _PAYLOAD))
     lists = [json_numbers(f"_payload.daily.{name}").alias(name) for name in SERVICE_MEASURES]
     dates = F.expr(f"transform(try_cast(_payload.daily.time AS array<string>), day -> {DATE.read_sql('day')})")
     typed = with_costly_column(parsed, "daily", F.struct(dates.alias("time"), *lists))
@@ -85,16 +85,17 @@ def sample_days(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Null or empty text is a null measure. Other text that is no number is too, and sets ``bad_number``.
     """
-    bad = any_of(f"{name} != '' AND {NUMBER.read_sql(name)} IS NULL" for name in MEASURES)
-    days = sample.selectExpr(
+    dated = with_costly_column(sample, "_day", DATE.read("observed_date")).dropna(subset="_day")
+    read = dated.selectExpr("*", *[f"{NUMBER.read_sql(name)} AS _{name}" for name in MEASURES])
+    bad = any_of(f"{name} != '' AND _{name} IS NULL" for name in MEASURES)
+    return read.selectExpr(
         *keep,
         "store_id",
-        f"{DATE.read_sql('observed_date')} AS observed_date",
-        *[f"{NUMBER.read_sql(name)} AS {name}" for name in MEASURES],
+        "_day AS observed_date",
+        *[f"_{name} AS {name}" for name in MEASURES],
         f"'{FROM_SAMPLE}' AS source",
         f"{bad} IS TRUE AS bad_number",
     )
-    return days.filter("observed_date IS NOT NULL")
 
 
 def sample_records(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -20,14 +20,13 @@ from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import flag_known, join_periods, lookup
 from tillhouse.operators.rows import stamp_extraction
 from tillhouse.operators.rules import require_columns
-from tillhouse.sinks.exports import publish
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import read_each, read_response_log
 from tillhouse.weather import records
 from tillhouse.weather.landing import MODES, REQUEST_FAILED, check_mode
 from tillhouse.weather.records import FROM_SAMPLE, FROM_SERVICE, OK, RECORD_FIELDS
 from tillhouse.weather.service import store_ids
-from tillhouse.workspace import materialize, new_folder
+from tillhouse.workspace import materialize, new_folder, temporary_copies
 
 
 def decide_runs(
@@ -62,6 +61,7 @@ def decide_runs(
     )
 
 
+@temporary_copies()
 def land_runs(
     responses: DataFrame,
     stores: DataFrame,
@@ -76,8 +76,9 @@ def land_runs(
     A run replaces only its own earlier landing, and a failed run replaces nothing.
     """
     check_mode(mode)
-    payloads = parse_log(responses)
-    report = materialize(decide_runs(payloads, stores, sample, [mode], period), "run-decisions")
+    payloads, reports = parse_log(responses), Table(responses.sparkSession, f"{path}/report", "json")
+    staged_report = reports.stage(decide_runs(payloads, stores, sample, [mode], period))
+    report = reports.read_staged(staged_report)
     sound = report.filter(F.col("outcome") == OK)
     served_runs = sound.filter(F.col("source") == FROM_SERVICE).select("run_id")
     sampled_runs = sound.filter(F.col("source") == FROM_SAMPLE).select("run_id", "start_date", "end_date")
@@ -89,7 +90,8 @@ def land_runs(
     landing = Table(responses.sparkSession, path, "json", partition="run_id")
     staged = landing.stage(stamp_extraction(batch.select("run_id", *RECORD_FIELDS), clock))
     landing.append(staged, replacing=staged.partitions)
-    return publish(report, f"{path}/report", "json")
+    reports.replace(staged_report)
+    return report
 
 
 def parse_log(responses: DataFrame) -> DataFrame:
@@ -123,9 +125,9 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_runs(payloads, stores, sample, MODES).drop("start_date", "end_date")
 
 
-def land_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every recorded run in auto mode, and return the landed records."""
+def land_observations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Land every recorded run from its answers, or else from the offline sample, and return the landing."""
     stores, sample = read_each(spark, data_dir, catalog.STORES, catalog.WEATHER_SAMPLE)
-    path = new_folder(spark, "landing")
+    path = target or new_folder(spark, "landing")
     land_runs(read_response_log(spark, data_dir), stores, sample, path)
     return Table(spark, path).read().select("run_id", *RECORD_FIELDS)

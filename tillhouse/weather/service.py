@@ -21,6 +21,8 @@ from tillhouse.workspace import new_folder
 ENDPOINT_SETTING = "spark.tillhouse.weather.endpoint"
 # A reserved name that never resolves: no request leaves the cluster until an endpoint is chosen.
 PLACEHOLDER_ENDPOINT = "https://weather.example/v1/archive"
+# The public Open-Meteo archive, which the command line asks unless told otherwise.
+PUBLIC_ARCHIVE = "https://archive-api.open-meteo.com/v1/archive"
 # The service reports local days in this zone.
 STORE_TIME_ZONE = "Asia/Karachi"
 
@@ -97,10 +99,12 @@ def build_request_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.select("store_id", weather_url(catalog.DEFAULT_PERIOD).alias("url"))
 
 
-def api_fetch(spark: SparkSession, data_dir: str, service: WeatherService | None = None) -> DataFrame:
+def api_fetch(
+    spark: SparkSession, data_dir: str, service: WeatherService | None = None, target: str | None = None
+) -> DataFrame:
     """Each store's answer for the default period and what it is worth; replayed unless ``service`` is given."""
     service = service or ReplayedService(read_response_log(spark, data_dir))
     stores = read_input(spark, data_dir, catalog.STORES)
-    answers = fetch_weather(service, stores, catalog.DEFAULT_PERIOD, new_folder(spark, "answers"))
+    answers = fetch_weather(service, stores, catalog.DEFAULT_PERIOD, target or new_folder(spark, "answers"))
     day_count = F.when(F.col("outcome") == OK, list_length("daily.time")).otherwise(0)
     return answers.select("store_id", "http_status", "body", "outcome", day_count.alias("day_count"))

@@ -5,20 +5,26 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.storage import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_copies_to_remove: ContextVar[list[ScratchFolder]] = ContextVar("copies_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -33,19 +39,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path in the shared folder that no other run uses, for jobs that aren't given a target."""
     return f"{shared_folder(spark)}/tillhouse/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
-    The copy outlives any executor, cuts the lineage and tells the optimizer the true size.
+    The copy outlives any executor, cuts the lineage and tells the optimizer the true size. It stays
+    until the enclosing ``temporary_copies`` ends, or for good if there is none.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillhouse/copies", name)
+    _copies_to_remove.get([]).append(folder)
+    frame.write.parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -54,11 +62,31 @@ def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tupl
     return materialize(observed, name), observation.get
 
 
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes inside a block, or a decorated function, when it ends.
+
+    Whatever leaves the block must not read from them, so its results have to be published.
+    """
+    made: list[ScratchFolder] = []
+    outer = _copies_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _copies_to_remove.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``frame`` count its ``rows`` and compute ``metrics`` on the way."""
+    """Have the write of ``frame`` count its ``rows`` and compute ``metrics`` on the way.
+
+    Nothing may shuffle between this and the write. Only in a job's last stage does Spark count a
+    task once when it runs again after a lost executor.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named), observation
+    return frame.observe(observation, F.expr("count(1) AS rows"), *named), observation
 
 
 def side_by_side(
@@ -74,5 +102,5 @@ def side_by_side(
     if at_once == 1:
         return [action(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
