@@ -107,3 +107,14 @@ def test_a_redelivered_event_reaches_its_cart_once(spark, tmp_path):
     events = write_delivery(tmp_path / "events", {"first": [[*header, "received_ts"], [*event, NOON], [*event, NOON]]})
     assert run("stream", tmp_path / "live", "--events", events) == 0
     assert rows_of(stored(spark, tmp_path / "live/carts").select("order_id", "units")) == [("O1", 1)]
+
+
+def test_a_table_is_compacted_and_restored(spark, target, capsys):
+    table = Table(spark, target, "json")
+    for start in range(3):
+        table.append(spark.range(start, start + 1))
+    assert run("table", target, "--compact") == 0
+    assert (len(table.data_paths()), table.version().format, table.read().count()) == (1, "json", 3)
+    (compacted,) = table.data_paths()
+    assert run("table", target, "--restore", 1) == run("table", target, "--expired", 1) == 0
+    assert rows_of(table.read()) == [(0,)] and compacted in capsys.readouterr().out

@@ -45,15 +45,16 @@ def test_unique_events_and_their_followers(spark, awkward_dir, deliver, target):
         stream = deliver(EVENT_DELIVERIES, number)
         with stopping_before_commit_to(stop_at):
             run(stream)
+        unique_events(spark, target).compact()
         run(stream)
 
     def expected(statement):
         return run_sql(awkward_dir, statement)[1]
 
     def stored(name):
-        return Table(spark, f"{target}/{name}").read().drop("batch_id", "first_event_ts")
+        return Table(spark, f"{target}/{name}").read().drop("first_event_ts")
 
-    assert_same_rows(unique_events(spark, target).read().drop("batch_id"), expected(sql.FIRST_DELIVERIES))
+    assert_same_rows(unique_events(spark, target).read(), expected(sql.FIRST_DELIVERIES))
     assert_same_rows(stored("without_id"), expected("SELECT * FROM stream_events WHERE event_id IS NULL"))
     assert_same_rows(stored("hourly_additions"), expected(sql.HOURLY_ADDITIONS))
     assert_same_rows(stored("carts"), [row[:-1] for row in expected(sql.CART_CONTENTS)])

@@ -64,7 +64,7 @@ def test_appends_keep_the_schema_and_the_bookmarks(spark, target):
     with pytest.raises(ValueError, match="Cannot append"):
         table.append(spark.range(1).toDF("other"))
     assert_same_rows(table.changes(1, 2), [(2, 1), (3, 1)])
-    assert len(table.compact().folders) == 2
+    assert len(Table(spark, target).compact().folders) == 2
     assert table.bookmark("mark") == 1
     assert_same_rows(table.read(partitions={"1"}), [(1,), (3,)])
 

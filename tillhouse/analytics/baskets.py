@@ -33,10 +33,10 @@ def product_bundles(items: DataFrame, sizes: tuple[int, ...] = (3, 4), min_baske
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products found together in at least five orders."""
+    """Pairs of products found together in at least five orders, as candidates for shelving side by side."""
     return product_pairs(read_input(spark, data_dir, ORDER_ITEMS))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundles of three or four products found in at least twenty orders."""
+    """Bundles of three or four products found in at least twenty orders, as candidates for a combined offer."""
     return product_bundles(read_input(spark, data_dir, ORDER_ITEMS))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import CUSTOMERS
-from tillhouse.functions.aggregates import or_zero, row_count
+from tillhouse.functions.aggregates import or_zero, row_count, total
 from tillhouse.functions.text import lower_ascii, phone_digits, stripped
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import fan_out, with_costly_column
+from tillhouse.operators.frames import fan_out
 from tillhouse.operators.joins import lookup, pairs_in_blocks
 from tillhouse.operators.latest import top_rows
 from tillhouse.sources.inputs import read_current, read_input
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize_measured
 
 # An email or phone that more accounts hold is a placeholder typed in at the till.
 MAX_ACCOUNTS_PER_CONTACT = 5
@@ -50,23 +50,18 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 def near_matches(customers: DataFrame) -> DataFrame:
     """Pairs of current accounts in one city whose full names are equal or one typing error apart.
 
-    Accounts are never compared across a city. Each distinct name is filed under every way of
-    cutting it into a head and a tail with at most one character between them. Two different names
-    share such a cut exactly when they are one edit apart, so the work follows the matches.
+    Accounts are never compared across a city. Distinct names are matched first and accounts are
+    attached to the matches, so the work follows the size of the result.
     """
     first, last, city = (lower_ascii(stripped(name)) for name in ("first_name", "last_name", "city"))
     named = customers.select("customer_id", city.alias("city"), F.concat(first, F.lit(" "), last).alias("name"))
-    name_id = F.unhex(F.sha2(F.to_json(F.struct("city", "name")), 256))
-    accounts = materialize(named.dropna().withColumn("name_id", name_id), "named-accounts")
+    named = named.dropna().withColumn("name_id", F.unhex(F.sha2(F.to_json(F.struct("city", "name")), 256)))
+    accounts, seen = materialize_measured(named, "named-accounts", letters=total(F.length("name")))
 
     namesakes = pairs_in_blocks(accounts, ["name_id", "city"], "customer_id")
     namesakes = namesakes.select("first", "second", "city", F.lit(0).alias("distance"))
 
-    names = fan_out(accounts.drop("customer_id").distinct(), "name_id")
-    steps = names.withColumn("step", F.explode(F.sequence(F.lit(0), F.length("name") * 2)))
-    head, between = F.shiftright("step", 1), F.col("step") % 2
-    cut = F.xxhash64("city", F.left("name", head), F.substr("name", head + between + 1))
-    pairs = pairs_in_blocks(with_costly_column(steps, "cut", cut), ["cut"], "name_id").drop("cut").distinct()
+    pairs = _names_sharing_a_cut(fan_out(accounts.drop("customer_id").distinct(), ["name_id"], 2 * seen["letters"]))
     for side in ("first", "second"):
         holders = accounts.select("name_id", F.struct("customer_id", "city", "name")).toDF(side, f"{side}_account")
         pairs = lookup(holders, pairs, side, "inner")
@@ -78,6 +73,32 @@ def near_matches(customers: DataFrame) -> DataFrame:
     return namesakes.union(typos).toDF("customer_a", "customer_b", "city", "distance")
 
 
+def _names_sharing_a_cut(names: DataFrame) -> DataFrame:
+    """The ids, ``first`` and ``second``, of the names in one city that are one edit apart.
+
+    A name is filed under every way of cutting it into a head and a tail with at most one character
+    between them. Two different names share such a cut exactly when they are one edit apart.
+
+    A cut's hash is the XOR of its head's letters hashed by their place from the start, and its tail's
+    by their place from the end. Moving a cut by one letter is then one step, however long the name is.
+    """
+    # The leading space stands for the cut before the first letter.
+    letters = names.selectExpr(
+        "name_id",
+        "xxhash64(city) AS city",
+        "length(name) + 1 AS length",
+        "posexplode(split(' ' || name, '')) AS (place, letter)",
+    )
+    hashed = letters.selectExpr(
+        "name_id", "place", "xxhash64(city, place, letter) AS in_head", "xxhash64(place - length, letter) AS in_tail"
+    )
+    so_far = Window.partitionBy("name_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole_name = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cut_after = F.bit_xor("in_tail").over(whole_name).bitwiseXOR(F.expr("bit_xor(in_head ^ in_tail)").over(so_far))
+    cuts = hashed.withColumn("after", cut_after).selectExpr("name_id", "stack(2, after, after ^ in_head) AS cut")
+    return pairs_in_blocks(cuts, ["cut"], "name_id").drop("cut").distinct()
+
+
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts united by shared emails or phones, so that someone who signed up twice counts once."""
     return identity_clusters(read_input(spark, data_dir, CUSTOMERS))

@@ -225,6 +225,28 @@ def learn_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return learn(spark, read_bronze(spark, args.bronze, args.open_table), args.target, args.cutoff)
 
 
+@_command(
+    "table",
+    _either(
+        _option("--restore", type=int, metavar="VERSION", help="make this version current again"),
+        _option("--compact", action="store_true", help="merge the small files that appends have left"),
+        _option("--expired", type=int, metavar="KEEP", help="list folders that the newest KEEP versions don't need"),
+        required=False,
+    ),
+)
+def table_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the versions of the stored table at the target, newest first, or look after it."""
+    table = Table(spark, args.target)
+    if args.expired is not None:
+        return literal_frame(spark, [(path,) for path in table.expired_paths(args.expired)], "path string")
+    if args.restore is not None:
+        table.restore(args.restore)
+    if args.compact:
+        table.compact()
+    versions = [(each.number, each.operation, each.committed_at, each.rows_written) for each in table.history()[::-1]]
+    return literal_frame(spark, versions, "version_no int, operation string, committed_at string, rows_written bigint")
+
+
 def _database(args: argparse.Namespace) -> Database:
     return Database.from_environment(url=args.database)
 

@@ -75,5 +75,5 @@ def _store_days(orders: DataFrame, sample: DataFrame, forecast: Period) -> DataF
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily orders in September, predicted from the months before."""
+    """Each store's daily orders in September, predicted from the months before, to plan staff and stock by."""
     return forecast_demand(*read_each(spark, data_dir, ORDERS, WEATHER_SAMPLE))

@@ -18,7 +18,7 @@ from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import date_literal
 from tillhouse.gold.facts import completed, product_lines
 from tillhouse.models.training import DEFAULT_CUTOFF
-from tillhouse.operators.frames import fan_out, rows_sql
+from tillhouse.operators.frames import fan_out, rows_sql, spread
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ordered import number_rows
@@ -42,16 +42,16 @@ def first_purchases(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFr
     return product_lines(lines, sales).groupBy(*_PURCHASE).agg(F.min("order_ts").alias("bought_at"))
 
 
-def product_neighbours(purchases: DataFrame) -> DataFrame:
+def product_neighbours(purchases: DataFrame, purchase_count: int) -> DataFrame:
     """Each product's nearest neighbours; ``weight`` is the share of its buyers who bought the neighbour close to it."""
     long_histories = _history_lengths(purchases).filter(F.col("bought") > _STRAND_PURCHASES)
     strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / _STRAND_PURCHASES))
     history = Window.partitionBy("customer_id", "strand").orderBy("bought_at", "product_id")
     following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(CONTEXT_PURCHASES)])
     both_ways = rows_sql([{"product_id": "one", "neighbour": "other"}, {"product_id": "other", "neighbour": "one"}])
+    strands = lookup(purchases, long_histories, "customer_id").withColumn("strand", strand)
     related = (
-        lookup(purchases, long_histories, "customer_id")
-        .withColumn("strand", strand)
+        fan_out(strands, ["customer_id", "strand"], purchase_count * CONTEXT_PURCHASES)
         .withColumn("following", following)
         .select("product_id", F.explode("following").alias("next"))
         .dropna()
@@ -70,8 +70,9 @@ def recommend(orders: DataFrame, lines: DataFrame, cutoff: date = DEFAULT_CUTOFF
 
     Where the neighbours run out, the most widely bought products fill the list.
     """
-    purchases = materialize(first_purchases(orders, lines, cutoff), "purchases")
-    votes = lookup(purchases, product_neighbours(purchases), "product_id", "inner")
+    purchases, seen = materialize_measured(first_purchases(orders, lines, cutoff), "purchases")
+    neighbours = materialize(product_neighbours(purchases, seen["rows"]), "neighbours")
+    votes = lookup(spread(purchases), neighbours, "product_id", "inner")
     votes = votes.select("customer_id", F.col("neighbour").alias("product_id"), "weight")
     # A purchase vetoes its own product, which spares a second pass to take the bought ones out.
     vetoes = purchases.select(*_PURCHASE, F.lit(float("-inf")).alias("weight"))
@@ -80,10 +81,10 @@ def recommend(orders: DataFrame, lines: DataFrame, cutoff: date = DEFAULT_CUTOFF
 
     served = chosen.filter(F.col("suggestion_rank") == count)
     short = _history_lengths(purchases).join(served, "customer_id", "left_anti")
-    short, seen = materialize_measured(short, "short-lists")
+    short, seen = materialize_measured(short, "short-lists", offers=F.sum(F.col("bought") + count))
     if seen["rows"]:
         own = chosen.join(short, "customer_id", "left_semi").select(*_PURCHASE, "score")
-        filled = own.unionByName(_popular_fill(purchases, short, count))
+        filled = own.unionByName(_popular_fill(purchases, short, count, seen["offers"]))
         filled = filled.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
         chosen = chosen.join(short, "customer_id", "left_anti").unionByName(_best(filled, count))
     return chosen.select("customer_id", "suggestion_rank", "product_id")
@@ -101,7 +102,7 @@ def _buyer_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("product_id").agg(row_count().alias("buyers"))
 
 
-def _popular_fill(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+def _popular_fill(purchases: DataFrame, customers: DataFrame, count: int, offer_count: int) -> DataFrame:
     """Popular products that each customer hasn't bought, scored below any neighbour.
 
     Whoever has bought n products finds ``count`` new ones among the n + ``count`` most popular.
@@ -110,7 +111,8 @@ def _popular_fill(purchases: DataFrame, customers: DataFrame, count: int) -> Dat
     last = F.col("bought") + count
     blocks = customers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRAND_PURCHASES))))
     place = F.explode(F.sequence("start", F.least(F.col("start") + _STRAND_PURCHASES - 1, last)))
-    offers = lookup(fan_out(blocks, "customer_id", "start").withColumn("place", place), popular, "place", "inner")
+    places = fan_out(blocks, ["customer_id", "start"], offer_count).withColumn("place", place)
+    offers = lookup(places, popular, "place", "inner")
     return offers.join(purchases, _PURCHASE, "left_anti").select(*_PURCHASE, (-F.col("place")).alias("score"))
 
 

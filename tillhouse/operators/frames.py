@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.conditions import quoted
 
+_ROWS_PER_TASK = 5_000_000
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few literal rows as a local relation, which needs no Python worker and has a known size."""
@@ -69,9 +71,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` to all shuffle partitions, before a step that turns few bytes into many.
+def fan_out(frame: DataFrame, keys: Sequence[str], rows_out: int) -> DataFrame:
+    """Deal rows out by ``keys`` before a step that turns them into about ``rows_out`` rows.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, rows_out // _ROWS_PER_TASK), *keys)

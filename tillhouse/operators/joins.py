@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.aggregates import row_count, total
 from tillhouse.functions.conditions import quoted
 from tillhouse.operators.frames import fan_out
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize_measured
 
 BLOCK_ROWS = 1_000
 
@@ -62,8 +62,10 @@ def pairs_in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_
     key, so a large group's work spreads over the cluster. Members must be distinct in their group.
     """
     sizes = members.groupBy(*keys).agg(row_count().alias("_size")).filter(F.col("_size") > 1)
+    grouped = lookup(members.select(*keys, member), sizes, keys, "inner")
+    grouped, seen = materialize_measured(grouped, "grouped-members", comparisons=total("_size"))
     blocks = F.ceil(F.col("_size") / block_rows)
-    placed = materialize(lookup(members.select(*keys, member), sizes, keys, "inner"), "grouped-members").select(
+    placed = grouped.select(
         *keys,
         member,
         F.pmod(F.xxhash64(member), blocks).alias("_own"),
@@ -72,7 +74,7 @@ def pairs_in_blocks(members: DataFrame, keys: Sequence[str], member: str, block_
     first = placed.withColumnsRenamed({member: "first", "_own": "_first_block", "_other": "_second_block"})
     second = placed.withColumnsRenamed({member: "second", "_own": "_second_block", "_other": "_first_block"})
     block_keys = [*keys, "_first_block", "_second_block"]
-    paired = fan_out(first, *block_keys).join(second, block_keys)
+    paired = fan_out(first, block_keys, seen["comparisons"]).join(second, block_keys)
     return paired.filter(F.col("first") < F.col("second")).select(*keys, "first", "second")
 
 

@@ -49,9 +49,9 @@ def database_source(database: Database, table: str, split_by: str | None = None)
     return Source(table, DATABASE, table, lambda spark: database.read(spark, table, split_by))
 
 
-def csv_source(name: str, path: str) -> Source:
+def csv_source(name: str, path: str, multi_line: bool = True) -> Source:
     """Headed CSV with every column left as text, so that Bronze keeps exactly what was delivered."""
-    return Source(name, FLAT_FILE, without_credentials(path), lambda spark: read_csv(spark, path))
+    return Source(name, FLAT_FILE, without_credentials(path), lambda spark: read_csv(spark, path, multi_line))
 
 
 def landing_source(name: str, path: str, known_fields: Iterable[str] = ()) -> Source:

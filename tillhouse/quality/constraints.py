@@ -62,7 +62,7 @@ def mandatory_columns(dataset: Dataset) -> list[str]:
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each declared rule and key of the operational tables."""
+    """How many rows break each declared rule and key of the operational tables: what a database would refuse."""
     return rules.evaluate(read_inputs(spark, data_dir, catalog.OPERATIONAL), catalog.OPERATIONAL, catalog.FOREIGN_KEYS)
 
 
@@ -73,7 +73,7 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def any_null_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows in which a mandatory column is null."""
+    """The order rows in which a mandatory column is null, with those columns named so that they can be filled."""
     return rows_with_nulls(read_input(spark, data_dir, catalog.ORDERS), mandatory_columns(catalog.ORDERS))
 
 
@@ -96,7 +96,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three foreign keys alone. Unlike the audit, a null passes."""
+    """How many rows break each of the three foreign keys. Unlike in the audit, a null passes."""
     return rules.key_report(read_inputs(spark, data_dir, catalog.OPERATIONAL), [], catalog.FOREIGN_KEYS)
 
 
@@ -124,25 +124,25 @@ def _report_on(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in mandatory columns."""
+    """How many nulls each mandatory column holds."""
     return _report_on(spark, data_dir, "not_null")
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tiers, statuses, channels, payment methods and currencies outside their lists."""
+    """How many tiers, statuses, channels, payment methods and currencies are outside their lists."""
     return _report_on(spark, data_dir, "allowed")
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative amounts, and quantities below 1."""
+    """How many amounts are negative, and how many quantities are below 1."""
     return _report_on(spark, data_dir, "range")
 
 
 def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders updated before they were placed."""
+    """How many order rows were updated before they were placed."""
     return _report_on(spark, data_dir, "time_order")
 
 
 def check_email_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emails that have no @, or start with one."""
+    """How many emails have no @, or start with one."""
     return _report_on(spark, data_dir, "email")

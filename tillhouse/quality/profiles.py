@@ -125,7 +125,7 @@ def stratified_sample(frame: DataFrame, key: str, strata: Sequence[str], size: i
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of every column of the operational tables."""
+    """Nulls, distinct values, skew and text length of every operational column, to choose rules and keys by."""
     return profile_columns(spark, {each.table: read_input(spark, data_dir, each) for each in catalog.OPERATIONAL})
 
 

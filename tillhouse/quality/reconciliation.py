@@ -101,12 +101,12 @@ def audit_promotions(orders: DataFrame, lines: DataFrame, products: DataFrame, p
         DATE.read("end_date").alias("end_date"),
         BOOLEAN.read("active_flag").eqNullSafe(False).alias("inactive"),
     )
-    promoted = lookup(orders.dropna(subset="promo_id"), terms, "promo_id")
-    promoted_lines = lookup(lines, promoted.select("order_id", "covers"), "order_id", "inner")
+    promoted = orders.dropna(subset="promo_id")
+    promoted_lines = lookup(lines, promoted.select("order_id"), "order_id", "left_semi")
     eligible = (
         lookup(promoted_lines, products.select("product_id", "category"), "product_id")
-        .filter(f"covers IN (category, '{ALL_CATEGORIES}')")
-        .groupBy("order_id")
+        .withColumn("covers", F.explode(F.array_distinct(F.array("category", F.lit(ALL_CATEGORIES)))))
+        .groupBy("order_id", "covers")
         .agg(row_count().alias("eligible_lines"))
     )
     verdicts = {
@@ -116,7 +116,8 @@ def audit_promotions(orders: DataFrame, lines: DataFrame, products: DataFrame, p
         "outside_period": "date(order_ts) NOT BETWEEN start_date AND end_date",
         "no_eligible_line": "eligible_lines IS NULL",
     }
-    return promoted.join(eligible, "order_id", "left").select(
+    judged = lookup(promoted, terms, "promo_id").join(eligible, ["order_id", "covers"], "left")
+    return judged.select(
         "order_id",
         "promo_id",
         "discount_amount",

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -48,9 +49,9 @@ class Staged:
     def partitions(self) -> set[str]:
         return {partition_of(folder) for folder in self.folders}
 
-    def part(self, partition: str, rows: int, columns: Iterable[str]) -> Staged:
-        """One partition, which holds ``rows`` rows, narrowed to some of the columns."""
-        folders = [folder for folder in self.folders if partition_of(folder) == partition]
+    def part(self, partitions: Collection[str], rows: int, columns: Iterable[str]) -> Staged:
+        """Some of the partitions, which hold ``rows`` rows between them, narrowed to some of the columns."""
+        folders = [folder for folder in self.folders if partition_of(folder) in partitions]
         return Staged(folders, StructType([self.schema[name] for name in columns]), {"rows": rows})
 
 
@@ -159,16 +160,7 @@ class Table:
 
     def stage(self, frame: DataFrame, **metrics: Column) -> Staged:
         """Write rows without publishing them, counting them and computing ``metrics`` on the way."""
-        folder = f"data/{uuid.uuid4().hex}"
-        labelled = frame.withColumn(_PARTITION, self.partition_label()) if self.partition else frame
-        observed, observation = measure(labelled, **metrics)
-        writer = observed.write.format(self.format).options(**TABLE_OPTIONS[self.format])
-        writer.save(f"{self.path}/{folder}", partitionBy=_PARTITION if self.partition else None)
-        folders = [folder]
-        if self.partition:
-            names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")
-            folders = [f"{folder}/{name}" for name in names]
-        return Staged(folders, frame.schema, observation.get)
+        return self._write(frame.withColumn(_PARTITION, self.partition_label()) if self.partition else frame, metrics)
 
     def replace(self, rows: DataFrame | Staged, **bookmarks: Any) -> Version:
         """Replace the table's rows and schema. The rows may come from a read of this table."""
@@ -201,9 +193,19 @@ class Table:
         return restored
 
     def compact(self) -> Version:
-        """Rewrite the current rows into few files after many small appends, keeping the bookmarks."""
-        gathered = self.read().withColumn(_PARTITION, self.partition_label()).hint("rebalance", _PARTITION)
-        return self.replace(gathered.drop(_PARTITION), **self.version().bookmarks)
+        """Rewrite each partition that appends have spread over several folders into few files."""
+        state = self.version()
+        scattered = {label for label, folders in Counter(map(partition_of, state.folders)).items() if folders > 1}
+        if not scattered:
+            return state
+        rows = self.read(state.number, scattered)
+        if scattered == {""}:
+            gathered = rows.hint("rebalance")
+        else:
+            label = F.regexp_extract("_metadata.file_path", rf"/{_PARTITION}=([^/]*)/[^/]*\z", 1)
+            gathered = rows.withColumn(_PARTITION, label).hint("rebalance", _PARTITION)
+        table = dataclasses.replace(self, format=state.format)
+        return table.append(table._write(gathered, {}), replacing=scattered)
 
     def expired_paths(self, keep_versions: int) -> list[str]:
         """Data folders that none of the newest versions needs, for the storage's own clean-up.
@@ -230,6 +232,18 @@ class Table:
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
 
+    def _write(self, rows: DataFrame, metrics: Mapping[str, Column]) -> Staged:
+        """Write to a new folder, with one folder in it per label if the rows carry their partition's label."""
+        folder, is_labelled = f"data/{uuid.uuid4().hex}", _PARTITION in rows.columns
+        observed, observation = measure(rows, **metrics)
+        writer = observed.write.format(self.format).options(**TABLE_OPTIONS[self.format])
+        writer.save(f"{self.path}/{folder}", partitionBy=_PARTITION if is_labelled else None)
+        folders = [folder]
+        if is_labelled:
+            names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")
+            folders = [f"{folder}/{name}" for name in names]
+        return Staged(folders, rows.drop(_PARTITION).schema, observation.get)
+
     def _load(self, folders: Iterable[str], schema: StructType, file_format: str) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         if not paths:

@@ -6,6 +6,7 @@ import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ _BATCH_ROWS = 10_000
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})\d+")
+_LAST_COLUMN = 16_384
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 Cells = list[str | None]
@@ -136,7 +137,8 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
 def _column_number(address: str) -> int:
     """28 for ``AB7``; 0 for a cell without an address."""
     number = 0
-    if match := _CELL_ADDRESS.fullmatch(address):
-        for letter in match[1]:
-            number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(string.digits):
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    if number > _LAST_COLUMN:
+        raise ValueError(f"No sheet has a cell {address}")
     return number

@@ -42,8 +42,9 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def unique_events(spark: SparkSession, target: str) -> Table:
-    """The unique events under ``target``, partitioned by the batch that brought them."""
-    return Table(spark, f"{target}/events", partition=f"if(event_id IS NULL, '{_NO_ID}', string({BATCH_ID}))")
+    """The unique events under ``target``, partitioned by their month of arrival."""
+    month = "string(trunc(date(received_ts), 'month'))"
+    return Table(spark, f"{target}/events", partition=f"if(event_id IS NULL, '{_NO_ID}', {month})")
 
 
 def deduplicate_events(
@@ -55,14 +56,12 @@ def deduplicate_events(
     """
     spark = deliveries.sparkSession
     events, set_aside = unique_events(spark, target), Table(spark, f"{target}/without_id")
-    columns = [*EVENT_DELIVERIES.columns, BATCH_ID]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is staged too, because Spark saves its state only if the batch is read.
-        counts = {"superseding": F.count_if(_SUPERSEDES), "named": F.count("event_id")}
-        staged = events.stage(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), **counts)
-        named = staged.part(str(batch_id), staged.metrics["named"], columns)
-        nameless = staged.part(_NO_ID, staged.metrics["rows"] - staged.metrics["named"], columns)
+        staged = events.stage(batch, superseding=F.count_if(_SUPERSEDES), named=F.count("event_id"))
+        named = staged.part(staged.partitions - {_NO_ID}, staged.metrics["named"], EVENT_DELIVERIES.columns)
+        nameless = staged.part({_NO_ID}, staged.metrics["rows"] - staged.metrics["named"], EVENT_DELIVERIES.columns)
         append_once(set_aside, events.read_staged(nameless), batch_id)
         if not staged.metrics["superseding"]:
             append_once(events, named, batch_id)
@@ -90,4 +89,4 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, target: str | None =
     """Stream all delivered events, and return the first delivery of each."""
     target = target or new_folder(spark, "events")
     deduplicate_events(stream_input(spark, data_dir, EVENT_DELIVERIES), target).awaitTermination()
-    return unique_events(spark, target).read().select(*EVENT_DELIVERIES.columns)
+    return unique_events(spark, target).read()

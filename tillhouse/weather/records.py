@@ -137,7 +137,7 @@ def judge_batches(records: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
 
 
 def unnest_parallel_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily records held in all sound responses of the log."""
+    """One record per day from all sound responses of the log, which hold one list per measure."""
     return service_records(read_payloads(read_response_log(spark, data_dir)), ["response_id"])
 
 

@@ -92,7 +92,7 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's complete daily temperature series."""
+    """Each store's daily temperatures with missing days filled in and marked, for uses that need every day."""
     return fill_gaps(read_input(spark, data_dir, catalog.WEATHER_SAMPLE), "temperature_c")
 
 

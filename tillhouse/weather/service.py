@@ -94,7 +94,7 @@ def saved_answers(spark: SparkSession, answers_path: str) -> DataFrame:
 
 
 def build_request_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather request for each row of the stores file."""
+    """The address at which each row of the stores file would ask for its weather, to inspect before any is sent."""
     stores = read_input(spark, data_dir, catalog.STORES)
     return stores.select("store_id", weather_url(catalog.DEFAULT_PERIOD).alias("url"))
 
