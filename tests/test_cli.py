@@ -93,13 +93,28 @@ def test_a_faulty_folder_stops_at_its_first_bad_data_set(spark, tmp_path, sheets
     assert (statuses, report["orders"].cause) == (["loaded", "rejected", "skipped", "skipped"], cause)
 
 
-def test_a_workbook_with_a_wrong_count_fails_the_split(spark, tmp_path, target):
+@pytest.fixture
+def workbook(tmp_path):
+    """The arguments that name a faultless workbook and its row counts."""
     sheets = branch_sheets()
     (tmp_path / "branch.xlsx").write_bytes(workbook_bytes(sheets))
     expected = [f"{name}={count}" for name, count in counts_of(sheets).items()]
-    arguments = "--inbox", tmp_path / "branch.xlsx", "--expect", *expected
-    assert run("split", target, *arguments) == 0
-    assert run("split", target, *arguments, "orders=2") == 1
+    return "--inbox", tmp_path / "branch.xlsx", "--expect", *expected
+
+
+def test_a_workbook_with_a_wrong_count_fails_the_split(spark, workbook, target):
+    assert run("split", target, *workbook) == 0
+    assert run("split", target, *workbook, "orders=2") == 1
+
+
+def test_a_workbook_reaches_bronze_step_by_step(spark, workbook, tmp_path):
+    exports = "--exports", tmp_path / "exports"
+    assert run("split", tmp_path / "exports", *workbook, "--file-per-sheet") == 0
+    assert run("load", tmp_path / "loaded", *exports) == 0
+    assert run("land", tmp_path / "landing", *exports, "--mode", "fallback") == 0
+    sources = *exports, "--loaded", tmp_path / "loaded", "--landing", tmp_path / "landing"
+    assert run("ingest", tmp_path / "bronze", *sources) == 0
+    assert run("verify", tmp_path / "bronze", "--expect", "customers=2", "products=1", "promotions=0", "weather=2") == 0
 
 
 def test_a_redelivered_event_reaches_its_cart_once(spark, tmp_path):

@@ -32,6 +32,11 @@ def test_a_database_table_reads_the_same_however_it_is_divided(spark, awkward_di
     assert_same_rows(stored, original)
 
 
+def test_rows_outside_the_given_bounds_are_read_too(spark, awkward_dir, database):
+    stored = database.read(spark, "orders", "total_amount", connections=3, bounds=(5, 15))
+    assert_same_rows(stored, read_input(spark, awkward_dir, ORDERS))
+
+
 def test_filters_reach_the_database(spark, database):
     assert "*GreaterThan(total_amount" in executed_plan(database.read(spark, "orders").filter("total_amount > 10"))
 

@@ -105,3 +105,12 @@ def test_orders_and_payments_wait_for_each_other(spark, awkward_dir, deliver, ta
     deliver(PAYMENTS, 0)
     match_payments(deliver(ORDERS, 2), deliver(PAYMENTS, 2), target).awaitTermination()
     assert_same_rows(payment_matches(spark, target).read(), run_sql(awkward_dir, sql.PAYMENT_MATCHES)[1])
+
+
+def test_seen_events_are_remembered_on_disk_and_the_session_is_left_as_it_was(spark, deliver, target):
+    before = spark.conf.getAll
+    query = deduplicate_events(deliver(EVENT_DELIVERIES, 0), target)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == before

@@ -18,11 +18,12 @@ from tillhouse.operators.frames import literal_frame, row_counts
 from tillhouse.operators.rules import CheckFailed, enforce
 from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
-from tillhouse.plans.chain import run_chain
+from tillhouse.plans.chain import exported_source, run_chain
 from tillhouse.plans.incremental import MARK, extract_changes
-from tillhouse.plans.load import load_files, load_folder
+from tillhouse.plans.load import load_exports, load_files, load_folder
 from tillhouse.plans.refine import learn, read_bronze, refine, report_quality
-from tillhouse.plans.split import split
+from tillhouse.plans.split import read_sheet, split
+from tillhouse.schema import Dataset
 from tillhouse.session import build_session
 from tillhouse.sinks.delta import DeltaTable
 from tillhouse.sinks.table import Table
@@ -81,6 +82,7 @@ _PERIOD = (
     _option("--end-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.end),
 )
 _DATABASE = _option("--database", nargs="?", const="", metavar="JDBC_URL", help="without a URL, as PGHOST etc. say")
+_EXPORTS = _option("--exports", help="the target folder of the split command")
 _LOADED = _option("--loaded", help="the target folder of the load command")
 _BRONZE = _option("--bronze", required=True, help="the target folder of the ingest command")
 _DELTA = _option(
@@ -101,6 +103,7 @@ def split_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _either(
         _option("--inbox", help="many small deliveries, one folder each"),
         _option("--folder", help="one delivery of any size: customers.csv, orders.csv and so on"),
+        _EXPORTS,
     ),
     _DATABASE,
 )
@@ -108,8 +111,10 @@ def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV files into the operational tables under their constraints, and from there into a new database."""
     if args.inbox:
         report = load_files(scan_inbox(spark, args.inbox), args.target)
-    else:
+    elif args.folder:
         report = load_folder(spark, args.folder, args.target)
+    else:
+        report = load_exports(spark, args.exports, args.target)
     enforce(report.selectExpr("*", "load_status != 'rejected' AS passed"), "A delivery")
     if args.database is not None:
         for each in catalog.OPERATIONAL:
@@ -130,13 +135,20 @@ def audit_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _option("--mode", choices=MODES, default="auto"),
     _option("--stores", help="CSV with store_id, latitude and longitude"),
     _option("--sample", help="CSV with the offline weather sample"),
+    _EXPORTS,
     _option("--endpoint", default=PUBLIC_ARCHIVE, help="the weather archive to ask (default: %(default)s)"),
     _option("--time-zone", default=STORE_TIME_ZONE),
 )
 def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land daily store weather from the service or from the offline sample."""
+
+    def read(path: str | None, dataset: Dataset) -> DataFrame | None:
+        if path:
+            return read_csv(spark, path)
+        return read_sheet(spark, args.exports, dataset) if args.exports else None
+
     service = LiveService(args.endpoint, args.time_zone, stop_on_failure=True)
-    stores, sample = (read_csv(spark, path) if path else None for path in (args.stores, args.sample))
+    stores, sample = read(args.stores, catalog.STORES), read(args.sample, catalog.WEATHER_SAMPLE)
     period = Period(args.start_date, args.end_date)
     report = land_weather(spark, args.target, period, args.mode, service=service, stores=stores, sample=sample)
     schema = "outcome string, failed_requests bigint, source string, record_count bigint"
@@ -146,7 +158,7 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command(
     "ingest",
     _either(_DATABASE, _LOADED, required=False),
-    _option("--flat-files", help="folder with products.csv, stores.csv, promotions.csv and suppliers.csv"),
+    _either(_option("--flat-files", help="folder with products.csv, stores.csv and so on"), _EXPORTS, required=False),
     _option("--landing", help="the target folder of the land command, or JSON Lines files"),
     _option("--only", nargs="+", metavar="TABLE", help="reprocess these tables and leave the others"),
     _option("--run-id", help="give the same id again to resume a run that stopped"),
@@ -158,6 +170,8 @@ def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     sources = _operational_sources(spark, args)
     if args.flat_files:
         sources += [bronze.csv_source(each.name, f"{args.flat_files}/{each.name}.csv") for each in catalog.MASTER]
+    if args.exports:
+        sources += [exported_source(spark, args.exports, each) for each in catalog.MASTER]
     if args.landing:
         sources.append(bronze.landing_source(catalog.WEATHER, args.landing, LANDED_FIELDS))
     chosen = [source for source in sources if not args.only or source.name in args.only]

@@ -39,7 +39,8 @@ def refresh_daily_totals(batch: DataFrame, target: str) -> Table:
     """Fold a batch of new and changed orders into the completed orders and revenue per store and day.
 
     An order that is returned or moved leaves its earlier group. Only the days that the batch affects
-    are restated, and a batch that comes again changes nothing. Returns the table of totals.
+    are restated, and only their months are written again. A batch that comes twice changes nothing.
+    Returns the table of totals.
     """
     orders = current_orders_table(batch.sparkSession, f"{target}/orders")
     totals = Table(batch.sparkSession, f"{target}/daily_totals", partition="trunc(order_date, 'month')")

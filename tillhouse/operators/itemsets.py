@@ -70,6 +70,11 @@ class Baskets:
         return firsts.select(*self.prefix, "basket", "first", F.explode(later).alias("second"))
 
     def _count_with_large_baskets(self, pair: list[str], support: int) -> DataFrame:
+        """Exact counts of all pairs that can reach ``support``.
+
+        Each item is set aside in its ``support - 1`` largest baskets, and pairs are listed from what is
+        left. Those that the baskets set aside could still lift to ``support`` are looked up in them.
+        """
         basket, item = [*self.prefix, "basket"], [*self.prefix, "item"]
         sized = lookup(self.large, self.large.groupBy(*basket).agg(row_count().alias("size")), basket)
         aside = materialize(top_rows(sized, item, [F.desc("size"), "basket"], support - 1, "rank"), "set-aside")

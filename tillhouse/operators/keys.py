@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key"
 
 
+class _KeyCheck(NamedTuple):
+    """A ``column`` of ``dataset`` that holds keys of ``owner``: the data set itself, or its parent."""
+
+    rule: str
+    name: str
+    dataset: Dataset
+    column: str
+    owner: Dataset
+
+
 def key_failures(
     tables: Mapping[str, DataFrame],
     keyed: Sequence[Dataset],
@@ -30,30 +41,47 @@ def key_failures(
 ) -> DataFrame:
     """Check primary and foreign keys with one scan per table and a single shuffle for all of them.
 
-    Every row announces its own key and asks for its parents' keys, and both meet in one count per
-    key. The result has a row per ``rule`` of each ``keyed`` data set, each parent and each
-    relationship: its ``check_name``, ``dataset``, ``table_name`` and ``column_name``, the table's
-    ``rows``, the ``null_rows``, and the ``failure_count``. A primary key fails in every row where it
-    is null or repeated, a foreign key where it is not null and has no parent. With ``scope``, keys
-    are only compared between rows that agree in those columns.
+    Every row mentions its own key and its parents' keys, and all mentions of a key meet in one row
+    of counts. With ``scope``, keys are only compared between rows that agree in those columns.
+
+    The result has a row for the key of each ``keyed`` or parent data set, and for each relationship:
+    its ``rule``, ``check_name``, ``dataset``, ``table_name`` and ``column_name``, the table's ``rows``,
+    the ``null_rows``, and the ``failure_count``. A primary key fails in every row where it is null or
+    repeated, a foreign key where it is not null and has no parent.
     """
-    owners = list({each.name: each for each in (*keyed, *(link.parent for link in relationships))}.values())
-    position = {each.name: at for at, each in enumerate(owners)}
+    owners = {each.name: each for each in (*keyed, *(link.parent for link in relationships))}
     checks = [
-        *((PRIMARY_KEY, each.name, each, each.key, at) for at, each in enumerate(owners)),
-        *((FOREIGN_KEY, link.name, link.child, link.column, position[link.parent.name]) for link in relationships),
+        *(_KeyCheck(PRIMARY_KEY, name, each, each.key, each) for name, each in owners.items()),
+        *(_KeyCheck(FOREIGN_KEY, link.name, link.child, link.column, link.parent) for link in relationships),
     ]
-    mentions, results = defaultdict(list), []
-    for at, (rule, name, dataset, column, owner) in enumerate(checks):
-        mentions[dataset.name].append({"owner": str(owner), "key": f"string({quoted(column)})", "check_no": str(at)})
-        labels = dict(rule=rule, check_name=name, dataset=dataset.name, table_name=dataset.table, column_name=column)
-        fails = f"key IS NULL OR n{at} > 1" if rule == PRIMARY_KEY else f"key IS NOT NULL AND n{owner} = 0"
-        counted = {"rows": "true", "null_rows": "key IS NULL", "failure_count": fails}
-        counts = {count: f"coalesce(sum(if({test}, n{at}, 0)), 0)" for count, test in counted.items()}
-        results.append({field: literal(label) for field, label in labels.items()} | counts)
-    mentioned = union_all(tables[name].selectExpr(*scope, rows_sql(own)) for name, own in mentions.items())
-    tallies = [F.expr(f"count_if(check_no = {at}) AS n{at}") for at in range(len(checks))]
-    return aggregate_to_rows(mentioned.groupBy(*scope, "owner", "key").agg(*tallies), results, scope)
+    mentions_by_table, report_lines = defaultdict(list), []
+    for check_no, check in enumerate(checks):
+        owner_no = list(owners).index(check.owner.name)
+        mention = {"owner_no": str(owner_no), "key": f"string({quoted(check.column)})", "check_no": str(check_no)}
+        mentions_by_table[check.dataset.name].append(mention)
+        report_lines.append(_report_line(check, f"mentions_{check_no}", f"mentions_{owner_no}"))
+    mentions = union_all(tables[name].selectExpr(*scope, rows_sql(own)) for name, own in mentions_by_table.items())
+    counts = [F.expr(f"count_if(check_no = {check_no}) AS mentions_{check_no}") for check_no in range(len(checks))]
+    return aggregate_to_rows(mentions.groupBy(*scope, "owner_no", "key").agg(*counts), report_lines, scope)
+
+
+def _report_line(check: _KeyCheck, mentions: str, by_owner: str) -> dict[str, str]:
+    """A check's columns as SQL aggregates, given the columns that count a key's mentions here and by its owner."""
+
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, {mentions}, 0)), 0)"
+
+    failures = {PRIMARY_KEY: f"key IS NULL OR {mentions} > 1", FOREIGN_KEY: f"key IS NOT NULL AND {by_owner} = 0"}
+    return {
+        "rule": literal(check.rule),
+        "check_name": literal(check.name),
+        "dataset": literal(check.dataset.name),
+        "table_name": literal(check.dataset.table),
+        "column_name": literal(check.column),
+        "rows": rows_where("true"),
+        "null_rows": rows_where("key IS NULL"),
+        "failure_count": rows_where(failures[check.rule]),
+    }
 
 
 def key_conflicts(frame: DataFrame, key: str) -> DataFrame:

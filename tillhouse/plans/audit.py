@@ -8,27 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import catalog
-from tillhouse.operators import frames
+from tillhouse.functions.conditions import literal
+from tillhouse.operators.frames import row_counts, rows_sql, union_all, union_labelled
 from tillhouse.operators.keys import FOREIGN_KEY, key_failures, orphans
 from tillhouse.schema import Relationship
 from tillhouse.sinks.exports import publish
 from tillhouse.sources.inputs import read_delivered_files, read_inputs, read_response_log
 from tillhouse.workspace import new_folder
 
+# A foreign key lets a null pass, but a child without a key has no parent either.
+_ORPHANS = "failure_count + null_rows"
+
 
 def orphan_counts(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
     """``check_name`` and ``failure_count`` per relationship. A null child key counts as an orphan."""
     found = key_failures(tables, [], relationships).filter(f"rule = '{FOREIGN_KEY}'")
-    return found.selectExpr("check_name", "failure_count + null_rows AS failure_count")
+    return found.selectExpr("check_name", f"{_ORPHANS} AS failure_count")
 
 
 def audit(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship], report_path: str) -> DataFrame:
-    """Save and return ``kind, name, n``: row counts by table name, then orphan counts. Orphans never fail it."""
-    sections = {"row_count": frames.row_counts(tables).toDF("name", "n")}
+    """Save and return ``kind, name, n``: row counts by table name, then orphan counts. Orphans never fail it.
+
+    Each table is read once: the key check counts the rows of those that are in a relationship.
+    """
+    related = {each.name for link in relationships for each in (link.child, link.parent)}
+    row_count = {"kind": "'row_count'", "name": "dataset", "n": "rows"}
+    orphan_count = {"kind": "'orphans'", "name": "check_name", "n": f"if(rule = '{FOREIGN_KEY}', {_ORPHANS}, NULL)"}
+    sections = [
+        rows.selectExpr("'row_count' AS kind", f"{literal(name)} AS name", "count(*) AS n")
+        for name, rows in tables.items()
+        if name not in related
+    ]
     if relationships:
-        sections["orphans"] = orphan_counts(tables, relationships).toDF("name", "n")
+        sections.append(key_failures(tables, [], relationships).selectExpr(rows_sql([row_count, orphan_count])))
     # There is one row per table and relationship, so the report fits one file in reading order.
-    report = frames.union_labelled(sections, "kind").repartition(1).sortWithinPartitions(F.desc("kind"), "name")
+    report = union_all(sections).dropna().coalesce(1).distinct().sortWithinPartitions(F.desc("kind"), "name")
     return publish(report, report_path, "json")
 
 
@@ -47,7 +61,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for link in catalog.FOREIGN_KEYS
     }
-    return frames.union_labelled(found, "check_name")
+    return union_labelled(found, "check_name")
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +70,12 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_inputs(spark, data_dir, datasets)
     tables["weather_responses"] = read_response_log(spark, data_dir)
     tables["source_files"] = read_delivered_files(spark, data_dir)
-    return frames.row_counts(tables)
+    return row_counts(tables)
 
 
 def sorted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half of the audit: the operational tables' sizes, sorted by table name."""
-    return frames.row_counts(read_inputs(spark, data_dir, catalog.OPERATIONAL)).orderBy("table_name")
+    return row_counts(read_inputs(spark, data_dir, catalog.OPERATIONAL)).orderBy("table_name")
 
 
 def stacked_orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The whole chain for delivered workbooks: split, load, audit, land weather, ingest and verify.
 
 Every stage replaces its own outputs at once and reads only what earlier stages stored. After a
-stop at any point, running the chain again therefore gives the same tables.
+stop at any point, running the chain again therefore gives the same tables. Ids only mean something
+within their workbook, so all tables carry its ``file_id``.
 """
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,19 @@ from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count, total
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.times import Period
-from tillhouse.functions.values import DATE
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import DATABASE, FLAT_FILE, WEATHER_LANDING, within_period
 from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
-from tillhouse.plans.load import load
-from tillhouse.plans.split import read_exported, split
+from tillhouse.plans.load import load_exports
+from tillhouse.plans.split import read_exported, read_sheet, split
 from tillhouse.schema import Dataset
 from tillhouse.sinks.exports import land_jsonl, publish
 from tillhouse.sinks.table import Table
-from tillhouse.sources.csv import type_records
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.weather.records import OK, RECORD_FIELDS, judge_batches, sample_records
-from tillhouse.workspace import new_folder
+from tillhouse.workspace import new_folder, side_by_side
 
 _BRONZE_SHEETS = [each.name for each in (*catalog.OPERATIONAL, *catalog.MASTER)]
 
@@ -40,46 +40,35 @@ def run_chain(files: DataFrame, target: str, period: Period = catalog.DEFAULT_PE
     A workbook must pass three gates: ``split`` (all sheets, declared counts), ``load`` (types and
     constraints) and ``weather`` (a sound sample for the period). Only then does it feed Bronze.
     """
-    spark, sources = files.sparkSession, f"{target}/sources"
-    checks = split(files, sources)
-
-    typed = {each.name: type_records(_sheet(spark, sources, each), each, F.lit(False)) for each in catalog.OPERATIONAL}
-    offered = checks.filter("exported").selectExpr("file_id", "sheet_name AS dataset")
-    loads = load(typed, offered, "file_id", f"{target}/operational")
-    operational = {name: Table(spark, f"{target}/operational/{name}").read() for name in typed}
-    audit(operational, catalog.FOREIGN_KEYS, f"{target}/audit")
-
-    weather = sample_records(_sheet(spark, sources, catalog.WEATHER_SAMPLE), ["file_id"])
+    spark, exports = files.sparkSession, f"{target}/sources"
+    checks = split(files, exports)
+    loads = load_exports(spark, exports, f"{target}/operational")
+    operational = {each.name: Table(spark, f"{target}/operational/{each.name}").read() for each in catalog.OPERATIONAL}
+    weather = sample_records(read_sheet(spark, exports, catalog.WEATHER_SAMPLE), ["file_id"])
     weather = within_period(weather, "observed_date", period)
-    gates = publish(_gates(checks, loads, judge_batches(weather, ["file_id"])), f"{target}/gates")
-    passed = gates.filter("failed_gate IS NULL")
-    passed_ids = passed.select("file_id")
-
-    def from_passed(frame: DataFrame) -> DataFrame:
-        return lookup(frame, passed_ids, "file_id", "left_semi")
 
-    def flat_file(dataset: Dataset) -> bronze.Source:
-        rows = read_exported(spark, sources, dataset).withColumnRenamed("source_file", "_source_object")
-        return bronze.frame_source(dataset.name, from_passed(rows), FLAT_FILE, F.col("_source_object"))
-
-    landing = Table(spark, f"{target}/landing")
-    land_jsonl(from_passed(weather).select("file_id", *RECORD_FIELDS), landing.path)
+    judgements = [
+        lambda: publish(_gates(checks, loads, judge_batches(weather, ["file_id"])), f"{target}/gates"),
+        lambda: audit(operational, catalog.FOREIGN_KEYS, f"{target}/audit"),
+    ]
+    gates, _ = side_by_side(spark, lambda judge: judge(), judgements)
+    passed = gates.filter("failed_gate IS NULL")
 
-    nine_sources = [
-        *(bronze.frame_source(name, from_passed(rows), DATABASE) for name, rows in operational.items()),
-        *map(flat_file, catalog.MASTER),
-        bronze.frame_source(catalog.WEATHER, landing.read(), WEATHER_LANDING, landing.data_paths()[0]),
+    sources = [
+        *(bronze.frame_source(name, _rows_of(passed, rows), DATABASE) for name, rows in operational.items()),
+        *(_part_of(passed, exported_source(spark, exports, each)) for each in catalog.MASTER),
+        _land(_rows_of(passed, weather), Table(spark, f"{target}/landing")),
     ]
-    bronze.ingest(spark, nine_sources, f"{target}/bronze")
-    expected = passed.agg(*[total(source.name).alias(source.name) for source in nine_sources]).first().asDict()
+    bronze.ingest(spark, sources, f"{target}/bronze")
+    expected = passed.agg(*[total(source.name).alias(source.name) for source in sources]).first().asDict()
     bronze.verify(spark, f"{target}/bronze", expected)
     return _bronze_rows(gates, {name: Table(spark, f"{target}/bronze/{name}") for name in expected})
 
 
-def _sheet(spark: SparkSession, sources: str, dataset: Dataset) -> DataFrame:
-    """An exported sheet as text. A workbook has no date type, so a date cell was exported as midnight."""
-    dates = {name: F.regexp_replace(name, r" 00:00:00\z", "") for name, kind in dataset.types.items() if kind is DATE}
-    return read_exported(spark, sources, dataset).drop("source_file").withColumns(dates)
+def exported_source(spark: SparkSession, exports: str, dataset: Dataset) -> bronze.Source:
+    """The exports of a master sheet as a source for Bronze, each row with the CSV file that it comes from."""
+    rows = read_exported(spark, exports, dataset).withColumnRenamed("source_file", "_source_object")
+    return bronze.frame_source(dataset.name, rows, FLAT_FILE, F.col("_source_object"))
 
 
 def _gates(checks: DataFrame, loads: DataFrame, weather: DataFrame) -> DataFrame:
@@ -97,7 +86,22 @@ def _gates(checks: DataFrame, loads: DataFrame, weather: DataFrame) -> DataFrame
     )
 
 
+def _rows_of(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, workbooks.select("file_id"), "file_id", "left_semi")
+
+
+def _part_of(workbooks: DataFrame, source: bronze.Source) -> bronze.Source:
+    return dataclasses.replace(source, read=lambda spark: _rows_of(workbooks, source.read(spark)))
+
+
+def _land(weather: DataFrame, landing: Table) -> bronze.Source:
+    """Publish the weather records, and return the landing as a source for Bronze."""
+    land_jsonl(weather.select("file_id", *RECORD_FIELDS), landing.path)
+    return bronze.frame_source(catalog.WEATHER, landing.read(), WEATHER_LANDING, landing.data_paths()[0])
+
+
 def _bronze_rows(gates: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
+    """Each workbook's gate, with the rows of it that Bronze now holds."""
     stored = union_labelled({name: table.read().select("file_id") for name, table in tables.items()}, "table_name")
     counts = stored.groupBy("file_id").agg(
         row_count().alias("bronze_rows"), F.count_if(F.col("table_name") == catalog.WEATHER).alias("weather_rows")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.formats import TABLE_OPTIONS
 from tillhouse.functions.conditions import first_label, literal
+from tillhouse.functions.values import DATE
 from tillhouse.operators.frames import literal_frame, rows_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import Dataset
@@ -104,24 +105,35 @@ def split(
         folders[shape.sheet_name].append(sheet_folder % tuple(shape))
     manifest = exported.withColumn("file", F.format_string(sheet_folder + "/part=%s", "width", *_FILE))
     manifest = manifest.selectExpr(*_SHEET, "source_group", "actual_rows AS rows", "header AS columns", "file")
-    _manifest(spark, target).replace(manifest, folders=dict(folders), bundled=bundle)
+    export_manifest_table(spark, target).replace(manifest, folders=dict(folders), bundled=bundle)
     reports.replace(staged_report)
     return checks.select(*_REPORT)
 
 
+def export_manifest_table(spark: SparkSession, target: str) -> Table:
+    """One row per exported workbook and sheet, with its source group, rows, columns and file."""
+    return Table(spark, f"{target}/manifest", "json")
+
+
 def read_exported(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
-    """The current export of a sheet, by position and as text, with the ``source_file`` of each record."""
-    export = _manifest(spark, target).version().bookmarks
-    schema = f"file_id bigint, {dataset.text_ddl}" if export["bundled"] else dataset.text_ddl
+    """The current export of a sheet, by position and as text, with each record's ``file_id`` and ``source_file``."""
+    export = export_manifest_table(spark, target).version().bookmarks
     paths = [f"{target}/{folder}" for folder in export["folders"].get(dataset.name, [])]
+    bundled_schema = f"file_id bigint, {dataset.text_ddl}"
     if not paths:
-        return literal_frame(spark, [], f"{schema}, source_file string")
+        return literal_frame(spark, [], f"{bundled_schema}, source_file string")
+    if export["bundled"]:
+        schema, file_id = bundled_schema, "file_id"
+    else:
+        schema, file_id = dataset.text_ddl, "bigint(regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$'))"
     records = spark.read.load(paths, "csv", schema, recursiveFileLookup=True, **TABLE_OPTIONS["csv"])
-    return records.selectExpr("*", "_metadata.file_path AS source_file")
+    return records.selectExpr(f"{file_id} AS file_id", *dataset.columns, "_metadata.file_path AS source_file")
 
 
-def _manifest(spark: SparkSession, target: str) -> Table:
-    return Table(spark, f"{target}/manifest", "json")
+def read_sheet(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
+    """``read_exported``, ready to be typed. A workbook has no date type, so a date cell was exported as midnight."""
+    dates = {name: F.regexp_replace(name, r" 00:00:00\z", "") for name, kind in dataset.types.items() if kind is DATE}
+    return read_exported(spark, target, dataset).drop("source_file").withColumns(dates)
 
 
 def _required_rows(files: DataFrame, groups: SourceGroups) -> DataFrame:

@@ -6,19 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Joins on a hot key rely on adaptive execution to split it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side proves to fit a task then needn't sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few folders, such as accepted and rejected, then needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The ids of all events seen so far belong on disk and not in the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -39,7 +39,7 @@ def read_csv_records(
     """``type_records`` of headed CSV files, with the fields taken by position."""
     options = {**CSV_OPTIONS, "multiLine": multi_line, "columnNameOfCorruptRecord": "_malformed"}
     text = spark.read.options(**options).schema(f"{dataset.text_ddl}, _malformed string").csv(path)
-    return type_records(text, dataset, F.col("_malformed").isNotNull()).drop("_malformed")
+    return type_records(text, dataset, "_malformed IS NOT NULL").drop("_malformed")
 
 
 def read_typed_csv(spark: SparkSession, path: str | list[str], dataset: Dataset, multi_line: bool = True) -> DataFrame:
@@ -80,16 +80,16 @@ def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
     return records.withColumns(fields)
 
 
-def type_records(text: DataFrame, dataset: Dataset, wrong_field_count: Column) -> DataFrame:
+def type_records(text: DataFrame, dataset: Dataset, wrong_field_count: str = "false") -> DataFrame:
     """Read a data set's text columns as their types. ``PROBLEM`` says why a record is bad, else is null."""
     bad_values = F.concat(F.lit("unreadable "), all_labels(unreadable(dataset)))
-    problem = F.when(wrong_field_count, "wrong field count").otherwise(bad_values)
+    problem = F.when(F.expr(wrong_field_count), "wrong field count").otherwise(bad_values)
     return text.withColumns({**typed_values(dataset), PROBLEM: problem})
 
 
 def type_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
     """``type_records`` for the output of ``csv_records``."""
-    wrong_count = F.size("fields") != len(dataset.columns)
+    wrong_count = f"size(fields) != {len(dataset.columns)}"
     return type_records(name_fields(records, dataset), dataset, wrong_count).drop("fields")
 
 

@@ -2,7 +2,7 @@
 
 Spark's state store remembers each id's first delivery, so a batch is checked without reading the
 table. There is no watermark, because it would let a copy through after its allowance. The state
-therefore grows with the events; ``tillhouse.session`` keeps it on disk, in RocksDB.
+therefore grows with the events, and is kept on disk.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tillhouse.catalog import EVENT_DELIVERIES
 from tillhouse.sinks.merge import swap_rows
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import stream_input
-from tillhouse.streaming.runner import BATCH_ID, append_once, has_batch, start_stream
+from tillhouse.streaming.runner import BATCH_ID, append_once, has_batch, start_stream, state_on_disk
 from tillhouse.workspace import new_folder
 
 Follower = Callable[[Table, str], Table]
@@ -66,16 +66,22 @@ def deduplicate_events(
         if not staged.metrics["superseding"]:
             append_once(events, named, batch_id)
         elif not has_batch(events, batch_id):
-            fresh = events.read_staged(named)
-            stale = events.read().join(fresh, "event_id", "left_semi")
-            partitions = stale.agg(F.collect_set(events.partition_label())).first()[0]
-            swap_rows(events, fresh.select("event_id"), partitions, fresh, **{BATCH_ID: batch_id})
+            _supersede(events, events.read_staged(named), batch_id)
         for follow in followers:
             follow(events, target)
 
     without_id = deliveries.filter(F.isnull("event_id"))
     stream = first_deliveries(deliveries).unionByName(without_id, allowMissingColumns=True)
-    return start_stream(stream, target, store, every, "update")
+    with state_on_disk(spark):
+        return start_stream(stream, target, store, every, "update")
+
+
+def _supersede(events: Table, fresh: DataFrame, batch_id: int) -> None:
+    """Store a batch in which some deliveries take the place of stored ones."""
+    ids = fresh.select("event_id")
+    displaced = events.read().join(ids, "event_id", "left_semi")
+    partitions = displaced.agg(F.collect_set(events.partition_label())).first()[0]
+    swap_rows(events, ids, partitions, fresh, **{BATCH_ID: batch_id})
 
 
 def follow_all_events(spark: SparkSession, data_dir: str, follower: Follower, target: str | None = None) -> DataFrame:

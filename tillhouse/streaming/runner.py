@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sinks.table import Staged, Table
 
 BATCH_ID = "batch_id"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_changing_settings = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -28,11 +33,35 @@ def start_stream(
     return writer.start(checkpointLocation=f"{target}/_progress")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts in this block keep its state in RocksDB, in one partition per core.
+
+    Spark's defaults, the executors' heap and 200 partitions, would stay with the stream for good.
+    Whatever the session has set itself is respected, and the session is left as it was.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    with _changing_settings:
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table already holds a batch. After a stop, Spark hands over the last one again."""
     return table.bookmark(BATCH_ID, -1) >= batch_id
 
 
 def append_once(table: Table, rows: DataFrame | Staged, batch_id: int) -> None:
+    """Append a batch together with its number, unless the table has it already."""
     if not has_batch(table, batch_id):
         table.append(rows, **{BATCH_ID: batch_id})
