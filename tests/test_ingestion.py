@@ -75,7 +75,7 @@ def test_failed_files_and_corrupt_lines_are_set_aside(spark, target):
     bad = inbox.add(csv_bytes(changed(branch_sheets(), "orders", 1, "subtotal", "12,50")["orders"]), "csv", "orders")
     landed = inbox.add_lines(weather_line(), "", '{"cut": ')
     failed = scans.scan_typed_csv(inbox.frame(spark), catalog.ORDERS, f"{target}/failed").rejected
-    assert rows_of(failed) == [(bad, 1, "unreadable subtotal")]
+    assert rows_of(failed) == [(bad, 1, 1, "unreadable subtotal")]
     corrupt = scans.scan_landed_weather(inbox.frame(spark), target).rejected
     assert rows_of(corrupt.select("file_id", "line_no", "corrupt_line")) == [(landed, 3, '{"cut": ')]
 

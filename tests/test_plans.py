@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.files import Inbox, weather_line
 from tests.support.sessions import executed_plan, settings
 from tillhouse.catalog import ORDERS
 from tillhouse.operators.joins import flag_known, lookup
@@ -11,7 +13,8 @@ from tillhouse.operators.keys import orphans
 from tillhouse.operators.latest import current_rows, greatest_rows
 from tillhouse.plans.previews import orders_in_period
 from tillhouse.quality.constraints import constraint_report
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import read_delivered_files, read_input
+from tillhouse.sources.jsonl import jsonl_lines
 from tillhouse.weather.records import unnest_parallel_arrays
 
 # No broadcasts, and skew limits scaled down to the size of a test.
@@ -59,3 +62,17 @@ def test_a_payload_is_checked_once_and_parsed_once_and_a_large_log_is_not_shuffl
         plan = executed_plan(unnest_parallel_arrays(spark, sample_dir))
     assert sorted(re.findall(r"from_json\((\w+)", plan)) == ["ArrayType", "StructField"]
     assert "Exchange" not in plan
+
+
+def test_a_file_that_holds_most_lines_is_shared_between_tasks(spark):
+    inbox = Inbox()
+    inbox.add_lines(*[weather_line(store_id=str(number)) for number in range(20_000)])
+    with settings(spark, {**LARGE_TABLES, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = jsonl_lines(inbox.frame(spark), []).groupBy(F.spark_partition_id()).count().collect()
+    assert max(lines for _, lines in tasks) <= 6_000
+
+
+def test_unwanted_files_are_dropped_before_they_are_cut_into_lines(spark, sample_dir):
+    lines = jsonl_lines(read_delivered_files(spark, sample_dir), ["file_id"])
+    plan = executed_plan(lines.join(spark.range(20).toDF("file_id"), "file_id", "left_semi"))
+    assert plan.index("Generate") < plan.index("LeftSemi")

@@ -86,6 +86,15 @@ def test_event_files_reach_bronze_once(spark, awkward_dir, tmp_path, target):
     assert bronze.read().select("_source_object").dropna().distinct().count() == WAVES
 
 
+def test_a_record_that_does_not_fit_keeps_its_text_in_bronze(spark, tmp_path, target):
+    record = "E1,item_added,yesterday,O1,C1,S1,P1,1,4.00,PKR,2026-09-01 10:00:00"
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "events.csv").write_text(f"{','.join(EVENT_DELIVERIES.columns)}\n{record}\n")
+    stream_csv_to_bronze(f"{tmp_path}/inbox", Table(spark, target)).awaitTermination()
+    (stored,) = Table(spark, target).read().collect()
+    assert (stored.event_id, stored.event_ts, stored._malformed) == ("E1", None, record)
+
+
 def test_stale_and_repeated_order_changes_do_not_move_the_totals(spark, awkward_dir, deliver, target):
     track_order_status(deliver(ORDERS, 0), target).awaitTermination()
     with stopping_before_commit_to("/status_totals"):

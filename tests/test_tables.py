@@ -69,6 +69,17 @@ def test_appends_keep_the_schema_and_the_bookmarks(spark, target):
     assert_same_rows(table.read(partitions={"1"}), [(1,), (3,)])
 
 
+def test_an_append_may_add_a_column_but_not_change_a_type_or_the_format(spark, target):
+    table = Table(spark, target)
+    table.append(spark.range(1))
+    table.append(spark.range(1, 2).selectExpr("'new' AS note", "id"))
+    assert_same_rows(table.read(), [(None, 0), ("new", 1)])
+    with pytest.raises(ValueError, match="Cannot append"):
+        table.append(table.read().selectExpr("note", "string(id) AS id"))
+    with pytest.raises(ValueError, match="Cannot append"):
+        Table(spark, target, "json").append(table.read())
+
+
 def test_a_second_writer_is_refused(spark, target):
     table = Table(spark, target)
     base, staged = table.replace(spark.range(1)), table.stage(spark.range(2))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -20,7 +21,7 @@ from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
 from tillhouse.plans.chain import exported_source, run_chain
 from tillhouse.plans.incremental import MARK, extract_changes
-from tillhouse.plans.load import load_exports, load_files, load_folder
+from tillhouse.plans.load import copy_to_database, load_exports, load_files, load_folder
 from tillhouse.plans.refine import learn, read_bronze, refine, report_quality
 from tillhouse.plans.split import read_sheet, split
 from tillhouse.schema import Dataset
@@ -85,6 +86,9 @@ _DATABASE = _option("--database", nargs="?", const="", metavar="JDBC_URL", help=
 _EXPORTS = _option("--exports", help="the target folder of the split command")
 _LOADED = _option("--loaded", help="the target folder of the load command")
 _BRONZE = _option("--bronze", required=True, help="the target folder of the ingest command")
+_SINGLE_LINE = _option(
+    "--single-line", dest="multi_line", action="store_false", help="no CSV field spans lines, so files can be split"
+)
 _DELTA = _option(
     "--delta", dest="open_table", action="store_const", const=DeltaTable, default=Table, help="Bronze is in Delta Lake"
 )
@@ -105,6 +109,7 @@ def split_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         _option("--folder", help="one delivery of any size: customers.csv, orders.csv and so on"),
         _EXPORTS,
     ),
+    _SINGLE_LINE,
     _DATABASE,
 )
 def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,13 +117,12 @@ def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.inbox:
         report = load_files(scan_inbox(spark, args.inbox), args.target)
     elif args.folder:
-        report = load_folder(spark, args.folder, args.target)
+        report = load_folder(spark, args.folder, args.target, multi_line=args.multi_line)
     else:
         report = load_exports(spark, args.exports, args.target)
     enforce(report.selectExpr("*", "load_status != 'rejected' AS passed"), "A delivery")
     if args.database is not None:
-        for each in catalog.OPERATIONAL:
-            _database(args).create(Table(spark, f"{args.target}/{each.name}").read(), each.name)
+        copy_to_database(spark, args.target, _database(args))
     return report
 
 
@@ -163,13 +167,15 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _option("--only", nargs="+", metavar="TABLE", help="reprocess these tables and leave the others"),
     _option("--run-id", help="give the same id again to resume a run that stopped"),
     _option("--compare", action="store_true", help="read the sources again and compare their values with Bronze"),
+    _SINGLE_LINE,
     _DELTA,
 )
 def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Snapshot the operational tables, master files and landed weather into Bronze."""
     sources = _operational_sources(spark, args)
     if args.flat_files:
-        sources += [bronze.csv_source(each.name, f"{args.flat_files}/{each.name}.csv") for each in catalog.MASTER]
+        paths = {each.name: f"{args.flat_files}/{each.name}.csv" for each in catalog.MASTER}
+        sources += [bronze.csv_source(name, path, args.multi_line) for name, path in paths.items()]
     if args.exports:
         sources += [exported_source(spark, args.exports, each) for each in catalog.MASTER]
     if args.landing:
@@ -287,6 +293,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show its report. The exit status is 1 if the data failed a check."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         with temporary_copies():
             args.run(SparkSession.getActiveSession() or build_session(), args).show(_SHOWN_ROWS, truncate=False)

@@ -65,10 +65,14 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a scan has more partitions than there are cores."""
+    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out costly decoding if a scan alone would leave cores idle. A large input isn't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if fills_cluster(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def fan_out(frame: DataFrame, keys: Sequence[str], rows_out: int) -> DataFrame:

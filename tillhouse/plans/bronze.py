@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +16,7 @@ from tillhouse.operators.checksums import compare_columns
 from tillhouse.operators.frames import literal_frame, union_labelled
 from tillhouse.operators.rows import DATABASE, FLAT_FILE, LINEAGE_COLUMNS, WEATHER_LANDING, add_lineage
 from tillhouse.operators.rules import CheckFailed, enforce
+from tillhouse.sinks.delta import DeltaTable
 from tillhouse.sinks.exports import publish
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
@@ -24,6 +24,7 @@ from tillhouse.sources.csv import read_csv
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.jsonl import read_jsonl
+from tillhouse.storage import without_credentials
 from tillhouse.workspace import CONCURRENT_ACTIONS, new_folder, side_by_side
 
 WRITE_MODE = "overwrite"
@@ -31,7 +32,7 @@ _MANIFEST_SCHEMA = (
     "table_name string, source_system string, row_count bigint, column_names string, write_mode string, path string"
 )
 
-OpenTable = Callable[[SparkSession, str], Table]
+OpenTable = Callable[[SparkSession, str], Table | DeltaTable]
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,6 @@ def frame_source(name: str, frame: DataFrame, system: str = DATABASE, origin: Co
     return Source(name, system, without_credentials(origin) if isinstance(origin, str) else origin, lambda _: frame)
 
 
-def without_credentials(path: str) -> str:
-    """A path without the ``user:secret@`` that some file systems allow in it."""
-    return re.sub(r"(?<=://)[^/@:]*:[^/@]*@", "", path)
-
-
 def ingest(
     spark: SparkSession,
     sources: Sequence[Source],

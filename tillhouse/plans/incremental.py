@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tillhouse.functions.conditions import first_label
-from tillhouse.functions.json_text import is_object
 from tillhouse.functions.times import instant_text
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import WEATHER_LANDING, add_lineage
 from tillhouse.plans.bronze import Source
 from tillhouse.sinks.table import Table
-from tillhouse.sources.files import file_text, of_format
-from tillhouse.sources.jsonl import jsonl_lines, parse_lines
+from tillhouse.sources.files import of_format
+from tillhouse.sources.jsonl import jsonl_lines, parse_lines, record_count
 from tillhouse.weather.records import LANDED_FIELDS
-from tillhouse.workspace import materialize, materialize_measured, temporary_copies
+from tillhouse.workspace import materialize, temporary_copies
 
 MARK = "mark"
 _BRONZE_VERSION = "bronze_version"
@@ -45,29 +44,27 @@ def ingest_new_files(files: DataFrame, bronze: Table, log: Table) -> None:
     file has the same SHA-256 digest. It also records the Bronze version that it covers: after a stop
     between the two writes, the next run finds the unlogged files in Bronze and only logs them.
     """
-    arrived = of_format(files, "jsonl")
+    landed = arrived = of_format(files, "jsonl")
     if log.exists():
-        arrived = arrived.join(log.read().select("file_id"), "file_id", "left_anti")
-    described = arrived.select(
-        "file_id",
-        "file_path",
-        "received_ts",
-        F.sha2("content", 256).alias("digest"),
-        F.size(F.filter(F.split(file_text(), "\n"), is_object)).cast("bigint").alias("records"),
-    )
-    described, seen = materialize_measured(described, "arrived-files")
-    if log.exists() and not seen["rows"]:
-        return
-    entries = materialize(_log_entries(described, log), "file-actions")
+        logged = log.read().select("file_id")
+        since = landed.join(logged, "file_id", "left_anti").selectExpr("string(min(received_ts))").first()[0]
+        if since is None:
+            return
+        # This bound reaches the scan, which then skips the content of files from earlier runs.
+        landed = landed.filter(F.col("received_ts") >= F.lit(since).cast("timestamp_ntz"))
+        arrived = landed.join(logged, "file_id", "left_anti")
+    digest, records = F.sha2("content", 256).alias("digest"), record_count().alias("records")
+    described = materialize(arrived.select("file_id", "file_path", "received_ts", digest, records), "arrived-files")
+    entries = log.stage(_log_entries(described, log))
 
-    wanted = entries.filter(F.col("action") == "ingested").select("file_id")
+    wanted = log.read_staged(entries).filter("action = 'ingested'").select("file_id")
     covered, stored = log.bookmark(_BRONZE_VERSION, 0), bronze.current()
     if stored and stored.number > covered:
         unlogged = bronze.changes(covered, stored.number).select("file_id").distinct()
         wanted = wanted.join(unlogged, "file_id", "left_anti")
-    lines = jsonl_lines(of_format(files, "jsonl").join(wanted, "file_id", "left_semi"), ["file_id", "file_path"])
-    records = parse_lines(lines, LANDED_FIELDS).filter("is_record").drop("is_record")
-    version = bronze.append(add_lineage(records, WEATHER_LANDING, F.col("file_path")).drop("file_path"))
+    lines = jsonl_lines(landed, ["file_id", "file_path"]).join(wanted, "file_id", "left_semi")
+    parsed = parse_lines(lines, LANDED_FIELDS).filter("is_record").drop("is_record")
+    version = bronze.append(add_lineage(parsed, WEATHER_LANDING, F.col("file_path")).drop("file_path"))
     log.append(entries, **{_BRONZE_VERSION: version.number})
 
 

@@ -45,7 +45,10 @@ _KEYED = (*catalog.OPERATIONAL, *catalog.MASTER)
 
 
 def read_bronze(spark: SparkSession, bronze: str, open_table: OpenTable = Table) -> dict[str, DataFrame]:
-    """The nine Bronze tables without their lineage. The weather comes as text, like the offline sample."""
+    """The nine Bronze tables without their lineage. The weather comes as text, like the offline sample.
+
+    A ``file_id`` or ``delivery_id`` is left behind too: from here on, an id means the same in every delivery.
+    """
     tables = {each.name: open_table(spark, f"{bronze}/{each.name}").read().select(*each.columns) for each in _KEYED}
     weather = open_table(spark, f"{bronze}/{catalog.WEATHER}").read().select(*catalog.WEATHER_SAMPLE.columns)
     return tables | {catalog.WEATHER_SAMPLE.name: as_export_text(weather)}

@@ -22,7 +22,7 @@ from tillhouse.workspace import materialize, new_folder
 def scan_raw_csv(files: DataFrame, dataset: Dataset) -> DataFrame:
     """A data set's delivered CSV records as unchanged text, with lineage that names each one's file."""
     records = csv.name_fields(csv.csv_records(csv.csv_files_of(files, dataset), ["file_path"]), dataset)
-    return add_lineage(records, FLAT_FILE, F.col("file_path")).drop("file_path", "fields")
+    return add_lineage(records, FLAT_FILE, F.col("file_path")).drop("file_path", "record_no", "fields")
 
 
 def scan_typed_csv(files: DataFrame, dataset: Dataset, report_path: str) -> Verdicts:
@@ -33,7 +33,7 @@ def scan_typed_csv(files: DataFrame, dataset: Dataset, report_path: str) -> Verd
     records = csv.csv_records(csv.csv_files_of(files, dataset), ["file_id"])
     typed = materialize(csv.type_fields(records, dataset), "typed-records")
     failed = publish(csv.failed_files(typed), report_path, "json")
-    return Verdicts(lookup(typed, failed, "file_id", "left_anti").drop(csv.PROBLEM), failed)
+    return Verdicts(lookup(typed, failed, "file_id", "left_anti").drop("record_no", csv.PROBLEM), failed)
 
 
 def scan_landed_weather(files: DataFrame, target: str) -> Verdicts:

@@ -11,12 +11,11 @@ from tillhouse import catalog
 from tillhouse.functions.aggregates import or_zero, row_count, sorted_list
 from tillhouse.functions.conditions import first_label
 from tillhouse.functions.csv_text import csv_fields
-from tillhouse.functions.json_text import is_object
 from tillhouse.operators.frames import with_costly_column
 from tillhouse.schema import Dataset
 from tillhouse.sources import jsonl
 from tillhouse.sources.csv import csv_files_of, file_lines
-from tillhouse.sources.files import declared_count, file_text, of_format
+from tillhouse.sources.files import declared_count, of_format
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.weather.records import GRAIN, RECORD_FIELDS
 
@@ -63,11 +62,10 @@ def header_differences(files: DataFrame, datasets: Sequence[Dataset]) -> DataFra
 def reconcile_deliveries(files: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per delivery and required data set, the declared and the actual number of records."""
     csv_records = F.greatest(F.size(file_lines()) - 1, F.lit(0))
-    json_records = F.size(F.filter(F.split(file_text(), "\n"), is_object))
     text_files = of_format(files, *required)
     counted = text_files.groupBy("delivery_id", "dataset").agg(
         F.max(declared_count(F.col("dataset"))).alias("expected"),
-        F.sum(F.when(F.col("file_format") == "csv", csv_records).otherwise(json_records)).alias("actual"),
+        F.sum(F.when(F.col("file_format") == "csv", csv_records).otherwise(jsonl.record_count())).alias("actual"),
     )
     names = F.coalesce(*[F.when(F.col("file_format") == kind, F.lit(list(each))) for kind, each in required.items()])
     wanted = text_files.select("delivery_id", F.explode(names).alias("dataset")).distinct()

@@ -18,7 +18,7 @@ from tillhouse.schema import Dataset, Relationship
 from tillhouse.sources.csv import PROBLEM
 from tillhouse.sources.inputs import read_delivered_files
 
-_PLACE = ["delivery_id", "file_id", "record_no"]
+_FILE = ["delivery_id", "file_id"]
 
 
 def faulty_records(files: DataFrame, datasets: Sequence[Dataset], relationships: Sequence[Relationship]) -> DataFrame:
@@ -26,7 +26,7 @@ def faulty_records(files: DataFrame, datasets: Sequence[Dataset], relationships:
 
     Unlike a load, this doesn't stop at a delivery's first bad data set. Keys are compared within a delivery.
     """
-    checked = check_records(typed_deliveries(files, datasets, _PLACE), datasets)
+    checked = check_records(typed_deliveries(files, datasets, _FILE), datasets)
     return union_labelled({each.name: _faults(checked, each, relationships) for each in datasets}, "dataset")
 
 
@@ -41,7 +41,7 @@ def _faults(checked: Mapping[str, DataFrame], dataset: Dataset, relationships: S
             records = lookup(records, parents.distinct().withColumn(link.name, F.lit(True)), parents.columns)
             key_faults[f"{link.column}:{FOREIGN_KEY}"] = f"{quoted(link.column)} IS NOT NULL AND {link.name} IS NULL"
     faults = F.concat_ws(",", PROBLEM, all_labels(key_faults)).alias("faults")
-    return records.select(*_PLACE, F.col(dataset.key).alias("row_id"), faults).filter("faults != ''")
+    return records.select(*_FILE, "record_no", F.col(dataset.key).alias("row_id"), faults).filter("faults != ''")
 
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ versions stay readable. A table takes one writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
@@ -30,11 +31,12 @@ from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.times import utc_text
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.sinks.journal import Journal
-from tillhouse.storage import Folder
+from tillhouse.storage import Folder, without_credentials
 from tillhouse.workspace import measure
 
 SIGN = "_sign"
 _PARTITION = "_partition"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,7 @@ class Table:
         return Version(**document) if document else None
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self._journal.last_number() > 0
 
     def version(self, number: int | None = None) -> Version:
@@ -104,6 +107,7 @@ class Table:
         return Version(**self._journal.read(self._journal.last_number() if number is None else number))
 
     def history(self) -> list[Version]:
+        """All versions, the oldest first."""
         return [self.version(number) for number in self._journal.numbers()]
 
     def summarise_history(self, *aggregates: Column) -> DataFrame:
@@ -143,6 +147,7 @@ class Table:
         return self._load(folders, StructType.fromJson(state.schema), state.format)
 
     def read_staged(self, staged: Staged) -> DataFrame:
+        """Staged rows as they were written, to check or use them before they are published."""
         return self._load(staged.folders, staged.schema, self.format)
 
     def changes(self, since: int, until: int) -> DataFrame:
@@ -169,13 +174,15 @@ class Table:
         return self.commit(base, "overwrite", staged, staged.folders, bookmarks)
 
     def append(self, rows: DataFrame | Staged, replacing: Collection[str] = (), **bookmarks: Any) -> Version:
-        """Add rows, and in the same step drop the stored partitions named in ``replacing``."""
+        """Add rows, and in the same step drop the stored partitions named in ``replacing``.
+
+        The rows may bring new columns, in which earlier rows are null, but must have all the stored ones.
+        """
         base = self.current()
         if base is None:
             staged = self._staged(rows)
             return self.commit(None, "append", staged, staged.folders, bookmarks)
-        if rows.schema.simpleString() != (stored := StructType.fromJson(base.schema).simpleString()):
-            raise ValueError(f"Cannot append {rows.schema.simpleString()} to {self.path}, which holds {stored}")
+        self._require_fit(base, rows.schema)
         staged = self._staged(rows)
         kept = [folder for folder in base.folders if partition_of(folder) not in replacing]
         added = staged.folders if staged.metrics["rows"] else []
@@ -227,8 +234,16 @@ class Table:
         schema, rows = staged.schema.jsonValue(), staged.metrics["rows"]
         version = Version(number, operation, utc_text(), self.format, schema, folders, rows, bookmarks)
         self._journal.add(dataclasses.asdict(version), number)
+        _LOG.info("Published version %d of %s: %s, %d rows", number, without_credentials(self.path), operation, rows)
         return version
 
+    def _require_fit(self, base: Version, schema: StructType) -> None:
+        stored, offered = ([one.simpleString() for one in side] for side in (StructType.fromJson(base.schema), schema))
+        # CSV is read by position, the other formats by name.
+        fits = stored == offered if self.format == "csv" else set(stored) <= set(offered)
+        if not fits or base.format != self.format:
+            raise ValueError(f"Cannot append {offered} as {self.format} to a table of {stored} as {base.format}")
+
     def _staged(self, rows: DataFrame | Staged) -> Staged:
         return rows if isinstance(rows, Staged) else self.stage(rows)
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.formats import CSV_OPTIONS
 from tillhouse.functions.aggregates import row_count
-from tillhouse.functions.conditions import all_labels
+from tillhouse.functions.conditions import all_labels, first_label, quoted
 from tillhouse.functions.csv_text import csv_fields, csv_lines
-from tillhouse.operators.rows import typed_values, unreadable
+from tillhouse.operators.rows import typed_values
 from tillhouse.operators.rules import CheckFailed
 from tillhouse.schema import Dataset
-from tillhouse.sources.files import file_text, of_format
+from tillhouse.sources.files import explode_lines, file_text, of_format
 from tillhouse.workspace import materialize_measured
 
 PROBLEM = "_problem"
+MALFORMED = "_malformed"
 
 
 def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
@@ -29,17 +30,21 @@ def read_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True
 
 
 def stream_csv(spark: SparkSession, folder: str, dataset: Dataset, batch_files: int = 10_000) -> DataFrame:
-    """The headed CSV files that appear in a folder, as a stream under the data set's declared schema."""
-    return spark.readStream.schema(dataset.ddl).options(**CSV_OPTIONS, maxFilesPerTrigger=batch_files).csv(folder)
+    """The headed CSV files that appear in a folder, as a stream under the data set's declared schema.
+
+    A value that doesn't fit is null, and its record's whole text is then in the column ``MALFORMED``.
+    """
+    options = {**CSV_OPTIONS, "maxFilesPerTrigger": batch_files, "columnNameOfCorruptRecord": MALFORMED}
+    return spark.readStream.schema(f"{dataset.ddl}, {MALFORMED} string").options(**options).csv(folder)
 
 
 def read_csv_records(
     spark: SparkSession, path: str | list[str], dataset: Dataset, multi_line: bool = True
 ) -> DataFrame:
     """``type_records`` of headed CSV files, with the fields taken by position."""
-    options = {**CSV_OPTIONS, "multiLine": multi_line, "columnNameOfCorruptRecord": "_malformed"}
-    text = spark.read.options(**options).schema(f"{dataset.text_ddl}, _malformed string").csv(path)
-    return type_records(text, dataset, "_malformed IS NOT NULL").drop("_malformed")
+    options = {**CSV_OPTIONS, "multiLine": multi_line, "columnNameOfCorruptRecord": MALFORMED}
+    text = spark.read.options(**options).schema(f"{dataset.text_ddl}, {MALFORMED} string").csv(path)
+    return type_records(text, dataset, f"{MALFORMED} IS NOT NULL").drop(MALFORMED)
 
 
 def read_typed_csv(spark: SparkSession, path: str | list[str], dataset: Dataset, multi_line: bool = True) -> DataFrame:
@@ -66,12 +71,9 @@ def file_lines() -> Column:
 
 
 def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of each delivered file: its ``fields``, after the ``keep`` columns.
-
-    These may include ``record_no``, which counts a file's records from 1.
-    """
-    lines = files.select("*", F.posexplode(file_lines()).alias("record_no", "_line"))
-    return lines.filter(F.col("record_no") > 0).select(*keep, csv_fields(F.col("_line")).alias("fields"))
+    """One row per record of each delivered file: the ``keep`` columns, its ``record_no`` from 1 and its ``fields``."""
+    records = explode_lines(files, file_lines(), keep).filter("position > 0")
+    return records.select(*keep, F.col("position").alias("record_no"), csv_fields(F.col("line")).alias("fields"))
 
 
 def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -82,9 +84,14 @@ def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 def type_records(text: DataFrame, dataset: Dataset, wrong_field_count: str = "false") -> DataFrame:
     """Read a data set's text columns as their types. ``PROBLEM`` says why a record is bad, else is null."""
-    bad_values = F.concat(F.lit("unreadable "), all_labels(unreadable(dataset)))
-    problem = F.when(F.expr(wrong_field_count), "wrong field count").otherwise(bad_values)
-    return text.withColumns({**typed_values(dataset), PROBLEM: problem})
+    values = typed_values(dataset)
+    # Values are read beside their text first, so that each is read once for both uses.
+    read = text.withColumns({f"_typed_{name}": value for name, value in values.items()})
+    typed = {name: quoted(f"_typed_{name}") for name in values}
+    failed = all_labels({name: f"{quoted(name)} IS NOT NULL AND {typed[name]} IS NULL" for name in values})
+    problem = F.coalesce(first_label({"wrong field count": wrong_field_count}), F.concat(F.lit("unreadable "), failed))
+    columns = [f"{typed.get(name, quoted(name))} AS {quoted(name)}" for name in text.columns]
+    return read.withColumn(PROBLEM, problem).selectExpr(*columns, PROBLEM)
 
 
 def type_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -94,6 +101,6 @@ def type_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def failed_files(typed: DataFrame) -> DataFrame:
-    """Each ``file_id`` that has ``bad_records``, with one ``cause``."""
-    bad = typed.filter(F.col(PROBLEM).isNotNull())
-    return bad.groupBy("file_id").agg(row_count().alias("bad_records"), F.min(PROBLEM).alias("cause"))
+    """Each ``file_id`` that has ``bad_records``, with the ``record_no`` and ``cause`` of the first."""
+    first = F.min("record_no").alias("record_no"), F.min_by(PROBLEM, "record_no").alias("cause")
+    return typed.dropna(subset=PROBLEM).groupBy("file_id").agg(row_count().alias("bad_records"), *first)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import literal
+from tillhouse.operators.frames import fills_cluster
+
+_LINES_PER_PIECE = 2_000
 
 
 def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int] | None = None) -> DataFrame:
@@ -32,6 +35,7 @@ def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int]
 
 
 def of_format(files: DataFrame, *formats: str) -> DataFrame:
+    """The delivered files in any of the formats xlsx, csv and jsonl that are named."""
     return files.filter(F.col("file_format").isin(*formats))
 
 
@@ -40,6 +44,19 @@ def file_text() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string"))
 
 
+def explode_lines(files: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of a scan of files, with each ``line`` of their ``lines`` and its ``position`` from 0.
+
+    Unless there is input enough for every core, one file may hold much of it. Long files are then
+    dealt out in pieces, so that only cutting them into lines is left to a single task.
+    """
+    exploded = files.select("*", F.posexplode(lines).alias("position", "line"))
+    if not fills_cluster(files):
+        pieces = exploded.withColumn("_piece", F.expr(f"position div {_LINES_PER_PIECE}"))
+        exploded = pieces.hint("rebalance", "file_id", "_piece")
+    return exploded.select(*keep, "position", "line")
+
+
 def declared_count(dataset: Column) -> Column:
     """The greatest row count that a file's sender claims for a data set, or null."""
     return F.array_max(F.filter("declared_rows", lambda claim: claim["dataset"] == dataset)["row_count"])

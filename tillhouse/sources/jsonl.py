@@ -7,16 +7,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.aggregates import row_count
 from tillhouse.functions.conditions import first_label, quoted
-from tillhouse.functions.json_text import any_values, json_number, json_string, object_keys, parse_object, value_kinds
+from tillhouse.functions.json_text import (
+    any_values,
+    is_object,
+    json_number,
+    json_string,
+    object_keys,
+    parse_object,
+    value_kinds,
+)
 from tillhouse.operators.frames import with_costly_column
 from tillhouse.operators.rules import missing_columns
-from tillhouse.sources.files import file_text
+from tillhouse.sources.files import explode_lines, file_text
 
 _READERS = {"string": json_string, "double": json_number}
 
@@ -38,10 +46,15 @@ def read_jsonl(
     return inferred.withColumns(unseen).select(*sorted([*inferred.columns, *unseen])) if unseen else inferred
 
 
+def record_count() -> Column:
+    """The number of records in a delivered file."""
+    return F.size(F.filter(F.split(file_text(), "\n"), is_object)).cast("bigint")
+
+
 def jsonl_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per non-blank ``line`` of each delivered file, with its ``line_no`` from 1."""
-    lines = files.select(*keep, F.posexplode(F.split(file_text(), "\n")).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(r"(?U)\S")).withColumn("line_no", F.col("line_no") + 1)
+    lines = explode_lines(files, F.split(file_text(), "\n"), keep)
+    return lines.filter(F.col("line").rlike(r"(?U)\S")).selectExpr(*keep, "position + 1 AS line_no", "line")
 
 
 def parse_lines(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
