@@ -11,6 +11,7 @@ from tillhouse.catalog import ORDERS
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.keys import orphans
 from tillhouse.operators.latest import current_rows, greatest_rows
+from tillhouse.plans.incremental import landed_records
 from tillhouse.plans.previews import orders_in_period
 from tillhouse.quality.constraints import constraint_report
 from tillhouse.sources.inputs import read_delivered_files, read_input
@@ -73,6 +74,5 @@ def test_a_file_that_holds_most_lines_is_shared_between_tasks(spark):
 
 
 def test_unwanted_files_are_dropped_before_they_are_cut_into_lines(spark, sample_dir):
-    lines = jsonl_lines(read_delivered_files(spark, sample_dir), ["file_id"])
-    plan = executed_plan(lines.join(spark.range(20).toDF("file_id"), "file_id", "left_semi"))
+    plan = executed_plan(landed_records(read_delivered_files(spark, sample_dir), spark.range(200).toDF("file_id")))
     assert plan.index("Generate") < plan.index("LeftSemi")

@@ -9,14 +9,17 @@ WIDE_MONEY = "decimal(38,2)"
 
 
 def row_count() -> Column:
+    """The number of rows in a group."""
     return F.expr("count(1)")
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
 def total(value: Column | str) -> Column:
+    """A sum that is 0 when there is nothing to add."""
     return or_zero(F.sum(value))
 
 
@@ -27,6 +30,7 @@ def money_total(amount: Column | str) -> Column:
 
 
 def ratio(part: Column, whole: Column) -> Column:
+    """The quotient as a double, or null if the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
@@ -42,6 +46,7 @@ def distinct_sketch_sql(value: str) -> str:
 
 
 def distinct_estimate_sql(value: str) -> str:
+    """The estimated number of distinct non-null values."""
     # A merged sketch is estimated from its registers alone, so the order of the rows leaves no trace.
     sketch = distinct_sketch_sql(value)
     return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

@@ -30,6 +30,7 @@ class Period:
 
 
 def date_literal(day: date) -> Column:
+    """A day as a constant, made from its text so that no calendar or zone of the JVM is involved."""
     return F.lit(day.isoformat()).cast("date")
 
 
@@ -53,10 +54,12 @@ def second_text(moment: Column) -> Column:
 
 
 def month_start(moment: Column) -> Column:
+    """The first day of a moment's month."""
     return F.trunc(moment.cast("date"), "month")
 
 
 def hour_start(moment: Column) -> Column:
+    """The start of a moment's clock hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 

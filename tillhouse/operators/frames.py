@@ -27,6 +27,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames that have the same columns, repeats kept."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
@@ -65,14 +66,20 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def fills_cluster(scan: DataFrame) -> bool:
-    """Whether a scan has more partitions than there are cores."""
-    return scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
+def fills_cluster(frame: DataFrame) -> bool:
+    """Whether Spark expects enough bytes to give every core a full task.
+
+    This asks for the size that ``explain("cost")`` shows. Counting partitions would run the frame's shuffles.
+    """
+    spark = frame.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    expected_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(expected_bytes)) >= task_bytes * spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out costly decoding if a scan alone would leave cores idle. A large input isn't shuffled."""
-    return scan if fills_cluster(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+def spread(frame: DataFrame) -> DataFrame:
+    """Share out costly work on rows if a scan alone would leave cores idle. A large input isn't shuffled."""
+    return frame if fills_cluster(frame) else frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def fan_out(frame: DataFrame, keys: Sequence[str], rows_out: int) -> DataFrame:

@@ -32,10 +32,12 @@ class Running:
 
 
 def running_max(value: Column) -> Running:
+    """A maximum that is null over no rows."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """A minimum that is null over no rows."""
     return Running(value, F.min, F.least)
 
 

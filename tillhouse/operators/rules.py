@@ -34,15 +34,18 @@ def enforce(report: DataFrame, subject: str) -> None:
 
 
 def missing_columns(frame: DataFrame, required: Iterable[str]) -> list[str]:
+    """The required names that the frame's schema lacks. Case counts."""
     return [column for column in required if column not in frame.columns]
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], subject: str) -> None:
+    """Raise ``CheckFailed`` if any of the columns is missing."""
     if missing := missing_columns(frame, required):
         raise CheckFailed(f"{subject} lacks the columns {', '.join(missing)}")
 
 
 def breaks_rule(rules: Iterable[RowRule]) -> str:
+    """The SQL condition that a row breaks at least one of the rules."""
     return any_of(bound.broken for bound in rules)
 
 

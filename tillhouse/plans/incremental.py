@@ -62,12 +62,17 @@ def ingest_new_files(files: DataFrame, bronze: Table, log: Table) -> None:
     if stored and stored.number > covered:
         unlogged = bronze.changes(covered, stored.number).select("file_id").distinct()
         wanted = wanted.join(unlogged, "file_id", "left_anti")
-    lines = jsonl_lines(landed, ["file_id", "file_path"]).join(wanted, "file_id", "left_semi")
-    parsed = parse_lines(lines, LANDED_FIELDS).filter("is_record").drop("is_record")
-    version = bronze.append(add_lineage(parsed, WEATHER_LANDING, F.col("file_path")).drop("file_path"))
+    version = bronze.append(landed_records(landed, wanted))
     log.append(entries, **{_BRONZE_VERSION: version.number})
 
 
+def landed_records(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records, with lineage, of the files whose ``file_id`` is ``wanted``. No other file is cut into lines."""
+    lines = jsonl_lines(files.join(wanted, "file_id", "left_semi"), ["file_id", "file_path"])
+    records = parse_lines(lines, LANDED_FIELDS).filter("is_record").drop("is_record")
+    return add_lineage(records, WEATHER_LANDING, F.col("file_path")).drop("file_path")
+
+
 def _log_entries(arrived: DataFrame, log: Table) -> DataFrame:
     """Decide each new file's action. A logged file always counts as earlier than a new one."""
     known = arrived.selectExpr("digest", "struct(true AS is_new, received_ts, file_id) AS arrival")

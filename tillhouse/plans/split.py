@@ -32,7 +32,9 @@ from tillhouse.workspace import materialize_measured, new_folder, side_by_side,
 
 SourceGroups = Mapping[str, Sequence[Dataset]]
 
-BUNDLE_ROWS = 2_000_000
+# How many rows, over all their sheets, the workbooks that share files have between them.
+MIN_BUNDLE_ROWS = 10_000
+MAX_BUNDLE_ROWS = 2_000_000
 _SHEET = ["file_id", "sheet_name"]
 _FILE = ["source_group", "sheet_name", "part"]
 _REPORT = [*_SHEET, "source_group", "expected_rows", "actual_rows", "column_names", "sheet_status", "exported"]
@@ -87,7 +89,7 @@ def split(
     staged_report = reports.stage(check_sheets(files, rows, groups), shapes=exported_shapes)
     checks, shapes = reports.read_staged(staged_report), staged_report.metrics["shapes"]
 
-    bundles = max(1, math.ceil(decoded["rows"] / BUNDLE_ROWS))
+    bundles = _bundle_count(decoded["rows"], spark.sparkContext.defaultParallelism)
     part = f"hex(xxhash64(to_json(header))) || '-' || pmod(xxhash64(file_id), {bundles})" if bundle else "file_id"
     exported = checks.filter("exported").withColumn("part", F.expr(f"string({part})"))
     lines = _csv_lines(rows, exported, bundle)
@@ -136,6 +138,11 @@ def read_sheet(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
     return read_exported(spark, target, dataset).drop("source_file").withColumns(dates)
 
 
+def _bundle_count(rows: int, cores: int) -> int:
+    """One bundle per core, unless that would make them too small or too large."""
+    return max(1, min(cores, rows // MIN_BUNDLE_ROWS), math.ceil(rows / MAX_BUNDLE_ROWS))
+
+
 def _required_rows(files: DataFrame, groups: SourceGroups) -> DataFrame:
     """The rows of required sheets. Other sheets leave their header, as proof that the file is readable."""
     required = F.col("sheet_name").isin([each.name for datasets in groups.values() for each in datasets])

@@ -58,6 +58,7 @@ def type_report(text: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def mandatory_columns(dataset: Dataset) -> list[str]:
+    """The key and the columns declared not null, in table order."""
     return [dataset.key, *(bound.column for bound in dataset.rules if bound.rule is NOT_NULL)]
 
 

@@ -1,4 +1,7 @@
-"""Bronze snapshots in Delta Lake, for sessions that have its Spark extension installed."""
+"""Bronze snapshots in Delta Lake, for sessions that have its Spark extension installed.
+
+The tests don't cover this module, because Delta doesn't ship with PySpark.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,8 @@ from tillhouse.storage import Folder
 
 
 class DeltaWrite(NamedTuple):
+    """What ingestion needs to know of a finished write."""
+
     rows_written: int
 
 

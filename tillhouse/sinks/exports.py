@@ -30,6 +30,7 @@ def as_export_text(frame: DataFrame) -> DataFrame:
 
 
 def export_table(spark: SparkSession, target: str, group: str, name: str) -> Table:
+    """Where ``export_csv`` keeps a data set."""
     return Table(spark, f"{target}/{group}/{name}", "csv")
 
 
@@ -52,6 +53,7 @@ def export_csv(spark: SparkSession, groups: Mapping[str, Mapping[str, DataFrame]
 
 
 def read_export_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """The manifest of the last ``export_csv`` to ``target``, one row per data set."""
     entries = Journal(spark, f"{target}/manifest").latest() or {}
     rows = [
         (name, each["source_group"], each["rows"], ",".join(each["columns"]), each["file"])

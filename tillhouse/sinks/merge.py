@@ -1,7 +1,7 @@
 """Changing single rows of a stored table by their key.
 
-Only partitions that lose a row are rewritten. Each change is one new version, so a job that stops
-leaves the previous one in place.
+Only partitions that hold one of the keys are read in full, and only those that lose a row are
+rewritten. Each change is one new version, so a job that stops leaves the previous one in place.
 """
 
 from __future__ import annotations
@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import current_rows
 from tillhouse.schema import Dataset
-from tillhouse.sinks.table import Table
-from tillhouse.workspace import materialize_measured, temporary_copies
+from tillhouse.sinks.table import Staged, Table
 
 LAST_ACTION = "last_action"
 
 
-def swap_rows(table: Table, stale: DataFrame, partitions: Collection[str], fresh: DataFrame, **bookmarks: Any) -> None:
+def partitions_holding(table: Table, keys: DataFrame) -> list[str]:
+    """The partitions in which any of the keys is stored. Only the key and the partition's own column are read."""
+    return table.read().join(keys, keys.columns, "left_semi").agg(F.collect_set(table.partition_label())).first()[0]
+
+
+def swap_rows(table: Table, stale: DataFrame, partitions: Collection[str], fresh: Staged, **bookmarks: Any) -> None:
     """Take the rows whose key is in ``stale`` out of ``partitions``, which hold them all, and add ``fresh``."""
     if partitions:
-        fresh = fresh.unionByName(table.read(partitions=partitions).join(stale, stale.columns, "left_anti"))
+        fresh = fresh.plus(table.stage(table.read(partitions=partitions).join(stale, stale.columns, "left_anti")))
     table.append(fresh, replacing=partitions, **bookmarks)
 
 
-@temporary_copies()
 def upsert(table: Table, batch: DataFrame, dataset: Dataset) -> None:
     """Merge a batch into a table that holds the current row of each key.
 
@@ -40,7 +43,8 @@ def upsert(table: Table, batch: DataFrame, dataset: Dataset) -> None:
         return
     rank = F.struct(*dataset.precedence)
     # Narrowing the table to the batch's keys first means that a small batch never shuffles it.
-    rivals = table.read().join(batch.select(key).distinct(), key, "left_semi")
+    keys = batch.select(key).distinct()
+    rivals = table.read(partitions=partitions_holding(table, keys)).join(keys, key, "left_semi")
     rivals = rivals.select(key, rank.alias("_stored"), table.partition_label().alias("_stored_in"))
     is_new = F.isnull("_stored")
     winners = (
@@ -49,7 +53,8 @@ def upsert(table: Table, batch: DataFrame, dataset: Dataset) -> None:
         .withColumn(LAST_ACTION, F.when(is_new, "inserted").otherwise("updated"))
         .drop("_stored")
     )
-    winners, seen = materialize_measured(winners, "upsert", partitions=F.collect_set("_stored_in"))
-    if seen["rows"]:
-        replaced = winners.dropna(subset="_stored_in").select(key)
-        swap_rows(table, replaced, seen["partitions"], winners.drop("_stored_in"))
+    staged = table.stage(winners, losing=F.collect_set("_stored_in"))
+    if staged.rows:
+        replaced = table.read_staged(staged).dropna(subset="_stored_in").select(key)
+        fresh = staged.part(staged.partitions, staged.rows, [*dataset.columns, LAST_ACTION])
+        swap_rows(table, replaced, staged.metrics["losing"], fresh)

@@ -47,6 +47,10 @@ class Staged:
     schema: StructType
     metrics: Mapping[str, Any]
 
+    @property
+    def rows(self) -> int:
+        return self.metrics["rows"]
+
     @property
     def partitions(self) -> set[str]:
         return {partition_of(folder) for folder in self.folders}
@@ -56,6 +60,10 @@ class Staged:
         folders = [folder for folder in self.folders if partition_of(folder) in partitions]
         return Staged(folders, StructType([self.schema[name] for name in columns]), {"rows": rows})
 
+    def plus(self, other: Staged) -> Staged:
+        """These rows and others that have the same columns, to be published together."""
+        return Staged(self.folders + other.folders, self.schema, {"rows": self.rows + other.rows})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -185,7 +193,7 @@ class Table:
         self._require_fit(base, rows.schema)
         staged = self._staged(rows)
         kept = [folder for folder in base.folders if partition_of(folder) not in replacing]
-        added = staged.folders if staged.metrics["rows"] else []
+        added = staged.folders if staged.rows else []
         return self.commit(base, "append", staged, kept + added, {**base.bookmarks, **bookmarks})
 
     def restore(self, number: int) -> Version:
@@ -231,7 +239,7 @@ class Table:
     ) -> Version:
         """Publish the version that follows ``base``; this is the only step that readers can notice."""
         number = base.number + 1 if base else 1
-        schema, rows = staged.schema.jsonValue(), staged.metrics["rows"]
+        schema, rows = staged.schema.jsonValue(), staged.rows
         version = Version(number, operation, utc_text(), self.format, schema, folders, rows, bookmarks)
         self._journal.add(dataclasses.asdict(version), number)
         _LOG.info("Published version %d of %s: %s, %d rows", number, without_credentials(self.path), operation, rows)

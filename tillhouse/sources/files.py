@@ -45,7 +45,7 @@ def file_text() -> Column:
 
 
 def explode_lines(files: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of a scan of files, with each ``line`` of their ``lines`` and its ``position`` from 0.
+    """The ``keep`` columns of delivered files, with each ``line`` of their ``lines`` and its ``position`` from 0.
 
     Unless there is input enough for every core, one file may hold much of it. Long files are then
     dealt out in pieces, so that only cutting them into lines is left to a single task.

@@ -23,6 +23,7 @@ DELIVERED_FILES_SCHEMA = (
 
 
 def input_schema(dataset: Dataset) -> str:
+    """The schema under which the input folder holds a data set."""
     return dataset.text_ddl if dataset in _ALL_TEXT else dataset.ddl
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import EVENT_DELIVERIES
-from tillhouse.sinks.merge import swap_rows
+from tillhouse.sinks.merge import partitions_holding, swap_rows
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import stream_input
 from tillhouse.streaming.runner import BATCH_ID, append_once, has_batch, start_stream, state_on_disk
@@ -61,12 +61,13 @@ def deduplicate_events(
         # A repeated batch is staged too, because Spark saves its state only if the batch is read.
         staged = events.stage(batch, superseding=F.count_if(_SUPERSEDES), named=F.count("event_id"))
         named = staged.part(staged.partitions - {_NO_ID}, staged.metrics["named"], EVENT_DELIVERIES.columns)
-        nameless = staged.part({_NO_ID}, staged.metrics["rows"] - staged.metrics["named"], EVENT_DELIVERIES.columns)
+        nameless = staged.part({_NO_ID}, staged.rows - staged.metrics["named"], EVENT_DELIVERIES.columns)
         append_once(set_aside, events.read_staged(nameless), batch_id)
         if not staged.metrics["superseding"]:
             append_once(events, named, batch_id)
         elif not has_batch(events, batch_id):
-            _supersede(events, events.read_staged(named), batch_id)
+            ids = events.read_staged(named).select("event_id")
+            swap_rows(events, ids, partitions_holding(events, ids), named, **{BATCH_ID: batch_id})
         for follow in followers:
             follow(events, target)
 
@@ -76,14 +77,6 @@ def deduplicate_events(
         return start_stream(stream, target, store, every, "update")
 
 
-def _supersede(events: Table, fresh: DataFrame, batch_id: int) -> None:
-    """Store a batch in which some deliveries take the place of stored ones."""
-    ids = fresh.select("event_id")
-    displaced = events.read().join(ids, "event_id", "left_semi")
-    partitions = displaced.agg(F.collect_set(events.partition_label())).first()[0]
-    swap_rows(events, ids, partitions, fresh, **{BATCH_ID: batch_id})
-
-
 def follow_all_events(spark: SparkSession, data_dir: str, follower: Follower, target: str | None = None) -> DataFrame:
     """Stream all delivered events past a follower, and return the table that it keeps."""
     target = target or new_folder(spark, "events")

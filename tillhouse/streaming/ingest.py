@@ -64,7 +64,7 @@ def route_events(
         staged = clean.stage(judged, bad=F.count_if(F.col("verdict") != "ok"))
         bad = staged.metrics["bad"]
         append_once(quarantine, clean.read_staged(staged.part({"bad"}, bad, judged.columns)), batch_id)
-        append_once(clean, staged.part({"clean"}, staged.metrics["rows"] - bad, judged.columns), batch_id)
+        append_once(clean, staged.part({"clean"}, staged.rows - bad, judged.columns), batch_id)
 
     return start_stream(events, target, route, every)
 

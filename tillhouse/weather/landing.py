@@ -58,12 +58,15 @@ class LandingReport:
 
 
 class LandingFailed(CheckFailed):
+    """A batch was not landed; ``landing`` says why."""
+
     def __init__(self, landing: LandingReport) -> None:
         super().__init__(f"No weather was landed: {landing}")
         self.landing = landing
 
 
 def check_mode(mode: str) -> None:
+    """Raise ``ValueError`` unless the mode is one of ``MODES``."""
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
 

@@ -61,6 +61,7 @@ def read_payloads(responses: DataFrame) -> DataFrame:
 
 
 def list_length(column: str) -> Column:
+    """The length of a list, which is 0 if there is none."""
     return or_zero(F.array_size(column))
 
 
@@ -77,6 +78,7 @@ def payload_days(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def service_records(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``payload_days`` as records to land."""
     return cut_whole_measures(payload_days(payloads, keep))
 
 
@@ -99,6 +101,7 @@ def sample_days(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def sample_records(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``sample_days`` as records to land."""
     return cut_whole_measures(sample_days(sample, keep))
 
 
@@ -109,6 +112,7 @@ def sample_maximum(sample: DataFrame, measure: str) -> DataFrame:
 
 
 def cut_whole_measures(days: DataFrame) -> DataFrame:
+    """Make whole numbers of humidity and weather code, so that both sources land under one schema."""
     return days.withColumns({name: toward_zero(F.col(name)) for name in WHOLE_MEASURES})
 
 
@@ -121,11 +125,13 @@ def key_tallies(records: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
 
 
 def add_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Combine ``key_tallies`` into coarser ones."""
     flags = [F.bool_or(name).alias(name) for name in ("repeated", "bad_number")]
     return tallies.groupBy(*by).agg(total("records").alias("records"), *flags)
 
 
 def judge_tallies(tallies: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """``judge_batches`` from tallies instead of from the records."""
     faults = {"bad_number": "bad_number", "empty": "records = 0", "duplicate_keys": "repeated"}
     totals = add_tallies(tallies, batch)
     return totals.select(*batch, F.col("records").alias("record_count"), first_label(faults, OK).alias("outcome"))

@@ -66,6 +66,7 @@ def service_offers(responses: DataFrame) -> DataFrame:
 
 
 def latest_offers(offers: DataFrame) -> DataFrame:
+    """Per store and day, the one of ``service_offers`` that was made last."""
     return greatest_rows(offers, GRAIN, OFFER_ORDER).drop(*OFFER_ORDER)
 
 

@@ -46,6 +46,8 @@ def store_ids(stores: DataFrame) -> DataFrame:
 
 
 class WeatherService(Protocol):
+    """Where the answers to weather requests come from."""
+
     def ask(self, stores: DataFrame, period: Period) -> DataFrame:
         """One row per store id with ``reached``, ``http_status`` and ``body``."""
 
