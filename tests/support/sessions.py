@@ -19,10 +19,11 @@ def start_session(scratch: Path):
     settings = {
         # As on a cluster, a task that fails is tried again.
         "spark.master": "local[*,2]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # The jobs are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # A zone with daylight saving shows up any result that depends on the session's zone.

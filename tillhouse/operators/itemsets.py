@@ -110,7 +110,9 @@ def gather_baskets(
     large = None
     if large_count:
         names = materialize(sizes.filter("is_large"), "large-basket-names")
-        large = materialize(lookup(members, names, "basket", "left_semi").distinct(), "large-baskets")
+        # A basket may be large through copies of one row, which shouldn't all travel to the same task.
+        members = members.distinct()
+        large = materialize(lookup(members, names, "basket", "left_semi"), "large-baskets")
         members = lookup(members, names, "basket", "left_anti")
     return Baskets([], materialize(_item_lists(members, []), "baskets"), large), basket_count
 
