@@ -87,6 +87,15 @@ def test_the_saved_audit_lists_row_counts_by_table_name(spark, awkward_dir, targ
     assert names[:4] == ["customers", "order_items", "orders", "payments"] and len(names) == 7
 
 
+@pytest.mark.parametrize("links", [0, 1])
+def test_the_audit_counts_tables_that_are_in_no_relationship(spark, awkward_dir, target, links):
+    tables = read_inputs(spark, awkward_dir, (catalog.CUSTOMERS, catalog.ORDERS, catalog.STORES))
+    report = audit(tables, catalog.FOREIGN_KEYS[:links], target)
+    counts = [("row_count", name, rows.count()) for name, rows in tables.items()]
+    assert_same_rows(report.filter("kind = 'row_count'"), counts)
+    assert report.filter("kind = 'orphans'").count() == links
+
+
 def test_a_stopped_refresh_resumes_and_one_source_can_be_redone_alone(spark, target):
     def refresh(run_id, **frames):
         sources = [bronze.frame_source(name, rows, origin=run_id) for name, rows in frames.items()]
