@@ -23,6 +23,10 @@ class Folder:
         self._location = self._path_class(path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def address(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly in the folder that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or ()]

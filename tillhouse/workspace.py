@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from tillhouse.storage import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _copies_to_remove: ContextVar[list[ScratchFolder]] = ContextVar("copies_to_remove")
+_folder_of_copy: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,13 +50,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
     The copy outlives any executor, cuts the lineage and tells the optimizer the true size. It stays
-    until the enclosing ``temporary_copies`` ends, or for good if there is none.
+    until it is released or the enclosing ``temporary_copies`` ends, and otherwise for good.
     """
     spark = frame.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillhouse/copies", name)
     _copies_to_remove.get([]).append(folder)
     frame.write.parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    copy = spark.read.schema(frame.schema).parquet(folder.path)
+    _folder_of_copy[copy] = folder
+    return copy
 
 
 def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,6 +67,31 @@ def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tupl
     return materialize(observed, name), observation.get
 
 
+def release(*copies: DataFrame) -> None:
+    """Remove copies, exactly as ``materialize`` returned them, that nothing will read again."""
+    for copy in copies:
+        _folder_of_copy.pop(copy).remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when the action ends, instead of at some later garbage collection.
+
+    This keeps the disk use of a job with several large steps at that of its largest one.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session is set to divide a large table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_copies() -> Iterator[None]:
     """Remove the copies that ``materialize`` makes inside a block, or a decorated function, when it ends.
