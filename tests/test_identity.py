@@ -4,7 +4,7 @@ from itertools import combinations, product
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame_of
-from tillhouse.analytics.identity import near_matches
+from tillhouse.analytics.identity import names_sharing_a_cut, near_matches
 from tillhouse.catalog import CUSTOMERS
 
 
@@ -40,3 +40,8 @@ def test_a_difference_deep_inside_a_very_long_name_is_found(spark):
     names = [("a", half + middle + half) for middle in ("", "x", "xy")]
     expected = [("C000", "C001", "velm", 1), ("C001", "C002", "velm", 1)]
     assert_same_rows(near_matches(accounts(spark, names)), expected)
+
+
+def test_one_name_in_a_thousand_cities_gives_no_candidates(spark):
+    names = spark.range(1_000).selectExpr("id AS name_id", "'city ' || id AS city", "'ana velm' AS name")
+    assert names_sharing_a_cut(names).count() == 0

@@ -61,7 +61,7 @@ def near_matches(customers: DataFrame) -> DataFrame:
     namesakes = pairs_in_blocks(accounts, ["name_id", "city"], "customer_id")
     namesakes = namesakes.select("first", "second", "city", F.lit(0).alias("distance"))
 
-    pairs = _names_sharing_a_cut(fan_out(accounts.drop("customer_id").distinct(), ["name_id"], 2 * seen["letters"]))
+    pairs = names_sharing_a_cut(fan_out(accounts.drop("customer_id").distinct(), ["name_id"], 2 * seen["letters"]))
     for side in ("first", "second"):
         holders = accounts.select("name_id", F.struct("customer_id", "city", "name")).toDF(side, f"{side}_account")
         pairs = lookup(holders, pairs, side, "inner")
@@ -73,7 +73,7 @@ def near_matches(customers: DataFrame) -> DataFrame:
     return namesakes.union(typos).toDF("customer_a", "customer_b", "city", "distance")
 
 
-def _names_sharing_a_cut(names: DataFrame) -> DataFrame:
+def names_sharing_a_cut(names: DataFrame) -> DataFrame:
     """The ids, ``first`` and ``second``, of the names in one city that are one edit apart.
 
     A name is filed under every way of cutting it into a head and a tail with at most one character
@@ -95,7 +95,9 @@ def _names_sharing_a_cut(names: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("name_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     whole_name = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cut_after = F.bit_xor("in_tail").over(whole_name).bitwiseXOR(F.expr("bit_xor(in_head ^ in_tail)").over(so_far))
-    cuts = hashed.withColumn("after", cut_after).selectExpr("name_id", "stack(2, after, after ^ in_head) AS cut")
+    # The leading space is never the letter left out: in a cut with an empty head, it alone names the city.
+    both_cuts = "stack(2, after, if(place > 0, after ^ in_head, NULL)) AS cut"
+    cuts = hashed.withColumn("after", cut_after).selectExpr("name_id", both_cuts).dropna()
     return pairs_in_blocks(cuts, ["cut"], "name_id").drop("cut").distinct()
 
 
