@@ -1,16 +1,18 @@
 """Models beat plain baselines on days they haven't seen, and give whole results on awkward rows."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.tables import frame_of
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, WEATHER_SAMPLE
 from tillhouse.gold.sql import CUSTOMER_ACTIVITY
 from tillhouse.models import anomalies, demand, recommendations, returns, segments
+from tillhouse.operators.frames import literal_frame
 from tillhouse.sources.inputs import read_current, read_each
 from tillhouse.sql_terms import COMPLETED_ORDERS, breaks_row_rule, current
 
@@ -57,6 +59,41 @@ def test_without_any_earlier_return_the_risk_is_low(spark, awkward_dir):
     assert len(risks) == 1 and 0 < risks.pop() < 0.05
 
 
+def test_two_hundred_categories_stay_distinct(spark):
+    def order(at):
+        placed = datetime(2026, 9 if at >= 1_000 else 8, 1)
+        return {"order_id": str(at), "order_ts": placed, "status": "returned" if at % 2 else "completed"}
+
+    lines = [{"order_item_id": str(at), "order_id": str(at), "product_id": str(at % 200)} for at in range(1_200)]
+    products = frame_of(spark, PRODUCTS, *({"product_id": str(at), "category": f"kind {at}"} for at in range(200)))
+    orders = frame_of(spark, ORDERS, *map(order, range(1_200)))
+    rows = returns.score_return_risk(orders, frame_of(spark, ORDER_ITEMS, *lines), products).collect()
+    assert len(rows) == 200 and all(row.returned == (row.risk > 0.5) for row in rows)
+
+
+def test_the_suggestions_are_those_that_scoring_the_whole_catalogue_would_give(spark):
+    chance = np.random.default_rng(5)
+    drawn = zip(chance.zipf(1.5, 4_000) % 40, chance.zipf(1.1, 4_000) % 1_300)
+    bought = {(f"C{customer}", f"P{product:04d}") for customer, product in drawn}
+    buyers = Counter(product for _, product in bought)
+    ranked = sorted(buyers, key=lambda product: (-buyers[product], product))
+    family = {product: int(product[1:]) % 9 for product in ranked}
+    sizes, habits = Counter(family[product] for _, product in bought), Counter((one, family[p]) for one, p in bought)
+
+    def best(customer):
+        def score(product):
+            return buyers[product] * (habits[customer, family[product]] / sizes[family[product]] + 10 / len(bought))
+
+        unbought = sorted((each for each in ranked if (customer, each) not in bought), key=lambda p: (-score(p), p))
+        return [(customer, rank, product) for rank, product in enumerate(unbought[:5], 1)]
+
+    rows = [(product, buyers[product], place, family[product]) for place, product in enumerate(ranked, 1)]
+    products = literal_frame(spark, rows, "product_id string, buyers bigint, place bigint, family int")
+    purchases = literal_frame(spark, bought, "customer_id string, product_id string")
+    expected = [row for customer in {customer for customer, _ in bought} for row in best(customer)]
+    assert_same_rows(recommendations.best_unbought(purchases, len(bought), products, 5, 10), expected)
+
+
 def test_segments_are_tight(spark, data_dir):
     rows = segments.customer_segments(spark, data_dir).collect()
     statement = f"SELECT customer_id, order_count, greatest(spend, 0), recency_days FROM ({CUSTOMER_ACTIVITY})"

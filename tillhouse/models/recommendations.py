@@ -1,119 +1,129 @@
-"""Products to suggest to each customer, by item-to-item similarity.
+"""Products to suggest to each customer, from families of products that the same people buy.
 
-Two products are related when customers tend to buy one shortly after the other. The model keeps
-each product's nearest neighbours, and a customer's suggestions are the neighbours that their own
-purchases point to most. The work is linear in the purchases: no customer is scored against the
-whole catalogue.
+Implicit-feedback ALS learns a vector for each product from every purchase, and k-means groups the
+vectors into families. A customer is then expected to buy from a family about as often as before, and
+within it as all customers do. Since a family's order is the same for everyone, the best suggestions
+are found exactly by work that is linear in the purchases: nobody is scored against the whole catalogue.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS
-from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.aggregates import or_zero, row_count
 from tillhouse.functions.times import date_literal
 from tillhouse.gold.facts import completed, product_lines
 from tillhouse.models.training import DEFAULT_CUTOFF
-from tillhouse.operators.frames import fan_out, rows_sql, spread
+from tillhouse.operators.frames import fan_out
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.inputs import read_current
-from tillhouse.workspace import materialize, materialize_measured
-
-# The model's parameters: how many purchases apart still counts as close, how many customers must
-# agree before that is more than chance, and the neighbours kept per product.
-CONTEXT_PURCHASES = 8
-MIN_CUSTOMERS = 2
-NEIGHBOURS = 12
-# A longer history, such as the walk-in account's, is dealt out into strands of about this length.
-_STRAND_PURCHASES = 1_000
+from tillhouse.workspace import materialize, materialize_measured, side_by_side
+
 _PURCHASE = ["customer_id", "product_id"]
+_ALS_SETTINGS = {"implicitPrefs": True, "rank": 16, "alpha": 4.0, "regParam": 0.3, "maxIter": 5, "seed": 1}
+_FAMILIES_PER_ROOT = 2.5
+_PURCHASES_PER_BLOCK = 2_000_000
+_PLACES_PER_ROW = 1_000
 
 
 def first_purchases(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
-    """When each customer first bought each product, in completed orders before ``cutoff``."""
+    """Each product that each customer bought in completed orders before ``cutoff``, once."""
     sales = completed(orders).select("order_id", "customer_id", "order_ts").dropna()
     sales = sales.filter(F.to_date("order_ts") < date_literal(cutoff))
-    return product_lines(lines, sales).groupBy(*_PURCHASE).agg(F.min("order_ts").alias("bought_at"))
-
-
-def product_neighbours(purchases: DataFrame, purchase_count: int) -> DataFrame:
-    """Each product's nearest neighbours; ``weight`` is the share of its buyers who bought the neighbour close to it."""
-    long_histories = _history_lengths(purchases).filter(F.col("bought") > _STRAND_PURCHASES)
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / _STRAND_PURCHASES))
-    history = Window.partitionBy("customer_id", "strand").orderBy("bought_at", "product_id")
-    following = F.array(*[F.lead("product_id", step + 1).over(history) for step in range(CONTEXT_PURCHASES)])
-    both_ways = rows_sql([{"product_id": "one", "neighbour": "other"}, {"product_id": "other", "neighbour": "one"}])
-    strands = lookup(purchases, long_histories, "customer_id").withColumn("strand", strand)
-    related = (
-        fan_out(strands, ["customer_id", "strand"], purchase_count * CONTEXT_PURCHASES)
-        .withColumn("following", following)
-        .select("product_id", F.explode("following").alias("next"))
-        .dropna()
-        .groupBy(F.least("product_id", "next").alias("one"), F.greatest("product_id", "next").alias("other"))
-        .agg(row_count().alias("customers"))
-        .filter(F.col("customers") >= MIN_CUSTOMERS)
-        .selectExpr(both_ways, "customers")
-    )
-    nearest = top_rows(related, ["product_id"], [F.desc("customers"), "neighbour"], NEIGHBOURS, "rank")
-    weight = (F.col("customers") / F.col("buyers")).alias("weight")
-    return nearest.join(_buyer_counts(purchases), "product_id").select("product_id", "neighbour", weight)
+    return product_lines(lines, sales).select(*_PURCHASE).distinct()
 
 
-def recommend(orders: DataFrame, lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, count: int = 10) -> DataFrame:
-    """For each customer, ``count`` products that others bought and they did not, best first.
+def product_families(purchases: DataFrame, purchase_count: int, families: int | None = None) -> DataFrame:
+    """Each product's ``buyers``, its ``place`` among all by their number, and its ``family``.
 
-    Where the neighbours run out, the most widely bought products fill the list.
+    By default the number of families grows with the root of the number of products.
     """
-    purchases, seen = materialize_measured(first_purchases(orders, lines, cutoff), "purchases")
-    neighbours = materialize(product_neighbours(purchases, seen["rows"]), "neighbours")
-    votes = lookup(spread(purchases), neighbours, "product_id", "inner")
-    votes = votes.select("customer_id", F.col("neighbour").alias("product_id"), "weight")
-    # A purchase vetoes its own product, which spares a second pass to take the bought ones out.
-    vetoes = purchases.select(*_PURCHASE, F.lit(float("-inf")).alias("weight"))
-    scores = votes.unionByName(vetoes).groupBy(*_PURCHASE).agg(F.sum("weight").alias("score")).filter("score > 0")
-    chosen = materialize(_best(scores, count), "suggestions")
-
-    served = chosen.filter(F.col("suggestion_rank") == count)
-    short = _history_lengths(purchases).join(served, "customer_id", "left_anti")
-    short, seen = materialize_measured(short, "short-lists", offers=F.sum(F.col("bought") + count))
-    if seen["rows"]:
-        own = chosen.join(short, "customer_id", "left_semi").select(*_PURCHASE, "score")
-        filled = own.unionByName(_popular_fill(purchases, short, count, seen["offers"]))
-        filled = filled.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
-        chosen = chosen.join(short, "customer_id", "left_anti").unionByName(_best(filled, count))
-    return chosen.select("customer_id", "suggestion_rank", "product_id")
-
-
-def _best(scores: DataFrame, count: int) -> DataFrame:
-    return top_rows(scores, ["customer_id"], [F.desc("score"), "product_id"], count, "suggestion_rank")
 
-
-def _history_lengths(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("customer_id").agg(row_count().alias("bought"))
-
-
-def _buyer_counts(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("product_id").agg(row_count().alias("buyers"))
+    def numbered(key: str) -> tuple[DataFrame, dict]:
+        counts = purchases.groupBy(key).count()
+        return materialize_measured(number_rows(counts, [F.desc("count"), key], "number"), f"numbered-{key}")
+
+    (customers, _), (products, seen) = side_by_side(purchases.sparkSession, numbered, _PURCHASE)
+    products = products.withColumnsRenamed({"count": "buyers", "number": "place"})
+    ratings = lookup(lookup(purchases, customers, "customer_id"), products, "product_id")
+    ratings = ratings.withColumn("rating", F.lit(1.0))
+    blocks = max(2, purchase_count // _PURCHASES_PER_BLOCK)
+    als = ALS(userCol="number", itemCol="place", **_ALS_SETTINGS).setNumBlocks(blocks)
+    factors = als.fit(ratings).itemFactors.select("id", array_to_vector("features")).toDF("place", "taste")
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(factors)
+    count = max(2, families or math.ceil(_FAMILIES_PER_ROOT * math.sqrt(seen["rows"])))
+    # Only the row-by-row solver copes with fewer different products than families.
+    k_means = KMeans(k=count, maxIter=6, initMode="random", solver="row", seed=1, predictionCol="family")
+    grouping = k_means.fit(directions)
+    return products.join(grouping.transform(directions).select("place", "family"), "place")
+
+
+def recommend(
+    orders: DataFrame,
+    lines: DataFrame,
+    cutoff: date = DEFAULT_CUTOFF,
+    count: int = 10,
+    families: int | None = None,
+    prior_purchases: float = 10.0,
+) -> DataFrame:
+    """For each customer, ``count`` products that others bought and they did not, best first."""
+    purchases, seen = materialize_measured(first_purchases(orders, lines, cutoff), "purchases")
+    if not seen["rows"]:
+        return purchases.select("customer_id", F.lit(1).alias("suggestion_rank"), "product_id")
+    products = materialize(product_families(purchases, seen["rows"], families), "product-families")
+    return best_unbought(purchases, seen["rows"], products, count, prior_purchases)
 
 
-def _popular_fill(purchases: DataFrame, customers: DataFrame, count: int, offer_count: int) -> DataFrame:
-    """Popular products that each customer hasn't bought, scored below any neighbour.
+def best_unbought(
+    purchases: DataFrame, purchase_count: int, products: DataFrame, count: int, prior_purchases: float
+) -> DataFrame:
+    """Each customer's ``count`` new products with the highest score, given ``product_families``.
 
-    Whoever has bought n products finds ``count`` new ones among the n + ``count`` most popular.
+    The score is the product's share of its family's purchases times the customer's purchases there,
+    plus its share of all purchases times ``prior_purchases``. Whoever has bought n products of a
+    family finds its best new ones among its first n + ``count``, and likewise for the whole catalogue.
     """
-    popular = number_rows(_buyer_counts(purchases), [F.desc("buyers"), "product_id"], "place")
-    last = F.col("bought") + count
-    blocks = customers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_STRAND_PURCHASES))))
-    place = F.explode(F.sequence("start", F.least(F.col("start") + _STRAND_PURCHASES - 1, last)))
-    places = fan_out(blocks, ["customer_id", "start"], offer_count).withColumn("place", place)
-    offers = lookup(places, popular, "place", "inner")
-    return offers.join(purchases, _PURCHASE, "left_anti").select(*_PURCHASE, (-F.col("place")).alias("score"))
+    ordered = materialize(number_rows(products, ["family", "place"], "shelf"), "shelved-products")
+    families = ordered.groupBy("family").agg(
+        F.min("shelf").alias("first"), F.max("shelf").alias("last"), F.sum("buyers").alias("family_buyers")
+    )
+    habits = lookup(purchases, ordered.select("product_id", "family"), "product_id").groupBy("customer_id", "family")
+    habits = materialize(lookup(habits.agg(row_count().alias("bought")), families, "family"), "habits")
+    familiar = habits.withColumn("last", F.least("last", F.col("first") + F.col("bought") + count - 1))
+    popular = habits.groupBy("customer_id").agg(F.lit(1).alias("first"), (F.sum("bought") + count).alias("last"))
+
+    offer_count = purchase_count * (count + 1)
+    pull = (F.col("bought") / F.col("family_buyers")).alias("pull")
+    offers = _offers(familiar.select("*", pull), ["customer_id", "pull"], ordered, "shelf", offer_count).unionByName(
+        _offers(popular, ["customer_id"], ordered, "place", offer_count), allowMissingColumns=True
+    )
+    scored = offers.withColumn("score", F.col("buyers") * (or_zero("pull") + prior_purchases / purchase_count))
+    # A purchase vetoes its own product, which spares a second pass to take the bought ones out.
+    judged = scored.unionByName(purchases.withColumn("veto", F.lit(True)), allowMissingColumns=True)
+    scores = judged.groupBy(*_PURCHASE).agg(F.max("score").alias("score"), F.count("veto").alias("vetoes"))
+    order = [F.desc("score"), "product_id"]
+    best = top_rows(scores.filter("vetoes = 0"), ["customer_id"], order, count, "suggestion_rank")
+    return best.select("customer_id", "suggestion_rank", "product_id")
+
+
+def _offers(ranges: DataFrame, keep: Sequence[str], products: DataFrame, position: str, offer_count: int) -> DataFrame:
+    """The products whose ``position`` lies from ``first`` to ``last``. A long range is shared between tasks."""
+    parts = ranges.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))))
+    positions = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, "last"))).alias(position)
+    wanted = fan_out(parts, ["customer_id", "start"], offer_count).select(*keep, positions)
+    return lookup(wanted, products.select(position, "product_id", "buyers"), position, "inner").drop(position)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import COMPLETED, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNED
@@ -17,8 +20,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.inputs import read_current
 from tillhouse.workspace import materialize_measured
 
-# Categories are hashed into the bits of one number, so the model's size doesn't depend on the catalogue.
-_CATEGORY_BITS = 63
+_ANY_NUMBER = 2**31 - 1
 _RIDGE = 0.01
 _CHECKOUT_COLUMNS = ("order_ts", "channel", "promo_id", "subtotal", "discount_amount", "total_amount")
 # None of these is ever null.
@@ -36,45 +38,60 @@ _FEATURES = (
 
 def checkouts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each settled order with whether it was ``returned``, and what was known of it at checkout."""
-    bit = f"shiftleft(1L, pmod(hash(lower(trim(category))), {_CATEGORY_BITS})) AS bit"
+    categories = F.collect_set("category").alias("categories")
     baskets = (
-        lookup(lines, products.selectExpr("product_id", bit), "product_id")
+        lookup(lines, products.selectExpr("product_id", "lower(trim(category)) AS category"), "product_id")
         .groupBy("order_id")
-        .agg(row_count().alias("lines"), F.max("unit_price").alias("top_price"), F.bit_or("bit").alias("categories"))
+        .agg(row_count().alias("lines"), F.max("unit_price").alias("top_price"), categories)
     )
     status = F.col("status")
     return (
         orders.filter(status.isin(COMPLETED, RETURNED) & F.isnotnull("order_ts"))
         .select("order_id", *_CHECKOUT_COLUMNS, (status == RETURNED).alias("returned"))
         .join(baskets, "order_id", "left")
-        .fillna({"categories": 0})
+        .withColumn("categories", F.expr("if(size(categories) > 0, categories, array(''))"))
     )
 
 
 def score_return_risk(
     orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The ``risk`` of each order placed from ``cutoff`` on, by a logistic regression on the earlier ones."""
+    """The ``risk`` of each order placed from ``cutoff`` on, by a logistic regression on the earlier ones.
+
+    Every category of the earlier orders has a weight of its own.
+    """
     is_past, returned = F.to_date("order_ts") < date_literal(cutoff), F.col("returned")
     known, seen = materialize_measured(
         checkouts(orders, lines, products),
         "checkouts",
         past=F.count_if(is_past),
         returns=F.count_if(is_past & returned),
-        categories=or_zero(F.bit_or(F.when(is_past, F.col("categories")))),
     )
     # With only one outcome to learn from, every order gets the smoothed base rate.
     risk = F.lit((seen["returns"] + 1) / (seen["past"] + 2))
     if 0 < seen["returns"] < seen["past"]:
-        used_bits = [bit for bit in range(_CATEGORY_BITS) if seen["categories"] >> bit & 1]
-        features = [*_FEATURES, *(f"getbit(categories, {bit})" for bit in used_bits)]
-        vector = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in features)})"))
-        examples = known.filter(is_past).select(vector.alias("features"), returned.cast("double").alias("label"))
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
-        risk = F.expr(f"1 / (1 + exp(-{weighted_sum_sql(model.coefficients, features, model.intercept)}))")
+        risk = _fit_risk(known.filter(is_past))
     return known.filter(~is_past).select("order_id", returned, risk.alias("risk"))
 
 
+def _fit_risk(past: DataFrame) -> Column:
+    """The model as a plain expression over a row of ``checkouts``."""
+    measures = array_to_vector(F.expr(f"array({', '.join(f'double({each})' for each in _FEATURES)})"))
+    stages = [
+        CountVectorizer(inputCol="categories", outputCol="held", binary=True, vocabSize=_ANY_NUMBER),
+        VectorAssembler(inputCols=["measures", "held"], outputCol="features"),
+        LogisticRegression(regParam=_RIDGE, tol=1e-4),
+    ]
+    examples = past.withColumns({"measures": measures, "label": F.col("returned").cast("double")})
+    categories, _, model = Pipeline(stages=stages).fit(examples).stages
+    weights = model.coefficients.toArray().tolist()
+    by_category = json.dumps(dict(zip(categories.vocabulary, weights[len(_FEATURES) :])))
+    weight_of = F.from_json(F.lit(by_category), "map<string, double>")
+    base = F.expr(weighted_sum_sql(weights, _FEATURES, model.intercept))
+    margin = F.aggregate("categories", base, lambda so_far, name: so_far + or_zero(F.try_element_at(weight_of, name)))
+    return 1 / (1 + F.exp(-margin))
+
+
 def return_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of return of the orders placed from September on, so that likely returns can be planned for."""
     return score_return_risk(
