@@ -10,18 +10,19 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame_of, payload
+from tests.support.tables import frame_of, payload, write_folder
 from tillhouse.catalog import DEFAULT_PERIOD, STORES, WEATHER_SAMPLE
 from tillhouse.functions.times import Period
 from tillhouse.operators.frames import literal_frame
+from tillhouse.quality.profiles import check_non_empty
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
 from tillhouse.sources.http import http_get
 from tillhouse.sources.inputs import RESPONSE_LOG_SCHEMA
 from tillhouse.weather.landing import LandingFailed, LandingReport, land_observations_live, land_weather
-from tillhouse.weather.records import LANDED_FIELDS
+from tillhouse.weather.records import LANDED_FIELDS, sample_as_numbers, sample_whole_measures
 from tillhouse.weather.runs import land_runs
-from tillhouse.weather.service import PLACEHOLDER_ENDPOINT, LiveService, fetch_weather
+from tillhouse.weather.service import PLACEHOLDER_ENDPOINT, LiveService, fetch_weather, saved_answers
 
 SOUND = payload(["2026-06-01", "2026-06-02"], precipitation_sum=[None, 0])
 REPEATING = payload(["2026-06-01", "2026-06-01"])
@@ -70,8 +71,11 @@ def test_each_store_is_asked_once_and_failures_are_rows(spark, service, request_
 
 def test_a_connection_can_stop_after_its_first_failure(spark, service, request_log, target):
     sparing = LiveService(service.endpoint, connections=1, stop_on_failure=True, transport=service.transport)
-    assert fetch_weather(sparing, stores_at(spark, "slow1", "slow2", "slow3"), DEFAULT_PERIOD, target).count() == 3
-    assert len(request_log.read_text().splitlines()) == 1
+    with pytest.raises(LandingFailed) as failure:
+        land_weather(spark, target, mode="api", service=sparing, stores=stores_at(spark, "slow1", "slow2", "slow3"))
+    assert len(request_log.read_text().splitlines()) == failure.value.landing.failed_requests == 1
+    outcomes = saved_answers(spark, f"{target}/answers").groupBy("outcome").count()
+    assert_same_rows(outcomes, [("timeout", 1), ("not_sent", 2)])
 
 
 @pytest.mark.parametrize(
@@ -116,6 +120,43 @@ def test_the_live_landing_reports_every_store(spark, service, sample_dir):
     assert_same_rows(land_observations_live(spark, sample_dir, service), expected)
 
 
+def test_the_live_landing_asks_every_store_of_a_failing_service_and_none_without_one(spark, sample_dir):
+    failing = LiveService(PLACEHOLDER_ENDPOINT, transport=lambda url, timeout: (503, b""))
+    outcomes = {row[1:] for row in land_observations_live(spark, sample_dir, failing).collect()}
+    assert outcomes == {(503, "http_error", "request_failed", 0)}
+    outcomes = {row[1:] for row in land_observations_live(spark, sample_dir).collect()}
+    assert outcomes == {(None, "no_endpoint", "no_endpoint", 0)}
+
+
+def test_a_sample_that_lacks_a_column_fails_with_a_saved_cause(spark, target):
+    narrow, cause = sample_of(spark, "20").drop("weather_code"), "missing_columns: weather_code"
+    with pytest.raises(LandingFailed, match=cause):
+        land_weather(spark, f"{target}/one", mode="fallback", sample=narrow)
+    assert Journal(spark, f"{target}/one/_reports").latest()["outcome"] == cause
+
+    asked = "1", date(2026, 6, 1), date(2026, 6, 2), datetime(2026, 7, 1)
+    log = literal_frame(spark, [(1, 1, *asked, 200, SOUND), (2, 2, *asked, 500, SOUND)], RESPONSE_LOG_SCHEMA)
+    report = land_runs(log, stores_at(spark, "1"), narrow, f"{target}/runs")
+    assert dict(report.select("run_id", "outcome").collect()) == {1: "ok", 2: cause}
+
+
+@pytest.mark.parametrize("cast", [sample_as_numbers, sample_whole_measures])
+def test_a_cast_keeps_the_rows_whose_date_is_unreadable(spark, awkward_dir, cast):
+    assert cast(spark, awkward_dir).count() == spark.read.parquet(f"{awkward_dir}/weather_sample.parquet").count()
+
+
+def test_an_empty_answer_beside_a_good_one_and_a_store_never_asked_are_caught(spark, tmp_path):
+    asked = date(2026, 6, 1), date(2026, 6, 2), datetime(2026, 7, 1), 200
+    tables = {
+        "stores": [(store, *[None] * 7) for store in ("fine", "mixed", "unasked")],
+        "weather_responses": [(1, 1, "fine", *asked, SOUND), (2, 1, "mixed", *asked, SOUND)]
+        + [(3, 2, "mixed", *asked, payload([]))],
+    }
+    failed = check_non_empty(spark, write_folder(tmp_path, tables)).filter("kind != 'table' AND NOT passed")
+    expected = [("response", "3"), ("store_weather", "mixed"), ("store_weather", "unasked")]
+    assert_same_rows(failed.select("kind", "name"), expected)
+
+
 def test_a_run_replaces_only_its_own_landing_and_only_if_it_is_sound(spark, target):
     def land(statuses, mode, period=None):
         days = date(2026, 6, 1), date(2026, 6, 2)

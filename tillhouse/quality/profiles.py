@@ -19,6 +19,7 @@ from tillhouse.operators.latest import current_rows, top_rows
 from tillhouse.operators.ordered import Series, running_max
 from tillhouse.sources.inputs import read_input, read_inputs, read_response_log
 from tillhouse.weather.records import GRAIN, list_length, read_payloads
+from tillhouse.workspace import materialize
 
 # Below this many orders on a usual day, a store's swings are chance.
 QUIET_BASELINE = 4
@@ -157,8 +158,18 @@ def weather_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each source table has rows, and whether the weather service ever listed a day for each store."""
+    """Whether each source table has rows, each weather response lists a day, and each store got days whenever asked.
+
+    A store's ``n`` is the fewest days in any of its responses, and 0 if it was never asked about.
+    """
     tables = read_inputs(spark, data_dir, (*catalog.OPERATIONAL, *catalog.MASTER, catalog.WEATHER_SAMPLE))
-    days = read_payloads(read_response_log(spark, data_dir)).groupBy("store_id").agg(F.sum(list_length("daily.time")))
-    sizes = {"table": row_counts(tables).toDF("name", "n"), "store_weather": days.toDF("name", "n")}
+    days = list_length("daily.time").cast("bigint").alias("n")
+    answers = read_payloads(read_response_log(spark, data_dir)).select("response_id", "store_id", days)
+    answers = materialize(answers, "answer-sizes")
+    stores = answers.unionByName(tables["stores"].select("store_id").dropna(), allowMissingColumns=True)
+    sizes = {
+        "table": row_counts(tables).toDF("name", "n"),
+        "response": answers.selectExpr("string(response_id) AS name", "n"),
+        "store_weather": stores.groupBy("store_id").agg(or_zero(F.min("n"))).toDF("name", "n"),
+    }
     return union_labelled(sizes, "kind").withColumn("passed", F.col("n") > 0)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30
+NOT_SENT = "not_sent"
 _ANSWER = pa.schema({"reached": pa.bool_(), "http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
 _ANSWERS_PER_BATCH = 100
 
@@ -48,6 +49,7 @@ def fetch(
     A failure is a row, never an exception: a timeout has reached the service but has no status.
     At most ``connections`` requests are open at a time. With ``stop_on_failure`` a connection sends
     nothing after its first failure, which spares the service when one failure voids the batch.
+    ``reached`` is null for the requests that it leaves out, and ``error`` is ``not_sent``.
 
     Every action on the result sends the requests again, so store it before using it.
     """
@@ -67,7 +69,7 @@ def fetch(
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 asked, answers = batch.slice(start, _ANSWERS_PER_BATCH), []
                 for url in asked["url"].to_pylist():
-                    answers.append({"reached": False, "error": "not sent after a failure"} if stopped else ask(url))
+                    answers.append({"error": NOT_SENT} if stopped else ask(url))
                     stopped = stop_on_failure and answers[-1].get("http_status") != 200
                 added = pa.RecordBatch.from_pylist(answers, _ANSWER)
                 yield pa.record_batch(asked.columns + added.columns, asked.schema.names + _ANSWER.names)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.functions.times import Period, utc_text
-from tillhouse.operators.rules import CheckFailed, require_columns
+from tillhouse.operators.rules import CheckFailed
 from tillhouse.sinks.exports import land_jsonl
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
@@ -29,12 +29,13 @@ from tillhouse.weather.records import (
     RECORD_FIELDS,
     judge_batches,
     list_length,
+    sample_fault,
     sample_records,
     service_records,
 )
 from tillhouse.weather.service import (
     ENDPOINT_SETTING,
-    PLACEHOLDER_ENDPOINT,
+    NO_ENDPOINT,
     LiveService,
     WeatherService,
     fetch_weather,
@@ -92,18 +93,21 @@ def land_weather(
         raise ValueError("Modes api and auto need a service and stores; auto and fallback need a sample")
     clock = clock or datetime.now(timezone.utc)
 
-    failed_requests, source, records = 0, None, None
+    failed_requests, fault, source, records = 0, None, None, None
     if mode != "fallback":
         payloads = fetch_weather(service, stores, period, f"{path}/answers")
-        failed_requests = payloads.filter(F.col("outcome") != OK).count()
-        if not failed_requests:
+        tallies = f"count_if(reached IS NOT NULL AND outcome != '{OK}')", "count_if(reached IS NULL)"
+        failed_requests, unsent = payloads.selectExpr(*tallies).first()
+        if failed_requests or unsent:
+            fault = REQUEST_FAILED if failed_requests else NO_ENDPOINT
+        else:
             source, records = FROM_SERVICE, service_records(payloads)
     if records is None and mode != "api":
-        source, records = FROM_SAMPLE, sample_records(sample).filter(period.covers(F.col("observed_date")))
+        source, fault = FROM_SAMPLE, sample_fault(sample)
+        records = None if fault else sample_records(sample).filter(period.covers(F.col("observed_date")))
 
-    report = LandingReport(REQUEST_FAILED, failed_requests, None, 0)
-    if records is not None:
-        require_columns(records, RECORD_FIELDS, "A weather batch")
+    report = LandingReport(fault, failed_requests, source, 0)
+    if not fault:
         verdict = judge_batches(records).first()
         report = LandingReport(verdict.outcome, failed_requests, source, verdict.record_count)
     if report.outcome == OK:
@@ -133,10 +137,11 @@ def land_observations_live(
 ) -> DataFrame:
     """Land the default period from the live service in api mode, and return how each store's request fared.
 
-    The service is the one at ``ENDPOINT_SETTING`` unless another is given. ``landed_days`` is 0 for
-    every store if the batch failed, and ``batch_outcome`` then says why.
+    The service is the one at ``ENDPOINT_SETTING`` unless another is given, and every store is asked.
+    With neither, all outcomes are no_endpoint. ``landed_days`` is 0 for every store if the batch
+    failed, and ``batch_outcome`` then says why.
     """
-    service = service or LiveService(spark.conf.get(ENDPOINT_SETTING, PLACEHOLDER_ENDPOINT), stop_on_failure=True)
+    service = service or LiveService(spark.conf.get(ENDPOINT_SETTING, None))
     stores, path = read_input(spark, data_dir, catalog.STORES), target or new_folder(spark, "landing")
     try:
         report = land_weather(spark, path, mode="api", service=service, stores=stores)

@@ -15,6 +15,7 @@ from tillhouse.functions.json_text import any_values, json_numbers, parse_object
 from tillhouse.functions.values import DATE, NUMBER, toward_zero
 from tillhouse.operators.frames import spread, with_costly_column
 from tillhouse.operators.rows import EXTRACTION_TS, conform
+from tillhouse.operators.rules import missing_columns
 from tillhouse.sources.inputs import read_input, read_response_log
 
 # The service's name for each daily measure, with ours.
@@ -83,11 +84,16 @@ def service_records(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def sample_days(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The sample's rows that have a readable date, with their measures as numbers.
+    """The ``sample_values`` of the rows that have a readable date."""
+    return sample_values(sample, keep).dropna(subset="observed_date")
+
+
+def sample_values(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every row of the sample, with its date as a date and its measures as numbers.
 
     Null or empty text is a null measure. Other text that is no number is too, and sets ``bad_number``.
     """
-    dated = with_costly_column(sample, "_day", DATE.read("observed_date")).dropna(subset="_day")
+    dated = with_costly_column(sample, "_day", DATE.read("observed_date"))
     read = dated.selectExpr("*", *[f"{NUMBER.read_sql(name)} AS _{name}" for name in MEASURES])
     bad = any_of(f"{name} != '' AND _{name} IS NULL" for name in MEASURES)
     return read.selectExpr(
@@ -100,6 +106,12 @@ def sample_days(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sample_fault(sample: DataFrame) -> str | None:
+    """The outcome of a batch from a sample that lacks required columns, or None if it has them all."""
+    missing = missing_columns(sample, [*GRAIN, *MEASURES])
+    return f"missing_columns: {', '.join(missing)}" if missing else None
+
+
 def sample_records(sample: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``sample_days`` as records to land."""
     return cut_whole_measures(sample_days(sample, keep))
@@ -164,10 +176,11 @@ def payload_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated sample rows with blanks turned to null, and a flag where a measure is other text."""
-    return sample_days(read_input(spark, data_dir, catalog.WEATHER_SAMPLE)).drop("source")
+    """Every sample row with blanks turned to null, and a flag where a measure is other text."""
+    return sample_values(read_input(spark, data_dir, catalog.WEATHER_SAMPLE)).drop("source")
 
 
 def sample_whole_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Humidity and weather code of the dated sample rows, cut toward zero."""
-    return sample_records(read_input(spark, data_dir, catalog.WEATHER_SAMPLE)).select(*GRAIN, *WHOLE_MEASURES)
+    """Humidity and weather code of every sample row, cut toward zero."""
+    values = sample_values(read_input(spark, data_dir, catalog.WEATHER_SAMPLE))
+    return cut_whole_measures(values).select(*GRAIN, *WHOLE_MEASURES)

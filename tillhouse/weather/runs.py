@@ -19,7 +19,7 @@ from tillhouse.functions.times import Period, date_literal
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import flag_known, join_periods, lookup
 from tillhouse.operators.rows import stamp_extraction
-from tillhouse.operators.rules import require_columns
+from tillhouse.operators.rules import missing_columns
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import read_each, read_response_log
 from tillhouse.weather import records
@@ -38,7 +38,7 @@ def decide_runs(
     counts as a failed request. ``period`` narrows every run to those days.
     """
     runs = _run_health(payloads, stores, period)
-    sample_by_day = records.add_tallies(records.key_tallies(records.sample_days(sample)), ["observed_date"])
+    sample_by_day = records.add_tallies(records.key_tallies(records.sample_days(_filled(sample))), ["observed_date"])
     sampled = join_periods(sample_by_day, "observed_date", runs, "start_date", "end_date")
     verdicts = {
         FROM_SERVICE: records.judge_batches(_served(payloads, period), ["run_id"]),
@@ -48,7 +48,9 @@ def decide_runs(
     chosen = runs.withColumn("mode", F.explode(F.lit(list(modes)))).withColumns(
         {"source": source, "failed_requests": F.expr("if(mode = 'fallback', 0, failed_requests)")}
     )
-    outcome = F.when(F.col("source").isNull(), REQUEST_FAILED).otherwise(F.coalesce("outcome", F.lit("empty")))
+    unusable = F.when(F.isnull("source"), REQUEST_FAILED)
+    unusable = unusable.when(F.col("source") == FROM_SAMPLE, records.sample_fault(sample))
+    outcome = F.coalesce(unusable, "outcome", F.lit("empty"))
     return chosen.join(union_labelled(verdicts, "source"), ["run_id", "source"], "left").select(
         "run_id",
         "mode",
@@ -83,9 +85,9 @@ def land_runs(
     served_runs = sound.filter(F.col("source") == FROM_SERVICE).select("run_id")
     sampled_runs = sound.filter(F.col("source") == FROM_SAMPLE).select("run_id", "start_date", "end_date")
     served = _served(lookup(payloads, served_runs, "run_id", "left_semi"), period)
-    sampled = join_periods(records.sample_records(sample), "observed_date", sampled_runs, "start_date", "end_date")
+    sampled = records.sample_records(_filled(sample))
+    sampled = join_periods(sampled, "observed_date", sampled_runs, "start_date", "end_date")
     batch = served.unionByName(sampled, allowMissingColumns=True)
-    require_columns(batch, RECORD_FIELDS, "A weather batch")
 
     landing = Table(responses.sparkSession, path, "json", partition="run_id")
     staged = landing.stage(stamp_extraction(batch.select("run_id", *RECORD_FIELDS), clock))
@@ -100,6 +102,12 @@ def parse_log(responses: DataFrame) -> DataFrame:
     return materialize(parsed.select("run_id", "store_id", "start_date", "end_date", "outcome", "daily"), "payloads")
 
 
+def _filled(sample: DataFrame) -> DataFrame:
+    """The sample with nulls for absent columns. Runs that need it fail, but the others can still be planned."""
+    absent = missing_columns(sample, catalog.WEATHER_SAMPLE.columns)
+    return sample.withColumns({name: F.lit(None).cast("string") for name in absent})
+
+
 def _served(payloads: DataFrame, period: Period | None) -> DataFrame:
     served = records.service_records(payloads, ["run_id"])
     return served.filter(period.covers(F.col("observed_date"))) if period else served

@@ -19,7 +19,8 @@ from tillhouse.weather.records import OK, SERVICE_MEASURES, list_length, read_pa
 from tillhouse.workspace import new_folder
 
 ENDPOINT_SETTING = "spark.tillhouse.weather.endpoint"
-# A reserved name that never resolves: no request leaves the cluster until an endpoint is chosen.
+NO_ENDPOINT = "no_endpoint"
+# A reserved name that never resolves, for showing requests before an endpoint is chosen.
 PLACEHOLDER_ENDPOINT = "https://weather.example/v1/archive"
 # The public Open-Meteo archive, which the command line asks unless told otherwise.
 PUBLIC_ARCHIVE = "https://archive-api.open-meteo.com/v1/archive"
@@ -49,20 +50,23 @@ class WeatherService(Protocol):
     """Where the answers to weather requests come from."""
 
     def ask(self, stores: DataFrame, period: Period) -> DataFrame:
-        """One row per store id with ``reached``, ``http_status`` and ``body``."""
+        """One row per store id with ``reached`` (null if unsent), ``http_status``, ``body`` and ``error``."""
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Sends one request per store from the executors, without retries."""
+    """Sends one request per store from the executors, without retries. Without an endpoint it sends none."""
 
-    endpoint: str
+    endpoint: str | None
     time_zone: str = STORE_TIME_ZONE
     connections: int = 8
     stop_on_failure: bool = False
     transport: http.Transport = http.http_get
 
     def ask(self, stores: DataFrame, period: Period) -> DataFrame:
+        if not self.endpoint:
+            unsent = ("boolean(NULL) AS reached", "int(NULL) AS http_status", "string(NULL) AS body")
+            return store_ids(stores).selectExpr("store_id", *unsent, f"'{NO_ENDPOINT}' AS error")
         others = [column for column in stores.columns if column != "store_id"]
         sites = greatest_rows(stores.dropna(subset="store_id"), ["store_id"], others)
         requests = sites.select("store_id", weather_url(period, self.endpoint, self.time_zone).alias("url"))
@@ -80,7 +84,8 @@ class ReplayedService:
         same_days = f"start_date = DATE '{period.start}' AND end_date = DATE '{period.end}'"
         latest = greatest_rows(self.log.filter(same_days), ["store_id"], ["requested_ts", "response_id"])
         answers = store_ids(stores).join(latest, "store_id", "left")
-        return answers.select("store_id", F.col("response_id").isNotNull().alias("reached"), "http_status", "body")
+        reached = "response_id IS NOT NULL AS reached"
+        return answers.selectExpr("store_id", reached, "http_status", "body", "string(NULL) AS error")
 
 
 def fetch_weather(service: WeatherService, stores: DataFrame, period: Period, answers_path: str) -> DataFrame:
@@ -90,9 +95,12 @@ def fetch_weather(service: WeatherService, stores: DataFrame, period: Period, an
 
 
 def saved_answers(spark: SparkSession, answers_path: str) -> DataFrame:
-    """``read_payloads`` of saved answers, where a request that reached nobody has the outcome no_response."""
-    payloads = read_payloads(Table(spark, answers_path).read())
-    return payloads.withColumn("outcome", F.when(F.col("reached"), F.col("outcome")).otherwise("no_response"))
+    """``read_payloads`` of saved answers.
+
+    A request that reached nobody has the outcome no_response, and one that was never sent says why.
+    """
+    outcome = F.expr("CASE WHEN reached THEN outcome WHEN NOT reached THEN 'no_response' ELSE error END")
+    return read_payloads(Table(spark, answers_path).read()).withColumn("outcome", outcome)
 
 
 def build_request_url(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,11 +37,11 @@ SERVICE_DAYS = f"""(
 
 _SAMPLE_NUMBERS = ", ".join(f"{read_as('number', f's.{name}')} AS {name}" for name in _MEASURES)
 _BAD_NUMBER = " OR ".join(f"s.{name} <> '' AND {read_as('number', f's.{name}')} IS NULL" for name in _MEASURES)
-SAMPLE_DAYS = f"""(
-    SELECT * FROM (SELECT store_id, {read_as("date", "s.observed_date")} AS observed_date, {_SAMPLE_NUMBERS},
-                          'dummy_fallback' AS source, coalesce({_BAD_NUMBER}, false) AS bad_number
-                   FROM weather_sample s)
-    WHERE observed_date IS NOT NULL)"""
+_SAMPLE_VALUES = f"""(
+    SELECT store_id, {read_as("date", "s.observed_date")} AS observed_date, {_SAMPLE_NUMBERS},
+           'dummy_fallback' AS source, coalesce({_BAD_NUMBER}, false) AS bad_number
+    FROM weather_sample s)"""
+SAMPLE_DAYS = f"(SELECT * FROM {_SAMPLE_VALUES} WHERE observed_date IS NOT NULL)"
 
 _STORE_IDS = "(SELECT DISTINCT store_id FROM stores WHERE store_id IS NOT NULL)"
 _SAMPLE_TEMPERATURES = f"""(
@@ -56,11 +56,11 @@ PAYLOAD_EXTENTS = f"""
 SELECT response_id, store_id, day_count, list_min(dates) AS first_date, list_max(dates) AS last_date FROM {RESPONSES}
 """
 
-SAMPLE_AS_NUMBERS = f"SELECT * EXCLUDE (source) FROM {SAMPLE_DAYS}"
+SAMPLE_AS_NUMBERS = f"SELECT * EXCLUDE (source) FROM {_SAMPLE_VALUES}"
 
 SAMPLE_WHOLE_MEASURES = f"""
 SELECT store_id, observed_date, humidity_pct, weather_code
-FROM (SELECT store_id, observed_date, {CUT_MEASURES} FROM {SAMPLE_DAYS})
+FROM (SELECT store_id, observed_date, {CUT_MEASURES} FROM {_SAMPLE_VALUES})
 """
 
 REQUEST_URLS = f"""
