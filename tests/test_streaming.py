@@ -1,13 +1,17 @@
 """Streams give the batch answer when rows come out of order, in several batches, with stops in between."""
 
+from datetime import datetime
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.failures import stopping_before_commit_to
+from tests.support.tables import frame_of
 from tillhouse.catalog import EVENT_DELIVERIES, ORDERS, PAYMENTS, PRODUCTS, STORES
 from tillhouse.formats import CSV_OPTIONS
-from tillhouse.sinks.table import Table
+from tillhouse.sinks.table import Table, partition_of
 from tillhouse.sources.inputs import read_each, read_input, stream_input
 from tillhouse.sql_terms import current, money_sum
 from tillhouse.streaming import carts, sql
@@ -61,6 +65,30 @@ def test_unique_events_and_their_followers(spark, awkward_dir, deliver, target):
     assert_same_rows(stored("sessions"), expected(sql.CUSTOMER_SESSIONS))
 
 
+def test_a_late_event_reads_and_rewrites_only_the_days_that_it_reaches(spark, tmp_path, target):
+    def event(name, moment, received=datetime(2026, 10, 1), **others):
+        fixed = {"event_type": "item_added", "customer_id": "C", "store_id": "S", "product_id": "P", "quantity": 1}
+        return {**fixed, "event_id": name, "event_ts": moment, "order_id": name, "received_ts": received, **others}
+
+    def run(*events):
+        frame_of(spark, EVENT_DELIVERIES, *events).write.parquet(f"{tmp_path}/stream_events.parquet", mode="append")
+        followers = [carts.follow_hourly_additions, carts.follow_carts, carts.follow_sessions]
+        deduplicate_events(stream_input(spark, str(tmp_path), EVENT_DELIVERIES), target, followers).awaitTermination()
+
+    run(*(event(f"{day}{at}", datetime(2026, 9, day, *at)) for day in range(10, 20) for at in ((0, 20), (23, 40))))
+    with patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
+        run(event("late", datetime(2026, 9, 14, 23, 55), order_id="14(23, 40)"))
+    reads = [call.args[:2] for call in load.call_args_list]
+    days = {partition_of(folder) for table, folders in reads for folder in folders if table.path.endswith("/events")}
+    assert days == {"2026-09-14", "2026-09-15"}
+    names = ("events", "hourly_additions", "carts", "sessions")
+    assert [Table(spark, f"{target}/{name}").version().rows_written for name in names] == [1, 2, 2, 3]
+    assert Table(spark, f"{target}/sessions").read().count() == 19
+
+    run(event("12(0, 20)", datetime(2026, 9, 12, 0, 25), received=datetime(2026, 9, 30)))
+    assert [Table(spark, f"{target}/{name}").version().rows_written for name in names[:3]] == [2, 0, 2]
+
+
 def test_each_event_is_routed_once(spark, awkward_dir, deliver, target):
     dimensions = read_each(spark, awkward_dir, PRODUCTS, STORES)
     with stopping_before_commit_to("/clean"):
@@ -118,8 +146,9 @@ def test_orders_and_payments_wait_for_each_other(spark, awkward_dir, deliver, ta
 
 def test_seen_events_are_remembered_on_disk_and_the_session_is_left_as_it_was(spark, deliver, target):
     before = spark.conf.getAll
-    query = deduplicate_events(deliver(EVENT_DELIVERIES, 0), target)
+    query = deduplicate_events(deliver(EVENT_DELIVERIES, 0), target, state_partitions=3)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert spark.conf.getAll == before

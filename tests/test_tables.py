@@ -139,3 +139,16 @@ def test_daily_totals_follow_returns_and_moves_across_a_stop(spark, target):
     found = rows_of(totals.read().selectExpr("store_id", "month(order_date)", "order_count", "revenue"))
     assert_same_rows(found, [("S1", 5, 1, 10), ("S1", 7, 1, 10), ("S2", 7, 1, 10)])
     assert totals.version().number == 2 and may_folder in totals.version().folders
+
+
+def test_one_returned_order_rewrites_only_its_day(spark, target):
+    def placed(day, store):
+        moment = datetime(2026, 6, day)
+        return {**order(f"{day}-{store}", 6, 1, store_id=store), "order_ts": moment, "updated_at": moment}
+
+    june = [placed(day, store) for day in range(1, 21) for store in "ABC"]
+    refresh_daily_totals(frame_of(spark, ORDERS, *june), target)
+    returned = {**placed(7, "B"), "status": "returned", "updated_at": datetime(2026, 7, 1)}
+    totals = refresh_daily_totals(frame_of(spark, ORDERS, returned), target)
+    assert (Table(spark, f"{target}/orders").version().rows_written, totals.version().rows_written) == (3, 2)
+    assert totals.read().count() == 59

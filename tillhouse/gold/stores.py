@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import COMPLETED, ONLINE, ORDER_STATUSES, ORDERS, WEATHER_SAMPLE
-from tillhouse.functions.aggregates import WIDE_MONEY, money_total, ratio, row_count, total
+from tillhouse.catalog import COMPLETED, ONLINE, ORDER_STATUSES, ORDERS, PAID, WEATHER_SAMPLE
+from tillhouse.functions.aggregates import money_total, ratio, row_count, total
 from tillhouse.functions.conditions import first_label
 from tillhouse.gold.facts import completed
+from tillhouse.operators.joins import lookup
 from tillhouse.silver.orders import current_orders_table
 from tillhouse.sinks.exports import publish
-from tillhouse.sinks.follow import follow_totals
+from tillhouse.sinks.follow import follow_days
 from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import read_current, read_input
@@ -39,21 +40,46 @@ def refresh_daily_totals(batch: DataFrame, target: str) -> Table:
     """Fold a batch of new and changed orders into the completed orders and revenue per store and day.
 
     An order that is returned or moved leaves its earlier group. Only the days that the batch affects
-    are restated, and only their months are written again. A batch that comes twice changes nothing.
+    are written again, in the orders and in the totals. A batch that comes twice changes nothing.
     Returns the table of totals.
     """
     orders = current_orders_table(batch.sparkSession, f"{target}/orders")
-    totals = Table(batch.sparkSession, f"{target}/daily_totals", partition="trunc(order_date, 'month')")
+    totals = Table(batch.sparkSession, f"{target}/daily_totals", partition="order_date")
 
-    def sales(rows: DataFrame) -> DataFrame:
-        return completed(rows).dropna(subset=["store_id", "order_ts"]).withColumn("order_date", F.to_date("order_ts"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        sales = completed(rows).dropna(subset=["store_id", "order_ts"])
+        days = sales.groupBy("store_id", F.to_date("order_ts").alias("order_date"))
+        days = days.agg(row_count().alias("order_count"), money_total("total_amount").alias("revenue"))
+        # The totals are few but their files many, which adaptive execution would leave to one task.
+        return days.repartition(batch.sparkSession.sparkContext.defaultParallelism, "order_date")
 
     upsert(orders, batch, ORDERS)
-    revenue = F.col("total_amount").cast(WIDE_MONEY)
-    follow_totals(totals, orders, sales, ["store_id", "order_date"], "order_count", {"revenue": revenue})
+    follow_days(totals, orders, add_up)
     return totals
 
 
+def daily_store_report(
+    orders: DataFrame, lines: DataFrame, payments: DataFrame, products: DataFrame, stores: DataFrame, weather: DataFrame
+) -> DataFrame:
+    """Each store day's completed orders with their units, margin and payments, and its weather, from clean tables."""
+    margin = F.col("line_total") - F.col("quantity") * F.col("cost_price")
+    costed = lookup(lines, products.select("product_id", "cost_price"), "product_id")
+    paid = payments.filter(F.col("payment_status") == PAID).select("order_id", "amount")
+    terms = costed.select("order_id", "quantity", margin.alias("margin")).unionByName(paid, allowMissingColumns=True)
+    per_order = terms.groupBy("order_id").agg(*[F.sum(name).alias(name) for name in ("quantity", "margin", "amount")])
+    sales = completed(orders).join(per_order, "order_id", "left")
+    days = sales.groupBy("store_id", F.to_date("order_ts").alias("order_date")).agg(
+        row_count().alias("order_count"),
+        money_total("total_amount").alias("revenue"),
+        total("quantity").alias("units"),
+        money_total("margin").alias("margin"),
+        money_total("amount").alias("paid_amount"),
+    )
+    measured = weather.selectExpr("store_id", "observed_date AS order_date", "temperature_c", "rainfall_mm")
+    report = days.join(measured, ["store_id", "order_date"], "left").join(stores, "store_id", "left")
+    return report.select("store_id", "order_date", "region", *days.columns[2:], "temperature_c", "rainfall_mm")
+
+
 def sales_by_rain(orders: DataFrame, sample: DataFrame) -> DataFrame:
     """Each store's completed orders on dry, light and heavy rain days. Days without orders count too."""
     band = first_label(RAIN_BANDS, "unknown")

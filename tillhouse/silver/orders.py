@@ -23,8 +23,8 @@ REASON = "reject_reason"
 
 
 def current_orders_table(spark: SparkSession, path: str) -> Table:
-    """A table to ``upsert`` orders into. Orders change within weeks, so a merge leaves older months alone."""
-    return Table(spark, path, partition="trunc(date(order_ts), 'month')")
+    """A table to ``upsert`` orders into. A merge rewrites only the days on which its orders were placed."""
+    return Table(spark, path, partition="date(order_ts)", gathered=True)
 
 
 def publish_orders(
@@ -34,8 +34,16 @@ def publish_orders(
 
     A bad current version is quarantined; an older one never takes its place.
     """
-    versions = orders.groupBy("order_id").agg(F.count_distinct("updated_at").alias("version_count"))
-    current = current_rows(orders, ORDERS).join(versions, "order_id")
+    judged, nameless = judge_orders(orders, customers, stores, promotions), rows_without_id(orders, ORDERS.key, REASON)
+    return publish_or_quarantine(judged, REASON, target, ORDERS.name, also_rejected=nameless)
+
+
+def judge_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Each order's current version with its ``version_count``, and the ``REASON`` to reject it if there is one."""
+    versions = greatest_rows(orders.dropna(subset="order_id"), ["order_id", "updated_at"], ORDERS.precedence[1:])
+    newest = F.max(F.struct(*ORDERS.precedence)).alias("newest")
+    current = versions.groupBy("order_id").agg(newest, F.count("updated_at").alias("version_count"))
+    current = current.select("order_id", "newest.*", "version_count")
     parents = {"customer_id": customers, "store_id": stores, "promo_id": promotions}
     for key, parent in parents.items():
         current = flag_known(current, key, parent, key, f"known_{key}")
@@ -45,15 +53,13 @@ def publish_orders(
         "unknown_store": "NOT known_store_id",
         "unknown_promotion": "promo_id IS NOT NULL AND NOT known_promo_id",
     }
-    judged = current.select(
+    return current.select(
         *ORDERS.columns,
         F.to_date("order_ts").alias("order_date"),
         (F.col("subtotal") - F.col("discount_amount")).alias("net_amount"),
         "version_count",
         first_label(reasons).alias(REASON),
     )
-    nameless = rows_without_id(orders, ORDERS.key, REASON)
-    return publish_or_quarantine(judged, REASON, target, ORDERS.name, also_rejected=nameless)
 
 
 def publish_order_lines(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import total
 from tillhouse.functions.conditions import any_of
 from tillhouse.operators.joins import lookup
-from tillhouse.sinks.table import SIGN, Table
+from tillhouse.sinks.table import SIGN, Table, partition_of
 from tillhouse.workspace import materialize_measured, temporary_copies
 
 SOURCE_VERSION = "source_version"
@@ -59,47 +60,112 @@ def follow_totals(
 class Stretches:
     """How each row of a summary covers a stretch of one owner's source rows, as a session does a customer's events.
 
-    ``owner`` is a column of both tables. ``moment`` is the time of a source row, and ``begins`` that
-    of the first one behind a summary row. ``open_until`` is SQL for the last moment at which a
-    source row still affects a summary row; without it, any source row of the owner does.
+    ``owner`` is a column of both tables. ``moment`` is the time of a source row, and ``begins`` and
+    ``ends`` those of the first and last one behind a summary row. A new row can join a stretch that is
+    ``reach_minutes`` away; without a reach, all rows of an owner form one stretch.
     """
 
     owner: str
     moment: str
     begins: str
-    open_until: str | None = None
+    ends: str
+    reach_minutes: int | None = None
+
+    @property
+    def partition(self) -> str:
+        """SQL for the summary's partitions: a row's first and last day."""
+        return f"concat(date({self.begins}), '_', date({self.ends}))"
+
+
+def follow_days(derived: Table, source: Table, derive: Transform, days_ahead: int = 0) -> None:
+    """Work out again the days of ``derived`` that the changed days of ``source`` reach, and read no others.
+
+    Both tables are partitioned by day. A derived day depends on its own day of the source and on
+    ``days_ahead`` more.
+    """
+    applied, newest = derived.bookmark(SOURCE_VERSION, 0), source.version()
+    if applied == newest.number:
+        return
+    if not applied:
+        derived.replace(derive(source.read(newest.number)), **{SOURCE_VERSION: newest.number})
+        return
+    changed = set(map(partition_of, set(newest.folders) ^ set(source.version(applied).folders)))
+    restated = _with_neighbours(changed, range(-days_ahead, 0))
+    rows = derive(source.read(newest.number, _with_neighbours(restated, range(1, days_ahead + 1))))
+    rows = rows.filter(F.array_contains(F.split(F.lit(" ".join(restated)), " "), derived.partition_label()))
+    derived.append(rows, replacing=restated, **{SOURCE_VERSION: newest.number})
 
 
 @temporary_copies()
 def follow_summary(summary: Table, source: Table, summarise: Transform, stretches: Stretches) -> None:
-    """Bring ``summarise`` of ``source`` up to date, for summaries that cannot be added up.
+    """Bring ``summarise`` of ``source`` up to date, for summaries whose rows can span any number of days.
 
-    Each owner with changed rows is summarised again from the first stretch that the change reaches.
-    Earlier stretches and other owners are kept as they are.
+    The source is partitioned by the day of its ``moment``, and the summary by ``stretches.partition``.
+    Only the stretches that a change can reach are summarised again, and only their days are read.
     """
-    applied, newest = summary.bookmark(SOURCE_VERSION, 0), source.version().number
-    if applied == newest:
+    applied, newest = summary.bookmark(SOURCE_VERSION, 0), source.version()
+    if applied == newest.number:
         return
     if not applied:
-        summary.replace(summarise(source.read(newest)), **{SOURCE_VERSION: newest})
+        summary.replace(summarise(source.read(newest.number)), **{SOURCE_VERSION: newest.number})
         return
-    owner, moment, begins, since = stretches.owner, F.col(stretches.moment), F.col(stretches.begins), F.col("_since")
-    changed = source.changes(applied, newest).groupBy(owner).agg(F.min(moment).alias("_since")).dropna()
-    reached = (
-        lookup(summary.read(), changed, owner, "inner")
-        .filter(f"{stretches.open_until} >= _since" if stretches.open_until else "true")
-        .select(owner, begins.alias("_since"), summary.partition_label().alias("_stored_in"))
+    owner, moment = stretches.owner, F.col(stretches.moment)
+    reach = F.make_dt_interval(mins=F.lit(stretches.reach_minutes or 0))
+    touched = source.changes(applied, newest.number).select(owner, _each_day(moment - reach, moment + reach))
+    touched, seen = materialize_measured(
+        touched.dropna().distinct(),
+        "touched-days",
+        days=F.collect_set(F.col("_day").cast("string")),
+        least=F.min(owner),
+        greatest=F.max(owner),
+    )
+    stale = _reached(summary, stretches, touched, seen["days"], F.col(owner).between(seen["least"], seen["greatest"]))
+    stale, found = materialize_measured(stale, "stale-stretches", partitions=F.collect_set(summary.partition_label()))
+
+    days = [day for day in map(partition_of, newest.folders) if any(_spans(each, day) for each in found["partitions"])]
+    rows = source.read(newest.number, {*days, *seen["days"]}).withColumn("_day", F.to_date(moment))
+    rows = lookup(rows, _parts_of_days(touched, stale, stretches), [owner, "_day"], "inner")
+    fresh = summarise(rows.filter(F.col("_whole") | (moment <= F.col("_until")) | (moment >= F.col("_since"))))
+    kept = summary.read(partitions=found["partitions"]).join(stale, [owner, stretches.begins], "left_anti")
+    summary.append(fresh.unionByName(kept), replacing=found["partitions"], **{SOURCE_VERSION: newest.number})
+
+
+def _reached(summary: Table, stretches: Stretches, touched: DataFrame, days: list[str], owners: Column) -> DataFrame:
+    """The stored stretches that the touched days can change. The range of ``owners`` lets the scan skip files."""
+    columns = owner, begins, ends = stretches.owner, stretches.begins, stretches.ends
+    if stretches.reach_minutes is None:
+        return summary.read().filter(owners).select(*columns).join(touched, owner, "left_semi")
+    stored = set(map(partition_of, summary.version().folders))
+    partitions = {each for each in stored if any(_spans(each, day) for day in days)}
+    by_day = summary.read(partitions=partitions).filter(owners).select(*columns, _each_day(F.col(begins), F.col(ends)))
+    return by_day.join(touched, [owner, "_day"], "left_semi").select(*columns).distinct()
+
+
+def _parts_of_days(touched: DataFrame, stale: DataFrame, stretches: Stretches) -> DataFrame:
+    """Per owner and day, what to read again: the ``_whole`` day, or up to ``_until`` and on from ``_since``."""
+    begins, ends, day = F.col(stretches.begins), F.col(stretches.ends), F.col("_day")
+    spanned = stale.select("*", _each_day(begins, ends)).select(
+        stretches.owner,
+        day,
+        F.lit(stretches.reach_minutes is None).alias("_whole"),
+        F.when(F.to_date(begins) < day, ends).alias("_until"),
+        F.when(F.to_date(ends) > day, begins).alias("_since"),
     )
-    marks, seen = materialize_measured(
-        changed.unionByName(reached, allowMissingColumns=True),
-        "changed-stretches",
-        partitions=F.collect_set("_stored_in"),
-        earliest=F.min(since).cast("string"),
+    parts = spanned.unionByName(touched.withColumn("_whole", F.lit(True)), allowMissingColumns=True)
+    return parts.groupBy(stretches.owner, "_day").agg(
+        F.bool_or("_whole").alias("_whole"), F.max("_until").alias("_until"), F.min("_since").alias("_since")
     )
-    horizons = marks.groupBy(owner).agg(F.min(since).alias("_since"))
-    # The common bound reaches the scan and lets it skip the files of older batches.
-    recent = source.read(newest).filter(moment >= F.lit(seen["earliest"]).cast("timestamp_ntz"))
-    fresh = summarise(lookup(recent, horizons, owner, "inner").filter(moment >= since).drop("_since"))
-    rewritten = lookup(summary.read(partitions=seen["partitions"]), horizons, owner)
-    kept = rewritten.filter(since.isNull() | (begins < since)).drop("_since")
-    summary.append(kept.unionByName(fresh), replacing=seen["partitions"], **{SOURCE_VERSION: newest})
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("_day")
+
+
+def _spans(partition: str, day: str) -> bool:
+    first, _, last = partition.partition("_")
+    return first <= day <= last
+
+
+def _with_neighbours(days: set[str], steps: range) -> set[str]:
+    shifted = (date.fromisoformat(day).toordinal() + step for step in steps for day in days)
+    return days | {str(date.fromordinal(day)) for day in shifted if 1 <= day <= date.max.toordinal()}

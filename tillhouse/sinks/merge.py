@@ -19,9 +19,14 @@ from tillhouse.sinks.table import Staged, Table
 LAST_ACTION = "last_action"
 
 
-def partitions_holding(table: Table, keys: DataFrame) -> list[str]:
-    """The partitions in which any of the keys is stored. Only the key and the partition's own column are read."""
-    return table.read().join(keys, keys.columns, "left_semi").agg(F.collect_set(table.partition_label())).first()[0]
+def partitions_holding(table: Table, keys: DataFrame, among: Collection[str] | None = None) -> list[str]:
+    """The partitions in which any of the keys, a single column, is stored.
+
+    Only the key and the partition's own column are read, and only where a file's keys overlap these.
+    """
+    (key,) = keys.columns
+    stored = table.read(partitions=among).filter(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return stored.join(keys, key, "left_semi").agg(F.collect_set(table.partition_label())).first()[0]
 
 
 def swap_rows(table: Table, stale: DataFrame, partitions: Collection[str], fresh: Staged, **bookmarks: Any) -> None:

@@ -89,13 +89,15 @@ class Table:
     """A versioned table of Parquet, CSV or JSON Lines files.
 
     ``partition`` is a SQL expression that gives a date, a number or a plain word. Rows with the same
-    value share folders, which can be replaced without touching the others.
+    value share folders, which can be replaced without touching the others. Where there are many, such as
+    days, ``gathered`` has each one's rows brought together first, so that not every task writes to all.
     """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
     partition: str | None = None
+    gathered: bool = False
 
     @cached_property
     def _journal(self) -> Journal:
@@ -173,7 +175,8 @@ class Table:
 
     def stage(self, frame: DataFrame, **metrics: Column) -> Staged:
         """Write rows without publishing them, counting them and computing ``metrics`` on the way."""
-        return self._write(frame.withColumn(_PARTITION, self.partition_label()) if self.partition else frame, metrics)
+        rows = frame.withColumn(_PARTITION, self.partition_label()) if self.partition else frame
+        return self._write(rows.hint("rebalance", _PARTITION) if self.gathered else rows, metrics)
 
     def replace(self, rows: DataFrame | Staged, **bookmarks: Any) -> Version:
         """Replace the table's rows and schema. The rows may come from a read of this table."""

@@ -19,7 +19,7 @@ IDLE_MINUTES = 30
 
 def follow_hourly_additions(events: Table, target: str) -> Table:
     """Keep each store's additions per clock hour. A late event counts in the hour when it happened."""
-    totals = Table(events.spark, f"{target}/hourly_additions", partition="trunc(date(window_start), 'week')")
+    totals = Table(events.spark, f"{target}/hourly_additions", partition="date(window_start)", gathered=True)
 
     def additions(rows: DataFrame) -> DataFrame:
         added = rows.filter((F.col("event_type") == ITEM_ADDED) & F.isnotnull("event_ts"))
@@ -54,8 +54,9 @@ def cart_contents(events: DataFrame) -> DataFrame:
 
 def follow_carts(events: Table, target: str) -> Table:
     """Keep ``cart_contents`` up to date, recounting only the carts that have new events."""
-    carts = Table(events.spark, f"{target}/carts", partition="trunc(date(last_event_ts), 'week')")
-    follow_summary(carts, events, cart_contents, Stretches("order_id", "event_ts", begins="first_event_ts"))
+    stretches = Stretches("order_id", "event_ts", "first_event_ts", "last_event_ts")
+    carts = Table(events.spark, f"{target}/carts", partition=stretches.partition, gathered=True)
+    follow_summary(carts, events, cart_contents, stretches)
     return carts
 
 
@@ -93,9 +94,9 @@ def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
 
 def follow_sessions(events: Table, target: str) -> Table:
     """Keep ``sessions`` up to date. A late event reopens the sessions that it can reach, and may unite them."""
-    table = Table(events.spark, f"{target}/sessions", partition="trunc(date(session_end), 'week')")
-    open_until = f"session_end + INTERVAL {IDLE_MINUTES} MINUTES"
-    follow_summary(table, events, sessions, Stretches("customer_id", "event_ts", "session_start", open_until))
+    stretches = Stretches("customer_id", "event_ts", "session_start", "session_end", IDLE_MINUTES)
+    table = Table(events.spark, f"{target}/sessions", partition=stretches.partition, gathered=True)
+    follow_summary(table, events, sessions, stretches)
     return table
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import EVENT_DELIVERIES
 from tillhouse.sinks.merge import partitions_holding, swap_rows
-from tillhouse.sinks.table import Table
+from tillhouse.sinks.table import Table, partition_of
 from tillhouse.sources.inputs import stream_input
 from tillhouse.streaming.runner import BATCH_ID, append_once, has_batch, start_stream, state_on_disk
 from tillhouse.workspace import new_folder
@@ -24,56 +24,64 @@ Follower = Callable[[Table, str], Table]
 
 _SUPERSEDES = "_supersedes"
 _NO_ID = "no_id"
+_DAY = "coalesce(string(date(event_ts)), 'none')"
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """A stream, for update mode, of the deliveries that are the first of their event so far.
 
     First means least by arrival time and then by all columns. If files are read out of arrival
-    order, a delivery can displace one from an earlier batch; ``_SUPERSEDES`` marks it.
+    order, a delivery can displace one from an earlier batch; ``_SUPERSEDES`` then gives the first and
+    the last day on which that one can be stored.
     """
     this_batch = F.current_timestamp()
     stamped = deliveries.dropna(subset="event_id").withColumn("_batch", this_batch)
     states = stamped.groupBy("event_id").agg(
         F.min(F.struct(*EVENT_DELIVERIES.precedence, "_batch")).alias("first"),
-        (F.min("_batch") != F.max("_batch")).alias(_SUPERSEDES),
+        F.expr(f"if(min(_batch) != max(_batch), array(min({_DAY}), max({_DAY})), NULL)").alias(_SUPERSEDES),
     )
     return states.select("event_id", "first.*", _SUPERSEDES).filter(F.col("_batch") == this_batch).drop("_batch")
 
 
 def unique_events(spark: SparkSession, target: str) -> Table:
-    """The unique events under ``target``, partitioned by their month of arrival."""
-    month = "string(trunc(date(received_ts), 'month'))"
-    return Table(spark, f"{target}/events", partition=f"if(event_id IS NULL, '{_NO_ID}', {month})")
+    """The unique events under ``target``, partitioned by the day on which they happened."""
+    return Table(spark, f"{target}/events", partition=f"if(event_id IS NULL, '{_NO_ID}', {_DAY})", gathered=True)
 
 
 def deduplicate_events(
-    deliveries: DataFrame, target: str, followers: Sequence[Follower] = (), every: str | None = None
+    deliveries: DataFrame,
+    target: str,
+    followers: Sequence[Follower] = (),
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``unique_events``, and set rows without an id aside in ``<target>/without_id``.
 
     After each batch every follower is called with the events and ``target`` to update its own table.
+    ``state_partitions`` counts at the first start only; see ``state_on_disk``.
     """
     spark = deliveries.sparkSession
     events, set_aside = unique_events(spark, target), Table(spark, f"{target}/without_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is staged too, because Spark saves its state only if the batch is read.
-        staged = events.stage(batch, superseding=F.count_if(_SUPERSEDES), named=F.count("event_id"))
+        staged = events.stage(batch, superseding=F.collect_set(_SUPERSEDES), named=F.count("event_id"))
         named = staged.part(staged.partitions - {_NO_ID}, staged.metrics["named"], EVENT_DELIVERIES.columns)
         nameless = staged.part({_NO_ID}, staged.rows - staged.metrics["named"], EVENT_DELIVERIES.columns)
         append_once(set_aside, events.read_staged(nameless), batch_id)
-        if not staged.metrics["superseding"]:
+        if not (spans := staged.metrics["superseding"]):
             append_once(events, named, batch_id)
         elif not has_batch(events, batch_id):
-            ids = events.read_staged(named).select("event_id")
-            swap_rows(events, ids, partitions_holding(events, ids), named, **{BATCH_ID: batch_id})
+            ids = events.read_staged(staged).dropna(subset=_SUPERSEDES).select("event_id")
+            stored = map(partition_of, events.version().folders)
+            days = {day for day in stored if any(first <= day <= last for first, last in spans)}
+            swap_rows(events, ids, partitions_holding(events, ids, days), named, **{BATCH_ID: batch_id})
         for follow in followers:
             follow(events, target)
 
     without_id = deliveries.filter(F.isnull("event_id"))
     stream = first_deliveries(deliveries).unionByName(without_id, allowMissingColumns=True)
-    with state_on_disk(spark):
+    with state_on_disk(spark, state_partitions):
         return start_stream(stream, target, store, every, "update")
 
 

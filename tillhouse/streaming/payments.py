@@ -1,12 +1,13 @@
 """Matching a stream of orders with a stream of payments, to show orders that nobody paid in time.
 
 Either side may arrive first or days late. A stream-to-stream join could allow that only by holding
-every row in its state for good. Here rows wait in a table instead, and a batch rereads no more of
-it than the orders and the time that the batch touches.
+every row in its state for good. Here rows wait in a table instead, by day, and a batch rereads only
+its own days and their neighbours.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import ORDERS, PAYMENTS
 from tillhouse.functions.times import time_slot, whole_seconds
-from tillhouse.sinks.follow import Stretches, follow_summary
+from tillhouse.sinks.follow import follow_days
 from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import stream_input
 from tillhouse.streaming.runner import append_once, start_stream
@@ -50,19 +51,19 @@ def pair_in_time(arrivals: DataFrame, minutes: int = PAYMENT_MINUTES) -> DataFra
 
 def payment_matches(spark: SparkSession, target: str) -> Table:
     """``pair_in_time`` of everything that ``match_payments`` has seen so far."""
-    return Table(spark, f"{target}/matches", partition="trunc(date(order_ts), 'month')")
+    return Table(spark, f"{target}/matches", partition="date(order_ts)", gathered=True)
 
 
 def match_payments(
     orders: DataFrame, payments: DataFrame, target: str, minutes: int = PAYMENT_MINUTES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``payment_matches`` from two streams. A late payment turns its order's unmatched row into a match."""
-    waiting, matches = Table(orders.sparkSession, f"{target}/waiting"), payment_matches(orders.sparkSession, target)
-    stretches = Stretches("order_id", "moment", "order_ts", open_until=f"order_ts + INTERVAL {minutes:d} MINUTES")
+    waiting = Table(orders.sparkSession, f"{target}/waiting", partition="date(moment)", gathered=True)
+    matches = payment_matches(orders.sparkSession, target)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         append_once(waiting, batch, batch_id)
-        follow_summary(matches, waiting, partial(pair_in_time, minutes=minutes), stretches)
+        follow_days(matches, waiting, partial(pair_in_time, minutes=minutes), math.ceil(minutes / (24 * 60)))
 
     placed = orders.selectExpr("order_id", "order_ts AS moment").dropna()
     paid = payments.selectExpr("order_id", "payment_ts AS moment", "payment_id").dropna()

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sinks.table import Staged, Table
+from tillhouse.workspace import is_local, shuffle_partitions
 
 BATCH_ID = "batch_id"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _changing_settings = threading.Lock()
 
 
@@ -34,26 +36,30 @@ def start_stream(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a stream that starts in this block keep its state in RocksDB, in one partition per core.
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Have a stream that starts in this block keep its state in RocksDB, in so many ``partitions``.
 
-    Spark's defaults, the executors' heap and 200 partitions, would stay with the stream for good.
-    Whatever the session has set itself is respected, and the session is left as it was.
+    Both choices stay with the stream for good. The default is the session's shuffle partitions, or in
+    a local session that hasn't set them, its cores. A cluster's cores would be no guide, since it may
+    start small. Whatever else the session has set is respected, and it is left as it was.
     """
-    wanted = {
+    defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_partitions(spark),
     }
     with _changing_settings:
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, wanted[name])
+        before = {name: spark.conf.get(name, None) for name in defaults}
+        for name, value in before.items():
+            spark.conf.set(name, (partitions if name == _PARTITIONS else None) or value or defaults[name])
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def has_batch(table: Table, batch_id: int) -> bool:

@@ -29,13 +29,18 @@ _copies_to_remove: ContextVar[list[ScratchFolder]] = ContextVar("copies_to_remov
 _folder_of_copy: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -46,8 +51,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/tillhouse/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
+def materialize(frame: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``frame`` to the shared folder, in a folder per value of the column ``by`` if any, and read it back.
 
     The copy outlives any executor, cuts the lineage and tells the optimizer the true size. It stays
     until it is released or the enclosing ``temporary_copies`` ends, and otherwise for good.
@@ -55,7 +60,7 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     spark = frame.sparkSession
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillhouse/copies", name)
     _copies_to_remove.get([]).append(folder)
-    frame.write.parquet(folder.path)
+    frame.write.parquet(folder.path, partitionBy=by)
     copy = spark.read.schema(frame.schema).parquet(folder.path)
     _folder_of_copy[copy] = folder
     return copy
