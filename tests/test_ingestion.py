@@ -25,31 +25,39 @@ from tillhouse.sinks.table import Table
 from tillhouse.sources.inputs import read_inputs
 
 
-def test_exported_sheets_read_back_under_their_own_headers(spark, target):
-    wider = changed(branch_sheets(), "orders", 0, "status", "order_id")
-    wider["customers"][1].append("surplus")
+def assert_files_match_manifest(spark, exports):
+    manifest = Table(spark, f"{exports}/manifest").read().collect()
+    for entry in manifest:
+        (file,) = Path(exports, entry.file).glob("part-*")
+        header, *records = plain.csv_rows(file.read_bytes())
+        assert f"source_group={plain.GROUPS[entry.sheet_name]}" in file.parts
+        assert (header, len(records)) == (entry.columns, entry.rows)
+        assert all(len(record) >= len(header) for record in records)
+    return manifest
+
+
+def test_each_exported_file_has_the_columns_and_rows_of_its_manifest_entry(spark, target):
+    odd = changed(branch_sheets(), "orders", 0, "status", "order_id")
+    odd = changed(odd, "products", 1, "product_name", 'Tea, "green"\nloose')
+    odd["customers"][1].append("surplus")
+    odd["stores"][0] = []
     inbox = Inbox()
-    good = {inbox.add_workbook(sheets) for sheets in (branch_sheets(), branch_sheets(), wider)}
+    good = {inbox.add_workbook(sheets) for sheets in (branch_sheets(), branch_sheets(), odd)}
     inbox.add_workbook(branch_sheets(), [("customers", 2)])
     split(inbox.frame(spark), target)
 
-    manifest = Table(spark, f"{target}/manifest").read().collect()
+    manifest = assert_files_match_manifest(spark, target)
     assert len(manifest) == 30 and {entry.file_id for entry in manifest} == good
-    for entry in manifest:
-        (file,) = Path(target, entry.file).glob("*.csv")
-        header, *records = plain.csv_rows(file.read_bytes())
-        assert f"source_group={plain.GROUPS[entry.sheet_name]}" in file.parts
-        assert header[: len(entry.columns) + 1] == ["file_id", *entry.columns]
-        assert [int(record[0]) for record in records].count(entry.file_id) == entry.rows
-        assert {int(record[0]) for record in records} <= good
+    names = dict(read_exported(spark, target, catalog.PRODUCTS).select("file_id", "product_name").collect())
+    assert names[max(good)] == 'Tea, "green"\nloose'
 
 
-def test_a_rerun_replaces_the_export_and_can_give_each_sheet_its_own_file(spark, target):
+def test_a_rerun_replaces_the_export(spark, target):
     first, second = Inbox(), Inbox()
     first.add_workbook(changed(branch_sheets(), "payments", 1, "payment_id", "earlier"))
     second.add_workbook(branch_sheets())
     split(first.frame(spark), target)
-    split(second.frame(spark), target, bundle=False)
+    split(second.frame(spark), target)
     (payment,) = read_exported(spark, target, catalog.PAYMENTS).collect()
     content = Path(payment.source_file.removeprefix("file:")).read_bytes()
     record = ["Y1", "O1", "2026-06-02 12:00:00", "cash", "paid", 11.01, "PKR"]
@@ -151,16 +159,27 @@ def test_comparing_content_finds_what_counts_cannot(spark, target):
             ("padded", 4, 4, False),
             ("emptied", 4, 2, False),
             ("dropped", 4, None, False),
+            ("*", 4, 4, False),
         ],
     )
 
 
+def test_comparing_content_finds_values_swapped_between_versions_of_one_id(spark, target):
+    schema = "id int, version int, status string"
+    source = literal_frame(spark, [(1, 1, "completed"), (1, 2, "returned")], schema)
+    stored = literal_frame(spark, [(1, 1, "returned"), (1, 2, "completed")], schema)
+    Table(spark, f"{target}/rows").replace(add_lineage(stored, "system", "object"))
+    report = bronze.compare_content(spark, [bronze.frame_source("rows", source)], target)
+    assert rows_of(report.filter("NOT passed").select("column_name")) == [("*",)]
+
+
 def test_the_chain_can_be_run_again_after_a_stop(spark, target):
     inbox = Inbox()
     inbox.add_workbook(changed(branch_sheets(), "customers", 1, "join_date", datetime(2021, 1, 31)))
     with stopping_before_commit_to("bronze/payments"):
         run_chain(inbox.frame(spark), target)
     assert rows_of(run_chain(inbox.frame(spark), target)) == [(1, None, 11, 2)]
+    assert len(assert_files_match_manifest(spark, f"{target}/sources")) == 10
     product = Table(spark, f"{target}/bronze/products").read().first()
     assert (product.product_id, product._source_system) == ("007", "flat_file")
     assert Path(product._source_object.removeprefix("file:")).is_file()

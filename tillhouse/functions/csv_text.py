@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""Splitting and joining CSV text that is held in a column.
 
 ``spark.read.csv`` only reads paths, and ``from_csv`` reads one record and hides its field count.
 These expressions take a whole file. All repeats in the patterns are possessive, so matching takes
@@ -31,6 +31,16 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def csv_line(fields: Column) -> Column:
+    """One record from its fields, quoted where they need it. Nulls are empty, and the line never is."""
+
+    def quote(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+
+    return F.regexp_replace(F.array_join(F.transform(fields, quote), ",", ""), r"\A\z", '""')
+
+
 def _unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
     after = F.substr(field, F.length(inside) + 3)

@@ -9,26 +9,29 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.conditions import literal, quoted
 from tillhouse.operators.frames import aggregate_to_rows
 
+WHOLE_ROW = "*"
+
 
 def column_checksums(frame: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Per column, its non-null ``value_count`` and a ``checksum`` that doesn't depend on the order of the rows.
+    """Per column, and for the ``WHOLE_ROW``, a ``value_count`` and a ``checksum`` that ignores the order of the rows.
 
-    Each value is hashed with its row's ``key``, so that values which swap rows are noticed. The
-    hashes are added up, which takes one scan and shuffles one row per partition.
+    A value is hashed with its row's ``key``, which shows the column in which values changed or swapped
+    keys. Swaps between rows of one key show only in the whole row. The hashes are added up, which takes
+    one scan and shuffles one row per partition.
     """
-    lines = (
-        {
-            "column_name": literal(column),
-            "value_count": f"count({quoted(column)})",
-            "checksum": f"sum(cast(xxhash64({quoted(key)}, {quoted(column)}) AS decimal(28,0)))",
-        }
-        for column in columns
-    )
-    return aggregate_to_rows(frame, lines)
+
+    def line(name: str, counted: str, hashed: Sequence[str]) -> dict[str, str]:
+        # The hash skips nulls, so it is also told where they are.
+        values = ", ".join(f"{quoted(column)}, {quoted(column)} IS NULL" for column in hashed)
+        checksum = f"sum(cast(xxhash64({values}) AS decimal(28,0)))"
+        return {"column_name": literal(name), "value_count": f"count({counted})", "checksum": checksum}
+
+    lines = [line(column, quoted(column), [key, column]) for column in columns]
+    return aggregate_to_rows(frame, [*lines, line(WHOLE_ROW, "1", columns)])
 
 
 def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    """Per column of ``source``: its ``source_values``, the copy's ``stored_values``, and whether they ``passed``.
+    """Per column of ``source`` and for whole rows: ``source_values``, ``stored_values`` and whether they ``passed``.
 
     A column that the copy lacks fails with null ``stored_values``. Its extra columns are ignored.
     """

@@ -2,16 +2,14 @@
 
 An export is written to new folders and becomes current when its manifest is published::
 
-    <target>/files/<export>/source_group=<group>/sheet_name=<sheet>/part=<part>/*.csv
+    <target>/files/<export>/source_group=<group>/sheet_name=<sheet>/file_id=<workbook>/    one file of CSV text
     <target>/manifest    JSON Lines: source_group, rows, columns and file of every exported sheet
     <target>/report      the checks of every workbook, exported or not
 """
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,23 +18,21 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.formats import TABLE_OPTIONS
 from tillhouse.functions.conditions import first_label, literal
-from tillhouse.functions.values import DATE
+from tillhouse.functions.csv_text import csv_line
 from tillhouse.operators.frames import literal_frame, rows_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import Dataset
 from tillhouse.sinks.table import Table
 from tillhouse.sources.files import declared_count, of_format
 from tillhouse.sources.inputs import read_delivered_files
-from tillhouse.sources.workbooks import workbook_rows
-from tillhouse.workspace import materialize_measured, new_folder, side_by_side, temporary_copies
+from tillhouse.sources.workbooks import without_midnights, workbook_rows
+from tillhouse.workspace import materialize, new_folder, temporary_copies
 
 SourceGroups = Mapping[str, Sequence[Dataset]]
 
-# How many rows, over all their sheets, the workbooks that share files have between them.
-MIN_BUNDLE_ROWS = 10_000
-MAX_BUNDLE_ROWS = 2_000_000
+_SHEETS_PER_TASK = 500
 _SHEET = ["file_id", "sheet_name"]
-_FILE = ["source_group", "sheet_name", "part"]
+_FILE = ["source_group", "sheet_name", "file_id"]
 _REPORT = [*_SHEET, "source_group", "expected_rows", "actual_rows", "column_names", "sheet_status", "exported"]
 
 
@@ -54,7 +50,6 @@ def check_sheets(files: DataFrame, rows: DataFrame, groups: SourceGroups) -> Dat
     found = rows.groupBy(*_SHEET).agg(
         F.expr("count_if(row_no > 1) AS actual_rows"),
         F.expr("max(cells) FILTER (WHERE row_no = 1) AS header"),
-        F.expr("max(size(cells)) AS width"),
     )
     workbook = Window.partitionBy("file_id")
     problems = {
@@ -68,46 +63,33 @@ def check_sheets(files: DataFrame, rows: DataFrame, groups: SourceGroups) -> Dat
         .dropna(subset="source_group")
         .withColumns({"sheet_status": first_label(problems, "ok"), "column_names": F.array_join("header", ",")})
         .withColumn("exported", F.expr("bool_and(sheet_status = 'ok')").over(workbook))
-        .select(*_REPORT, "header", "width")
+        .select(*_REPORT, "header")
     )
 
 
 @temporary_copies()
-def split(
-    files: DataFrame, target: str, groups: SourceGroups = catalog.SOURCE_GROUPS, bundle: bool = True
-) -> DataFrame:
+def split(files: DataFrame, target: str, groups: SourceGroups = catalog.SOURCE_GROUPS) -> DataFrame:
     """Export the workbooks that pass ``check_sheets`` as headed CSV, replacing earlier exports; return the checks.
 
-    Ten small files per workbook would swamp the file system, so by default sheets with the same
-    header share files, and a leading ``file_id`` column tells them apart. Without ``bundle`` every
-    sheet gets a file that holds exactly its own columns.
+    Every sheet gets a file of its own, with exactly the ``columns`` and ``rows`` that the manifest
+    gives for it. Short rows are filled up to the header's width, and cells beyond it stay on their row.
     """
     spark, export = files.sparkSession, f"files/{uuid.uuid4().hex}"
-    rows, decoded = materialize_measured(_required_rows(files, groups), "workbook-rows")
+    rows = materialize(required_rows(files, groups), "workbook-rows")
     reports = Table(spark, f"{target}/report")
-    exported_shapes = F.expr("collect_set(if(exported, struct(width, source_group, sheet_name), NULL))")
-    staged_report = reports.stage(check_sheets(files, rows, groups), shapes=exported_shapes)
-    checks, shapes = reports.read_staged(staged_report), staged_report.metrics["shapes"]
-
-    bundles = _bundle_count(decoded["rows"], spark.sparkContext.defaultParallelism)
-    part = f"hex(xxhash64(to_json(header))) || '-' || pmod(xxhash64(file_id), {bundles})" if bundle else "file_id"
-    exported = checks.filter("exported").withColumn("part", F.expr(f"string({part})"))
-    lines = _csv_lines(rows, exported, bundle)
-
-    # One write has one number of columns, so each width is written on its own, from the sheets that have it.
-    def write(width: int) -> None:
-        sheets = F.col("sheet_name").isin([shape.sheet_name for shape in shapes if shape.width == width])
-        columns = width + 1 if bundle else width
-        _write_lines(lines.filter(sheets).filter(f"width = {width}"), columns, f"{target}/{export}-{width}")
-
-    side_by_side(spark, write, {shape.width for shape in shapes})
-
-    sheet_folder, folders = export + "-%s/source_group=%s/sheet_name=%s", defaultdict(list)
-    for shape in shapes:
-        folders[shape.sheet_name].append(sheet_folder % tuple(shape))
-    manifest = exported.withColumn("file", F.format_string(sheet_folder + "/part=%s", "width", *_FILE))
-    manifest = manifest.selectExpr(*_SHEET, "source_group", "actual_rows AS rows", "header AS columns", "file")
-    export_manifest_table(spark, target).replace(manifest, folders=dict(folders), bundled=bundle)
+    staged_report = reports.stage(check_sheets(files, rows, groups), sheets=F.count_if("exported"))
+    checks, sheets = reports.read_staged(staged_report), staged_report.metrics["sheets"]
+
+    names = "if(size(header) = 0, array(''), transform(header, name -> coalesce(name, '')))"
+    exported = checks.filter("exported").withColumn("columns", F.expr(names))
+    if sheets:
+        _write_sheets(rows, exported, sheets, f"{target}/{export}")
+
+    sheet_folder = export + "/source_group=%s/sheet_name=%s"
+    folders = {each.name: sheet_folder % (group, each.name) for group in groups for each in groups[group] if sheets}
+    manifest = exported.withColumn("file", F.format_string(sheet_folder + "/file_id=%s", *_FILE))
+    manifest = manifest.selectExpr(*_SHEET, "source_group", "actual_rows AS rows", "columns", "file")
+    export_manifest_table(spark, target).replace(manifest, folders=folders)
     reports.replace(staged_report)
     return checks.select(*_REPORT)
 
@@ -119,50 +101,34 @@ def export_manifest_table(spark: SparkSession, target: str) -> Table:
 
 def read_exported(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
     """The current export of a sheet, by position and as text, with each record's ``file_id`` and ``source_file``."""
-    export = export_manifest_table(spark, target).version().bookmarks
-    paths = [f"{target}/{folder}" for folder in export["folders"].get(dataset.name, [])]
-    bundled_schema = f"file_id bigint, {dataset.text_ddl}"
-    if not paths:
-        return literal_frame(spark, [], f"{bundled_schema}, source_file string")
-    if export["bundled"]:
-        schema, file_id = bundled_schema, "file_id"
-    else:
-        schema, file_id = dataset.text_ddl, "bigint(regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$'))"
-    records = spark.read.load(paths, "csv", schema, recursiveFileLookup=True, **TABLE_OPTIONS["csv"])
-    return records.selectExpr(f"{file_id} AS file_id", *dataset.columns, "_metadata.file_path AS source_file")
+    folder = export_manifest_table(spark, target).version().bookmarks["folders"].get(dataset.name)
+    if not folder:
+        return literal_frame(spark, [], f"file_id bigint, {dataset.text_ddl}, source_file string")
+    schema = f"{dataset.text_ddl}, file_id bigint"
+    records = spark.read.load(f"{target}/{folder}", "csv", schema, **TABLE_OPTIONS["csv"])
+    return records.selectExpr("file_id", *dataset.columns, "_metadata.file_path AS source_file")
 
 
 def read_sheet(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
-    """``read_exported``, ready to be typed. A workbook has no date type, so a date cell was exported as midnight."""
-    dates = {name: F.regexp_replace(name, r" 00:00:00\z", "") for name, kind in dataset.types.items() if kind is DATE}
-    return read_exported(spark, target, dataset).drop("source_file").withColumns(dates)
+    """``read_exported``, ready to be typed."""
+    return without_midnights(read_exported(spark, target, dataset).drop("source_file"), dataset)
 
 
-def _bundle_count(rows: int, cores: int) -> int:
-    """One bundle per core, unless that would make them too small or too large."""
-    return max(1, min(cores, rows // MIN_BUNDLE_ROWS), math.ceil(rows / MAX_BUNDLE_ROWS))
-
-
-def _required_rows(files: DataFrame, groups: SourceGroups) -> DataFrame:
+def required_rows(files: DataFrame, groups: SourceGroups = catalog.SOURCE_GROUPS) -> DataFrame:
     """The rows of required sheets. Other sheets leave their header, as proof that the file is readable."""
     required = F.col("sheet_name").isin([each.name for datasets in groups.values() for each in datasets])
-    return workbook_rows(files).filter(required | F.expr("row_no = 1")).drop("header")
-
-
-def _csv_lines(rows: DataFrame, exported: DataFrame, bundle: bool) -> DataFrame:
-    """The ``cells`` of every line to write: the data rows, and one header per file with a null ``file_id``."""
-    headers = exported.selectExpr(*_FILE, "width", "header AS cells").distinct()
-    body = lookup(rows.filter("row_no > 1"), exported.select("file_id", *_FILE, "width"), _SHEET, "inner")
-    lines = body.unionByName(headers, allowMissingColumns=True)
-    tagged = F.expr("array_prepend(cells, coalesce(string(file_id), 'file_id'))")
-    return lines.withColumn("cells", tagged) if bundle else lines
-
-
-def _write_lines(lines: DataFrame, width: int, path: str) -> None:
-    """Write one file per part. Headers go out as sorted rows, because they differ from file to file."""
-    ordered = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "file_id", "row_no")
-    fields = ordered.selectExpr(*_FILE, *[f"get(cells, {at}) AS field_{at}" for at in range(max(width, 1))])
-    fields.write.options(**TABLE_OPTIONS["csv"]).partitionBy(*_FILE).csv(path, header=False)
+    return workbook_rows(files).filter(required | F.expr("row_no = 1"))
+
+
+def _write_sheets(rows: DataFrame, exported: DataFrame, sheets: int, path: str) -> None:
+    """Lines are written as finished text, so that one job serves sheets of any width."""
+    widths = exported.select(*_FILE, F.size("columns").alias("width"))
+    filled = F.expr("concat(cells, array_repeat('', width - size(cells)))")
+    lines = lookup(rows.filter("row_no > 0"), widths, _SHEET, "inner").select(*_FILE, "row_no", csv_line(filled))
+    # Opening a file costs more than filling it, so tasks are counted by files and not by bytes.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sheets // _SHEETS_PER_TASK)
+    ordered = lines.toDF(*_FILE, "row_no", "line").repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, "row_no")
+    ordered.drop("row_no").write.partitionBy(*_FILE).text(path)
 
 
 def split_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

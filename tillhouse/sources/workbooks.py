@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.functions.values import DATE
 from tillhouse.operators.frames import spread
+from tillhouse.schema import Dataset
 from tillhouse.sources import xlsx
 from tillhouse.sources.files import of_format
 
@@ -15,19 +19,27 @@ from tillhouse.sources.files import of_format
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def workbook_rows(files: DataFrame) -> DataFrame:
-    """``file_id, sheet_name, row_no, cells, header`` for row 1 of every sheet and each row that holds a value.
+def workbook_rows(files: DataFrame, with_header: bool = False) -> DataFrame:
+    """``file_id, sheet_name, row_no, cells`` for row 1 of every sheet and each row that holds a value.
 
     Cells are text: booleans read True or False, date-formatted numbers ``yyyy-MM-dd HH:mm:ss``, and
     other numbers keep their stored digits. A file that is no complete workbook gives no rows.
+    ``with_header`` repeats row 1 beside every row, as ``header``.
     """
     workbooks = spread(of_format(files, "xlsx").select("file_id", "content"))
-    return workbooks.mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.ROW_SCHEMA))
+    schema = xlsx.ROW_SCHEMA if with_header else xlsx.ROW_SCHEMA.remove(xlsx.ROW_SCHEMA.get_field_index("header"))
+    return workbooks.mapInArrow(partial(xlsx.decode_batches, schema=schema), from_arrow_schema(schema))
+
+
+def without_midnights(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """A sheet's columns ready to be typed. A workbook has no date type, so a date cell reads as its midnight."""
+    dates = {name: F.regexp_replace(name, r" 00:00:00\z", "") for name, kind in dataset.types.items() if kind is DATE}
+    return text.withColumns(dates)
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
     """One row per cell below the header that holds a value, with its place and its column's name."""
-    body = workbook_rows(files).filter(F.col("row_no") > 1)
+    body = workbook_rows(files, with_header=True).filter(F.col("row_no") > 1)
     cells = body.select("file_id", "sheet_name", "row_no", F.posexplode(F.arrays_zip("header", "cells")))
     return cells.filter(F.col("col.cells").isNotNull()).select(
         "file_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -29,13 +30,18 @@ _BATCH_ROWS = 10_000
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _LAST_COLUMN = 16_384
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_ARCHIVE_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_DAMAGE = (*_ARCHIVE_DAMAGE, ElementTree.ParseError, LookupError, ValueError)
 
 Cells = list[str | None]
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_id`` and ``content`` into batches of ``ROW_SCHEMA``."""
+def decode_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``file_id`` and ``content`` into batches of ``ROW_SCHEMA``, or of its first few columns."""
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows))[: len(schema)], schema=schema)
+
     pending = []
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
@@ -43,10 +49,10 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for row_no, cells in rows.items():
                     pending.append((file_id, name, row_no, cells, rows[1]))
                     if len(pending) == _BATCH_ROWS:
-                        yield pa.record_batch(list(zip(*pending)), schema=ROW_SCHEMA)
+                        yield as_batch(pending)
                         pending = []
     if pending:
-        yield pa.record_batch(list(zip(*pending)), schema=ROW_SCHEMA)
+        yield as_batch(pending)
 
 
 def decode_workbook(content: bytes) -> dict[str, dict[int, Cells]]:
