@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark import inheritable_thread_target
 
+_SPARK_SPELLINGS = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -25,11 +27,18 @@ def assert_same_rows(actual, expected) -> None:
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives, with the folder's tables as views."""
+    types, rows = _typed_answer(data_dir, statement)
+    return [name for name, _ in types], rows
+
+
+def _typed_answer(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """As ``run_sql``, with each column's name and type as Spark would spell them."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
+        return [(name, _SPARK_SPELLINGS.get(kind, kind)) for name, kind in types], result.fetchall()
 
 
 def answer_selected_queries(request, spark, data_dir: str) -> dict[object, Future]:
@@ -37,7 +46,7 @@ def answer_selected_queries(request, spark, data_dir: str) -> dict[object, Futur
 
     def answer(query):
         result = query(spark, data_dir)
-        return result.columns, rows_of(result)
+        return result.dtypes, rows_of(result)
 
     selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     queries = dict.fromkeys(item.callspec.params["query"] for item in selected if "query" in item.callspec.params)
@@ -46,7 +55,7 @@ def answer_selected_queries(request, spark, data_dir: str) -> dict[object, Futur
 
 
 def assert_matches_sql(answer: Future, data_dir: str, statement: str, may_be_empty: bool = False) -> None:
-    (columns, rows), (expected_columns, expected_rows) = answer.result(), run_sql(data_dir, statement)
+    (columns, rows), (expected_columns, expected_rows) = answer.result(), _typed_answer(data_dir, statement)
     assert columns == expected_columns
     assert expected_rows or may_be_empty, "an empty result proves little"
     assert_same_rows(rows, expected_rows)

@@ -129,7 +129,7 @@ def workbook_cells(content: bytes) -> dict[str, dict[tuple[int, int], str]] | No
     }
 
 
-def _data_rows(cells: dict, width: int) -> list[list[str]]:
+def data_rows(cells: dict, width: int) -> list[list[str]]:
     numbers = sorted({row for row, _ in cells} - {1})
     return [[cells.get((row, column), "") for column in range(1, width + 1)] for row in numbers]
 
@@ -139,7 +139,7 @@ def _declared(files: list[dict], name: str) -> int | None:
     return max((claim["row_count"] for claim in claims), default=None)
 
 
-def _typed(name: str, records: list[list[str]]) -> list[dict] | None:
+def typed_records(name: str, records: list[list[str]]) -> list[dict] | None:
     """The records as typed rows, or None if one has the wrong field count or an unreadable value."""
 
     def typed_row(fields: list[str]) -> dict:
@@ -152,12 +152,12 @@ def _typed(name: str, records: list[list[str]]) -> list[dict] | None:
         return None
 
 
-def _load_statuses(records: dict[str, list[list[str]]]) -> dict[str, str]:
+def load_statuses(records: dict[str, list[list[str]]]) -> dict[str, str]:
     statuses, loaded_keys = {}, {}
     for table in OPERATIONAL:
         name = dataset_name(table)
         key, second_column = HEADERS[name][:2]
-        rows = _typed(name, records[name]) if name in records else None
+        rows = typed_records(name, records[name]) if name in records else None
         loaded_keys[key] = {row[key] for row in rows or []} - {None}
         valid = rows is not None and len(loaded_keys[key]) == len(rows)
         if valid and rows:
@@ -184,7 +184,7 @@ def raw_products(data_dir: str):
 def typed_orders(data_dir: str):
     for file in delivered(data_dir, "csv"):
         if file["dataset"] == "orders":
-            for row in _typed("orders", csv_rows(file["content"])[1:]) or []:
+            for row in typed_records("orders", csv_rows(file["content"])[1:]) or []:
                 yield file["file_id"], *row.values()
 
 
@@ -203,7 +203,7 @@ def sheet_checks(data_dir: str):
             expected, actual, header = _declared([file], name), None, None
             status = "unreadable" if sheets is None else "missing"
             if sheets and name in sheets:
-                actual = len(_data_rows(sheets[name], 0))
+                actual = len(data_rows(sheets[name], 0))
                 header = ",".join(text for (row, _), text in sorted(sheets[name].items()) if row == 1)
                 status = "ok" if actual == expected else "count_mismatch"
             checks.append((file["file_id"], name, group, expected, actual, header, status))
@@ -219,7 +219,7 @@ def load_report(data_dir: str):
         records = {}
         for file in files:
             records.setdefault(file["dataset"], []).extend(csv_rows(file["content"])[1:])
-        for name, status in _load_statuses(records).items():
+        for name, status in load_statuses(records).items():
             count = len(records.get(name, []))
             yield delivery, name, status, count, count if status == "loaded" else 0
 
@@ -231,11 +231,11 @@ def chain_report(data_dir: str):
             yield file["file_id"], "split", 0, 0
             continue
         sheets = workbook_cells(file["content"])
-        records = {name: _data_rows(sheets[name], len(columns)) for name, columns in HEADERS.items()}
+        records = {name: data_rows(sheets[name], len(columns)) for name, columns in HEADERS.items()}
         dated = [(row[0], read_or_none(day, row[1]), row[2:7]) for row in records["weather_sample"]]
         weather = [row for row in dated if row[1] and date(2026, 6, 1) <= row[1] <= date(2026, 8, 31)]
         bad_number = any(text and read_or_none(number, text) is None for row in weather for text in row[2])
-        if set(_load_statuses(records).values()) != {"loaded"}:
+        if set(load_statuses(records).values()) != {"loaded"}:
             yield file["file_id"], "load", 0, 0
         elif not weather or bad_number or len({row[:2] for row in weather}) < len(weather):
             yield file["file_id"], "weather", 0, 0

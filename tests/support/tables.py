@@ -25,6 +25,8 @@ SKIPPED_MOMENT = datetime(2026, 9, 6, 0, 15)
 _ALL_COLUMNS = {
     **COLUMNS,
     "stream_events": [*COLUMNS["stream_events"], "received_ts"],
+    "product_deliveries": ["record_id", "delivery_date", *COLUMNS["products"]],
+    "store_deliveries": ["record_id", "delivery_date", *COLUMNS["stores"]],
     "weather_responses": "response_id run_id store_id start_date end_date requested_ts http_status body".split(),
     "source_files": "file_id delivery_id file_path file_format dataset received_ts declared_rows content".split(),
 }
@@ -38,13 +40,14 @@ _TYPES = {
     pa.binary(): "content",
     pa.list_(pa.struct({"dataset": pa.string(), "row_count": pa.int64()})): "declared_rows",
 }
+_DATED_TEXT = {"record_id": pa.int64(), "delivery_date": pa.date32()}
 
 
 def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all input tables; those that aren't given are empty."""
     typed = {name: kind for kind, names in _TYPES.items() for name in names.split()}
     for table, columns in _ALL_COLUMNS.items():
-        types = {} if table in INTENDED_TYPES else typed
+        types = _DATED_TEXT if table in INTENDED_TYPES or table.endswith("_deliveries") else typed
         schema = pa.schema({name: types.get(name, pa.string()) for name in columns})
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(table, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
@@ -112,6 +115,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     weather += table(12, stores, (["2026-05-29"], ["29 May", " 2026-05-29"]), *[number_text] * 5, (["log"], []))
     weather.append(("S0", "2026-09-20", "warm", " ", "1e30", "inf", "1.", "log"))
     known_stores = table(14, stores, names, names, (["North", "South"], [""]), money_text, names, date_text, names)
+
+    def dated(first_day: int, count: int, *pools: tuple[list, list]) -> list[tuple]:
+        """Five deliveries, whose values mostly repeat from one to the next in other spellings."""
+        sent = [date(2026, 6, first_day) + timedelta(20 * step) for step in range(5)]
+        return [(number, chance.choice(sent), *row) for number, row in enumerate(table(count, *pools))]
+
+    steady, ten = (["Ana", " Ana"], ["", "ana"]), (["10", "10.00", " 1e1"], ["10.50", "9.52", "-5", "0", "12,50"])
     return {
         "customers": table(
             110,
@@ -137,6 +147,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "weather_responses": _awkward_responses(sorted({row[0] for row in known_stores} - {None})),
         "stream_events": [(*event, chance.choice(moments)) for event in events],
         "source_files": awkward_inbox().rows,
+        "product_deliveries": dated(
+            1, 80, products, steady, (["Tea", " Tea"], ["Soap", ""]), steady, ten, ten, currency, (["t", "YES"], ["no"])
+        ),
+        "store_deliveries": dated(
+            7, 45, stores, steady, steady, (["North"], ["South", " "]), ten, ten, (["2020-01-01"], ["2020"]), steady
+        ),
     }
 
 

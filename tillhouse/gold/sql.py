@@ -1,6 +1,6 @@
 """What the Gold queries return, as DuckDB SQL for the tests."""
 
-from tillhouse.sql_terms import COMPLETED_ORDERS, current, money_sum, read_as, whole_sum
+from tillhouse.sql_terms import COMPLETED_ORDERS, current, entries, in_force, money_sum, read_as, whole_sum
 from tillhouse.weather.sql import SAMPLE_DAYS
 
 _COMPLETED = "status = 'completed'"
@@ -136,3 +136,25 @@ SELECT d.store_id, d.day AS order_date, count(*) FILTER (v.day = d.day) AS custo
 FROM (SELECT DISTINCT store_id, day FROM visits) d
 JOIN visits v ON v.store_id = d.store_id AND v.day BETWEEN d.day - 27 AND d.day GROUP BY ALL
 """
+
+
+def _attributed(view: str, day: str) -> str:
+    return f"""
+    SELECT '{view}' AS seen, date_trunc('month', order_ts)::DATE AS order_month, region, category, line_total,
+           quantity * cost_price::DECIMAL(26,2) AS cost
+    FROM (SELECT *, {in_force("product", day)} AS products_of, {in_force("store", day)} AS stores_of
+          FROM {_SOLD_LINES} WHERE order_ts IS NOT NULL) line
+    LEFT JOIN {entries("product")} p ON p.product_id = line.product_id AND p.delivery_date = products_of
+    LEFT JOIN {entries("store")} s ON s.store_id = line.store_id AND s.delivery_date = stores_of"""
+
+
+def _figures(view: str) -> str:
+    own = f"seen = '{view}'"
+    return f"""count(*) FILTER ({own}) AS lines_{view}, {money_sum("line_total", own)} AS revenue_{view},
+               {money_sum("cost", own)} AS cost_{view}"""
+
+
+RESTATED_SALES = f"""
+SELECT order_month, region, category, {_figures("then")}, {_figures("now")}
+FROM ({_attributed("then", "order_ts::DATE")} UNION ALL {_attributed("now", "DATE '9999-12-31'")}) GROUP BY ALL
+"""

@@ -9,6 +9,8 @@ from tillhouse.sql_terms import (
     OPERATIONAL,
     current,
     dataset_name,
+    entries,
+    in_force,
     json_text,
     lacks_parent,
     lower_ascii,
@@ -188,7 +190,10 @@ _TABLE_SIZES = " UNION ALL ".join(
 )
 EMPTINESS = f"""
 SELECT *, n > 0 AS passed
-FROM ({_TABLE_SIZES} UNION ALL SELECT 'store_weather', store_id, sum(day_count)::BIGINT FROM {RESPONSES} GROUP BY ALL)
+FROM ({_TABLE_SIZES}
+      UNION ALL SELECT 'response', response_id::VARCHAR, day_count FROM {RESPONSES}
+      UNION ALL SELECT 'store_weather', store_id, coalesce(min(day_count), 0)
+                FROM {RESPONSES} FULL JOIN stores USING (store_id) WHERE store_id IS NOT NULL GROUP BY ALL)
 """
 
 ORDER_TOTAL_GAPS = f"""
@@ -258,3 +263,22 @@ SELECT *, (quantile_disc(last_date, 0.5) OVER (PARTITION BY feed) - last_date)::
        coalesce(days_behind <= 3, false) AS passed
 FROM latest
 """
+
+PRICE_FINDINGS = f"""
+WITH placed AS (SELECT order_id, promo_id, order_ts::DATE AS order_date,
+                       {in_force("product", "order_ts::DATE")} AS delivery_date
+                FROM {current("shop_orders")} WHERE order_ts IS NOT NULL)
+SELECT order_item_id, order_id, product_id, order_date, promo_id, entry.category, unit_price, list_price,
+       (unit_price - list_price)::DECIMAL(15,2) AS price_gap,
+       CASE WHEN list_price IS NULL THEN 'no_list_price'
+            WHEN abs(price_gap) * 20 <= abs(list_price) THEN NULL
+            WHEN price_gap > 0 THEN 'above'
+            WHEN order_date BETWEEN {read_as("date", "start_date")} AND {read_as("date", "end_date")}
+                 AND coalesce({read_as("boolean", "promo.active_flag")}, true)
+                 AND (promo.category = 'All' OR promo.category = entry.category) THEN NULL
+            ELSE 'below' END AS finding
+FROM {current("order_items")} JOIN placed USING (order_id)
+LEFT JOIN {entries("product")} entry USING (delivery_date, product_id)
+LEFT JOIN {current("promotions")} promo USING (promo_id)
+WHERE unit_price IS NOT NULL AND finding IS NOT NULL
+"""

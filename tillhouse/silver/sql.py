@@ -6,11 +6,13 @@ from tillhouse.sql_terms import (
     MASTER,
     breaks_row_rule,
     current,
+    entries,
     lacks_parent,
     lower_ascii,
     phone_digits,
     read_as,
     strip,
+    typed_columns,
 )
 from tillhouse.weather.sql import CUT_MEASURES, MEASURES, SAMPLE_DAYS, SERVICE_DAYS
 
@@ -21,11 +23,9 @@ def _faults(table: str) -> dict[str, str]:
     return {key: f"{strip(key)} IS NULL", **unreadable}
 
 
-def _typed(table: str) -> str:
-    kinds = INTENDED_TYPES[table]
-    values = [f"{read_as(kinds[name], name) if name in kinds else strip(name)} AS {name}" for name in COLUMNS[table]]
+def clean_master(table: str) -> str:
     readable = f"(SELECT * FROM {table} WHERE NOT ({' OR '.join(_faults(table).values())}))"
-    return current(table, source=f"(SELECT {', '.join(values)} FROM {readable})")
+    return current(table, source=f"(SELECT {typed_columns(table)} FROM {readable})")
 
 
 def _row_accounts(table: str) -> str:
@@ -44,7 +44,7 @@ MASTER_ROW_ACCOUNTS = " UNION ALL ".join(map(_row_accounts, MASTER))
 PRODUCT_DIMENSION = f"""
 SELECT product_id, product_name, category, cost_price, list_price, list_price - cost_price AS unit_margin,
        p.active_flag, p.supplier_id, supplier_name, lead_time_days, s.supplier_id IS NOT NULL AS supplier_known
-FROM {_typed("products")} p LEFT JOIN {_typed("suppliers")} s ON p.supplier_id = s.supplier_id
+FROM {clean_master("products")} p LEFT JOIN {clean_master("suppliers")} s ON p.supplier_id = s.supplier_id
 """
 
 CLEAN_CUSTOMERS = f"""
@@ -133,3 +133,22 @@ SELECT order_id, (row_number() OVER in_time)::INTEGER AS period_no, status, vali
        lead(valid_from) OVER in_time AS valid_to, valid_to IS NULL AS is_current, version_count
 FROM periods WINDOW in_time AS (PARTITION BY order_id ORDER BY valid_from)
 """
+
+
+def _master_periods(entity: str) -> str:
+    """Consecutive deliveries with equal attributes have the same difference between two ways of counting them."""
+    attributes = ", ".join(COLUMNS[f"{entity}s"][1:])
+    return f"""(
+    WITH dates AS (SELECT delivery_date, row_number() OVER in_time AS number, lead(delivery_date) OVER in_time AS next
+                   FROM (SELECT DISTINCT delivery_date FROM {entity}_deliveries)
+                   WINDOW in_time AS (ORDER BY delivery_date)),
+    runs AS (SELECT *, number - row_number() OVER (PARTITION BY {entity}_id, {attributes} ORDER BY number) AS run
+             FROM {entries(entity)} JOIN dates USING (delivery_date))
+    SELECT '{entity}' AS entity, {entity}_id AS entity_id,
+           (row_number() OVER (PARTITION BY {entity}_id ORDER BY min(number)))::INTEGER AS period_no,
+           min(delivery_date) AS valid_from, last(next ORDER BY number) AS valid_to, valid_to IS NULL AS is_current,
+           {attributes}
+    FROM runs GROUP BY {entity}_id, run, {attributes})"""
+
+
+MASTER_PERIODS = f"{_master_periods('product')} UNION ALL BY NAME {_master_periods('store')}"

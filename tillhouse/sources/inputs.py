@@ -47,6 +47,12 @@ def read_inputs(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset])
     return {dataset.name: read_input(spark, data_dir, dataset) for dataset in datasets}
 
 
+def read_master_deliveries(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """Every record of every dated delivery of a master file, such as ``product_deliveries`` for the products."""
+    schema = f"record_id bigint, delivery_date date, {dataset.text_ddl}"
+    return spark.read.schema(schema).parquet(f"{data_dir}/{dataset.key.removesuffix('_id')}_deliveries.parquet")
+
+
 def read_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather service's recorded answers, one row per request."""
     return spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{data_dir}/weather_responses.parquet")

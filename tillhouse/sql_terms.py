@@ -113,8 +113,8 @@ def current(table: str, where: str = "true", source: str | None = None) -> str:
 
 COMPLETED_ORDERS = f"(SELECT * FROM {current('shop_orders')} WHERE status = 'completed')"
 
-_OPTIONAL = ("phone", "city", "promo_id")
-_LENGTHS = {
+OPTIONAL = ("phone", "city", "promo_id")
+LENGTHS = {
     **dict.fromkeys(("customer_id", "order_id", "store_id", "promo_id", "product_id"), 20),
     **dict.fromkeys(("loyalty_tier", "status", "channel", "payment_status"), 20),
     **dict.fromkeys(("order_item_id", "payment_id", "payment_method"), 30),
@@ -128,7 +128,7 @@ _ALLOWED = {
     "payment_status": "'paid', 'refunded', 'cancelled'",
     "currency_code": "'PKR'",
 }
-_AMOUNTS = ("subtotal", "discount_amount", "tax_amount", "total_amount", "unit_price", "line_total", "amount")
+AMOUNTS = ("subtotal", "discount_amount", "tax_amount", "total_amount", "unit_price", "line_total", "amount")
 
 
 def row_rules(table: str) -> list[tuple[str, str, str]]:
@@ -136,10 +136,10 @@ def row_rules(table: str) -> list[tuple[str, str, str]]:
     rules = []
     for position, column in enumerate(COLUMNS[table]):
         broken = {
-            "not_null": position > 0 and column not in _OPTIONAL and f"{column} IS NULL",
-            "length": column in _LENGTHS and f"length(rtrim({column}, ' ')) > {_LENGTHS[column]}",
+            "not_null": position > 0 and column not in OPTIONAL and f"{column} IS NULL",
+            "length": column in LENGTHS and f"length(rtrim({column}, ' ')) > {LENGTHS[column]}",
             "allowed": column in _ALLOWED and f"{column} NOT IN ({_ALLOWED[column]})",
-            "range": f"{column} < 0" if column in _AMOUNTS else column == "quantity" and "quantity < 1",
+            "range": f"{column} < 0" if column in AMOUNTS else column == "quantity" and "quantity < 1",
             "email": column == "email" and "strpos(email, '@') < 2",
             "time_order": column == "updated_at" and "updated_at < order_ts",
         }
@@ -151,6 +151,31 @@ def breaks_row_rule(table: str) -> str:
     return f"coalesce({' OR '.join(condition for _, _, condition in row_rules(table))}, false)"
 
 
+def valid_rows(table: str, parents: dict[str, str]) -> str:
+    """A subquery for the current rows that keep all row rules, and whose references the ``parents`` hold."""
+    known = "".join(f" AND ({key} IS NULL OR {key} IN (SELECT {key} FROM {parent}))" for key, parent in parents.items())
+    return f"(SELECT * FROM {current(table)} WHERE NOT {breaks_row_rule(table)}{known})"
+
+
+def typed_columns(table: str) -> str:
+    """The columns of a master table, stripped and read as their intended types."""
+    kinds = INTENDED_TYPES[table]
+    return ", ".join(f"{read_as(kinds[one], one) if one in kinds else strip(one)} AS {one}" for one in COLUMNS[table])
+
+
+def entries(entity: str) -> str:
+    """A subquery for what each dated delivery says of each product or store."""
+    return f"""(
+        SELECT * FROM (SELECT record_id, delivery_date, {typed_columns(f"{entity}s")} FROM {entity}_deliveries)
+        WHERE {entity}_id IS NOT NULL
+        QUALIFY record_id = max(record_id) OVER (PARTITION BY delivery_date, {entity}_id))"""
+
+
+def in_force(entity: str, day: str) -> str:
+    dates = f"(SELECT DISTINCT delivery_date AS delivered FROM {entity}_deliveries)"
+    return f"(SELECT max(delivered) FROM {dates} WHERE delivered <= {day})"
+
+
 def is_json_object(text: str) -> str:
     return f"coalesce(json_type(CASE WHEN json_valid({text}) THEN {text} END) = 'OBJECT', false)"
 
