@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import NOON, branch_sheets, changed, counts_of, csv_bytes, workbook_bytes
 from tests.support.sessions import embedded_database_url
 from tillhouse.cli import main
+from tillhouse.plans.bronze import read_bronze
 from tillhouse.sinks.table import Table
 from tillhouse.workspace import shared_folder
 
@@ -46,6 +47,12 @@ def test_verify_fails_on_a_wrong_count(bronze, capsys):
     assert "count_mismatch" in capsys.readouterr().err
 
 
+def test_verify_demands_all_nine_tables(spark, tmp_path, capsys):
+    assert run("ingest", tmp_path / "bronze", "--flat-files", write_delivery(tmp_path / "files", branch_sheets())) == 0
+    assert run("verify", tmp_path / "bronze") == 1
+    assert capsys.readouterr().err.count("missing_table") == 5
+
+
 def test_refine_builds_gold_and_leaves_no_copies(spark, bronze, tmp_path):
     copies = Path(shared_folder(spark).removeprefix("file:"), "tillhouse", "copies")
     before = set(copies.glob("*"))
@@ -53,6 +60,8 @@ def test_refine_builds_gold_and_leaves_no_copies(spark, bronze, tmp_path):
     (rain,) = stored(spark, tmp_path / "gold/sales_by_rain").filter("rain_band = 'light'").collect()
     (day,) = stored(spark, tmp_path / "gold/daily_store_sales").collect()
     assert (rain.day_count, day.store_id, str(day.revenue)) == (1, "S1", "11.01")
+    assert stored(spark, tmp_path / "silver/closed/weather").count() == 2
+    assert str(stored(spark, tmp_path / "gold/daily_store_report").first().paid_amount) == "11.01"
     assert set(copies.glob("*")) == before
 
 
@@ -109,12 +118,35 @@ def test_a_workbook_with_a_wrong_count_fails_the_split(spark, workbook, target):
 
 def test_a_workbook_reaches_bronze_step_by_step(spark, workbook, tmp_path):
     exports = "--exports", tmp_path / "exports"
-    assert run("split", tmp_path / "exports", *workbook, "--file-per-sheet") == 0
+    assert run("split", tmp_path / "exports", *workbook) == 0
     assert run("load", tmp_path / "loaded", *exports) == 0
     assert run("land", tmp_path / "landing", *exports, "--mode", "fallback") == 0
     sources = *exports, "--loaded", tmp_path / "loaded", "--landing", tmp_path / "landing"
     assert run("ingest", tmp_path / "bronze", *sources) == 0
     assert run("verify", tmp_path / "bronze", "--expect", "customers=2", "products=1", "promotions=0", "weather=2") == 0
+    assert run("publish", tmp_path / "outbox", *exports, "--landing", tmp_path / "landing") == 0
+    (file,) = (tmp_path / "outbox/source/postgres_seed/order_items.csv").glob("part-*")
+    assert file.read_bytes() == csv_bytes(branch_sheets()["order_items"])
+
+
+def test_workbooks_of_different_sizes_that_share_ids_are_never_merged(spark, tmp_path, capsys):
+    branches = {"north": branch_sheets(), "south": branch_sheets()}
+    branches["south"]["order_items"].pop()
+    counts = [["file", "sheet", "rows"]]
+    for name, sheets in branches.items():
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        (tmp_path / "inbox" / name / "book.xlsx").write_bytes(workbook_bytes(sheets))
+        counts += [[f"{name}/book.xlsx", *count] for count in counts_of(sheets).items()]
+    (tmp_path / "counts.csv").write_bytes(csv_bytes(counts))
+    workbooks = "--inbox", tmp_path / "inbox", "--counts", tmp_path / "counts.csv"
+    assert run("chain", tmp_path / "lake", *workbooks) == 0
+    assert run("refine", tmp_path / "lake", "--bronze", tmp_path / "lake/bronze") == 1
+    assert "would be merged" in capsys.readouterr().err
+
+    branch = stored(spark, tmp_path / "lake/bronze/orders").first().file_id
+    assert read_bronze(spark, str(tmp_path / "lake/bronze"), delivery=branch)["orders"].count() == 1
+    assert run("consolidate", tmp_path / "chain", *workbooks) == 0
+    assert rows_of(stored(spark, tmp_path / "chain/chain_sales").select("order_count", "revenue")) == [(2, 14)]
 
 
 def test_a_redelivered_event_reaches_its_cart_once(spark, tmp_path):

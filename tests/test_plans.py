@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.support.files import Inbox, weather_line
 from tests.support.sessions import executed_plan, settings
-from tillhouse.catalog import ORDERS
+from tillhouse.catalog import CUSTOMERS, OPERATIONAL, ORDERS, PROMOTIONS, STORES
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.keys import orphans
 from tillhouse.operators.latest import current_rows, greatest_rows
 from tillhouse.plans.incremental import landed_records
+from tillhouse.plans.load import typed_deliveries
 from tillhouse.plans.previews import orders_in_period
 from tillhouse.quality.constraints import constraint_report
-from tillhouse.sources.inputs import read_delivered_files, read_input
+from tillhouse.silver.orders import judge_orders
+from tillhouse.sources.inputs import read_delivered_files, read_each, read_input
 from tillhouse.sources.jsonl import jsonl_lines
 from tillhouse.weather.records import unnest_parallel_arrays
 
@@ -76,3 +78,15 @@ def test_a_file_that_holds_most_lines_is_shared_between_tasks(spark):
 def test_unwanted_files_are_dropped_before_they_are_cut_into_lines(spark, sample_dir):
     plan = executed_plan(landed_records(read_delivered_files(spark, sample_dir), spark.range(200).toDF("file_id")))
     assert plan.index("Generate") < plan.index("LeftSemi")
+
+
+def test_each_data_set_of_a_load_reads_its_own_lines_and_not_the_files(spark, sample_dir):
+    typed = typed_deliveries(read_delivered_files(spark, sample_dir), OPERATIONAL, ["delivery_id"])
+    plan = executed_plan(typed["payments"])
+    assert "content" not in plan and re.search(r"PartitionFilters: \[.*= payments", plan)
+
+
+def test_judging_orders_scans_them_once(spark, sample_dir):
+    with settings(spark, LARGE_TABLES):
+        plan = executed_plan(judge_orders(*read_each(spark, sample_dir, ORDERS, CUSTOMERS, STORES, PROMOTIONS)))
+    assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") < 12

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.files import RawCell, branch_sheets, changed, csv_bytes, workbook_bytes
@@ -12,7 +13,7 @@ from tillhouse.operators.rules import CheckFailed
 from tillhouse.plans import bronze
 from tillhouse.sources.csv import read_csv, read_typed_csv
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.jdbc import Database, range_predicates
+from tillhouse.sources.jdbc import Database, balanced_cuts, range_predicates
 from tillhouse.sources.jsonl import read_jsonl
 from tillhouse.sources.xlsx import decode_workbook
 
@@ -24,17 +25,24 @@ def database(spark, awkward_dir):
     return database
 
 
-@pytest.mark.parametrize("split_by", [None, "order_ts", "total_amount"])
-def test_a_database_table_reads_the_same_however_it_is_divided(spark, awkward_dir, database, split_by):
+# Nearly all rows have one of four amounts, and a value cannot be divided.
+@pytest.mark.parametrize(("split_by", "ranges"), [(None, 1), ("order_ts", 5), ("total_amount", 3)])
+def test_a_database_table_reads_the_same_however_it_is_divided(spark, awkward_dir, database, split_by, ranges):
     stored, original = database.read(spark, "orders", split_by, connections=5), read_input(spark, awkward_dir, ORDERS)
     assert stored.dtypes == original.dtypes
-    assert stored.rdd.getNumPartitions() == (5 if split_by else 1)
+    assert stored.rdd.getNumPartitions() == ranges
     assert_same_rows(stored, original)
 
 
-def test_rows_outside_the_given_bounds_are_read_too(spark, awkward_dir, database):
-    stored = database.read(spark, "orders", "total_amount", connections=3, bounds=(5, 15))
-    assert_same_rows(stored, read_input(spark, awkward_dir, ORDERS))
+@pytest.mark.parametrize(("split_by", "after"), [("price", None), ("changed", "2026-06-03 12:00:00")])
+def test_no_connection_reads_over_twice_its_share(spark, split_by, after):
+    database, rows = Database(embedded_database_url(spark)), spark.range(4_000)
+    changed = "timestamp_ntz '2026-06-01' + make_dt_interval(0, 0, int(id)) AS changed"
+    database.create(rows.selectExpr("cast(exp(id / 150) AS decimal(14,2)) AS price", changed), "skewed")
+    stored = database.read(spark, "skewed", split_by, after=after)
+    wanted = stored.filter(f"{split_by} > '{after}'") if after else stored
+    shares = [count for _, count in wanted.groupBy(F.spark_partition_id()).count().collect()]
+    assert stored.count() == 4_000 and max(shares) <= 2 * sum(shares) / 8
 
 
 def test_filters_reach_the_database(spark, database):
@@ -47,8 +55,9 @@ def test_a_database_table_reaches_bronze_under_its_own_name(spark, database, tar
 
 
 def test_ranges_cover_nulls_and_never_repeat():
-    assert range_predicates("d", None, None, 4) == range_predicates("d", 3, 3, 4) == ["1 = 1"]
-    assert range_predicates("d", date(2026, 1, 1), date(2026, 1, 2), 4) == [
+    assert balanced_cuts(None, None, 4, count_below=None) == balanced_cuts(3, 3, 4, count_below=None) == []
+    assert range_predicates("d", []) == ["1 = 1"]
+    assert range_predicates("d", [date(2026, 1, 1)]) == [
         "(d < {d '2026-01-01'} OR d IS NULL)",
         "d >= {d '2026-01-01'}",
     ]
@@ -118,3 +127,11 @@ def test_skipped_and_empty_cells_shift_nothing():
 def test_a_workbook_with_one_damaged_sheet_has_no_sheets():
     assert decode_workbook(workbook_bytes({"fine": [["h"]], "cut": [[RawCell("<c><v>1")]]})) == {}
     assert decode_workbook(workbook_bytes({"s": [[RawCell('<c t="s"><v>9</v></c>')]]})) == {}
+
+
+@pytest.mark.parametrize("method", [12, 14, 99])
+def test_a_workbook_that_names_the_wrong_compression_has_no_sheets(method):
+    # Corrupted on purpose: the method of every entry in the archive's directory is overwritten.
+    start, *entries = workbook_bytes(branch_sheets()).split(b"PK\x01\x02")
+    damaged = b"PK\x01\x02".join([start, *(entry[:6] + bytes([method]) + entry[7:] for entry in entries)])
+    assert decode_workbook(damaged) == {}

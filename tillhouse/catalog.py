@@ -29,7 +29,7 @@ CART_EVENT_TYPES = ITEM_ADDED, ITEM_REMOVED = "item_added", "item_removed"
 
 _ID = (TEXT, NOT_NULL, max_length(20))
 _AMOUNT = (MONEY, NOT_NULL, NOT_NEGATIVE)
-_CURRENCY_CODE = (TEXT, NOT_NULL, max_length(3), one_of(CURRENCY))
+_CURRENCY_CODE = (TEXT, NOT_NULL, max_length(3, "CHAR"), one_of(CURRENCY))
 
 CUSTOMERS = declare(
     "customers",
@@ -187,6 +187,7 @@ SOURCE_GROUPS = {
 # The data sets of a delivery of CSV files, and the name that landed weather goes by.
 CSV_DELIVERY = (*OPERATIONAL, PRODUCTS)
 WEATHER = "weather"
+BRONZE_TABLES = (*(each.name for each in (*OPERATIONAL, *MASTER)), WEATHER)
 
 FOREIGN_KEYS = (
     Relationship("orders_without_customer", ORDERS, "customer_id", CUSTOMERS),

@@ -17,19 +17,22 @@ from tillhouse.functions.times import Period
 from tillhouse.models.training import DEFAULT_CUTOFF
 from tillhouse.operators.frames import literal_frame, row_counts
 from tillhouse.operators.rules import CheckFailed, enforce
+from tillhouse.operators.scopes import require_unshared_ids
 from tillhouse.plans import bronze
 from tillhouse.plans.audit import audit
 from tillhouse.plans.chain import exported_source, run_chain
+from tillhouse.plans.consolidate import consolidate
 from tillhouse.plans.incremental import MARK, extract_changes
 from tillhouse.plans.load import copy_to_database, load_exports, load_files, load_folder
-from tillhouse.plans.refine import learn, read_bronze, refine, report_quality
+from tillhouse.plans.refine import learn, refine, report_quality
 from tillhouse.plans.split import read_sheet, split
 from tillhouse.schema import Dataset
 from tillhouse.session import build_session
 from tillhouse.sinks.delta import DeltaTable
+from tillhouse.sinks.outbox import publish_outbox
 from tillhouse.sinks.table import Table
 from tillhouse.sources.csv import read_csv, stream_csv
-from tillhouse.sources.files import scan_inbox
+from tillhouse.sources.files import scan_inbox, with_own_counts
 from tillhouse.sources.jdbc import Database
 from tillhouse.streaming import carts
 from tillhouse.streaming.events import deduplicate_events
@@ -76,7 +79,10 @@ def _expectation(text: str) -> tuple[str, int]:
 _EXPECTATIONS = {"nargs": "+", "type": _expectation, "metavar": "NAME=ROWS"}
 _WORKBOOKS = (
     _option("--inbox", required=True, help="a workbook, or a folder of them"),
-    _option("--expect", required=True, help="the rows that each of the ten sheets must have", **_EXPECTATIONS),
+    _either(
+        _option("--expect", help="the rows that each of the ten sheets must have in every workbook", **_EXPECTATIONS),
+        _option("--counts", help="CSV with file, sheet and rows: the expected rows of each workbook"),
+    ),
 )
 _PERIOD = (
     _option("--start-date", type=date.fromisoformat, default=catalog.DEFAULT_PERIOD.start),
@@ -85,19 +91,23 @@ _PERIOD = (
 _DATABASE = _option("--database", nargs="?", const="", metavar="JDBC_URL", help="without a URL, as PGHOST etc. say")
 _EXPORTS = _option("--exports", help="the target folder of the split command")
 _LOADED = _option("--loaded", help="the target folder of the load command")
-_BRONZE = _option("--bronze", required=True, help="the target folder of the ingest command")
 _SINGLE_LINE = _option(
     "--single-line", dest="multi_line", action="store_false", help="no CSV field spans lines, so files can be split"
 )
 _DELTA = _option(
     "--delta", dest="open_table", action="store_const", const=DeltaTable, default=Table, help="Bronze is in Delta Lake"
 )
+_BRONZE = (
+    _option("--bronze", required=True, help="the target folder of the ingest command"),
+    _option("--delivery", type=int, help="take only this file_id or delivery_id, where deliveries share ids"),
+    _DELTA,
+)
 
 
-@_command("split", *_WORKBOOKS, _option("--file-per-sheet", action="store_true", help="workbooks share no files"))
+@_command("split", *_WORKBOOKS)
 def split_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check workbooks and export their sheets as CSV."""
-    report = split(scan_inbox(spark, args.inbox, dict(args.expect)), args.target, bundle=not args.file_per_sheet)
+    report = split(_workbooks(spark, args), args.target)
     enforce(report.selectExpr("file_id", "sheet_name", "sheet_status", "sheet_status = 'ok' AS passed"), "A workbook")
     return report
 
@@ -113,7 +123,7 @@ def split_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _DATABASE,
 )
 def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV files into the operational tables under their constraints, and from there into a new database."""
+    """Load CSV files into the operational tables under their constraints, and from there into a database."""
     if args.inbox:
         report = load_files(scan_inbox(spark, args.inbox), args.target)
     elif args.folder:
@@ -142,6 +152,7 @@ def audit_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _EXPORTS,
     _option("--endpoint", default=PUBLIC_ARCHIVE, help="the weather archive to ask (default: %(default)s)"),
     _option("--time-zone", default=STORE_TIME_ZONE),
+    _option("--stop-on-failure", action="store_true", help="a connection sends nothing after its first failure"),
 )
 def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land daily store weather from the service or from the offline sample."""
@@ -151,12 +162,12 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return read_csv(spark, path)
         return read_sheet(spark, args.exports, dataset) if args.exports else None
 
-    service = LiveService(args.endpoint, args.time_zone, stop_on_failure=True)
+    service = LiveService(args.endpoint, args.time_zone, stop_on_failure=args.stop_on_failure)
     stores, sample = read(args.stores, catalog.STORES), read(args.sample, catalog.WEATHER_SAMPLE)
     period = Period(args.start_date, args.end_date)
     report = land_weather(spark, args.target, period, args.mode, service=service, stores=stores, sample=sample)
-    schema = "outcome string, failed_requests bigint, source string, record_count bigint"
-    return literal_frame(spark, [dataclasses.astuple(report)], schema)
+    schema = "outcome string, failed_requests bigint, source string, record_count bigint, path string"
+    return literal_frame(spark, [(*dataclasses.astuple(report), *Table(spark, args.target).data_paths())], schema)
 
 
 @_command(
@@ -187,26 +198,47 @@ def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return manifest
 
 
-@_command("verify", _option("--expect", help="by default the counts in the manifest", **_EXPECTATIONS), _DELTA)
+@_command("verify", _option("--expect", help="by default all nine, as in the manifest", **_EXPECTATIONS), _DELTA)
 def verify_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the row counts and lineage of the Bronze tables."""
     listed = bronze.read_manifest(spark, args.target).select("table_name", "row_count")
-    return bronze.verify(spark, args.target, dict(args.expect or listed.collect()), args.open_table)
+    expected = dict(args.expect) if args.expect else dict.fromkeys(catalog.BRONZE_TABLES, 0) | dict(listed.collect())
+    return bronze.verify(spark, args.target, expected, args.open_table)
 
 
 @_command("chain", *_WORKBOOKS, *_PERIOD)
 def chain_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take workbooks all the way to verified Bronze tables."""
-    files = scan_inbox(spark, args.inbox, dict(args.expect))
-    report = run_chain(files, args.target, Period(args.start_date, args.end_date))
+    report = run_chain(_workbooks(spark, args), args.target, Period(args.start_date, args.end_date))
     enforce(report.selectExpr("file_id", "failed_gate", "failed_gate IS NULL AS passed"), "A workbook")
     return report
 
 
+@_command("consolidate", *_WORKBOOKS)
+def consolidate_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Unite the workbooks of branches whose ids overlap, and report the sales of the whole chain."""
+    report = consolidate(_workbooks(spark, args), args.target)
+    enforce(Table(spark, f"{args.target}/branches").read().selectExpr("*", "cause IS NULL AS passed"), "A workbook")
+    return report
+
+
+@_command("publish", _EXPORTS, _option("--landing", help="the target folder of the land command"))
+def publish_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the exported sheets and the landed weather under fixed paths, for consumers outside."""
+    groups = catalog.SOURCE_GROUPS if args.exports else {}
+    sheets = {each.name: read_sheet(spark, args.exports, each) for group in groups.values() for each in group}
+    if sheets:
+        require_unshared_ids(sheets, catalog.OPERATIONAL, catalog.MASTER)
+    frames = {group: {each.name: sheets[each.name].drop("file_id") for each in groups[group]} for group in groups}
+    weather = Table(spark, args.landing).read() if args.landing else None
+    return publish_outbox(spark, frames, weather, args.target)
+
+
 @_command("extract", _DATABASE, _option("--table", default="orders"), _option("--changed-at", default="updated_at"))
 def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the rows of a database table that changed since the last extraction."""
-    source, table = bronze.database_source(_database(args), args.table, args.changed_at), Table(spark, args.target)
+    table = Table(spark, args.target)
+    source = bronze.database_source(_database(args), args.table, args.changed_at, after=table.bookmark(MARK))
     added = extract_changes(source, table, args.changed_at)
     return literal_frame(spark, [(added, table.bookmark(MARK))], "rows_added bigint, mark string")
 
@@ -215,34 +247,35 @@ def extract_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     "stream",
     _option("--events", required=True, help="the folder in which CSV files of cart events appear"),
     _option("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when all is read"),
+    _option("--state-partitions", type=int, help="how many parts remember the events seen; fixed at the first start"),
 )
 def stream_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the unique cart events, and from them hourly totals, carts and sessions."""
     followers = [carts.follow_hourly_additions, carts.follow_carts, carts.follow_sessions]
     deliveries = stream_csv(spark, args.events, catalog.EVENT_DELIVERIES)
-    deduplicate_events(deliveries, args.target, followers, args.every).awaitTermination()
+    deduplicate_events(deliveries, args.target, followers, args.every, args.state_partitions).awaitTermination()
     kept = {name: Table(spark, f"{args.target}/{name}") for name in ("events", "hourly_additions", "carts", "sessions")}
     if not kept["events"].exists():
         raise CheckFailed(f"No events have arrived in {args.events}")
     return row_counts({name: table.read() for name, table in kept.items()})
 
 
-@_command("check", _BRONZE, _DELTA)
+@_command("check", *_BRONZE)
 def check_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report on the quality of the Bronze tables: constraints, keys, profiles and reconciliations."""
-    return report_quality(spark, read_bronze(spark, args.bronze, args.open_table), args.target)
+    return report_quality(spark, _bronze_tables(spark, args), args.target)
 
 
-@_command("refine", _BRONZE, _DELTA)
+@_command("refine", *_BRONZE)
 def refine_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the Silver and Gold tables from Bronze."""
-    return refine(spark, read_bronze(spark, args.bronze, args.open_table), args.target)
+    return refine(spark, _bronze_tables(spark, args), args.target)
 
 
-@_command("learn", _BRONZE, _DELTA, _option("--cutoff", type=date.fromisoformat, default=DEFAULT_CUTOFF))
+@_command("learn", *_BRONZE, _option("--cutoff", type=date.fromisoformat, default=DEFAULT_CUTOFF))
 def learn_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find baskets, duplicate accounts, segments and anomalies in Bronze, and predict from the cutoff day on."""
-    return learn(spark, read_bronze(spark, args.bronze, args.open_table), args.target, args.cutoff)
+    return learn(spark, _bronze_tables(spark, args), args.target, args.cutoff)
 
 
 @_command(
@@ -267,6 +300,15 @@ def table_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return literal_frame(spark, versions, "version_no int, operation string, committed_at string, rows_written bigint")
 
 
+def _workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = scan_inbox(spark, args.inbox, dict(args.expect or ()))
+    return with_own_counts(files, read_csv(spark, args.counts)) if args.counts else files
+
+
+def _bronze_tables(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    return bronze.read_bronze(spark, args.bronze, args.open_table, args.delivery)
+
+
 def _database(args: argparse.Namespace) -> Database:
     return Database.from_environment(url=args.database)
 

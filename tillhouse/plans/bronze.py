@@ -16,8 +16,9 @@ from tillhouse.operators.checksums import compare_columns
 from tillhouse.operators.frames import literal_frame, union_labelled
 from tillhouse.operators.rows import DATABASE, FLAT_FILE, LINEAGE_COLUMNS, WEATHER_LANDING, add_lineage
 from tillhouse.operators.rules import CheckFailed, enforce
+from tillhouse.operators.scopes import of_delivery, require_unshared_ids
 from tillhouse.sinks.delta import DeltaTable
-from tillhouse.sinks.exports import publish
+from tillhouse.sinks.exports import as_export_text, publish
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
 from tillhouse.sources.csv import read_csv
@@ -45,9 +46,9 @@ class Source:
     read: Callable[[SparkSession], DataFrame]
 
 
-def database_source(database: Database, table: str, split_by: str | None = None) -> Source:
-    """A database table with its declared types, read over several connections if ``split_by`` names a column."""
-    return Source(table, DATABASE, table, lambda spark: database.read(spark, table, split_by))
+def database_source(database: Database, table: str, split_by: str | None = None, after: str | None = None) -> Source:
+    """A database table with its declared types. ``Database.read`` says how it is shared between connections."""
+    return Source(table, DATABASE, table, lambda spark: database.read(spark, table, split_by, after=after))
 
 
 def csv_source(name: str, path: str, multi_line: bool = True) -> Source:
@@ -118,6 +119,24 @@ def read_manifest(spark: SparkSession, target: str) -> DataFrame:
     return literal_frame(spark, rows, _MANIFEST_SCHEMA)
 
 
+def read_bronze(
+    spark: SparkSession, target: str, open_table: OpenTable = Table, delivery: int | None = None
+) -> dict[str, DataFrame]:
+    """The nine Bronze tables without their lineage. The weather comes as text, like the offline sample.
+
+    ``CheckFailed`` is raised if one is absent, whatever the manifest lists. From here on an id means
+    the same in every delivery, so it is also raised if deliveries share ids and no ``delivery`` is chosen.
+    """
+    stored = {name: open_table(spark, f"{target}/{name}") for name in catalog.BRONZE_TABLES}
+    if absent := [name for name, table in stored.items() if not table.exists()]:
+        raise CheckFailed(f"{without_credentials(target)} lacks the Bronze tables {', '.join(absent)}")
+    keyed, sample = (*catalog.OPERATIONAL, *catalog.MASTER), catalog.WEATHER_SAMPLE
+    tables = {name: of_delivery(table.read(), delivery) for name, table in stored.items()}
+    require_unshared_ids(tables, catalog.OPERATIONAL, catalog.MASTER)
+    weather = as_export_text(tables[catalog.WEATHER].select(*sample.columns))
+    return {each.name: tables[each.name].select(*each.columns) for each in keyed} | {sample.name: weather}
+
+
 def verify(spark: SparkSession, target: str, expected: Mapping[str, int], open_table: OpenTable = Table) -> DataFrame:
     """Reopen each expected table and check its row count and lineage.
 

@@ -29,14 +29,13 @@ from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.keys import unknown_keys
 from tillhouse.operators.latest import current_rows
 from tillhouse.operators.rules import evaluate
-from tillhouse.plans.bronze import OpenTable
+from tillhouse.plans.layers import build_silver, store_report
 from tillhouse.quality.profiles import flag_daily_volumes, profile_columns
 from tillhouse.quality.reconciliation import audit_promotions, double_charges, order_total_gaps, settle_orders
 from tillhouse.schema import Dataset
 from tillhouse.silver.customers import publish_customers
 from tillhouse.silver.master_data import publish_master_data, publish_products
 from tillhouse.silver.orders import publish_order_lines, publish_orders, status_periods
-from tillhouse.sinks.exports import as_export_text
 from tillhouse.sinks.table import Table
 from tillhouse.storage import Folder
 from tillhouse.workspace import materialize, side_by_side, temporary_copies
@@ -44,22 +43,13 @@ from tillhouse.workspace import materialize, side_by_side, temporary_copies
 _KEYED = (*catalog.OPERATIONAL, *catalog.MASTER)
 
 
-def read_bronze(spark: SparkSession, bronze: str, open_table: OpenTable = Table) -> dict[str, DataFrame]:
-    """The nine Bronze tables without their lineage. The weather comes as text, like the offline sample.
-
-    A ``file_id`` or ``delivery_id`` is left behind too: from here on, an id means the same in every delivery.
-    """
-    tables = {each.name: open_table(spark, f"{bronze}/{each.name}").read().select(*each.columns) for each in _KEYED}
-    weather = open_table(spark, f"{bronze}/{catalog.WEATHER}").read().select(*catalog.WEATHER_SAMPLE.columns)
-    return tables | {catalog.WEATHER_SAMPLE.name: as_export_text(weather)}
-
-
 @temporary_copies()
 def refine(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Replace the tables under ``<target>/silver`` and ``<target>/gold``, given ``read_bronze``.
 
-    The reports count every current order, also one that Silver quarantines: a misspelt channel
-    shouldn't make takings disappear.
+    ``silver/closed`` holds nine tables, weather included, in which every reference resolves, and the
+    daily store report comes from those alone. The other reports count every current order, also one
+    that Silver quarantines: a misspelt channel shouldn't make takings disappear.
     """
     customers, orders, lines, payments, products, stores, promotions, suppliers = _current(spark, raw, *_KEYED)
     with_quarantine = [
@@ -68,10 +58,12 @@ def refine(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> Da
         partial(publish_customers, raw["customers"]),
         partial(publish_orders, raw["orders"], customers, stores, promotions),
         partial(publish_order_lines, raw["order_items"], orders, products, stores),
+        lambda silver: build_silver(spark, raw, f"{silver}/closed"),
     ]
     side_by_side(spark, lambda job: job(f"{target}/silver"), with_quarantine)
     tables = {
         "silver/order_status_history": partial(status_periods, raw["orders"]),
+        "gold/daily_store_report": partial(store_report, spark, f"{target}/silver/closed"),
         "gold/daily_store_sales": partial(daily_store_sales, orders),
         "gold/sales_by_rain": partial(sales_by_rain, orders, raw["weather_sample"]),
         "gold/sales_cube": partial(sales_cube, lines, orders, products, stores),
@@ -85,7 +77,7 @@ def refine(spark: SparkSession, raw: Mapping[str, DataFrame], target: str) -> Da
         "gold/payment_mix": partial(payment_mix, payments, orders),
     }
     _build(spark, tables, target)
-    return list_tables(spark, target, "silver", "silver/quarantine", "gold")
+    return list_tables(spark, target, "silver", "silver/quarantine", "silver/closed", "gold")
 
 
 @temporary_copies()

@@ -1,5 +1,6 @@
 """What the ingestion queries return, as DuckDB SQL for the tests."""
 
+from tillhouse.silver.sql import clean_master
 from tillhouse.sql_terms import (
     COLUMNS,
     FOREIGN_KEYS,
@@ -9,7 +10,11 @@ from tillhouse.sql_terms import (
     dataset_name,
     json_text,
     lacks_parent,
+    money_sum,
+    valid_rows,
+    whole_sum,
 )
+from tillhouse.weather.sql import MEASURES, SAMPLE_DAYS
 
 _STAMP = "'2026-10-06T04:05:06.123456+00:00'"
 
@@ -119,7 +124,25 @@ UNCHANGED_COLUMNS = " UNION ALL ".join(
     f"""SELECT '{dataset_name(table)}' AS table_name, '{column}' AS column_name, count({column}) AS source_values,
                count({column}) AS stored_values, true AS passed FROM {table}"""
     for table in OPERATIONAL
-    for column in COLUMNS[table]
+    for column in (*COLUMNS[table], "*")
 )
 
 STORED_PAYMENTS = "SELECT * FROM payments"
+
+DAILY_STORE_REPORT = f"""
+WITH shops AS {clean_master("stores")}, goods AS {clean_master("products")}, offers AS {clean_master("promotions")},
+buyers AS {valid_rows("customers", {})},
+clean AS {valid_rows("shop_orders", {"customer_id": "buyers", "store_id": "shops", "promo_id": "offers"})},
+sold AS (SELECT order_id, sum(quantity) AS quantity, sum(line_total - quantity * cost_price::DECIMAL(26,2)) AS gain
+         FROM {valid_rows("order_items", {})} JOIN goods USING (product_id) GROUP BY ALL),
+paid AS (SELECT order_id, sum(amount) AS amount FROM {valid_rows("payments", {})}
+         WHERE payment_status = 'paid' GROUP BY ALL),
+weather AS (SELECT *, observed_date AS order_date FROM {SAMPLE_DAYS} QUALIFY row_number() OVER (
+    PARTITION BY store_id, observed_date ORDER BY {MEASURES.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1)
+SELECT store_id, order_date, region, count(*) AS order_count, {money_sum("total_amount")} AS revenue,
+       {whole_sum("quantity")} AS units, {money_sum("gain")} AS margin, {money_sum("amount")} AS paid_amount,
+       temperature_c, rainfall_mm
+FROM (SELECT *, order_ts::DATE AS order_date FROM clean WHERE status = 'completed') JOIN shops USING (store_id)
+LEFT JOIN sold USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN weather USING (store_id, order_date)
+GROUP BY ALL
+"""

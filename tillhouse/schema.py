@@ -11,10 +11,15 @@ from tillhouse.functions.values import TEXT, ValueType
 
 @dataclass(frozen=True)
 class Rule:
-    """A named SQL condition on ``{value}``. As in a CHECK constraint, one that comes out null has passed."""
+    """A named SQL condition on ``{value}``. As in a CHECK constraint, one that comes out null has passed.
+
+    A rule on length also gives its ``limit``, and the ``text_type`` by which a database enforces it.
+    """
 
     name: str
     holds: str
+    limit: int | None = None
+    text_type: str | None = None
 
 
 NOT_NULL = Rule("not_null", "{value} IS NOT NULL")
@@ -23,9 +28,10 @@ POSITIVE = Rule("range", "{value} > 0")
 EMAIL = Rule("email", "instr({value}, '@') > 1")
 
 
-def max_length(limit: int) -> Rule:
+def max_length(limit: int, stored_as: str = "VARCHAR") -> Rule:
     """At most ``limit`` code points, trailing spaces aside. They are only counted in text of more bytes than that."""
-    return Rule("length", f"octet_length({{value}}) <= {limit} OR length(rtrim({{value}})) <= {limit}")
+    holds = f"octet_length({{value}}) <= {limit} OR length(rtrim({{value}})) <= {limit}"
+    return Rule("length", holds, limit, f"{stored_as}({limit})")
 
 
 def one_of(*allowed: str) -> Rule:

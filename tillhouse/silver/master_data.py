@@ -26,11 +26,15 @@ def _faults(dataset: Dataset) -> dict[str, str]:
     return {dataset.key: f"(trim({quoted(dataset.key)}) != '') IS NOT TRUE", **unreadable(dataset, blanks_pass=True)}
 
 
+def readable_master(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows that have an id and no unreadable value."""
+    return text.filter(f"NOT {any_of(_faults(dataset).values())}")
+
+
 def typed_master(text: DataFrame, dataset: Dataset) -> DataFrame:
     """Per id, the greatest of its readable rows, stripped and typed."""
-    readable = text.filter(f"NOT {any_of(_faults(dataset).values())}")
     values = {name: stripped(name) for name in dataset.columns} | typed_values(dataset)
-    return current_rows(readable.withColumns(values), dataset)
+    return current_rows(readable_master(text, dataset).withColumns(values), dataset)
 
 
 def rejected_master(text: DataFrame, dataset: Dataset) -> DataFrame:

@@ -70,10 +70,19 @@ def file_lines() -> Column:
     return csv_lines(file_text())
 
 
+def record_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record of each delivered file: the ``keep`` columns, its ``record_no`` from 1 and its ``line``."""
+    return explode_lines(files, file_lines(), keep).filter("position > 0").withColumnRenamed("position", "record_no")
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """``record_lines`` with each record's ``fields`` in place of its line."""
+    return lines.withColumn("fields", csv_fields(F.col("line"))).drop("line")
+
+
 def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of each delivered file: the ``keep`` columns, its ``record_no`` from 1 and its ``fields``."""
-    records = explode_lines(files, file_lines(), keep).filter("position > 0")
-    return records.select(*keep, F.col("position").alias("record_no"), csv_fields(F.col("line")).alias("fields"))
+    """The ``record_lines`` of delivered files, split into ``fields``."""
+    return split_lines(record_lines(files, keep))
 
 
 def name_fields(records: DataFrame, dataset: Dataset) -> DataFrame:

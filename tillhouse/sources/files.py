@@ -34,6 +34,20 @@ def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int]
     )
 
 
+def with_own_counts(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give the files that ``counts`` lists, as ``file``, ``sheet`` and ``rows``, those as their ``declared_rows``.
+
+    ``file`` is the end of a file's path, such as its name, or its folder and its name.
+    """
+    claim = F.expr("struct(sheet AS dataset, bigint(rows) AS row_count)")
+    claims = counts.groupBy("file").agg(F.collect_list(claim).alias("claims"))
+    same_name = F.expr("substring_index(file_path, '/', -1) = substring_index(file, '/', -1)")
+    named = files.select("file_id", "file_path").join(claims, same_name).filter("endswith(file_path, '/' || file)")
+    closest = named.groupBy("file_id").agg(F.expr("max_by(claims, length(file)) AS claims"))
+    declared = F.coalesce("claims", "declared_rows")
+    return files.join(closest, "file_id", "left").withColumn("declared_rows", declared).drop("claims")
+
+
 def of_format(files: DataFrame, *formats: str) -> DataFrame:
     """The delivered files in any of the formats xlsx, csv and jsonl that are named."""
     return files.filter(F.col("file_format").isin(*formats))

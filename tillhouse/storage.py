@@ -58,6 +58,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another writer has created {name} in {self.path}")
 
+    def move(self, name: str, destination: Folder) -> None:
+        """Rename a file or folder to the same name under ``destination``, where that name must be free."""
+        moved = destination._child(name)
+        self._files.mkdirs(moved.getParent())
+        if self._files.exists(moved) or not self._files.rename(self._child(name), moved):
+            raise OSError(f"Cannot move {name} to {without_credentials(destination.path)}")
+
     def _child(self, name: str) -> Any:
         return self._path_class(self._location, name)
 
