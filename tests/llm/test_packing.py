@@ -56,6 +56,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizers, texts):
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(whole.encode_ordinary, texts))
 
 
+def test_endless_white_space_and_endless_words_are_encoded_whole(tokenizers):
+    by_words, whole = tokenizers
+    blank, unbroken = "a" + "\n" * 1_500_000 + "b", "語、é's\u3000\n\n1" * 20_000
+    ids, offsets = by_words.encode(pa.array([blank, unbroken]))
+    assert whole.decode(ids[: offsets[1]].tolist()) == blank
+    assert ids[offsets[1] :].tolist() == whole.encode_ordinary(unbroken)
+
+
 def test_the_files_give_every_text_back_and_waste_little(spark, sample_dir, target, tokenizers):
     result, stored = packed_sequences(spark, sample_dir, target), pq.read_table(target)
     assert as_matrix(stored).shape == (result.count(), 2_048)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from tillhouse.llm import arrays
@@ -14,13 +17,15 @@ from tillhouse.llm.vocabulary import WordEncoder
 # How the public rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The library's own splitter runs out of stack on a very long run of white space.
+_LONGEST_FOR_LIBRARY = 100_000
 _SPACE = ord(" ")
 _VISIBLE_ASCII = np.array([_SPACE < byte < 127 for byte in range(256)])
 
 
-def load_encoding(ranks_file: bytes) -> tiktoken.Encoding:
+def load_encoding(ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 class ByteBpe:
@@ -28,8 +33,16 @@ class ByteBpe:
 
     def __init__(self, ranks_file: bytes) -> None:
         encoding = load_encoding(ranks_file)
+        unsplit = cache(lambda: load_encoding(ranks_file, "(?s).+"))
+
+        def encode_word(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            if len(text) <= _LONGEST_FOR_LIBRARY:
+                return encoding.encode_ordinary(text)
+            return list(chain.from_iterable(map(unsplit().encode_ordinary, regex.findall(SPLIT_PATTERN, text))))
+
         self.end_of_text = encoding.n_vocab
-        self._words = WordEncoder(lambda word: encoding.encode_ordinary(word.decode(errors="replace")))
+        self._words = WordEncoder(encode_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids and their offsets."""
