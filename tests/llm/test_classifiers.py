@@ -17,7 +17,8 @@ QUERIES = [(toxicity_scores, "toxic", (4, 2), 0.3), (quality_scores, "quality",
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "found", "spared"), [(toxicity_scores, "toxic", 0.8, 0.99), (quality_scores, "quality", 0.99, 0.97)]
+    ("query", "label", "found", "spared"),
+    [(toxicity_scores, "toxic", 0.8, 0.99), (quality_scores, "quality", 0.99, 0.97)],
 )
 def test_held_out_accuracy(spark, query, label, found, spared):
     data_dir = sample_folder("sf0.1")
@@ -82,7 +83,9 @@ def test_quality_finds_junk_that_no_label_points_out(spark):
 
     docs = documents(spark, [(key, text(key)) for key in range(2_400)])
     trusted = docs.filter("doc_id % 8 IN (2, 3)")
-    assert fit_quality(docs, trusted, max_rows=1_500).prior == pytest.approx(0.75, abs=0.05)
+    from_few = fit_quality(docs, trusted, max_rows=300)
+    assert from_few.prior == pytest.approx(0.75, abs=0.05)
+    assert from_few.scores.filter("(score >= 0.5) != (doc_id % 8 > 1)").count() <= 12
     kept = {row.doc_id for row in drop_low_quality(docs, trusted).collect()}
     assert len(kept ^ {key for key in range(2_400) if key % 8 > 1}) <= 12
 

@@ -18,7 +18,7 @@ _STEPS, _STEP_SIZE, _MOMENTUM = 300, 0.5, 0.9
 _RIDGE = 0.25
 _PRIOR_CONFIDENCE = 0.9
 
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+OfWeights = Callable[[np.ndarray], np.ndarray]
 
 
 class AdditiveModel(NamedTuple):
@@ -43,13 +43,23 @@ class AdditiveModel(NamedTuple):
         return sigmoid((self.terms(measures) * self.weights).sum(axis=1))
 
 
+def summed_losses(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A row for accepting all the examples and one for rejecting them: the logistic loss, then its gradient."""
+    margins = terms @ weights
+    losses, scores = np.logaddexp(0, margins), sigmoid(margins)
+    return np.column_stack([[(losses - margins).sum(), losses.sum()], np.stack([scores - 1, scores]) @ terms])
+
+
 def fit_contrast(positives: np.ndarray, unlabelled: np.ndarray) -> AdditiveModel:
     """A logistic model that tells positives from unlabelled examples. It ranks well enough to estimate the prior."""
+    model = AdditiveModel.undecided(positives.mean(axis=0), positives.std(axis=0))
+    losses = _sample_losses(model, positives, unlabelled)
 
-    def slopes(positive: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (positive - 1) / (2 * len(positive)), other / (2 * len(other))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        (accepting_positives, _), (_, rejecting_others) = losses(weights)
+        return (accepting_positives + rejecting_others)[1:] / 2
 
-    return _descend(positives, unlabelled, slopes)
+    return _descend(model, gradient, len(positives))
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -66,32 +76,48 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return min(1.0, float(unlabelled[best] / positive[best]))
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> AdditiveModel:
-    """Minimise the non-negative risk of Kiryo et al. (2017) under the logistic loss.
+def fit_non_negative(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    losses_of_all: Callable[[AdditiveModel], np.ndarray],
+    passes: int,
+) -> AdditiveModel:
+    """Minimise the non-negative risk of Kiryo et al. (2017) over all rows, given samples of them.
 
     The risk on negatives is that of rejecting the unlabelled, less the positives' part of it. It can
     only fall below zero by overfitting, and a step then goes back up instead.
+
+    The samples give a first model. Each of the ``passes`` then asks for the mean ``summed_losses`` of all
+    positives and of all rows, and descends again with the samples' error in value and slope taken out
+    (Shamir et al., 2014). This tends to the optimum for all rows at one scan per pass, not one per step.
     """
+    model = AdditiveModel.undecided(positives.mean(axis=0), positives.std(axis=0))
+    losses = _sample_losses(model, positives, unlabelled)
+    error = np.zeros_like(losses(model.weights))
 
-    def slopes(positive: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if _rejection_loss(other) < prior * _rejection_loss(positive):
-            return prior * positive / len(positive), -other / len(other)
-        return np.full(len(positive), -prior / len(positive)), other / len(other)
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        corrected = losses(weights) + error
+        corrected[..., 0] += error[..., 1:] @ (weights - model.weights)
+        (accepting_positives, rejecting_positives), (_, rejecting_others) = corrected
+        negative_risk = rejecting_others - prior * rejecting_positives
+        return (-negative_risk if negative_risk[0] < 0 else prior * accepting_positives + negative_risk)[1:]
 
-    return _descend(positives, unlabelled, slopes)
+    model = _descend(model, gradient, len(positives))
+    for _ in range(passes):
+        error = losses_of_all(model) - losses(model.weights)
+        model = _descend(model, gradient, len(positives))
+    return model
 
 
-def _rejection_loss(scores: np.ndarray) -> float:
-    return -np.log(np.maximum(1 - scores, 1e-15)).mean()
+def _sample_losses(model: AdditiveModel, *samples: np.ndarray) -> OfWeights:
+    groups = [model.terms(sample) for sample in samples]
+    return lambda weights: np.array([summed_losses(terms, weights) / len(terms) for terms in groups])
 
 
-def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> AdditiveModel:
-    """Gradient descent, where ``slopes`` turns both groups' scores into the risk's derivatives by their margins."""
-    model = AdditiveModel.undecided(positives.mean(axis=0), positives.std(axis=0))
-    positive_terms, other_terms = model.terms(positives), model.terms(unlabelled)
-    weights, velocity, ridge = model.weights, 0.0, _RIDGE / math.sqrt(len(positives))
+def _descend(model: AdditiveModel, gradient: OfWeights, positives: int) -> AdditiveModel:
+    weights, velocity, ridge = model.weights, 0.0, _RIDGE / math.sqrt(positives)
     for step in range(_STEPS):
-        on_positives, on_others = slopes(sigmoid(positive_terms @ weights), sigmoid(other_terms @ weights))
-        velocity = _MOMENTUM * velocity + on_positives @ positive_terms + on_others @ other_terms + ridge * weights
+        velocity = _MOMENTUM * velocity + gradient(weights) + ridge * weights
         weights = weights - _STEP_SIZE * (1 - step / _STEPS) * velocity
     return model._replace(weights=weights)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,13 @@ from tillhouse.functions.aggregates import row_count
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import doc_id, read_documents, read_labels, text_bytes
 from tillhouse.llm.labels import bounded_sample, in_fold, score_report, usable_labels
-from tillhouse.llm.positive_unlabelled import AdditiveModel, estimate_prior, fit_contrast, fit_non_negative
+from tillhouse.llm.positive_unlabelled import (
+    AdditiveModel,
+    estimate_prior,
+    fit_contrast,
+    fit_non_negative,
+    summed_losses,
+)
 from tillhouse.llm.text_statistics import STATISTICS, text_statistics
 from tillhouse.operators.frames import spread
 from tillhouse.operators.joins import flag_known
@@ -33,13 +40,14 @@ class QualityFit(NamedTuple):
     scores: DataFrame
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -> QualityFit:
+def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 10_000, passes: int = 2) -> QualityFit:
     """Learn what good text is like from the documents whose ``doc_id`` is ``trusted``, and score every row.
 
     All of ``docs`` counts as unlabelled: a mix of good and bad in unknown shares. A first model ranks
     them, and the share of good ones is estimated from the ranks of all rows. The final model minimises
-    the non-negative risk for that share. Both are fitted on the statistics of at most ``max_rows``
-    trusted rows and as many unlabelled ones.
+    the non-negative risk for that share, measured over all rows in ``passes`` scans of their statistics.
+    The first model, and the steps between those scans, use at most ``max_rows`` trusted rows and as many
+    unlabelled ones.
 
     Only the text decides a score, and all of it does, however long. A null text scores as an empty one.
     A null id is never trusted. Repeated rows count as often as they occur. With no trusted rows, or too
@@ -52,7 +60,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) ->
     samples = [bounded_sample(rows, max_rows).toArrow() for rows in (measured.filter("trusted"), measured)]
     if len(samples[0]["half"].unique()) == 2:
         prior = _share_of_good(measured, samples)
-        model = fit_non_negative(*(_as_matrix(sample["statistics"]) for sample in samples), prior)
+        positives, unlabelled = (_as_matrix(sample["statistics"]) for sample in samples)
+        model = fit_non_negative(positives, unlabelled, prior, partial(_mean_losses, measured), passes)
     else:
         model, prior = AdditiveModel.undecided(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS))), 0.5
     return QualityFit(model, prior, measured.select("doc_id", _score_of_statistics(model).alias("score")))
@@ -123,3 +132,19 @@ def _share_of_good(measured: DataFrame, samples: Sequence[pa.Table]) -> float:
     binned = measured.select(F.floor(rank * _SCORE_BINS).alias("bin"), "trusted")
     counts = np.array(sorted(binned.groupBy("bin").agg(F.count_if("trusted"), row_count()).collect(), reverse=True))
     return estimate_prior(counts[:, 1], counts[:, 2])
+
+
+def _mean_losses(measured: DataFrame, model: AdditiveModel) -> np.ndarray:
+    """The mean ``summed_losses`` of the trusted rows and of all rows. Decimals add up alike in any order."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = model.terms(_as_matrix(batch["statistics"]))
+            groups = terms[batch["trusted"].to_numpy(zero_copy_only=False)], terms
+            sums = np.concatenate([np.append(len(rows), summed_losses(rows, model.weights)) for rows in groups])
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = measured.select("statistics", "trusted").mapInArrow(add_up, "place bigint, part double")
+    totals = sorted(parts.groupBy("place").agg(F.sum(F.col("part").cast("decimal(28,8)"))).collect())
+    sums = np.array([float(total) for _, total in totals]).reshape(2, -1)
+    return (sums[:, 1:] / sums[:, :1]).reshape(2, 2, -1)
