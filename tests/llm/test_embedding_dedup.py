@@ -36,7 +36,8 @@ def test_small_cells_and_a_crowd_of_near_copies_match_comparing_all_pairs(spark)
     chance = np.random.default_rng(1)
     apart = unit_vectors(chance.standard_normal((150, 24)))
     crowd = turned(np.repeat(apart[:1], 260, axis=0), 0.974, chance)
-    vectors = np.vstack([apart, turned(apart, 0.951, chance), turned(apart, 0.949, chance), crowd, crowd[:20], 3 * apart[:9]])
+    borderline = [turned(apart, cosine, chance) for cosine in (0.951, 0.949)]
+    vectors = np.vstack([apart, *borderline, crowd, crowd[:20], 3 * apart[:9]])
     rows = list(zip(chance.permutation(len(vectors)).tolist(), vectors.tolist()))
     assert_same_rows(embedding_groups(literal_frame(spark, rows, EMBEDDINGS), cell_rows=50), plain_groups(rows))
 

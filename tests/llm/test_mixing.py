@@ -61,7 +61,8 @@ def test_shards_are_shuffled_draws_of_the_mix_and_reruns_agree(spark):
         words[source] += 5 + key % 11
         shards[shard].append(source)
     assert words == pytest.approx({"hot": 11_245, None: 7_497}, abs=4)
-    assert {(sources[key % 6], n) for key, n in Counter(row[0] for row in drawn).items()} == {("hot", 1), (None, 1), (None, 2)}
+    times = Counter(key for key, _, _ in drawn)
+    assert {(sources[key % 6], count) for key, count in times.items()} == {("hot", 1), (None, 1), (None, 2)}
     assert len(shards) == 4 and np.ptp([len(each) for each in shards.values()]) <= 4
     assert all(45 < each[:100].count("hot") < 75 for each in shards.values())
 

@@ -25,7 +25,8 @@ def assert_balanced(rows, shards, slack):
 def test_every_document_arrives_once_in_a_balanced_shard(spark, corpus_dir):
     result = balanced_shards(spark, corpus_dir).collect()
     texts = [(key, (text or "").encode()) for key, text in table_rows(corpus_dir, "documents", "doc_id", "text")]
-    assert_same_rows([row[:4] for row in result], [(key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in texts])
+    expected = [(key, len(text) + 8, zlib.crc32(text), "bytes") for key, text in texts]
+    assert_same_rows([row[:4] for row in result], expected)
     assert_balanced([(row.shard, row.slot, row.size) for row in result], 24, max(row.size for row in result) / 2)
 
 

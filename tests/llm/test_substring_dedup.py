@@ -29,7 +29,8 @@ def plain_removal(rows, window=50):
         for at in range(len(text) - window + 1):
             if key is not None and earliest[text[at : at + window]] < key:
                 stays[at : at + window] = bytes(window)
-        results.append((key, len(text), [run.span() for run in re.finditer(b"\x00+", stays)], bytes(compress(text, stays))))
+        spans = [run.span() for run in re.finditer(b"\x00+", stays)]
+        results.append((key, len(text), spans, bytes(compress(text, stays))))
     return results
 
 
