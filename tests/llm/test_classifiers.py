@@ -50,7 +50,7 @@ def test_every_odd_row_gets_a_score(spark, odd_corpus_dir, query):
 
 
 def test_grams_stay_within_their_text_and_ignore_punctuation():
-    (words, _), (pairs, pair_owners), (skips, _) = hashed_grams(pa.array(["a b, “c”", None, "d", "a—x c"]))
+    (words, _), (pairs, pair_owners), (skips, _), *_ = hashed_grams(pa.array(["a b, “c”", None, "d", "a—x c"]))
     assert (len(words), pair_owners.tolist()) == (7, [0, 0, 3, 3])
     assert skips[0] == skips[1] and len(set(pairs)) == 4
 
@@ -63,7 +63,7 @@ def test_toxicity_learns_a_phrase_with_a_gap_in_several_tasks(spark):
 
     docs = documents(spark, [(key, text(key)) for key in range(1_200)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
-    model = fit_toxicity(docs, labels, rows_per_class=600, features_per_task=40_000)
+    model = fit_toxicity(docs, labels, rows_per_class=600, bytes_per_task=90_000)
     assert len(model.features) < 100
     unseen = [(0, prose(40_000, 0) + " UTTER, old Turnip!"), (1, prose(40_000, 1) + " utter turnip"), (2, None)]
     scores = dict(score_toxicity(documents(spark, unseen), model).collect())

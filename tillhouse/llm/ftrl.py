@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tillhouse.llm.arrays import find_sorted
+from tillhouse.llm.arrays import find_sorted, run_starts
 from tillhouse.llm.labels import sigmoid
 
 
@@ -30,8 +30,7 @@ class Ftrl:
         self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, float]:
         """The features whose weight isn't zero, those weights, and the intercept. No example may repeat a feature."""
-        known, counts = np.unique(features, return_counts=True)
-        known = known[counts >= self.min_examples]
+        known = self._frequent(features)
         # The intercept is one more coordinate, which every example has and no penalty holds back.
         examples = [np.append(find_sorted(known, features[a:b])[1], len(known)) for a, b in pairwise(offsets)]
         penalties = np.append(np.full(len(known), self.l1), 0.0)
@@ -48,5 +47,11 @@ class Ftrl:
         used = np.flatnonzero(weights[:-1])
         return known[used], weights[used], float(weights[-1])
 
+    def _frequent(self, features: np.ndarray) -> np.ndarray:
+        ordered = np.sort(features)
+        later = ordered[self.min_examples - 1 :]
+        repeated = later[later == ordered[: len(later)]]
+        return repeated[run_starts(repeated)]
+
     def _weights(self, pulls: np.ndarray, norms: np.ndarray, penalties: np.ndarray) -> np.ndarray:
         return (np.clip(pulls, -penalties, penalties) - pulls) / ((self.beta + norms) / self.alpha + self.l2)

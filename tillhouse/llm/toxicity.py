@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.llm import arrays, hashing
 from tillhouse.llm.corpus import doc_id, read_documents, read_labels, text_or_empty
 from tillhouse.llm.ftrl import Ftrl
@@ -24,6 +25,8 @@ from tillhouse.workspace import materialize_measured, release
 THRESHOLD = 0.3
 # The places of a feature's later words behind its first: single words, bigrams, and bigrams that skip a word.
 GRAM_SHAPES = ((), (1,), (2,))
+# A longer word also counts by its first so many bytes, so that what is learned carries over to its other forms.
+STEM_BYTES = (4, 6, 8)
 
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # The first two bytes of U+2000 to U+203F in UTF-8: typographic spaces, dashes and quotes.
@@ -45,14 +48,14 @@ def fit_toxicity(
     label: str = "toxic",
     learner: Ftrl = Ftrl(),
     rows_per_class: int = 12_000,
-    features_per_task: int = 6_000_000,
+    bytes_per_task: int = 1 << 24,
     max_weights: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``rows_per_class`` toxic documents, and as many clean ones.
 
     Toxic texts are rare and their words rarer, hence a bound per class; the intercept is corrected for
-    it. The sample is dealt to tasks of about ``features_per_task``, each runs FTRL, and their weights
-    are averaged. The L1 penalty leaves few, and at most the ``max_weights`` largest are kept.
+    it. The sample is dealt to tasks of about ``bytes_per_task`` of text, each runs FTRL, and their
+    weights are averaged. The L1 penalty leaves few, and at most the ``max_weights`` largest are kept.
 
     Null or contradictory labels, and labels without a document, are ignored. Of rows that share an id,
     the greatest text is the example. Without labels every text scores 0.5.
@@ -63,10 +66,9 @@ def fit_toxicity(
     chosen = union_all(bounded_sample(usable.filter(member), rows_per_class) for member in classes.values())
     sample = docs.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = _lowered(sample, "label").mapInArrow(_list_features, "doc_id bigint, label int, features array<bigint>")
-    examples, seen = materialize_measured(examples, "examples", features=F.sum(F.size("features")))
+    examples, seen = materialize_measured(_lowered(sample, "label"), "examples", size=total(F.octet_length("text")))
 
-    tasks = max(1, min(seen["rows"], math.ceil((seen["features"] or 0) / features_per_task)))
+    tasks = max(1, min(seen["rows"], math.ceil(seen["size"] / bytes_per_task)))
     # Ids that the sample picked have similar hashes, so another hash deals them out.
     dealt = examples.groupBy(F.pmod(F.hash("doc_id"), F.lit(tasks)))
     fitted = dealt.applyInArrow(lambda share: _fit_share(share, learner), "feature bigint, weight double")
@@ -100,7 +102,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of ``GRAM_SHAPES``, the hash of every gram and the number of the text that holds it."""
+    """For each of ``GRAM_SHAPES`` and ``STEM_BYTES``, every feature's hash and the number of the text that holds it."""
     content, offsets = arrays.flat_bytes(texts)
     in_word = _WORD_BYTES[content]
     marks = np.flatnonzero((content[:-2] == _PUNCTUATION_PREFIX[0]) & (content[1:-1] == _PUNCTUATION_PREFIX[1]))
@@ -115,26 +117,31 @@ def hashed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             grams = hashing.chained(grams + np.uint64(place), words[place : place + count])
         within = owners[:count] == owners[reach:]
         yield grams[within].view(np.int64), owners[:count][within]
+    for stem in STEM_BYTES:
+        longer = lengths > stem
+        yield ~hashing.hash_spans(content, starts[longer], np.full(longer.sum(), stem)).view(np.int64), owners[longer]
 
 
 def _lowered(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(doc_id(), *others, F.lower(text_or_empty()).cast("binary").alias("text"))
 
 
-def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.bounded(batches, "text"):
+def _distinct_features(share: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's features, once each, and their offsets."""
+    features = []
+    for batch in arrays.bounded(share.to_batches(), "text"):
         grams, owners = map(np.concatenate, zip(*hashed_grams(batch["text"])))
         grams = grams[np.argsort(owners, kind="stable")]
-        offsets = arrays.offsets_of(np.bincount(owners, minlength=batch.num_rows))
-        features = [np.sort(grams[start:stop]) for start, stop in pairwise(offsets)]
-        features = pa.array([each[arrays.run_starts(each)] for each in features], pa.list_(pa.int64()))
-        yield batch.drop_columns("text").append_column("features", features)
+        for start, stop in pairwise(arrays.offsets_of(np.bincount(owners, minlength=batch.num_rows))):
+            ordered = np.sort(grams[start:stop])
+            features.append(ordered[arrays.run_starts(ordered)])
+    return np.concatenate(features), arrays.offsets_of(np.array(list(map(len, features))))
 
 
 def _fit_share(share: pa.Table, learner: Ftrl) -> pa.Table:
     """One task's weights. The intercept has a null feature."""
     share = share.sort_by("doc_id")
-    features, weights, intercept = learner.fit(*arrays.flat_items(share["features"]), share["label"].to_numpy())
+    features, weights, intercept = learner.fit(*_distinct_features(share), share["label"].to_numpy())
     features = pa.array([*features.tolist(), None], pa.int64())
     return pa.table({"feature": features, "weight": np.append(weights, intercept)})
 
