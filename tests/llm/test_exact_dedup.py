@@ -23,7 +23,7 @@ def test_the_query_matches_its_sql(spark, corpus_dir):
 def test_a_later_batch_yields_to_the_stored_index_and_can_be_rerun(spark, target):
     first = DigestIndex(spark, target, buckets=4)
     assert_same_rows(verdicts(first, documents(spark, [(1, "a"), (2, "A")])), [(1, 2, 2, False), (2, 2, 2, True)])
-    spark.sql(f"DROP TABLE {first.table}")
+    first.close()
 
     reopened, later = DigestIndex(spark, target), documents(spark, [(7, "a"), (8, "b")])
     for _ in range(2):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,10 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {literal(folder.address())}"
         )
 
+    def close(self) -> None:
+        """Take the index's name out of the catalog. Its files, and results that read them, stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
@@ -89,14 +94,15 @@ def drop_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> Dat
 
     Without a path the index is a new one. ``DigestIndex.add`` says which row stays.
     """
-    kept = _open(docs.sparkSession, index_path).add(docs).filter("kept")
+    kept = _add_to(index_path, docs).filter("kept")
     return keep_once(docs, kept.groupBy("text_sha256").agg(F.max("identity")).drop("text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For each document, the one that stays among those with its text, and how many they are."""
-    return _open(spark, index_path).add(read_documents(spark, data_dir)).drop("identity")
+    return _add_to(index_path, read_documents(spark, data_dir)).drop("identity")
 
 
-def _open(spark: SparkSession, path: str | None) -> DigestIndex:
-    return DigestIndex(spark, path or new_folder(spark, "digest-index"))
+def _add_to(index_path: str | None, docs: DataFrame) -> DataFrame:
+    with closing(DigestIndex(docs.sparkSession, index_path or new_folder(docs.sparkSession, "digest-index"))) as index:
+        return index.add(docs)
