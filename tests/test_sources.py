@@ -18,6 +18,13 @@ from tillhouse.sources.jsonl import read_jsonl
 from tillhouse.sources.xlsx import decode_workbook
 
 
+def sheets_of(content: bytes, **options) -> dict:
+    sheets = {}
+    for name, row_no, cells, _ in decode_workbook(content, **options):
+        sheets.setdefault(name, {})[row_no] = cells
+    return sheets
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     database = Database(embedded_database_url(spark))
@@ -116,17 +123,17 @@ def test_json_lines_infer_sorted_columns_and_keep_known_ones(spark, tmp_path):
     ],
 )
 def test_cell_text(cell, text):
-    assert decode_workbook(workbook_bytes({"s": [["h"], [RawCell(cell)]]})) == {"s": {1: ["h"], 2: [text]}}
+    assert sheets_of(workbook_bytes({"s": [["h"], [RawCell(cell)]]})) == {"s": {1: ["h"], 2: [text]}}
 
 
 def test_skipped_and_empty_cells_shift_nothing():
     rows = [[], [RawCell('<c r="A2" s="3"/>'), ""], [RawCell('<c r="AB3"><v>1</v></c>')]]
-    assert decode_workbook(workbook_bytes({"s": rows})) == {"s": {1: [], 3: [None] * 27 + ["1"]}}
+    assert sheets_of(workbook_bytes({"s": rows})) == {"s": {1: [], 3: [None] * 27 + ["1"]}}
 
 
 def test_a_workbook_with_one_damaged_sheet_has_no_sheets():
-    assert decode_workbook(workbook_bytes({"fine": [["h"]], "cut": [[RawCell("<c><v>1")]]})) == {}
-    assert decode_workbook(workbook_bytes({"s": [[RawCell('<c t="s"><v>9</v></c>')]]})) == {}
+    assert sheets_of(workbook_bytes({"fine": [["h"]], "cut": [[RawCell("<c><v>1")]]})) == {}
+    assert sheets_of(workbook_bytes({"s": [[RawCell('<c t="s"><v>9</v></c>')]]})) == {}
 
 
 @pytest.mark.parametrize("method", [12, 14, 99])
@@ -134,4 +141,10 @@ def test_a_workbook_that_names_the_wrong_compression_has_no_sheets(method):
     # Corrupted on purpose: the method of every entry in the archive's directory is overwritten.
     start, *entries = workbook_bytes(branch_sheets()).split(b"PK\x01\x02")
     damaged = b"PK\x01\x02".join([start, *(entry[:6] + bytes([method]) + entry[7:] for entry in entries)])
-    assert decode_workbook(damaged) == {}
+    assert sheets_of(damaged) == {}
+
+
+def test_a_workbook_too_long_to_hold_reads_the_same_and_still_fails_whole():
+    content = workbook_bytes(branch_sheets())
+    assert sheets_of(content, held_rows=2) == sheets_of(content) != {}
+    assert sheets_of(workbook_bytes({**branch_sheets(), "cut": [[RawCell("<c><v>1")]]}), held_rows=2) == {}

@@ -17,6 +17,7 @@ from tillhouse.gold.stores import refresh_daily_totals
 from tillhouse.operators.frames import literal_frame
 from tillhouse.silver.orders import current_orders_table
 from tillhouse.sinks.exports import export_csv, export_table, land_jsonl
+from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.merge import upsert
 from tillhouse.sinks.table import Table, partition_of
 
@@ -152,3 +153,10 @@ def test_one_returned_order_rewrites_only_its_day(spark, target):
     totals = refresh_daily_totals(frame_of(spark, ORDERS, returned), target)
     assert (Table(spark, f"{target}/orders").version().rows_written, totals.version().rows_written) == (3, 2)
     assert totals.read().count() == 59
+
+
+def test_a_journal_finds_its_newest_document_at_every_length(spark, target):
+    journal = Journal(spark, target)
+    for number in range(18):
+        assert journal.last_number() == number
+        journal.add({})

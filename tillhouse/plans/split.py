@@ -115,16 +115,17 @@ def read_sheet(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
 
 
 def required_rows(files: DataFrame, groups: SourceGroups = catalog.SOURCE_GROUPS) -> DataFrame:
-    """The rows of required sheets. Other sheets leave their header, as proof that the file is readable."""
+    """The rows of required sheets. Other sheets leave a nameless header, as proof that the file is readable."""
     required = F.col("sheet_name").isin([each.name for datasets in groups.values() for each in datasets])
-    return workbook_rows(files).filter(required | F.expr("row_no = 1"))
+    rows = workbook_rows(files).filter(required | F.expr("row_no = 1"))
+    return rows.withColumn("sheet_name", F.when(required, F.col("sheet_name")))
 
 
 def _write_sheets(rows: DataFrame, exported: DataFrame, sheets: int, path: str) -> None:
     """Lines are written as finished text, so that one job serves sheets of any width."""
     widths = exported.select(*_FILE, F.size("columns").alias("width"))
     filled = F.expr("concat(cells, array_repeat('', width - size(cells)))")
-    lines = lookup(rows.filter("row_no > 0"), widths, _SHEET, "inner").select(*_FILE, "row_no", csv_line(filled))
+    lines = lookup(rows, widths, _SHEET, "inner").select(*_FILE, "row_no", csv_line(filled))
     # Opening a file costs more than filling it, so tasks are counted by files and not by bytes.
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sheets // _SHEETS_PER_TASK)
     ordered = lines.toDF(*_FILE, "row_no", "line").repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, "row_no")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,9 +27,11 @@ class Journal:
         return [_entry_number(name) for name in self._folder.names(_ENTRIES)]
 
     def last_number(self) -> int:
-        """The newest document's number, or 0 while there is none."""
-        name = self._folder.last_name(_ENTRIES)
-        return _entry_number(name) if name else 0
+        """The newest document's number, or 0 while there is none. Numbers have no gaps, so nothing is listed."""
+        beyond = 1
+        while self._folder.has(_entry_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._folder.has(_entry_name(at)))
 
     def read(self, number: int) -> dict[str, Any]:
         """A document. Raises ``LookupError`` if there is none of that number."""

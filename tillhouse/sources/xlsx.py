@@ -10,8 +10,9 @@ import re
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import batched, chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ ROW_SCHEMA = pa.schema(
     }
 )
 _BATCH_ROWS = 10_000
+_HELD_ROWS = 100_000
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
@@ -34,34 +36,30 @@ _ARCHIVE_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSE
 _DAMAGE = (*_ARCHIVE_DAMAGE, ElementTree.ParseError, LookupError, ValueError)
 
 Cells = list[str | None]
+# A sheet's name, a row's number, its cells and those of row 1.
+Row = tuple[str, int, Cells, Cells]
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``file_id`` and ``content`` into batches of ``ROW_SCHEMA``, or of its first few columns."""
+    files = (file for batch in batches for file in zip(batch["file_id"].to_pylist(), batch["content"]))
+    rows = ((file_id, *row) for file_id, content in files for row in decode_workbook(content.as_py()))
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*some))[: len(schema)], schema=schema)
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(zip(*rows))[: len(schema)], schema=schema)
 
-    pending = []
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-            for name, rows in decode_workbook(content.as_py()).items():
-                for row_no, cells in rows.items():
-                    pending.append((file_id, name, row_no, cells, rows[1]))
-                    if len(pending) == _BATCH_ROWS:
-                        yield as_batch(pending)
-                        pending = []
-    if pending:
-        yield as_batch(pending)
+def decode_workbook(content: bytes, held_rows: int = _HELD_ROWS) -> Iterable[Row]:
+    """Row 1 of each sheet and the rows that hold a value. A file that is damaged anywhere has none.
 
-
-def decode_workbook(content: bytes) -> dict[str, dict[int, Cells]]:
-    """Each sheet's rows by number: row 1 and those that hold a value. A damaged file has no sheets."""
+    That is only known at its end, so one with more than ``held_rows`` is read twice rather than held.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return _Workbook(archive).sheets()
+        workbook = _Workbook(zipfile.ZipFile(io.BytesIO(content)))
+        rows = workbook.rows()
+        held = list(islice(rows, held_rows))
+        return workbook.rows() if sum(1 for _ in rows) else held
     except _DAMAGE:
-        return {}
+        return []
 
 
 class _Workbook:
@@ -78,12 +76,15 @@ class _Workbook:
         from_1904 = any(each.get("date1904") in ("1", "true") for each in self.book.iterfind("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def sheets(self) -> dict[str, dict[int, Cells]]:
-        sheets = {}
+    def rows(self) -> Iterator[Row]:
+        targets = {}
         for sheet in self.book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            sheets[attributes["name"]] = self._rows(self.targets[attributes["id"]])
-        return sheets
+            targets[attributes["name"]] = self.targets[attributes["id"]]
+        for name, target in targets.items():
+            filled = self._filled_rows(target)
+            leading = {1: []} | dict(islice(filled, 1))
+            yield from ((name, row_no, cells, leading[1]) for row_no, cells in chain(leading.items(), filled))
 
     def _open(self, target: str) -> io.BufferedIOBase:
         return self.archive.open(posixpath.normpath(posixpath.join("xl", target)).lstrip("/"))
@@ -91,20 +92,21 @@ class _Workbook:
     def _part(self, target: str) -> ElementTree.Element:
         return ElementTree.parse(self._open(target)).getroot()
 
-    def _rows(self, target: str) -> dict[int, Cells]:
-        rows, row_no, row_tag = {1: []}, 0, f"{self.namespace}row"
+    def _filled_rows(self, target: str) -> Iterator[tuple[int, Cells]]:
+        row_no, row_tag = 0, f"{self.namespace}row"
         for _, row in ElementTree.iterparse(self._open(target)):
             if row.tag != row_tag:
                 continue
-            row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
+            previous, row_no, column_no, values = row_no, int(row.get("r", row_no + 1)), 0, {}
+            if row_no <= previous:
+                raise ValueError(f"No sheet has row {row_no} after row {previous}")
             for cell in row:
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
                 if text := self._cell_text(cell):
                     values[column_no] = text
             if values:
-                rows[row_no] = [values.get(column) for column in range(1, max(values) + 1)]
+                yield row_no, [values.get(column) for column in range(1, max(values) + 1)]
             row.clear()
-        return rows
 
     def _cell_text(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")

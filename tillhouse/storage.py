@@ -31,11 +31,6 @@ class Folder:
         """The names directly in the folder that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without the calls to the JVM that each of the others would cost."""
-        entries = self._files.globStatus(self._child(pattern))
-        return entries[-1].getPath().getName() if entries else None
-
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
