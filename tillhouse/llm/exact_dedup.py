@@ -76,6 +76,8 @@ class DigestIndex:
         rows = docs.select(doc_id(), text_digest().alias("digest"), row_identity(docs).alias("identity"))
         rows = materialize(rows, "digests")
         groups = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), row_count().alias("group_size"))
+        # Stored, the groups are made once, and the anti-join cannot be moved to before the copies are thinned.
+        groups = materialize(groups, "digest-groups")
         new_texts = self.unseen(groups.select("digest", "keep_id"))
         new_texts.repartition(self.buckets, "digest").write.insertInto(self.table)
         keepers = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
