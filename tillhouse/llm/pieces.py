@@ -24,7 +24,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.workspace import materialize, materialize_measured, release
 
 BLOCK_BYTES = 1 << 22
-ROUTE_LIMIT = 50_000
+ROUTE_LIMIT = 1_000
 PIECE_WINDOWS = 78
 
 _STRETCH_BYTES = 48
