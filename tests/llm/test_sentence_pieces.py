@@ -3,6 +3,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose, table_rows
@@ -29,6 +31,17 @@ def library(model_file):
     return SentencePieceProcessor(model_proto=model_file)
 
 
+@pytest.fixture(scope="module")
+def model(model_file):
+    return PieceModel(model_file)
+
+
+def chunk_by_chunk(model, text, length):
+    chunks = model.chunks(text.encode(), length)
+    states = max_plus.best_states([model.transfer_matrix(chunk) for chunk in chunks], 0, 0)
+    return model.trace(chunks, states[:-1], states[1:]).flatten().to_pylist()
+
+
 def test_the_best_states_are_the_best_of_all_paths():
     chance = np.random.default_rng(3)
     matrices = [chance.normal(size=shape) for shape in ((2, 3), (3, 4), (4, 2), (2, 2))]
@@ -58,12 +71,17 @@ def test_a_deep_scan_over_tiny_chunks_changes_no_id(spark, library):
     assert_same_rows(encoded.select("doc_id", "token_ids"), [(key, library.encode(text)) for key, text in rows])
 
 
+@settings(deadline=None, database=None, max_examples=60)
+@given(st.lists(st.tuples(st.sampled_from(["a", "ab", "the", "in", " ", ".", "🙂"]), st.integers(1, 60)), max_size=9))
+def test_chunks_of_any_runs_give_the_merges_of_the_whole(model, library, runs):
+    text = "".join(unit * times for unit, times in runs)
+    assert chunk_by_chunk(model, text, 110) == library.encode(text)
+
+
 def test_a_unigram_model_gets_its_best_score_from_chunks(model_file):
     model, library = PieceModel(model_file + AS_UNIGRAM), SentencePieceProcessor(model_proto=model_file + AS_UNIGRAM)
     for text in (HARD_TEXTS[0], HARD_TEXTS[4], prose(100, 4)):
-        chunks = model.chunks(text.encode(), 40)
-        states = max_plus.best_states([model.transfer_matrix(chunk) for chunk in chunks], 0, 0)
-        ids = model.trace(chunks, states[:-1], states[1:]).flatten().to_pylist()
+        ids = chunk_by_chunk(model, text, 40)
         assert library.decode(ids) == text
         assert sum(library.get_score(ids)) == pytest.approx(sum(library.get_score(library.encode(text))))
 

@@ -10,7 +10,8 @@ the best path is again the model's own encoding.
 from __future__ import annotations
 
 import re
-from functools import cache
+from collections.abc import Callable
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ _WORD_START = re.compile(f"(?<=[^{SPACE_MARK}]){SPACE_MARK}")
 _MARK_BYTES = SPACE_MARK.encode()
 
 Span = tuple[int, int]
+SpanEncoder = Callable[[int, int], list[int]]
 
 
 class Chunk(NamedTuple):
@@ -51,6 +53,7 @@ class PieceModel:
         self._known = set(self._pieces)
         self.longest = max(map(len, self._pieces))
         self._keeps_to_words = not any(map(_WORD_START.search, self._pieces))
+        self._adds_space = whole.normalize("a").startswith(SPACE_MARK)
         self._merges = not _ranks_alternatives(whole)
         self._words = WordEncoder(self._fragments.encode)
 
@@ -58,14 +61,15 @@ class PieceModel:
         """The ids of whole texts."""
         return self._encode_normalized([self._whole.normalize(text) for text in texts.to_numpy(zero_copy_only=False)])
 
-    def spellings(self) -> list[bytes]:
-        """The bytes that each id stands for. Control ids stand for none."""
-        return [self._spelling(piece_id, piece) for piece_id, piece in enumerate(self._pieces)]
-
-    def has_added_space(self) -> np.ndarray:
-        """For each id, whether at the start of a text it begins with the space that the model puts there."""
-        adds_space = self._whole.normalize("a").startswith(SPACE_MARK)
-        return np.array([adds_space and piece.startswith(SPACE_MARK) for piece in self._pieces])
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells, without the space that the model puts before a text."""
+        ids, offsets = arrays.flat_items(lists)
+        content, ends = arrays.flat_bytes(self._spellings.take(ids))
+        offsets = ends[offsets]
+        firsts = offsets[:-1][np.diff(offsets) > 0]
+        first_pieces = (self._pieces[at] for at in ids[np.searchsorted(ends, firsts, "right") - 1])
+        added = firsts[np.array([self._adds_space and piece[0] == SPACE_MARK for piece in first_pieces], bool)]
+        return arrays.binary_column(np.delete(content, added), offsets - np.searchsorted(added, offsets))
 
     def chunks(self, text: bytes, length: int) -> list[Chunk]:
         """The normalized text in at least one chunk. They are kept long enough for two pieces."""
@@ -80,6 +84,8 @@ class PieceModel:
         """The best score from each state at the chunk's start to each at its stop, up to a common term."""
         text, start, stop = self._without_middle(chunk)
         encoded = cache(lambda first, last: self._fragments.encode(text[first:last]))
+        if self._merges:
+            encoded = cache(partial(self._with_other_ending, encoded, stop))
         score = cache(lambda first, last: self._scores[encoded(first, last)].sum())
 
         def allowed(entry: Span, exit_: Span) -> bool:
@@ -99,6 +105,17 @@ class PieceModel:
         ]
         return self._encode_normalized(paths)
 
+    def _with_other_ending(self, encoded: SpanEncoder, stop: int, first: int, last: int) -> list[int]:
+        """The merges from ``first`` to ``last``, from those up to the nearby ``stop`` if only their ends differ.
+
+        Two encodings that overlap in a piece join to the encoding of the whole.
+        """
+        for cut in range(max(first, stop - 4 * self.longest), min(last, stop - 3 * self.longest)):
+            known, old = encoded(first, stop), encoded(cut, stop)
+            if known[-len(old) :] == old and encoded(cut, last)[0] == old[0]:
+                return known[: -len(old)] + encoded(cut, last)
+        return encoded(first, last)
+
     def _states(self, text: str, at: int) -> list[Span]:
         """The spans of the pieces that can cover the character ``at``. A text's two ends have one empty span."""
         if at in (0, len(text)):
@@ -122,6 +139,10 @@ class PieceModel:
         word_starts = marks[np.diff(marks, prepend=-1 - len(_MARK_BYTES)) > len(_MARK_BYTES)]
         return arrays.list_column(*self._words.encode(content, offsets, word_starts))
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        return pa.array([self._spelling(*numbered) for numbered in enumerate(self._pieces)], pa.binary())
+
     def _spelling(self, piece_id: int, piece: str) -> bytes:
         if self._whole.is_byte(piece_id):
             return bytes([int(piece[1:-1], 16)])

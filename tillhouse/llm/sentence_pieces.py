@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,9 +40,7 @@ class SentencePieces:
     """A model's file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
 
     def __init__(self, spark: SparkSession, model_path: str | None = None) -> None:
-        model_file = read_vocabulary(spark, model_path, MODEL_FILE)
-        self._model = PieceModel(model_file)
-        self._shared = spark.sparkContext.broadcast(model_file)
+        self._shared = spark.sparkContext.broadcast(read_vocabulary(spark, model_path, MODEL_FILE))
 
     def encode(
         self,
@@ -51,36 +48,41 @@ class SentencePieces:
         giant_bytes: int = GIANT_BYTES,
         chunk_characters: int = CHUNK_CHARACTERS,
         fan_in: int = max_plus.FAN_IN,
+        decoded: bool = False,
     ) -> DataFrame:
         """``doc_id``, ``text_hash`` and ``token_ids`` of every row: the ids that the model itself gives.
 
         A text of over ``giant_bytes`` is cut into chunks, at any character. Each chunk yields a matrix
         of scores between the states at its two ends, a max-plus scan settles those states, and each
         chunk is then traced on its own. A shorter text is one chunk with nothing to settle, and is
-        encoded where it is read. No size here changes an id.
+        encoded where it is read. No size here changes an id. ``decoded`` adds a column of that name
+        with what the ids spell, which is cheaper than to ``decode`` them afterwards.
 
         Null and empty texts have no ids, and bytes that aren't UTF-8 read as U+FFFD. Null ids and
         repeated rows each get their own row. Other columns are ignored.
         """
         texts = spread(docs).select(doc_id(), F.xxhash64(text_bytes()).alias("text_hash"), text_bytes().alias("text"))
         giant = F.octet_length("text") > giant_bytes
-        short = texts.filter(~giant)
-        encoded = short.mapInArrow(partial(_encode_whole, shared=self._shared), _with_ids(short.drop("text")))
-        return encoded.unionByName(self._scan(texts.filter(giant), chunk_characters, fan_in))
+        short, scanned = texts.filter(~giant), self._scan(texts.filter(giant), chunk_characters, fan_in)
+        schema = _with_ids(short.drop("text"))
+        if decoded:
+            schema, scanned = f"{schema}, decoded string", scanned.withColumn("decoded", self.decode("token_ids"))
+        encoded = short.mapInArrow(partial(_encode_whole, shared=self._shared, decoded=decoded), schema)
+        return encoded.unionByName(scanned)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text that a list of ids spells; null spells an empty one.
 
         It equals the text that was encoded, except that the format itself takes U+2581 for a space.
         """
-        spellings, spaced = self._model.spellings(), self._model.has_added_space()
+        shared = self._shared
 
         @F.arrow_udf("binary")
         def spell(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.array(spellings, pa.binary())
+            model = PieceModel(shared.value)
             for ids in lists:
                 ranges = arrays.bounded_ranges(arrays.lengths_of(ids), arrays.SLICE_LENGTH)
-                yield pa.concat_arrays([_spell(ids[start:stop], table, spaced) for start, stop in ranges])
+                yield pa.concat_arrays([model.decode(ids[start:stop]) for start, stop in ranges])
 
         return F.make_valid_utf8(spell(token_ids).cast("string"))
 
@@ -102,12 +104,12 @@ class SentencePieces:
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and in ``round_trip`` whether the ids decode to the text."""
-    pieces = SentencePieces(docs.sparkSession, model_path)
-    return pieces.encode(docs).select(
+    encoded = SentencePieces(docs.sparkSession, model_path).encode(docs, decoded=True)
+    return encoded.select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.xxhash64(pieces.decode("token_ids")) == F.col("text_hash")).alias("round_trip"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
     )
 
 
@@ -132,9 +134,10 @@ def _chunks_of(batch: pa.RecordBatch) -> list[Chunk]:
     return [Chunk(**row) for row in batch.select(Chunk._fields).to_pylist()]
 
 
-def _encode_whole(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode_whole(batches: Iterator[pa.RecordBatch], shared: Broadcast, decoded: bool) -> Iterator[pa.RecordBatch]:
     for batch, model in _with_model(batches, shared):
-        yield batch.drop_columns("text").append_column("token_ids", model.encode(batch["text"]))
+        encoded = batch.drop_columns("text").append_column("token_ids", model.encode(batch["text"]))
+        yield encoded.append_column("decoded", model.decode(encoded["token_ids"]).cast("utf8")) if decoded else encoded
 
 
 def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, length: int) -> Iterator[pa.RecordBatch]:
@@ -157,12 +160,3 @@ def _trace(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.
     for batch, model in _with_model(batches, shared):
         ids = model.trace(_chunks_of(batch), batch["entry"].to_pylist(), batch["exit"].to_pylist())
         yield batch.select(["chain", "doc_id", "text_hash", "link"]).append_column("token_ids", ids)
-
-
-def _spell(lists: pa.Array, table: pa.Array, has_added_space: np.ndarray) -> pa.Array:
-    ids, offsets = arrays.flat_items(lists)
-    content, ends = arrays.flat_bytes(table.take(ids))
-    offsets = ends[offsets]
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    added = firsts[has_added_space[ids[np.searchsorted(ends, firsts, "right") - 1]]]
-    return arrays.binary_column(np.delete(content, added), offsets - np.searchsorted(added, offsets))
