@@ -115,6 +115,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     weather += table(12, stores, (["2026-05-29"], ["29 May", " 2026-05-29"]), *[number_text] * 5, (["log"], []))
     weather.append(("S0", "2026-09-20", "warm", " ", "1e30", "inf", "1.", "log"))
     known_stores = table(14, stores, names, names, (["North", "South"], [""]), money_text, names, date_text, names)
+    known_stores += [(store, "Ana", None, " North", "31.5", "-74", "2020-01-01", "") for store in ("S0", "S1")]
 
     def dated(first_day: int, count: int, *pools: tuple[list, list]) -> list[tuple]:
         """Five deliveries, whose values mostly repeat from one to the next in other spellings."""

@@ -37,9 +37,11 @@ LARGE_TABLES = {
         lambda facts, parents: orphans(facts, "key", parents, "key"),
     ],
 )
-def test_a_hot_key_is_split_although_the_other_side_was_just_deduplicated(spark, join):
-    facts = spark.range(60_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "xxhash64(id) % 1000000000 AS id")
-    parents = spark.range(50_000).selectExpr("string(id) AS key", "id AS version")
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_a_hot_key_is_split_although_the_other_side_was_just_deduplicated(spark, join, kind):
+    hot = f"{kind}(string(if(id % 3 = 0, 0, id))) AS key"
+    facts = spark.range(60_000).selectExpr(hot, "xxhash64(id) % 1000000000 AS id")
+    parents = spark.range(50_000).selectExpr(f"{kind}(string(id)) AS key", "id AS version")
     with settings(spark, LARGE_TABLES):
         assert "skew=true" in executed_plan(join(facts, parents))
 

@@ -10,7 +10,14 @@ from pyspark import TaskContext
 from tests.support.failures import STOP
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Table
-from tillhouse.workspace import materialize, materialize_measured, shared_folder, side_by_side, temporary_copies
+from tillhouse.workspace import (
+    materialize,
+    materialize_measured,
+    release,
+    shared_folder,
+    side_by_side,
+    temporary_copies,
+)
 
 
 def folder_of(copy) -> Path:
@@ -26,6 +33,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_only_a_copy_can_be_released(spark):
+    copy = materialize(spark.range(3), "released")
+    folder = folder_of(copy)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(copy)
+    assert not folder.exists()
+
+
 def test_a_block_removes_its_own_copies_and_no_others_even_if_it_fails(spark):
     def copy(rows):
         return folder_of(materialize(spark.range(rows), "numbers"))
