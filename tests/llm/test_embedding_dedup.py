@@ -32,16 +32,23 @@ def test_the_query_matches_comparing_all_pairs(spark, sample_dir):
     assert_same_rows(embedding_duplicates(spark, sample_dir), plain_groups(rows))
 
 
-def test_small_cells_and_a_crowd_of_near_copies_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize("closeness", [0.974, 0.988, 0.999])
+def test_small_cells_and_a_crowd_of_near_copies_match_comparing_all_pairs(spark, closeness):
     chance = np.random.default_rng(1)
     apart = unit_vectors(chance.standard_normal((150, 24)))
-    crowd = turned(np.repeat(apart[:1], 260, axis=0), 0.974, chance)
+    crowd = turned(np.repeat(apart[:1], 260, axis=0), closeness, chance)
     borderline = [turned(apart, cosine, chance) for cosine in (0.951, 0.949)]
     vectors = np.vstack([apart, *borderline, crowd, crowd[:20], 3 * apart[:9]])
     rows = list(zip(chance.permutation(len(vectors)).tolist(), vectors.tolist()))
     assert_same_rows(embedding_groups(literal_frame(spark, rows, EMBEDDINGS), cell_rows=50), plain_groups(rows))
 
 
+def test_a_huge_crowd_is_not_compared_with_itself(spark):
+    noisy = "transform(sequence(1, 8), at -> at + xxhash64(id, at) / 1e20) AS embedding"
+    groups = embedding_groups(spark.range(60_000).selectExpr("id AS vec_id", noisy))
+    assert rows_of(groups.groupBy("n_links", "component_id").count()) == [(59_999, 0, 60_000)]
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.99])
 def test_recall_at_the_threshold_is_as_calibrated_and_few_others_pass(recall):
     chance, search = np.random.default_rng(2), Search.calibrated(0.95, recall, vectors=10**7, cell_rows=2_048)

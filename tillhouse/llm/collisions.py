@@ -14,6 +14,7 @@ PROJECTIONS = 32
 _WINDOW_REACH = 1.6
 _QUERIES_AT_ONCE = 64
 _SEED = 7
+_ROUNDING = 1e-9
 
 
 class Search(NamedTuple):
@@ -53,6 +54,19 @@ class Search(NamedTuple):
         signs = _project(vectors, self.tables * self.bits, purpose=0) > 0
         return signs.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
+    def crowd_centres(self, sample: np.ndarray, least_members: float) -> np.ndarray:
+        """The mean direction of each group in which one vector links with at least so many of the sample."""
+        linked, centres = sample @ sample.T >= self.min_cosine, []
+        while (members := linked[linked.sum(axis=1).argmax()].copy()).sum() >= least_members:
+            centres.append(sample[members].mean(axis=0))
+            linked[:, members] = False
+        return unit_vectors(np.reshape(centres, (-1, sample.shape[1])))
+
+    def crowds(self, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """For each vector, a centre within half the linking angle, or -1. All vectors of one centre link."""
+        close = vectors @ centres.T >= math.cos(math.acos(self.min_cosine) / 2) + _ROUNDING
+        return np.column_stack([np.zeros(len(vectors), bool), close]).argmax(axis=1) - 1
+
     def candidates(self, queries: np.ndarray, targets: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
         """For a few queries at a time: their numbers, those of some targets, and which of these pairs pass the count.
 

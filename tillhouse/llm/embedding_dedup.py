@@ -2,11 +2,14 @@
 
 Counting against all vectors would be quadratic. They are therefore dealt into cells of bounded size,
 several times over, and collisions are counted within each cell. Cells get finer as the table grows.
+
+No cell can divide a crowd of nearly equal vectors. But those within half the linking angle of a
+crowd's centre are certain to link with each other, and are only counted against the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -27,6 +30,8 @@ CELL_ROWS = 2_048
 
 _CELL = ("dimensions", "table", "cell")
 _CELLS_PER_TASK = 8
+# Crowds are looked for in a sample. One that is missed costs work, but changes no result.
+_CROWD_SAMPLE, _LEAST_IN_SAMPLE = 2_048, 4
 _HAS_DIRECTION = """
     exists(embedding, x -> x != 0)
     AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))
@@ -56,7 +61,7 @@ def embedding_groups(
     nodes, seen = materialize_measured(distinct, "distinct-vectors")
 
     search = Search.calibrated(min_cosine, recall, seen["rows"], cell_rows)
-    found = _search(nodes.select("node", "copies", "embedding"), seen["rows"], search, cell_rows)
+    found = _search(nodes, seen["rows"], search, cell_rows)
     grouped = with_component_ids(nodes.drop("embedding"), found)
     grouped = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     component = F.coalesce("component_id", "vec_id")
@@ -74,39 +79,68 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(nodes: DataFrame, count: int, search: Search, cell_rows: int) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, copies included, and the ``other`` that is its root there.
-
-    A tile is a cell, or a pair of the blocks into which a crowded cell is cut.
-    """
-    schema = nodes.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    located = materialize(nodes.mapInArrow(partial(_locate, search=search), schema), "located-vectors")
-    placed = located.select("*", F.size("embedding").alias("dimensions"), F.posexplode("cells").alias("table", "cell"))
-    blocks = placed.groupBy(*_CELL).agg(F.ceil(row_count() / (2 * cell_rows)).alias("blocks"))
-    crowded = materialize(blocks.filter("blocks > 1"), "crowded-cells")
-    placed = lookup(placed, crowded, _CELL).fillna(1, "blocks")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    tiled = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = tiled.withColumn("tile", F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner"))
+    """Per tile or crowd, each linked ``node``, its ``links`` there with copies, and its root there as ``other``."""
+    vectors = nodes.select("node", "copies", "embedding")
+    schema = vectors.selectExpr("*", "array(bigint(NULL)) AS cells", "bigint(NULL) AS crowd").schema.toNullable()
+    locate = partial(_locate, search=search, centres=_crowd_centres(nodes, search, cell_rows / max(count, 1)))
+    located = materialize(vectors.mapInArrow(locate, schema), "located-vectors")
     # A row costs far more than its bytes suggest, so the number of tasks isn't left to adaptive execution.
     tasks = max(shuffle_partitions(nodes.sparkSession), count * search.tables // (cell_rows * _CELLS_PER_TASK))
-    tiles = tiled.repartition(tasks, *_CELL, "tile").groupBy(*_CELL, "tile")
+    tiles = _tiled(located, 2 * cell_rows).repartition(tasks, *_CELL, "tile").groupBy(*_CELL, "tile")
     found = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node bigint, links bigint, other bigint")
-    found = materialize(found, "tile-links")
-    release(located, crowded)
+
+    members = located.filter("crowd >= 0").select("node", "copies", "crowd")
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
+    certain = lookup(members, crowds, "crowd").selectExpr("node", "rows - copies AS links", "other")
+    found = materialize(found.unionByName(certain), "tile-links")
+    release(located)
     return found
 
 
+def _crowd_centres(nodes: DataFrame, search: Search, least_share: float) -> dict[int, np.ndarray]:
+    """For each length of vector, the centres of the crowds that hold about ``least_share`` of all or more."""
+    sample = nodes.orderBy("digest").limit(_CROWD_SAMPLE).toArrow()["embedding"]
+    lengths, members = arrays.lengths_of(sample), max(_LEAST_IN_SAMPLE, least_share * len(sample))
+    return {each: search.crowd_centres(_matrix(sample.filter(lengths == each)), members) for each in set(lengths)}
+
+
+def _tiled(located: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once for each ``tile`` that it is in: a cell, or a pair of the blocks of a crowded one.
+
+    The members of a crowded cell's largest crowd get the last blocks, which never meet each other.
+    """
+    placed = located.select("*", F.size("embedding").alias("dimensions"), F.posexplode("cells").alias("table", "cell"))
+    sizes = placed.groupBy(*_CELL, "crowd").agg(row_count().alias("rows")).groupBy(*_CELL)
+    sizes = sizes.agg(F.expr("sum(rows) AS rows"), F.expr("max(struct(rows, crowd)) FILTER (WHERE crowd >= 0) AS main"))
+    crowded = sizes.filter(F.col("rows") > block_rows).selectExpr(
+        *_CELL,
+        "main.crowd AS main_crowd",
+        f"ceil((rows - coalesce(main.rows, 0)) / {block_rows}) AS other_blocks",
+        f"ceil(main.rows / {block_rows}) AS main_blocks",
+    )
+    placed = lookup(placed, materialize(crowded, "crowded-cells"), _CELL).fillna({"other_blocks": 1, "main_blocks": 0})
+    block = "if(crowd = main_crowd, other_blocks + pmod(hash(node), main_blocks), pmod(hash(node), other_blocks))"
+    partners = "other_blocks + if(crowd = main_crowd, 0, main_blocks)"
+    partner = f"explode(slice(sequence(0, {partners}), 1, {partners}))"
+    paired = placed.selectExpr("*", f"{block} AS block", f"{partner} AS partner")
+    return paired.withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_vectors(arrays.flat_items(embeddings)[0].reshape(len(embeddings), -1))
 
 
-def _locate(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+def _locate(
+    batches: Iterator[pa.RecordBatch], search: Search, centres: Mapping[int, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded(batches, "embedding"):
         lengths = arrays.lengths_of(batch["embedding"])
-        for length in np.unique(lengths):
+        for length in set(lengths):
             alike = batch.filter(lengths == length)
-            cells = search.cells(_matrix(alike["embedding"])).ravel()
-            yield alike.append_column("cells", arrays.list_column(cells, np.arange(alike.num_rows + 1) * search.tables))
+            vectors = _matrix(alike["embedding"])
+            cells = arrays.list_column(search.cells(vectors).ravel(), np.arange(len(vectors) + 1) * search.tables)
+            crowds = search.crowds(vectors, centres.get(length, np.empty((0, length))))
+            yield alike.append_column("cells", cells).append_column("crowd", pa.array(crowds))
 
 
 def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
@@ -122,8 +156,8 @@ def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
 
 
 def _verified(tile: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows, columns and which of them link. A pair counts only in the first table where it shares a cell."""
-    vectors, blocks = _matrix(tile["embedding"]), tile["block"].to_numpy()
+    """Rows, columns and which of them link. A pair counts in its crowd, or else in the first cell that it shares."""
+    vectors, blocks, crowds = _matrix(tile["embedding"]), tile["block"].to_numpy(), tile["crowd"].to_numpy()
     earlier_cells = arrays.flat_items(tile["cells"])[0].reshape(len(vectors), -1).T[: tile["table"][0].as_py()]
     if tile["block"][0] == tile["partner"][0]:
         split, candidates = 0, search.candidates(vectors, None)
@@ -132,6 +166,7 @@ def _verified(tile: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]
         candidates = search.candidates(vectors[:split], vectors[split:])
     for rows, columns, passing in candidates:
         columns = columns + split
+        passing &= (crowds[rows, None] != crowds[columns]) | (crowds[columns] < 0)
         for cells in earlier_cells:
             passing &= cells[rows, None] != cells[columns]
         if passing.any():
