@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NEEDS_QUOTES = r'[",\r\n]'
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _LONE_RETURN = r"\r(?!\n|\z)"
@@ -36,9 +37,10 @@ def csv_line(fields: Column) -> Column:
 
     def quote(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+        return F.when(field.rlike(_NEEDS_QUOTES), quoted).otherwise(field)
 
-    return F.regexp_replace(F.array_join(F.transform(fields, quote), ",", ""), r"\A\z", '""')
+    spelled = F.when(F.array_join(fields, "").rlike(_NEEDS_QUOTES), F.transform(fields, quote)).otherwise(fields)
+    return F.regexp_replace(F.array_join(spelled, ",", ""), r"\A\z", '""')
 
 
 def _unquote(field: Column) -> Column:
