@@ -6,11 +6,17 @@ from tests.llm.test_simhash import plain_groups
 from tests.support.compare import rows_of
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, target):
-    encoded = run(spark, sample_dir, target).collect()
+def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path, target):
+    # The sample's own near copies are over two bits apart, so closer ones are made up by adding a word.
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    closer = sample.filter("n_chars > 9000").selectExpr("doc_id + 9000", "text || ' end'", "lang", "source", "n_chars")
+    sample.union(closer).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "labels.parquet").symlink_to(f"{sample_dir}/labels.parquet")
+
+    encoded = run(spark, str(tmp_path), target).collect()
     good, distinct, dissimilar, mixed = (rows_of(spark.read.parquet(f"{target}/{name}")) for name, _ in STAGES[:-1])
-    given = table_rows(sample_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
-    assert set(mixed) <= set(dissimilar) < set(distinct) < set(good) < set(given)
+    given = table_rows(tmp_path, "documents", "doc_id", "text", "lang", "source", "n_chars")
+    assert set(mixed) < set(dissimilar) < set(distinct) < set(good) < set(given)
 
     kept = {row[0] for row in good}
     verdicts = Counter((label, key in kept) for key, label in table_rows(sample_dir, "labels", "doc_id", "quality"))
