@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few folders, such as accepted and rejected, then needn't sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # A table by day has a few hundred folders, which are listed faster than a job for it can start.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Every batch of a stream runs the same plans, which make more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time spent building plans.
