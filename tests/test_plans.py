@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.files import Inbox, weather_line
 from tests.support.sessions import executed_plan, settings
 from tillhouse.catalog import CUSTOMERS, OPERATIONAL, ORDERS, PROMOTIONS, STORES
+from tillhouse.operators.frames import fills_cluster
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.operators.keys import orphans
 from tillhouse.operators.latest import current_rows, greatest_rows
@@ -77,6 +78,18 @@ def test_a_file_that_holds_most_lines_is_shared_between_tasks(spark):
     assert max(lines for _, lines in tasks) <= 6_000
 
 
+def test_a_long_file_is_shared_although_the_input_has_a_task_for_every_core(spark, target):
+    inbox = Inbox()
+    inbox.add_lines(*[weather_line(store_id=str(number)) for number in range(20_000)])
+    inbox.frame(spark).write.parquet(target)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {**LARGE_TABLES, **small_tasks}):
+        files = spark.read.parquet(target)
+        assert fills_cluster(files)
+        tasks = jsonl_lines(files, []).groupBy(F.spark_partition_id()).count().collect()
+    assert max(lines for _, lines in tasks) <= 6_000
+
+
 def test_unwanted_files_are_dropped_before_they_are_cut_into_lines(spark, sample_dir):
     plan = executed_plan(landed_records(read_delivered_files(spark, sample_dir), spark.range(200).toDF("file_id")))
     assert plan.index("Generate") < plan.index("LeftSemi")

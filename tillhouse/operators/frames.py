@@ -66,15 +66,15 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def fills_cluster(frame: DataFrame) -> bool:
-    """Whether Spark expects enough bytes to give every core a full task.
+def fills_cluster(frame: DataFrame, core_bytes: int | None = None) -> bool:
+    """Whether Spark expects enough bytes to give every core ``core_bytes``, by default a full task.
 
     This asks for the size that ``explain("cost")`` shows. Counting partitions would run the frame's shuffles.
     """
     spark = frame.sparkSession
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    core_bytes = core_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     expected_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(expected_bytes)) >= task_bytes * spark.sparkContext.defaultParallelism
+    return int(str(expected_bytes)) >= core_bytes * spark.sparkContext.defaultParallelism
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from tillhouse.functions.conditions import literal
 from tillhouse.operators.frames import fills_cluster
 
 _LINES_PER_PIECE = 2_000
+# A delivered file is one binary value, which cannot be longer than this.
+_LARGEST_FILE_BYTES = 1 << 31
 
 
 def scan_inbox(spark: SparkSession, path: str, declared_rows: Mapping[str, int] | None = None) -> DataFrame:
@@ -61,11 +63,11 @@ def file_text() -> Column:
 def explode_lines(files: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of delivered files, with each ``line`` of their ``lines`` and its ``position`` from 0.
 
-    Unless there is input enough for every core, one file may hold much of it. Long files are then
-    dealt out in pieces, so that only cutting them into lines is left to a single task.
+    Files are dealt out in pieces, so that only cutting a long one into lines is left to a single task.
+    That shuffle is spared once the input is so large that no file can exceed one core's share of it.
     """
     exploded = files.select("*", F.posexplode(lines).alias("position", "line"))
-    if not fills_cluster(files):
+    if not fills_cluster(files, _LARGEST_FILE_BYTES):
         pieces = exploded.withColumn("_piece", F.expr(f"position div {_LINES_PER_PIECE}"))
         exploded = pieces.hint("rebalance", "file_id", "_piece")
     return exploded.select(*keep, "position", "line")
