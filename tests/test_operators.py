@@ -16,6 +16,8 @@ from tillhouse.operators.diff import diff_snapshots
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.itemsets import frequent_sets, gather_baskets
 from tillhouse.operators.joins import join_periods, pairs_in_blocks
+from tillhouse.storage import Folder
+from tillhouse.workspace import shared_folder
 
 MANY_PIECES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -60,6 +62,14 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_components_keep_only_their_last_copy_of_the_links(spark):
+    copies = Folder(spark, f"{shared_folder(spark)}/tillhouse/copies")
+    before = len(copies.names("links-*"))
+    found = connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert len(copies.names("links-*")) == before + 1
+    assert_same_rows(found, [(node, 0) for node in range(1, 9)])
+
+
 @pytest.mark.parametrize("ordinary_rows", [1000, 5])
 def test_frequent_sets_are_exact_however_many_baskets_are_large(spark, ordinary_rows):
     chance = random.Random(3)
@@ -75,6 +85,16 @@ def test_frequent_sets_are_exact_however_many_baskets_are_large(spark, ordinary_
         assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("ordinary_rows", [1000, 5])
+def test_rare_items_are_left_out_but_their_baskets_count(spark, ordinary_rows):
+    rows = [(basket, item) for basket in range(3) for item in ("bread", "milk", *(f"{basket}-{at}" for at in range(9)))]
+    frame = literal_frame(spark, [*rows, (3, "caviar")], "basket_id int, product string")
+    gathered, count = gather_baskets(frame, "basket_id", "product", ordinary_rows, support=3)
+    assert count == 4
+    assert_same_rows(gathered.item_counts(), [("bread", 3), ("milk", 3)])
+    assert_same_rows(gathered.frequent_pairs(3), [("bread", "milk", 3)])
+
+
 def test_blocks_give_every_pair_of_a_group_once(spark):
     groups = {"hot": range(25), "pair": range(2), "alone": range(1)}
     members = literal_frame(spark, [(key, each) for key in groups for each in groups[key]], "key string, member int")

@@ -14,7 +14,7 @@ from tillhouse.sources.inputs import read_input
 
 def product_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs that share at least ``min_baskets`` baskets, with the confidence of a to b and their lift."""
-    baskets, basket_count = gather_baskets(items, "order_id", "product_id")
+    baskets, basket_count = gather_baskets(items, "order_id", "product_id", support=min_baskets)
     pairs = baskets.frequent_pairs(min_baskets).toDF("product_a", "product_b", "pair_baskets")
     for side in "ab":
         pairs = lookup(pairs, baskets.item_counts().toDF(f"product_{side}", f"{side}_baskets"), f"product_{side}")
@@ -25,7 +25,7 @@ def product_pairs(items: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 def product_bundles(items: DataFrame, sizes: tuple[int, ...] = (3, 4), min_baskets: int = 20) -> DataFrame:
     """All sets of the given sizes that at least ``min_baskets`` baskets contain."""
-    baskets, _ = gather_baskets(items, "order_id", "product_id")
+    baskets, _ = gather_baskets(items, "order_id", "product_id", support=min_baskets)
     found = frequent_sets(baskets, min_baskets, max(sizes))
     return union_all(found[size] for size in sizes).selectExpr(
         "array_join(items, ',') AS product_ids", "size(items) AS set_size", "baskets AS basket_count"

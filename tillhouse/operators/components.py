@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.workspace import materialize, materialize_measured
+from tillhouse.workspace import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = links.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
     links = materialize(links, "links")
     while True:
-        links, seen = materialize_measured(_small_star(_large_star(links)), "links", moved=F.count_if("moved"))
+        previous = links
+        links, seen = materialize_measured(_small_star(_large_star(previous)), "links", moved=F.count_if("moved"))
+        release(previous)
         if not seen["moved"]:
             return links.select("node", "root")
 

@@ -101,12 +101,18 @@ class Baskets:
 
 
 def gather_baskets(
-    rows: DataFrame, basket: str, item: str, ordinary_rows: int = ORDINARY_BASKET_ROWS
+    rows: DataFrame, basket: str, item: str, ordinary_rows: int = ORDINARY_BASKET_ROWS, support: int = 1
 ) -> tuple[Baskets, int]:
-    """The distinct non-null items of each non-null basket, and the number of such baskets."""
+    """The distinct non-null items of each non-null basket, and the number of such baskets.
+
+    An item with fewer than ``support`` rows is in no set that frequent, and is left out before any pair is listed.
+    """
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     sizes = members.groupBy("basket").agg((row_count() > ordinary_rows).alias("is_large"))
     basket_count, large_count = sizes.agg(row_count(), F.count_if("is_large")).first()
+    if support > 1:
+        common = members.groupBy("item").agg(row_count().alias("rows")).filter(F.col("rows") >= support)
+        members = lookup(members, materialize(common.select("item"), "common-items"), "item", "left_semi")
     large = None
     if large_count:
         names = materialize(sizes.filter("is_large"), "large-basket-names")
