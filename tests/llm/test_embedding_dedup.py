@@ -43,6 +43,16 @@ def test_small_cells_and_a_crowd_of_near_copies_match_comparing_all_pairs(spark,
     assert_same_rows(embedding_groups(literal_frame(spark, rows, EMBEDDINGS), cell_rows=50), plain_groups(rows))
 
 
+@pytest.mark.parametrize("tables_per_pass", [1, 100])
+def test_a_pair_counts_once_however_the_tables_are_divided_into_passes(spark, tables_per_pass):
+    chance = np.random.default_rng(3)
+    apart = unit_vectors(chance.standard_normal((60, 24)))
+    rows = list(enumerate(np.vstack([apart, turned(apart, 0.96, chance), turned(apart, 0.99, chance)]).tolist()))
+    assert Search.calibrated(0.95, 0.9999, len(rows), cell_rows=100).tables > 3
+    groups = embedding_groups(literal_frame(spark, rows, EMBEDDINGS), cell_rows=100, tables_per_pass=tables_per_pass)
+    assert_same_rows(groups, plain_groups(rows))
+
+
 def test_a_huge_crowd_is_not_compared_with_itself(spark):
     noisy = "transform(sequence(1, 8), at -> at + xxhash64(id, at) / 1e20) AS embedding"
     groups = embedding_groups(spark.range(60_000).selectExpr("id AS vec_id", noisy))

@@ -1,7 +1,8 @@
 """Near duplicates by the cosine of their embeddings, found by counting collisions on sorted projections.
 
 Counting against all vectors would be quadratic. They are therefore dealt into cells of bounded size,
-several times over, and collisions are counted within each cell. Cells get finer as the table grows.
+several times over, and collisions are counted within each cell. Cells get finer as the table grows, and
+more tables of them are needed. A pass searches only a few, so the disk needed stays in step with the input.
 
 No cell can divide a crowd of nearly equal vectors. But those within half the linking angle of a
 crowd's centre are certain to link with each other, and are only counted against the rest.
@@ -17,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.aggregates import row_count, total
 from tillhouse.llm import arrays
 from tillhouse.llm.clusters import unite, with_component_ids
 from tillhouse.llm.collisions import Search, unit_vectors
 from tillhouse.llm.corpus import read_embeddings
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.workspace import materialize, materialize_measured, release, shuffle_partitions
+from tillhouse.workspace import freeing_shuffles, materialize, materialize_measured, release
 
 MIN_COSINE, RECALL = 0.95, 0.9999
 CELL_ROWS = 2_048
+TABLES_PER_PASS = 3
 
 _CELL = ("dimensions", "table", "cell")
 _CELLS_PER_TASK = 8
@@ -39,29 +42,38 @@ _HAS_DIRECTION = """
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, recall: float = RECALL, cell_rows: int = CELL_ROWS
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    recall: float = RECALL,
+    cell_rows: int = CELL_ROWS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vec_id`` and ``embedding``.
 
     Every link is verified in double precision, and a pair at ``min_cosine`` is found with probability
     ``recall`` at least. ``component_id`` is the least id reachable, and that row is kept. Equal vectors
     are searched once. Tasks return counts and a spanning forest, never pairs, and a crowded cell is
-    shared between tasks.
+    shared between tasks. A pass shuffles ``tables_per_pass`` copies of the vectors; that changes no result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     neither do rows with a null id. Vectors link only with those of the same length. Repeated rows
     link with each other and get the same result. Other columns are ignored.
     """
+    if tables_per_pass < 1:
+        raise ValueError("A pass must search at least one table")
     digest = F.expr(f"if(vec_id IS NOT NULL AND {_HAS_DIRECTION}, unhex(sha2(string(embedding), 256)), NULL)")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", digest.alias("digest"))
     distinct = rows.groupBy("digest").agg(
         F.min("vec_id").alias("first_id"), row_count().alias("copies"), F.first("embedding").alias("embedding")
     )
     distinct = distinct.filter("digest IS NOT NULL").withColumn("node", F.monotonically_increasing_id())
-    nodes, seen = materialize_measured(distinct, "distinct-vectors")
+    with freeing_shuffles(embeddings.sparkSession):
+        distinct, seen = materialize_measured(distinct, "distinct-vectors")
+        search = Search.calibrated(min_cosine, recall, seen["rows"], cell_rows)
+        nodes = materialize(_located(distinct, search, cell_rows / max(seen["rows"], 1)), "located-vectors")
+        release(distinct)
+        found = union_all([_crowd_links(nodes), *_passes(nodes, seen["rows"], search, cell_rows, tables_per_pass)])
 
-    search = Search.calibrated(min_cosine, recall, seen["rows"], cell_rows)
-    found = _search(nodes, seen["rows"], search, cell_rows)
     grouped = with_component_ids(nodes.drop("embedding"), found)
     grouped = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     component = F.coalesce("component_id", "vec_id")
@@ -78,23 +90,32 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_embeddings(spark, data_dir))
 
 
-def _search(nodes: DataFrame, count: int, search: Search, cell_rows: int) -> DataFrame:
-    """Per tile or crowd, each linked ``node``, its ``links`` there with copies, and its root there as ``other``."""
-    vectors = nodes.select("node", "copies", "embedding")
-    schema = vectors.selectExpr("*", "array(bigint(NULL)) AS cells", "bigint(NULL) AS crowd").schema.toNullable()
-    locate = partial(_locate, search=search, centres=_crowd_centres(nodes, search, cell_rows / max(count, 1)))
-    located = materialize(vectors.mapInArrow(locate, schema), "located-vectors")
-    # A row costs far more than its bytes suggest, so the number of tasks isn't left to adaptive execution.
-    tasks = max(shuffle_partitions(nodes.sparkSession), count * search.tables // (cell_rows * _CELLS_PER_TASK))
-    tiles = _tiled(located, 2 * cell_rows).repartition(tasks, *_CELL, "tile").groupBy(*_CELL, "tile")
-    found = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node bigint, links bigint, other bigint")
+def _located(nodes: DataFrame, search: Search, least_share: float) -> DataFrame:
+    """Add each vector's ``cells``, one per table, and its ``crowd`` or -1."""
+    schema = nodes.selectExpr("*", "array(bigint(NULL)) AS cells", "bigint(NULL) AS crowd").schema.toNullable()
+    return nodes.mapInArrow(partial(_locate, search=search, centres=_crowd_centres(nodes, search, least_share)), schema)
 
-    members = located.filter("crowd >= 0").select("node", "copies", "crowd")
+
+def _crowd_links(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of a crowd, its ``links`` there with copies, and the crowd's least node as ``other``."""
+    members = nodes.filter("crowd >= 0").select("node", "copies", "crowd")
     crowds = members.groupBy("crowd").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
-    certain = lookup(members, crowds, "crowd").selectExpr("node", "rows - copies AS links", "other")
-    found = materialize(found.unionByName(certain), "tile-links")
-    release(located)
-    return found
+    return lookup(members, crowds, "crowd").selectExpr("node", "rows - copies AS links", "other")
+
+
+def _passes(nodes: DataFrame, count: int, search: Search, cell_rows: int, tables_per_pass: int) -> Iterator[DataFrame]:
+    """A stored table per pass: for each tile, its linked nodes in the columns of ``_crowd_links``."""
+    crowded = _crowded_cells(_placed(nodes, range(search.tables)), 2 * cell_rows)
+    crowded, seen = materialize_measured(crowded, "crowded-cells", added=total("added_rows"))
+    cores, table_rows = nodes.sparkSession.sparkContext.defaultParallelism, count + seen["added"] // search.tables
+    for first in range(0, search.tables, tables_per_pass):
+        tables = range(first, min(first + tables_per_pass, search.tables))
+        # A row costs far more than its bytes suggest, so the number of tasks isn't left to adaptive execution.
+        tasks = max(cores, table_rows * len(tables) // (cell_rows * _CELLS_PER_TASK))
+        tiles = _tiled(_placed(nodes, tables), crowded).repartition(tasks, *_CELL, "tile").groupBy(*_CELL, "tile")
+        found = tiles.applyInArrow(lambda tile: _search_tile(tile, search), "node bigint, links bigint, other bigint")
+        yield materialize(found, "tile-links")
+    release(crowded)
 
 
 def _crowd_centres(nodes: DataFrame, search: Search, least_share: float) -> dict[int, np.ndarray]:
@@ -104,25 +125,38 @@ def _crowd_centres(nodes: DataFrame, search: Search, least_share: float) -> dict
     return {each: search.crowd_centres(_matrix(sample.filter(lengths == each)), members) for each in set(lengths)}
 
 
-def _tiled(located: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for each ``tile`` that it is in: a cell, or a pair of the blocks of a crowded one.
+def _placed(nodes: DataFrame, tables: range) -> DataFrame:
+    """Each vector once per ``table``, with its ``cell`` there and its ``earlier_cells``."""
+    vector = "node", "copies", "crowd", "embedding", "size(embedding) AS dimensions"
+    placed = nodes.withColumn("table", F.explode(F.sequence(F.lit(tables[0]), F.lit(tables[-1]))))
+    return placed.selectExpr(*vector, "table", "cells[table] AS cell", "slice(cells, 1, table) AS earlier_cells")
 
-    The members of a crowded cell's largest crowd get the last blocks, which never meet each other.
-    """
-    placed = located.select("*", F.size("embedding").alias("dimensions"), F.posexplode("cells").alias("table", "cell"))
+
+def _crowded_cells(placed: DataFrame, block_rows: int) -> DataFrame:
+    """The cells of over ``block_rows``: the blocks of their largest crowd and of the rest, and what tiling adds."""
     sizes = placed.groupBy(*_CELL, "crowd").agg(row_count().alias("rows")).groupBy(*_CELL)
     sizes = sizes.agg(F.expr("sum(rows) AS rows"), F.expr("max(struct(rows, crowd)) FILTER (WHERE crowd >= 0) AS main"))
-    crowded = sizes.filter(F.col("rows") > block_rows).selectExpr(
+    crowded = sizes.filter(F.col("rows") > block_rows).withColumn("others", F.expr("rows - coalesce(main.rows, 0)"))
+    other_blocks, main_blocks = f"ceil(others / {block_rows})", f"ceil((rows - others) / {block_rows})"
+    return crowded.selectExpr(
         *_CELL,
         "main.crowd AS main_crowd",
-        f"ceil((rows - coalesce(main.rows, 0)) / {block_rows}) AS other_blocks",
-        f"ceil(main.rows / {block_rows}) AS main_blocks",
+        f"{other_blocks} AS other_blocks",
+        f"{main_blocks} AS main_blocks",
+        f"rows * ({other_blocks} - 1) + others * {main_blocks} AS added_rows",
     )
-    placed = lookup(placed, materialize(crowded, "crowded-cells"), _CELL).fillna({"other_blocks": 1, "main_blocks": 0})
+
+
+def _tiled(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each vector once for each ``tile`` that it is in: a cell, or a pair of the blocks of a crowded one.
+
+    The members of a crowded cell's largest crowd get the last blocks, which never meet each other.
+    """
+    blocked = lookup(placed, crowded, _CELL).fillna({"other_blocks": 1, "main_blocks": 0})
     block = "if(crowd = main_crowd, other_blocks + pmod(hash(node), main_blocks), pmod(hash(node), other_blocks))"
     partners = "other_blocks + if(crowd = main_crowd, 0, main_blocks)"
     partner = f"explode(slice(sequence(0, {partners}), 1, {partners}))"
-    paired = placed.selectExpr("*", f"{block} AS block", f"{partner} AS partner")
+    paired = blocked.selectExpr(*placed.columns, f"{block} AS block", f"{partner} AS partner")
     return paired.withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
 
 
@@ -158,7 +192,7 @@ def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
 def _verified(tile: pa.Table, search: Search) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows, columns and which of them link. A pair counts in its crowd, or else in the first cell that it shares."""
     vectors, blocks, crowds = _matrix(tile["embedding"]), tile["block"].to_numpy(), tile["crowd"].to_numpy()
-    earlier_cells = arrays.flat_items(tile["cells"])[0].reshape(len(vectors), -1).T[: tile["table"][0].as_py()]
+    earlier_cells = arrays.flat_items(tile["earlier_cells"])[0].reshape(len(vectors), tile["table"][0].as_py()).T
     if tile["block"][0] == tile["partner"][0]:
         split, candidates = 0, search.candidates(vectors, None)
     else:
