@@ -14,6 +14,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tillhouse.llm.anchors import anchor_runs
 from tillhouse.llm.arrays import flat_bytes
 from tillhouse.llm.bwt import Transform
+from tillhouse.llm.pieces import text_blocks
 from tillhouse.llm.substring_dedup import remove_repeats, repeated_passages
 
 FEW_BYTES = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=14).map(bytes)
@@ -84,5 +85,15 @@ def test_small_blocks_and_crowded_routes_change_nothing(spark, window, route_lim
     assert_same_rows(as_plain(result), plain_removal(rows, window))
 
 
+def test_a_row_that_makes_up_most_of_the_table_does_not_overfill_its_block(spark):
+    rows = [(key, prose(20, key % 150)) for key in range(200)] + [(7, prose(20, 7))] * 400 + [(7, prose(20, -1))]
+    docs = documents(spark, rows)
+    texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text")
+    segments, _ = text_blocks(texts, window=50, block_bytes=4_000)
+    sizes = segments.selectExpr("block", "length(text) AS size").groupBy("block").sum("size")
+    assert max(size for _, size in sizes.collect()) <= 8_000
+    assert_same_rows(as_plain(remove_repeats(docs, block_bytes=4_000)), plain_removal(rows))
+
+
 def test_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.aggregates import row_count, total
 from tillhouse.llm import arrays
 from tillhouse.llm.anchors import Runs, anchor_runs
 from tillhouse.operators.joins import lookup
@@ -42,25 +42,36 @@ _PIECES = pa.schema(
 )
 
 
-def candidate_pieces(texts: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """A stored table of every ``piece`` that may repeat, its ``route``, and its ``starts`` in each document.
+def text_blocks(texts: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """The texts that hold a window, each dealt to a ``block`` of about ``block_bytes``, and the number of blocks.
 
-    ``texts`` has ``doc_id``, ``text_hash`` and ``text`` as bytes. A piece holds ``windows`` windows, and
-    no window of a document is in two pieces. Texts are dealt into blocks of about ``block_bytes``, long
-    ones ``divided`` into overlapping segments, and a block mentions each anchor once however often it holds it.
+    Long ones are ``divided`` into overlapping segments, each starting at its ``base``. Repeats of a row
+    would all meet in one block, so where they could overfill it they are thinned first.
     """
-    texts = texts.filter(F.isnotnull("doc_id") & (F.octet_length("text") >= window))
-    count = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    step = max(block_bytes // _SEGMENTS_PER_BLOCK, 1)
+    texts, length = texts.filter(F.isnotnull("doc_id") & (F.octet_length("text") >= window)), F.octet_length("text")
+    ids = texts.groupBy("doc_id").agg(F.sum(length).alias("size"), (F.sum(length) - F.max(length)).alias("repeated"))
+    size, overfull = ids.agg(total("size"), F.count_if(F.col("repeated") > block_bytes)).first()
+    if overfull:
+        texts = texts.dropDuplicates(["doc_id", "text_hash"])
+    count, step = size // block_bytes + 1, max(block_bytes // _SEGMENTS_PER_BLOCK, 1)
     segments = texts.selectExpr("*", f"explode(sequence(0, greatest(length(text) - {window}, 0), {step})) AS base")
-    blocks = segments.withColumns(
-        {
-            "text": F.substring("text", F.col("base") + 1, step + window - 1),
-            "divided": F.octet_length("text") >= step + window,
-            "block": F.pmod(F.xxhash64("doc_id", "text_hash", "base"), F.lit(count)),
-        }
-    ).groupBy("block")
+    dealt = {
+        "text": F.substring("text", F.col("base") + 1, step + window - 1),
+        "divided": length >= step + window,
+        "block": F.pmod(F.xxhash64("doc_id", "text_hash", "base"), F.lit(count)),
+    }
+    return segments.withColumns(dealt), count
 
+
+def candidate_pieces(texts: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """A stored table of every ``piece`` that may repeat, its ``route``, and its ``starts`` in each document.
+
+    ``texts`` has ``doc_id``, ``text_hash`` and ``text`` as bytes. A piece holds ``windows`` windows, and no
+    window of a document is in two pieces. Each of the ``text_blocks`` mentions an anchor once, however
+    often it holds it.
+    """
+    segments, count = text_blocks(texts, window, block_bytes)
+    blocks = segments.groupBy("block")
     mentions = blocks.applyInArrow(
         lambda block: _mention_anchors(block, window, count), "bucket bigint, block bigint, anchors binary, seen binary"
     )
