@@ -42,6 +42,13 @@ def embedded_database_url(spark) -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+def hadoop_only_path(spark, folder: Path) -> str:
+    """Another address of a folder, which only Hadoop's client can open."""
+    name = f"store{uuid.uuid4().hex}"
+    spark.conf.set(f"fs.viewfs.mounttable.{name}.link./data", folder.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key) for key in values}

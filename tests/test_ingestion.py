@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import STOP, ids_that_fail_midway, stopping_before_commit_to
 from tests.support.files import HEADERS, Inbox, branch_sheets, changed, csv_bytes, weather_line
-from tillhouse import catalog
+from tests.support.sessions import hadoop_only_path
+from tillhouse import catalog, mounted
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.rows import LINEAGE_COLUMNS, add_lineage
 from tillhouse.operators.rules import CheckFailed
@@ -52,6 +54,42 @@ def test_each_exported_file_has_the_columns_and_rows_of_its_manifest_entry(spark
     assert names[max(good)] == 'Tea, "green"\nloose'
 
 
+def awkward_workbooks(spark):
+    inbox = Inbox()
+    # Made-up names that CSV has to quote or could lose.
+    for name in ('Tea, "green"\nloose', " چائے ", "#1\\", '""', None, "x" * 140_000):
+        sheets = changed(branch_sheets(), "products", 1, "product_name", name)
+        sheets["customers"][1].append("surplus")
+        sheets["stores"][:2] = [], [name or " "]
+        inbox.add_workbook(sheets)
+    return inbox.frame(spark)
+
+
+def test_a_mounted_folder_gets_the_same_sheets_without_files_beside_them(spark, tmp_path):
+    def contents(exports, pattern):
+        files = (file for file in (tmp_path / exports / "files").rglob(pattern) if file.is_file())
+        return sorted((file.parts[-4:-1], file.read_bytes()) for file in files)
+
+    split(awkward_workbooks(spark), f"file:{tmp_path}/on disk")
+    split(awkward_workbooks(spark), f"{hadoop_only_path(spark, tmp_path)}/remote")
+    assert len(contents("on disk", "*")) == 60
+    assert contents("on disk", "*") == contents("remote", "part-*")
+
+
+def test_a_task_that_stops_and_runs_again_leaves_one_whole_part(tmp_path):
+    batch = pa.record_batch({"folder": ["a", "b", "b"], "line": [b"1", b"2", b"3"]})
+
+    def stopping():
+        yield batch
+        raise OSError(STOP)
+
+    with pytest.raises(OSError, match=STOP):
+        list(mounted.write_parts(stopping(), str(tmp_path)))
+    assert not list(tmp_path.glob("b/part-*"))
+    list(mounted.write_parts([batch[:2], batch[2:]], str(tmp_path)))
+    assert [file.read_bytes() for file in sorted(tmp_path.glob("*/part-*"))] == [b"1\n", b"2\n3\n"]
+
+
 def test_a_rerun_replaces_the_export(spark, target):
     first, second = Inbox(), Inbox()
     first.add_workbook(changed(branch_sheets(), "payments", 1, "payment_id", "earlier"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse import catalog
+from tillhouse import catalog, mounted
 from tillhouse.formats import TABLE_OPTIONS
 from tillhouse.functions.conditions import first_label, literal
 from tillhouse.functions.csv_text import csv_line
@@ -26,6 +27,7 @@ from tillhouse.sinks.table import Table
 from tillhouse.sources.files import declared_count, of_format
 from tillhouse.sources.inputs import read_delivered_files
 from tillhouse.sources.workbooks import without_midnights, workbook_rows
+from tillhouse.storage import Folder
 from tillhouse.workspace import materialize, new_folder, temporary_copies
 
 SourceGroups = Mapping[str, Sequence[Dataset]]
@@ -129,7 +131,12 @@ def _write_sheets(rows: DataFrame, exported: DataFrame, sheets: int, path: str)
     # Opening a file costs more than filling it, so tasks are counted by files and not by bytes.
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sheets // _SHEETS_PER_TASK)
     ordered = lines.toDF(*_FILE, "row_no", "line").repartition(tasks, *_FILE).sortWithinPartitions(*_FILE, "row_no")
-    ordered.drop("row_no").write.partitionBy(*_FILE).text(path)
+    if root := Folder(rows.sparkSession, path).mounted_path():
+        folder = F.format_string("/".join(f"{name}=%s" for name in _FILE), *_FILE)
+        placed = ordered.select(folder.alias("folder"), F.col("line").cast("binary"))
+        placed.mapInArrow(partial(mounted.write_parts, root=root), "files bigint").collect()
+    else:
+        ordered.drop("row_no").write.partitionBy(*_FILE).text(path)
 
 
 def split_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -27,6 +27,11 @@ class Folder:
         """The path in full, with its file system."""
         return self._files.makeQualified(self._location).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path under which the operating system knows the folder, or None if only Hadoop can reach it."""
+        address = self._files.makeQualified(self._location).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names directly in the folder that match a glob pattern, sorted."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or ()]
