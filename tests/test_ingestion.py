@@ -90,6 +90,16 @@ def test_a_task_that_stops_and_runs_again_leaves_one_whole_part(tmp_path):
     assert [file.read_bytes() for file in sorted(tmp_path.glob("*/part-*"))] == [b"1\n", b"2\n3\n"]
 
 
+def test_mounted_exports_are_read_without_a_listing_as_spark_would_read_them(spark, tmp_path):
+    exports, remote = f"{tmp_path}/exports", f"{hadoop_only_path(spark, tmp_path)}/exports"
+    split(awkward_workbooks(spark), exports)
+    for dataset in (catalog.PRODUCTS, catalog.CUSTOMERS, catalog.STORES):
+        found, expected = (read_exported(spark, path, dataset) for path in (exports, remote))
+        assert len(expected.inputFiles()) == 6 and not [path for path in found.inputFiles() if "file_id=" in path]
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found.drop("source_file"), expected.drop("source_file"))
+
+
 def test_a_rerun_replaces_the_export(spark, target):
     first, second = Inbox(), Inbox()
     first.add_workbook(changed(branch_sheets(), "payments", 1, "payment_id", "earlier"))

@@ -1,17 +1,19 @@
 """Task helpers for many small files on a mounted file system, which Spark addresses as ``file:``.
 
 Without its native library, Hadoop starts a process there for every file, checksum file and folder that
-it makes. That costs far more than filling a small file.
+it makes, and Spark's readers list and plan every file on its own. Both cost far more than a small file's content.
 """
 
 from __future__ import annotations
 
+import csv
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby, islice
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +21,11 @@ from pyspark import cloudpickle
 # The helpers travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RECORD_SCHEMA = pa.schema({"file_id": pa.int64(), "fields": pa.list_(pa.string()), "source_file": pa.string()})
+_BATCH_ROWS = 10_000
+_LONGEST_FIELD = 2**31 - 1
+_URI_MARKS = "/=:@&+$,;!*'()"
+
 
 def write_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write the bytes of each ``line`` to the one part of its ``folder`` under ``root``, and count the ``files``.
@@ -36,3 +43,19 @@ def write_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Rec
         draft.replace(draft.with_name("part-00000.txt"))
         files += 1
     yield pa.record_batch({"files": [files]})
+
+
+def read_parts(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Stream the records of the headed CSV parts in each ``folder`` under ``root``, beside its ``file_id``."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    folders = (row for batch in batches for row in zip(batch["file_id"].to_pylist(), batch["folder"].to_pylist()))
+    records = ((file_id, *record) for file_id, folder in folders for record in _records(Path(root, folder)))
+    for some in batched(records, _BATCH_ROWS):
+        yield pa.record_batch(list(zip(*some)), schema=RECORD_SCHEMA)
+
+
+def _records(folder: Path) -> Iterator[tuple[list[str], str]]:
+    for part in (file for file in folder.iterdir() if not file.name.startswith(("_", "."))):
+        address = f"file:{quote(str(part), _URI_MARKS)}"
+        with part.open(encoding="utf-8", errors="replace", newline="") as stream:
+            yield from ((fields, address) for fields in islice(filter(None, csv.reader(stream)), 1, None))

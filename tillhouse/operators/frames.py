@@ -82,10 +82,10 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if fills_cluster(frame) else frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def fan_out(frame: DataFrame, keys: Sequence[str], rows_out: int) -> DataFrame:
+def fan_out(frame: DataFrame, keys: Sequence[str], rows_out: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """Deal rows out by ``keys`` before a step that turns them into about ``rows_out`` rows.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, rows_out // _ROWS_PER_TASK), *keys)
+    return frame.repartition(max(cores, rows_out // rows_per_task), *keys)

@@ -15,12 +15,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse import catalog, mounted
 from tillhouse.formats import TABLE_OPTIONS
 from tillhouse.functions.conditions import first_label, literal
 from tillhouse.functions.csv_text import csv_line
-from tillhouse.operators.frames import literal_frame, rows_sql
+from tillhouse.operators.frames import fan_out, literal_frame, rows_sql
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import Dataset
 from tillhouse.sinks.table import Table
@@ -102,10 +103,22 @@ def export_manifest_table(spark: SparkSession, target: str) -> Table:
 
 
 def read_exported(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
-    """The current export of a sheet, by position and as text, with each record's ``file_id`` and ``source_file``."""
-    folder = export_manifest_table(spark, target).version().bookmarks["folders"].get(dataset.name)
-    if not folder:
+    """The current export of a sheet, by position and as text, with each record's ``file_id`` and ``source_file``.
+
+    On a mounted file system the manifest's entries are dealt to tasks, so the files are never listed in one place.
+    """
+    manifest = export_manifest_table(spark, target)
+    version = manifest.version()
+    folders = version.bookmarks["folders"]
+    if not (folder := folders.get(dataset.name)):
         return literal_frame(spark, [], f"file_id bigint, {dataset.text_ddl}, source_file string")
+    if root := Folder(spark, target).mounted_path():
+        entries = manifest.read(version.number).filter(F.col("sheet_name") == dataset.name)
+        entries = entries.selectExpr("file_id", "file AS folder")
+        entries = fan_out(entries, ["file_id"], version.rows_written // len(folders), _SHEETS_PER_TASK).distinct()
+        records = entries.mapInArrow(partial(mounted.read_parts, root=root), from_arrow_schema(mounted.RECORD_SCHEMA))
+        values = [f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(dataset.columns)]
+        return records.selectExpr("file_id", *values, "source_file")
     schema = f"{dataset.text_ddl}, file_id bigint"
     records = spark.read.load(f"{target}/{folder}", "csv", schema, **TABLE_OPTIONS["csv"])
     return records.selectExpr("file_id", *dataset.columns, "_metadata.file_path AS source_file")
