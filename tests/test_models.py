@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import frame_of
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, WEATHER_SAMPLE
+from tillhouse.functions.times import Period
 from tillhouse.gold.sql import CUSTOMER_ACTIVITY
 from tillhouse.models import anomalies, demand, recommendations, returns, segments
 from tillhouse.operators.frames import literal_frame
@@ -41,6 +42,15 @@ def test_the_forecast_never_sees_the_days_that_it_predicts(spark, awkward_dir):
     assert_same_rows(blind.drop("actual_orders"), demand.forecast_demand(orders, sample).drop("actual_orders"))
 
 
+def test_store_days_are_shared_between_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(demand, "_DAYS_PER_TASK", 200, raising=False)
+    placed = ({"order_id": str(at), "store_id": str(at), "order_ts": datetime(2026, 8, 1)} for at in range(100))
+    september = Period(SEPTEMBER, date(2026, 9, 30))
+    days = demand._store_days(frame_of(spark, ORDERS, *placed), frame_of(spark, WEATHER_SAMPLE), september)
+    shares = Counter(task for (task,) in days.select(F.spark_partition_id()).collect())
+    assert shares.total() == 3_100 and max(shares.values()) <= 400
+
+
 def test_returned_orders_get_higher_risks(spark, data_dir):
     statement = f"""SELECT order_id, status = 'returned' FROM {current("shop_orders")}
                     WHERE status IN ('completed', 'returned') AND order_ts >= '{SEPTEMBER}'"""

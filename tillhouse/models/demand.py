@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDERS, WEATHER_SAMPLE
-from tillhouse.functions.aggregates import or_zero
+from tillhouse.functions.aggregates import total
 from tillhouse.functions.times import Period, date_literal
 from tillhouse.models.training import DEFAULT_CUTOFF, weighted_sum_sql
+from tillhouse.operators.frames import fan_out
 from tillhouse.operators.joins import flag_known
 from tillhouse.quality.profiles import orders_per_store_day
 from tillhouse.sources.inputs import read_each
@@ -32,6 +33,7 @@ _CONDITIONS = (
     "int(rain IS NULL)",
 )
 _RIDGE = 1e-4
+_DAYS_PER_TASK = 500_000
 
 
 def forecast_demand(orders: DataFrame, sample: DataFrame, cutoff: date = DEFAULT_CUTOFF, days: int = 30) -> DataFrame:
@@ -63,15 +65,18 @@ def _store_days(orders: DataFrame, sample: DataFrame, forecast: Period) -> DataF
     demand = materialize(orders_per_store_day(orders), "demand")
     history = demand.filter(F.col("day") < first_day)
     opened = history.groupBy("store_id").agg(F.min("day").alias("opened"))
+    opened, seen = materialize_measured(opened, "openings", days=total(F.datediff(last_day, "opened") + 1))
+    opened = fan_out(opened, ["store_id"], seen["days"], _DAYS_PER_TASK)
     calendar = opened.select("store_id", F.explode(F.sequence("opened", last_day)).alias("day"))
     # A stray order from years ago must not add years of empty days to its store's history.
     calendar = flag_known(calendar, "day", history, "day", "trading")
-    return (
-        calendar.filter(F.col("trading") | forecast.covers(F.col("day")))
-        .join(demand, ["store_id", "day"], "left")
-        .join(sample_maximum(sample, "rainfall_mm").toDF("store_id", "day", "rain"), ["store_id", "day"], "left")
-        .select("store_id", "day", or_zero("orders").alias("orders"), "rain")
-    )
+    calendar = calendar.filter(F.col("trading") | forecast.covers(F.col("day")))
+    rain = sample_maximum(sample, "rainfall_mm").toDF("store_id", "day", "rain")
+    # Store days compress so well that a join would take them for a small table, and hold them all in one task.
+    facts = calendar.unionByName(demand, allowMissingColumns=True).unionByName(rain, allowMissingColumns=True)
+    days = fan_out(facts, ["store_id", "day"], seen["days"], _DAYS_PER_TASK).groupBy("store_id", "day")
+    days = days.agg(total("orders").alias("orders"), F.max("rain").alias("rain"), F.count("trading").alias("listed"))
+    return days.filter("listed > 0").drop("listed")
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
