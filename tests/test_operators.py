@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import settings
-from tillhouse.operators import ordered
+from tillhouse.operators import itemsets, ordered
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.diff import diff_snapshots
 from tillhouse.operators.frames import literal_frame
@@ -95,6 +95,14 @@ def test_rare_items_are_left_out_but_their_baskets_count(spark, ordinary_rows):
     assert_same_rows(gathered.frequent_pairs(3), [("bread", "milk", 3)])
 
 
+def test_pairs_are_counted_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "_PAIRS_PER_TASK", 300, raising=False)
+    gathered, _ = gather_baskets(spark.range(1_000).selectExpr("id div 10 AS basket_id", "id"), "basket_id", "id")
+    for pairs in (gathered._ordinary_pairs(), gathered.frequent_pairs(1)):
+        shares = Counter(task for (task,) in pairs.select(F.spark_partition_id()).collect())
+        assert shares.total() == 4_500 and max(shares.values()) <= 900
+
+
 def test_blocks_give_every_pair_of_a_group_once(spark):
     groups = {"hot": range(25), "pair": range(2), "alone": range(1)}
     members = literal_frame(spark, [(key, each) for key in groups for each in groups[key]], "key string, member int")

@@ -16,12 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import row_count
+from tillhouse.functions.aggregates import row_count, total
+from tillhouse.operators.frames import fan_out
 from tillhouse.operators.joins import lookup, pairs_in_blocks
 from tillhouse.operators.latest import top_rows
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, materialize_measured
 
 ORDINARY_BASKET_ROWS = 512
+_PAIRS_PER_TASK = 1_000_000
+_LOTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,13 @@ class Baskets:
     """Which items can extend each ``prefix`` in each basket.
 
     ``ordinary`` has a sorted list of ``items`` per row. ``large`` has one ``item`` per row, and is
-    None if no basket is large.
+    None if no basket is large. ``pair_count`` is the number of pairs in the ordinary lists.
     """
 
     prefix: list[str]
     ordinary: DataFrame
     large: DataFrame | None
+    pair_count: int
 
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
@@ -47,7 +51,7 @@ class Baskets:
         """The prefix columns, ``first`` < ``second`` and their number of ``baskets``, if at least ``support``."""
         pair = [*self.prefix, "first", "second"]
         if self.large is None:
-            counts = self._ordinary_pairs().groupBy(*pair).agg(row_count().alias("baskets"))
+            counts = _added_up(self._ordinary_counts(pair), pair, self.pair_count)
         else:
             counts = self._count_with_large_baskets(pair, support)
         return counts.filter(F.col("baskets") >= support)
@@ -59,15 +63,23 @@ class Baskets:
         held = lookup(self._ordinary_pairs(), frequent, [*self.prefix, "first", "second"], "left_semi")
         ordinary = _item_lists(held.withColumnsRenamed(renames), prefix).filter(F.size("items") > 1)
         if self.large is None:
-            return Baskets(prefix, materialize(ordinary, "baskets"), None)
+            return _stored(prefix, ordinary, None)
         offered = lookup(frequent.drop("baskets"), self._large_as("first"), [*self.prefix, "first"], "inner")
         large = self._holding(offered, "second").withColumnsRenamed(renames)
-        return Baskets(prefix, materialize(ordinary, "baskets"), materialize(large, "large-baskets"))
+        return _stored(prefix, ordinary, materialize(large, "large-baskets"))
 
     def _ordinary_pairs(self) -> DataFrame:
-        firsts = self.ordinary.select("*", F.posexplode("items").alias("at", "first"))
+        """Every pair of every ordinary basket. Baskets go to tasks by the ``lot``, as many as their pairs need."""
+        tasks = max(self.ordinary.sparkSession.sparkContext.defaultParallelism, self.pair_count // _PAIRS_PER_TASK)
+        lot = F.pmod(F.xxhash64(*self.prefix, "basket"), F.lit(tasks * _LOTS_PER_TASK))
+        lots = self.ordinary.withColumn("lot", lot).repartition(tasks, "lot")
+        firsts = lots.select("*", F.posexplode("items").alias("at", "first"))
         later = F.slice("items", F.col("at") + 2, F.size("items"))
-        return firsts.select(*self.prefix, "basket", "first", F.explode(later).alias("second"))
+        return firsts.select(*self.prefix, "basket", "lot", "first", F.explode(later).alias("second"))
+
+    def _ordinary_counts(self, pair: list[str]) -> DataFrame:
+        """Each pair's ``baskets`` per lot, so that one found in most baskets sends few rows to its task."""
+        return self._ordinary_pairs().groupBy("lot", *pair).agg(row_count().alias("baskets")).drop("lot")
 
     def _count_with_large_baskets(self, pair: list[str], support: int) -> DataFrame:
         """Exact counts of all pairs that can reach ``support``.
@@ -78,8 +90,10 @@ class Baskets:
         basket, item = [*self.prefix, "basket"], [*self.prefix, "item"]
         sized = lookup(self.large, self.large.groupBy(*basket).agg(row_count().alias("size")), basket)
         aside = materialize(top_rows(sized, item, [F.desc("size"), "basket"], support - 1, "rank"), "set-aside")
-        listed = pairs_in_blocks(self.large.join(aside, [*basket, "item"], "left_anti"), basket, "item")
-        counts = self._ordinary_pairs().unionByName(listed).groupBy(*pair).agg(row_count().alias("baskets"))
+        left = self.large.join(aside, [*basket, "item"], "left_anti")
+        (left_pairs,) = left.groupBy(*basket).count().agg(total(F.expr("count * (count - 1) div 2"))).first()
+        listed = pairs_in_blocks(left, basket, "item").select(*pair, F.lit(1).alias("baskets"))
+        counts = _added_up(self._ordinary_counts(pair).unionByName(listed), pair, self.pair_count + left_pairs)
 
         aside_lists = aside.groupBy(*item).agg(F.collect_list("basket").alias("aside"))
         for end in ("first", "second"):
@@ -120,7 +134,7 @@ def gather_baskets(
         members = members.distinct()
         large = materialize(lookup(members, names, "basket", "left_semi"), "large-baskets")
         members = lookup(members, names, "basket", "left_anti")
-    return Baskets([], materialize(_item_lists(members, []), "baskets"), large), basket_count
+    return _stored([], _item_lists(members, []), large), basket_count
 
 
 def frequent_sets(baskets: Baskets, support: int, largest: int) -> dict[int, DataFrame]:
@@ -136,5 +150,16 @@ def frequent_sets(baskets: Baskets, support: int, largest: int) -> dict[int, Dat
     return found
 
 
+def _stored(prefix: list[str], ordinary: DataFrame, large: DataFrame | None) -> Baskets:
+    pairs = total(F.expr("bigint(size(items)) * (size(items) - 1) div 2"))
+    ordinary, seen = materialize_measured(ordinary, "baskets", pairs=pairs)
+    return Baskets(prefix, ordinary, large, seen["pairs"])
+
+
+def _added_up(counts: DataFrame, pair: list[str], pair_count: int) -> DataFrame:
+    """Each pair's ``baskets`` in all. Most pairs occur once, so a task's memory follows the number that it gets."""
+    return fan_out(counts, pair, pair_count, _PAIRS_PER_TASK).groupBy(*pair).agg(total("baskets").alias("baskets"))
+
+
 def _item_lists(members: DataFrame, prefix: list[str]) -> DataFrame:
     return members.groupBy(*prefix, "basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
