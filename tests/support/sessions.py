@@ -64,3 +64,17 @@ def settings(spark, values: dict[str, str]):
 def executed_plan(frame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def most_rows_of_a_step(frame) -> int:
+    """Run a frame, and return the greatest number of rows that any step of its plan gave."""
+
+    def most(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return most(step.plan())
+        rows, children = step.metrics().get("numOutputRows"), step.children()
+        below = [most(children.apply(at)) for at in range(children.size())]
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    frame.collect()
+    return most(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.sessions import most_rows_of_a_step
 from tests.support.tables import frame_of
 from tillhouse.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, WEATHER_SAMPLE
 from tillhouse.functions.times import Period
@@ -104,6 +105,17 @@ def test_the_suggestions_are_those_that_scoring_the_whole_catalogue_would_give(s
     assert_same_rows(recommendations.best_unbought(purchases, len(bought), products, 5, 10), expected)
 
 
+def test_products_that_cannot_be_among_the_best_are_never_listed(spark):
+    rows = [(f"P{at:03d}", 1_000 - at, at + 1, at % 20) for at in range(600)]
+    products = literal_frame(spark, rows, "product_id string, buyers bigint, place bigint, family int")
+    bought = [(f"C{customer}", f"P{customer * 20 + family:03d}") for customer in range(30) for family in range(20)]
+    purchases = literal_frame(spark, bought, "customer_id string, product_id string")
+    suggestions = recommendations.best_unbought(purchases, len(bought), products, 10, 10)
+    whole_ranges = len(bought) * (1 + 10)
+    assert most_rows_of_a_step(suggestions) < whole_ranges / 2
+    assert suggestions.count() == 300
+
+
 def test_segments_are_tight(spark, data_dir):
     rows = segments.customer_segments(spark, data_dir).collect()
     statement = f"SELECT customer_id, order_count, greatest(spend, 0), recency_days FROM ({CUSTOMER_ACTIVITY})"

@@ -16,15 +16,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import ORDER_ITEMS, ORDERS
-from tillhouse.functions.aggregates import or_zero, row_count
+from tillhouse.functions.aggregates import or_zero, row_count, total
 from tillhouse.functions.times import date_literal
 from tillhouse.gold.facts import completed, product_lines
 from tillhouse.models.training import DEFAULT_CUTOFF
-from tillhouse.operators.frames import fan_out
+from tillhouse.operators.frames import fan_out, with_costly_column
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import top_rows
 from tillhouse.operators.ordered import number_rows
@@ -36,6 +36,8 @@ _ALS_SETTINGS = {"implicitPrefs": True, "rank": 16, "alpha": 4.0, "regParam": 0.
 _FAMILIES_PER_ROOT = 2.5
 _PURCHASES_PER_BLOCK = 2_000_000
 _PLACES_PER_ROW = 1_000
+# So many of a family's best sellers serve to rule products out. The number changes the work and never the result.
+_LEADERS = 64
 
 
 def first_purchases(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
@@ -94,20 +96,24 @@ def best_unbought(
     The score is the product's share of its family's purchases times the customer's purchases there,
     plus its share of all purchases times ``prior_purchases``. Whoever has bought n products of a
     family finds its best new ones among its first n + ``count``, and likewise for the whole catalogue.
+    Of these, only those that can still reach the customer's best are listed.
     """
     ordered = materialize(number_rows(products, ["family", "place"], "shelf"), "shelved-products")
     families = ordered.groupBy("family").agg(
         F.min("shelf").alias("first"), F.max("shelf").alias("last"), F.sum("buyers").alias("family_buyers")
     )
-    habits = lookup(purchases, ordered.select("product_id", "family"), "product_id").groupBy("customer_id", "family")
-    habits = materialize(lookup(habits.agg(row_count().alias("bought")), families, "family"), "habits")
-    familiar = habits.withColumn("last", F.least("last", F.col("first") + F.col("bought") + count - 1))
-    popular = habits.groupBy("customer_id").agg(F.lit(1).alias("first"), (F.sum("bought") + count).alias("last"))
-
-    offer_count = purchase_count * (count + 1)
-    pull = (F.col("bought") / F.col("family_buyers")).alias("pull")
-    offers = _offers(familiar.select("*", pull), ["customer_id", "pull"], ordered, "shelf", offer_count).unionByName(
-        _offers(popular, ["customer_id"], ordered, "place", offer_count), allowMissingColumns=True
+    leading = F.sort_array(F.collect_list("buyers"), asc=False).alias("leading")
+    leaders = top_rows(ordered, ["family"], ["place"], _LEADERS, "rank").groupBy("family").agg(leading)
+    families = materialize(families.join(leaders, "family"), "families")
+    (best_sellers,) = ordered.filter(F.col("place") <= _LEADERS).agg(leading).first()
+    habits = lookup(purchases, ordered.select("product_id", "family"), "product_id")
+    habits = habits.groupBy("customer_id", "family").agg(row_count().alias("bought"))
+    ranges = _promising(lookup(habits, families, "family"), best_sellers, count, prior_purchases / purchase_count)
+    ranges, seen = materialize_measured(ranges, "ranges", offers=total(F.col("last") - F.col("first") + 1))
+
+    familiar, popular = ranges.filter("pull IS NOT NULL"), ranges.filter("pull IS NULL")
+    offers = _offers(familiar, ["customer_id", "pull"], ordered, "shelf", seen["offers"]).unionByName(
+        _offers(popular, ["customer_id"], ordered, "place", seen["offers"]), allowMissingColumns=True
     )
     scored = offers.withColumn("score", F.col("buyers") * (or_zero("pull") + prior_purchases / purchase_count))
     # A purchase vetoes its own product, which spares a second pass to take the bought ones out.
@@ -118,6 +124,35 @@ def best_unbought(
     return best.select("customer_id", "suggestion_rank", "product_id")
 
 
+def _promising(habits: DataFrame, best_sellers: Sequence[int], count: int, prior: float) -> DataFrame:
+    """Per customer, ranges from ``first`` to ``last`` in their families and, with a null ``pull``, in the catalogue.
+
+    After n purchases in a family, its i-th best new product scores at least as its product n + i does.
+    So ``count`` new products reach the ``count``-th highest of all such scores, and a range can end
+    where its ``leading`` products fall below that. If none does, the range stays whole.
+    """
+
+    def stretch(first: Column, last: Column, bought: Column, pull: Column, leading: Column) -> Column:
+        reach = bought.cast("int") + count
+        scores = F.transform(F.slice(leading, 1, reach), lambda buyers: buyers * (or_zero(pull) + prior))
+        last = F.least(last, first + reach - 1)
+        fields = {"first": first, "last": last, "bought": bought, "pull": pull, "scores": scores}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    bought, no_pull = F.col("bought"), F.lit(None).cast("double")
+    familiar = stretch(F.col("first"), F.col("last"), bought, bought / F.col("family_buyers"), F.col("leading"))
+    customers = habits.select("customer_id", "bought", familiar.alias("familiar")).groupBy("customer_id")
+    customers = customers.agg(F.collect_list("familiar").alias("familiar"), F.sum("bought").alias("bought"))
+    assured = f"flatten(transform(familiar, one -> slice(one.scores, int(one.bought) + 1, {count})))"
+    customers = customers.withColumn("needed", F.expr(f"get(reverse(sort_array({assured})), {count - 1})"))
+    popular = stretch(F.expr("1L"), bought + count, bought, no_pull, F.lit(list(best_sellers)).cast("array<bigint>"))
+    ranges = customers.select("customer_id", "needed", F.inline(F.concat("familiar", F.array(popular))))
+    falls_short = F.expr("nullif(array_position(transform(scores, score -> score < needed), true), 0)")
+    last = F.coalesce(F.col("first") + falls_short - 2, "last")
+    ranges = with_costly_column(ranges, "end", last).filter("first <= `end`")
+    return ranges.selectExpr("customer_id", "pull", "first", "`end` AS last")
+
+
 def _offers(ranges: DataFrame, keep: Sequence[str], products: DataFrame, position: str, offer_count: int) -> DataFrame:
     """The products whose ``position`` lies from ``first`` to ``last``. A long range is shared between tasks."""
     parts = ranges.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))))
