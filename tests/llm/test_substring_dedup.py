@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import compress, pairwise
 
 import pyarrow as pa
@@ -14,8 +15,9 @@ from tests.support.compare import assert_same_rows, rows_of
 from tillhouse.llm.anchors import anchor_runs
 from tillhouse.llm.arrays import flat_bytes
 from tillhouse.llm.bwt import Transform
-from tillhouse.llm.pieces import text_blocks
+from tillhouse.llm.pieces import distinct_pieces, text_blocks
 from tillhouse.llm.substring_dedup import remove_repeats, repeated_passages
+from tillhouse.operators.frames import literal_frame
 
 FEW_BYTES = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=14).map(bytes)
 
@@ -85,6 +87,22 @@ def test_small_blocks_and_crowded_routes_change_nothing(spark, window, route_lim
     assert_same_rows(as_plain(result), plain_removal(rows, window))
 
 
+def test_a_crowded_route_is_divided_without_a_row_for_every_window(spark):
+    chance, passage = random.Random(0), prose(60, 0).encode()[:60]
+    texts = [chance.randbytes(20) + passage + chance.randbytes(20) for _ in range(300)]
+    rows = [(1, text, key, 0, False, [0]) for key, text in enumerate(texts)]
+    schema = "route bigint, piece binary, doc_id bigint, text_hash bigint, divided boolean, starts array<bigint>"
+
+    def earliest(pieces):
+        return {text[at : at + 50]: key for key, text in sorted(pieces, reverse=True) for at in range(len(text) - 49)}
+
+    found = distinct_pieces(literal_frame(spark, rows, schema), 50, route_limit=100).collect()
+    windows = earliest(enumerate(texts))
+    assert earliest((row.doc_id, bytes(row.piece)) for row in found) == windows
+    assert max(Counter(row.route for row in found).values()) <= 100
+    assert len(found) < len(windows) / 2
+
+
 def test_a_row_that_makes_up_most_of_the_table_does_not_overfill_its_block(spark):
     rows = [(key, prose(20, key % 150)) for key in range(200)] + [(7, prose(20, 7))] * 400 + [(7, prose(20, -1))]
     docs = documents(spark, rows)

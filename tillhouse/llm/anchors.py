@@ -34,9 +34,12 @@ class Runs(NamedTuple):
         return Runs(self.starts[heads], self.stops[np.roll(heads, -1) - 1], self.values[heads])
 
 
-def anchor_runs(content: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
-    """The hash of the anchor of every window that lies within a text. Each text must be a window long at least."""
-    choices = (window - SEED_BYTES) // 2 + 1
+def anchor_runs(content: np.ndarray, offsets: np.ndarray, window: int, choices: int | None = None) -> Runs:
+    """The hash of the anchor of every window that lies within a text. Each text must be a window long at least.
+
+    Fewer ``choices`` of where an anchor starts make it longer; with one, it is the whole window.
+    """
+    choices = choices or (window - SEED_BYTES) // 2 + 1
     length = window - choices + 1
     within = np.ones(len(content), bool)
     within[offsets[1:, None] - np.arange(1, window)] = False
@@ -62,4 +65,4 @@ def _anchor_places(seeds: np.ndarray, window: int, choices: int) -> np.ndarray:
         step = min(covered, needed - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     places = least & _PLACE_MASK
-    return places - np.int32(choices) * (places - positions[: len(places)] >= choices)
+    return places - (places - positions[: len(places)]) // choices * choices

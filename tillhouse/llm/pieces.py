@@ -9,6 +9,8 @@ hashes only sends more text to the index; no repeat can be missed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,9 @@ BLOCK_BYTES = 1 << 22
 ROUTE_LIMIT = 1_000
 PIECE_WINDOWS = 78
 
+_CUT_BYTES = 1 << 19
+# The anchors that divide a crowded route leave out about one of so many parts of a window.
+_FINER_ANCHOR_PARTS = 7
 _STRETCH_BYTES = 48
 _SEGMENTS_PER_BLOCK = 8
 _PIECES = pa.schema(
@@ -89,18 +94,26 @@ def distinct_pieces(pieces: DataFrame, window: int, route_limit: int = ROUTE_LIM
     """A stored table of each route's different pieces, each with its ``starts`` in its earliest document.
 
     A passage that many documents share is thereby indexed once. Its ends differ from document to
-    document, though, so a route with over ``route_limit`` pieces is dissolved into single windows.
+    document, though, so a route with over ``route_limit`` pieces is divided by longer anchors.
+    Only what is crowded even then is dissolved into single windows.
     """
     gathered = _per_document(pieces.filter("divided"))
     pieces = pieces.filter("NOT divided").select(gathered.columns).unionByName(gathered)
-    distinct = materialize(_earliest(pieces), "distinct-pieces")
+    return _uncrowded(_earliest(pieces), window, route_limit, [window // _FINER_ANCHOR_PARTS, 1])
+
+
+def _uncrowded(pieces: DataFrame, window: int, route_limit: int, choices: Sequence[int]) -> DataFrame:
+    """A stored table of the pieces, with crowded routes divided by anchors of each number of ``choices`` in turn."""
+    distinct = materialize(pieces, "distinct-pieces")
+    if not choices:
+        return distinct
     sizes = distinct.groupBy("route").agg(row_count().alias("pieces"))
     crowded, seen = materialize_measured(sizes.filter(F.col("pieces") > route_limit).select("route"), "crowded-routes")
     if seen["rows"]:
         roomy, dissolved = (lookup(distinct, crowded, "route", how) for how in ("left_anti", "left_semi"))
-        undivided = distinct
-        distinct = materialize(roomy.unionByName(_single_windows(dissolved, window)), "distinct-pieces")
-        release(undivided)
+        finer = _uncrowded(_rerouted(dissolved, window, choices[0]), window, route_limit, choices[1:])
+        undivided, distinct = distinct, materialize(roomy.unionByName(finer), "distinct-pieces")
+        release(undivided, finer)
     release(crowded)
     return distinct
 
@@ -115,14 +128,38 @@ def _earliest(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("route", "piece").agg(first).select("route", "piece", "first.*")
 
 
-def _single_windows(pieces: DataFrame, window: int) -> DataFrame:
-    cut = pieces.withColumn("skip", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - window))).selectExpr(
-        f"substring(piece, skip + 1, {window}) AS piece",
-        "doc_id",
-        "text_hash",
-        "transform(starts, start -> start + skip) AS starts",
+def _rerouted(pieces: DataFrame, window: int, choices: int) -> DataFrame:
+    """Shorter pieces, routed by their anchor. A route's pieces are cut together, so what they share is listed once."""
+    cut = pieces.sortWithinPartitions("route").mapInArrow(
+        lambda batches: (_cut_finer(batch, window, choices) for batch in arrays.bounded(batches, "piece", _CUT_BYTES)),
+        "route bigint, piece binary, doc_id bigint, text_hash bigint, starts array<bigint>, skip bigint",
+    )
+    return _earliest(_per_document(cut.withColumn("starts", F.expr("transform(starts, start -> start + skip)"))))
+
+
+def _cut_finer(pieces: pa.RecordBatch, window: int, choices: int) -> pa.RecordBatch:
+    """The runs of windows with one anchor, ``skip`` bytes into a piece, unless earlier documents here hold them all."""
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    heads = arrays.run_starts(pieces["doc_id"].to_numpy(), pieces["text_hash"].to_numpy())
+    content, offsets = arrays.flat_bytes(pieces["piece"])
+    runs = anchor_runs(content, offsets, window, choices)
+    owners, counts = np.searchsorted(offsets, runs.starts, "right") - 1, runs.stops - runs.starts
+
+    windows = sliding_window_view(content, window)[arrays.span_indices(runs.starts, counts)]
+    kinds = arrays.binary_column(windows, np.arange(len(windows) + 1) * window).dictionary_encode().indices.to_numpy()
+    documents = np.repeat(np.searchsorted(heads, owners, "right"), counts)
+    is_first = documents == documents[np.unique(kinds, return_index=True)[1]][kinds]
+    kept = np.logical_or.reduceat(is_first, arrays.offsets_of(counts)[:-1])
+
+    owners, starts, lengths = owners[kept], runs.starts[kept], counts[kept] + window - 1
+    return pa.record_batch(
+        {
+            "route": runs.values[kept].view(np.int64),
+            "piece": arrays.binary_column(content[arrays.span_indices(starts, lengths)], arrays.offsets_of(lengths)),
+            **{name: pieces[name].take(owners) for name in ("doc_id", "text_hash", "starts")},
+            "skip": starts - offsets[owners],
+        }
     )
-    return _earliest(_per_document(cut.withColumn("route", F.xxhash64("piece"))))
 
 
 def _in_order(block: pa.Table) -> pa.Table:
