@@ -115,7 +115,8 @@ def read_exported(spark: SparkSession, target: str, dataset: Dataset) -> DataFra
     if root := Folder(spark, target).mounted_path():
         entries = manifest.read(version.number).filter(F.col("sheet_name") == dataset.name)
         entries = entries.selectExpr("file_id", "file AS folder")
-        entries = fan_out(entries, ["file_id"], version.rows_written // len(folders), _SHEETS_PER_TASK).distinct()
+        sheets = version.rows_written // len(folders)
+        entries = fan_out(entries, ["file_id"], sheets, _SHEETS_PER_TASK).distinct().coalesce(sheets)
         records = entries.mapInArrow(partial(mounted.read_parts, root=root), from_arrow_schema(mounted.RECORD_SCHEMA))
         values = [f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(dataset.columns)]
         return records.selectExpr("file_id", *values, "source_file")
